@@ -18,7 +18,7 @@ def stated_plans() -> list[str]:
 
 
 def statement(plan: str) -> str:
-    """One self-contained SELECT statement for `plan`."""
+    """One self-contained SELECT statement for `plan`, or for a shared step as `steps/<name>`."""
     steps: dict[str, str] = {}
     body = _load(_FOLDER / f"{plan}.sql", steps)
     if not steps:

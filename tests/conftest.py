@@ -57,6 +57,14 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables under the usual settings, then the awkward ones as if they were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

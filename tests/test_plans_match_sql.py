@@ -16,13 +16,8 @@ def check(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", sql.stated_plans())
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", sql.stated_plans())
-def test_on_awkward_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_plan_matches_its_statement(spark, data_dir, name):
+    check(spark, name, data_dir)
 
 
 @pytest.mark.parametrize(
