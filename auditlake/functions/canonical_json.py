@@ -1,4 +1,9 @@
-"""One text per JSON value, so that equal values compare equal."""
+"""One text per JSON value, so that equal values compare equal.
+
+The canonical form is one line with sorted keys, minimal escapes and numbers spelled by value.
+Spark's variant type writes it for ordinary texts. The rare rest goes to a Python helper that writes
+the same form without losing a digit.
+"""
 
 from __future__ import annotations
 
@@ -16,18 +21,20 @@ _BEYOND_VARIANT = r"[:,\[]\s*+-?+(?:[\d.]{30}|[\d.]++[eE])|\\u[dD][89a-fA-F]"
 _PLAIN_DIGITS = 38
 
 
-def canonical_json(text: Column) -> Column:
-    """Valid JSON as one line, with sorted keys, minimal escapes and numbers spelled by value.
+def is_ordinary(text: Column) -> Column:
+    return ~text.rlike(_BEYOND_VARIANT)
 
-    Spark's variant type does this for ordinary texts. The rare rest goes to a Python helper that
-    writes the same form without rounding anything.
-    """
-    exact = _exact_writer()(F.when(text.rlike(_BEYOND_VARIANT), text))
-    return F.coalesce(exact, F.to_json(F.try_parse_json(text)))
+
+def canonical_ordinary(text: Column) -> Column:
+    """The canonical form of valid JSON that `is_ordinary`."""
+    return F.to_json(F.try_parse_json(text))
 
 
-def _exact_writer():
-    """The helpers are local so that they travel with the task; executors need not import them."""
+def canonical(text: Column) -> Column:
+    """The canonical form of any valid JSON.
+
+    The helpers are local so that they travel with the task; executors need not import them.
+    """
 
     def number(literal: str) -> bytes:
         mantissa, _, exponent = literal.lower().lstrip("-").partition("e")
@@ -69,4 +76,4 @@ def _exact_writer():
     def rewrite_all(texts: pd.Series) -> pd.Series:
         return texts.map(rewrite, na_action="ignore").astype(object)
 
-    return rewrite_all
+    return F.coalesce(rewrite_all(text), canonical_ordinary(text))

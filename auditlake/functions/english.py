@@ -136,6 +136,11 @@ def with_stem(frame: DataFrame) -> DataFrame:
     return with_computed(frame, "term", result).drop("_stem", "_singular", "_r1", "_r2")
 
 
+def opening(word: str) -> Column:
+    """What a word and its stem always share: their first two letters, taking y for i."""
+    return F.replace(F.left(word, F.lit(2)), F.lit("y"), F.lit("i"))
+
+
 def _look_up(table: Mapping[str, str], key: Column) -> Column:
     entries = ", ".join(f"'{name}', '{value}'" for name, value in table.items())
     return F.try_element_at(F.expr(f"map({entries})"), key)

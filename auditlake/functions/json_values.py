@@ -84,8 +84,9 @@ def _field(source: str, tree: dict, keys: Sequence[str]) -> Column:
     members = members_of(F.try_parse_json(source))
     for key in keys[:-1]:
         members = members_of(members[key])
-    trusted = F.isnull("_parsed.fault") | F.isnull(member) | members.isNotNull()
-    return F.when(trusted, F.col(member))
+    value = F.col(member)
+    is_beyond_doubt = F.expr(f"_parsed.fault IS NULL OR {member} IS NULL")
+    return F.when(is_beyond_doubt, value).when(F.isnotnull(members), value)
 
 
 def with_strict_object(frame: DataFrame, source: str, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from auditlake.operators.integrity import differing_groups
 from auditlake.schemas import AUDIT_EVENTS
 from auditlake.session import materialize_and_count
-from auditlake.sources import audit_log
+from auditlake.sources import audit_log, id_ledger
 from auditlake.sources.store import Snapshot, Store
 
 TARGET_FILE_BYTES = 512 * 2**20
@@ -43,6 +43,7 @@ def files_per_day(state: Snapshot) -> DataFrame:
         for name, read in parts.items()
         if state.has(name)
     )
+    is_whole = F.expr("min(folder) = max(folder) AND NOT max(is_imported)")
     return (
         reduce(DataFrame.union, listed, nothing)
         .toDF("event_date", "path", "size", "is_imported")
@@ -52,8 +53,7 @@ def files_per_day(state: Snapshot) -> DataFrame:
         .agg(
             F.count("*").alias("files"),
             F.sum("size").alias("bytes"),
-            F.expr("if(min(folder) = max(folder) AND NOT max(is_imported), min(folder), NULL)")
-            .alias("folder"),
+            F.when(is_whole, F.min("folder")).alias("folder"),
         )
     )
 
@@ -85,11 +85,22 @@ def compact_log(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
             .sortWithinPartitions("event_date", "platform", "event_type", "timestamp")
             .select(stored.columns)
         )
-        pending.drop(audit_log.IMPORTED)
+        if pending.has(audit_log.IMPORTED):
+            id_ledger.remember(pending, audit_log.APPENDED_IDS, audit_log.imported(pending))
+            pending.drop(audit_log.IMPORTED)
         pending.keep_partitions(audit_log.APPENDED, whole)
         new = pending.append(audit_log.APPENDED, packed, ["event_date"], **_LOOKUP_OPTIONS)
 
         columns = [*AUDIT_EVENTS.columns, "event_date"]
-        if wrong := differing_groups(old.select(columns), new.select(columns), "event_date").first():
+        wrong = differing_groups(old.select(columns), new.select(columns), "event_date").first()
+        if wrong:
             raise CompactionMismatch(f"The rewritten events of {wrong.event_date} differ")
         return days
+
+
+def consolidate_tables(store: Store) -> None:
+    """Rewrite as one folder each table, other than the log, that several writes have added to."""
+    with store.transaction() as pending:
+        for table, folders in pending.folders().items():
+            if len(folders) > 1 and table != audit_log.APPENDED:
+                pending.consolidate(table)

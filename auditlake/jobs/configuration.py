@@ -6,6 +6,8 @@ finds its requests there and leaves them out.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from auditlake.operators.change_requests import parse_requests, requests_on
 from auditlake.operators.joins import keep_keys
 from auditlake.operators.ordering import assign_ids, highest_id
 from auditlake.schemas import CASCADING_TABLES, WORKFLOW_HISTORY, WORKSPACES, Table
-from auditlake.session import materialize, materialize_and_count
+from auditlake.session import concurrently, materialize, materialize_and_count
 from auditlake.sources.store import Snapshot, Store, Transaction
 from auditlake.sources.tables import table_path
 
@@ -83,13 +85,18 @@ def merge_requests(pending: Transaction, table: Table, requests: DataFrame, *kin
     if table.has_parent:
         parsed = merging.with_parent_check(parsed, pending.read(WORKSPACES.name))
     resolved = merging.resolve_requests(table, with_row_ids(pending, table, parsed), stored)
-    write_changes(pending, table, resolved)
-    record_outcomes(pending, resolved)
+    _write_resolved(pending, table, stored, resolved)
 
 
-def write_changes(pending: Transaction, table: Table, resolved: DataFrame) -> None:
-    changed = merging.changed_rows(table, pending.read(table.name), resolved)
-    pending.upsert(table.name, changed, table.key, removed="is_removed")
+def _write_resolved(
+    pending: Transaction, table: Table, stored: DataFrame, resolved: DataFrame
+) -> None:
+    changed = merging.changed_rows(table, stored, resolved)
+    concurrently(
+        pending.spark,
+        lambda: pending.upsert(table.name, changed, table.key, removed="is_removed"),
+        lambda: record_outcomes(pending, resolved.where("target_table IS NOT NULL")),
+    )
 
 
 def insert_workspaces(pending: Transaction, requests: DataFrame) -> None:
@@ -108,8 +115,11 @@ def insert_workspaces(pending: Transaction, requests: DataFrame) -> None:
     refused = parsed.join(failed, "statement_id").withColumns(
         {"fault": F.col("reason"), "outcome": F.lit("failed")}
     )
-    pending.upsert(WORKSPACES.name, rows, WORKSPACES.key)
-    record_outcomes(pending, rows.unionByName(refused, allowMissingColumns=True))
+    concurrently(
+        pending.spark,
+        lambda: pending.upsert(WORKSPACES.name, rows, WORKSPACES.key),
+        lambda: record_outcomes(pending, rows.unionByName(refused, allowMissingColumns=True)),
+    )
 
 
 def delete_workspaces(pending: Transaction, requests: DataFrame) -> None:
@@ -121,19 +131,24 @@ def delete_workspaces(pending: Transaction, requests: DataFrame) -> None:
     judged = materialize(statements.judge_deletes(deletes, pending.read(WORKFLOW_HISTORY.name)))
     existing = pending.read(WORKSPACES.name).select("id", "workspace_id")
     outcome = "CASE WHEN is_blocked THEN 'blocked' WHEN id IS NULL THEN 'absent' ELSE 'deleted' END"
-    record_outcomes(
-        pending,
+    outcomes = (
         deletes.join(judged, ["statement_id", "workspace_id"])
         .join(existing, "workspace_id", "left")
         .withColumn("outcome", F.expr(outcome))
-        .withColumn("fault", F.when(F.col("history_rows") > 0, "has workflow history")),
+        .withColumn("fault", F.when(F.col("history_rows") > 0, "has workflow history"))
     )
-    doomed = judged.where("NOT is_blocked").select("workspace_id")
-    for table in (WORKSPACES, *CASCADING_TABLES):
+
+    def delete_from(table: Table) -> None:
         last_id(pending, table)
-        gone = keep_keys(pending.read(table.name), doomed, ["workspace_id"])
+        gone = keep_keys(pending.read(table.name), judged.where("NOT is_blocked"), ["workspace_id"])
         pending.delete(table.name, gone, table.key)
 
+    concurrently(
+        pending.spark,
+        lambda: record_outcomes(pending, outcomes),
+        *(partial(delete_from, table) for table in (WORKSPACES, *CASCADING_TABLES)),
+    )
+
 
 def apply_in_time_order(pending: Transaction, requests: DataFrame) -> dict[str, DataFrame]:
     """Apply the requests on workspaces and on those of their child tables that the store has.
@@ -141,22 +156,27 @@ def apply_in_time_order(pending: Transaction, requests: DataFrame) -> dict[str,
     Returns, by table name, the versions that the rows went through on the way.
     """
     requests = unhandled(pending, requests)
-    workspaces = pending.read(WORKSPACES.name)
-    versions = {}
-
-    def apply(table: Table, identified: DataFrame) -> DataFrame:
-        stored = pending.read(table.name)
-        resolved = merging.resolve_requests(table, identified, stored)
-        versions[table.name] = merging.row_versions(table, stored, resolved)
-        write_changes(pending, table, resolved)
-        record_outcomes(pending, resolved.where("target_table IS NOT NULL"))
-        return resolved
+    children = [table for table in CASCADING_TABLES if pending.has(table.name)]
+    stored = {table.name: pending.read(table.name) for table in (WORKSPACES, *children)}
+    workspaces = stored[WORKSPACES.name]
 
     parsed = timeline.workspace_requests(requests, workspaces, pending.read(WORKFLOW_HISTORY.name))
-    changes = apply(WORKSPACES, with_row_ids(pending, WORKSPACES, parsed))
-    for table in CASCADING_TABLES:
-        if pending.has(table.name):
-            parsed = timeline.child_requests(table, requests, workspaces, changes)
-            own = with_row_ids(pending, table, parsed)
-            apply(table, timeline.with_cascaded_deletes(table, own, pending.read(table.name), changes))
-    return versions
+    identified = with_row_ids(pending, WORKSPACES, parsed)
+    changes = merging.resolve_requests(WORKSPACES, identified, workspaces)
+
+    def apply(table: Table, resolved: DataFrame) -> DataFrame:
+        _write_resolved(pending, table, stored[table.name], resolved)
+        return merging.row_versions(table, stored[table.name], resolved)
+
+    def apply_child(table: Table) -> DataFrame:
+        asked = timeline.child_requests(table, requests, workspaces, changes)
+        asked = with_row_ids(pending, table, asked)
+        implied = timeline.with_cascaded_deletes(table, asked, stored[table.name], changes)
+        return apply(table, merging.resolve_requests(table, implied, stored[table.name]))
+
+    versions = concurrently(
+        pending.spark,
+        partial(apply, WORKSPACES, changes),
+        *(partial(apply_child, table) for table in children),
+    )
+    return dict(zip(stored, versions))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditlake.operators.reports import STATISTICS_KEY, event_statistics, with_event_date
 from auditlake.operators.search import index_events
 from auditlake.operators.sketches import daily_sketches
-from auditlake.session import stage
+from auditlake.session import spread, stage
 from auditlake.sources.store import Transaction
 
 POSTINGS = "postings"
@@ -19,8 +19,9 @@ STATISTICS = "event_statistics"
 
 def extend_search_index(pending: Transaction, events: DataFrame) -> None:
     """Index those of `events` that are not indexed yet. Each file is sorted by term."""
-    new = events.join(pending.read(INDEXED_EVENTS, "event_id string"), "event_id", "left_anti")
-    pending.append(POSTINGS, index_events(new).sortWithinPartitions("term"))
+    indexed = pending.read(INDEXED_EVENTS, "event_id string")
+    new = events.select("event_id", "event_data").join(indexed, "event_id", "left_anti")
+    pending.append(POSTINGS, index_events(spread(new)).sortWithinPartitions("term"))
     pending.append(INDEXED_EVENTS, new.select("event_id"))
 
 

@@ -1,6 +1,7 @@
 """Models learned from the past: which runs will fail, and how severe an event is.
 
-Both train on what happened before a split time, are saved, and score with the reloaded copy.
+Both describe a row as a list of tokens, train on what happened before a split time, are saved, and
+score with the reloaded copy. Their quality on the later rows is logged and kept as a mark.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ import logging
 import uuid
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,20 @@ from auditlake.functions.times import instant
 from auditlake.operators.ordering import over_groups, sum_so_far
 from auditlake.operators.payloads import with_payload_fields
 from auditlake.operators.workflows import with_trigger
-from auditlake.session import materialize
+from auditlake.session import materialize, materialize_and_count
 from auditlake.sources.store import Transaction
 from auditlake.vocabulary import SEVERITIES
 
 FAILURE_SCORES = "failure_scores"
 SEVERITY_SUGGESTIONS = "severity_suggestions"
 
-DECIMALS = 6
-"""Probabilities are cut to this many places, which hides the noise of summing in any order."""
-
+RUN_FEATURES = 2**12
 MODULE_LEVELS = 16
 
+MAX_VOCABULARY = 10_000
+TELLING_CHI_SQUARE = 16.27
+"""What chance exceeds one time in a thousand, with the three degrees of freedom of four labels."""
+
 logger = logging.getLogger(__name__)
 
 
@@ -46,20 +49,18 @@ def predict_workflow_failure(
     """Score the runs started from `split` on, by logistic regression on the ended runs before it.
 
     The model sees only what is known at a run's start: its type, how many modules its workspace
-    has, and the type and severity of its trigger. Its ROC AUC on the later runs is logged and
-    kept in the mark `failure_scores.roc_auc`.
+    has, and the type and severity of its trigger.
     """
-    runs = with_trigger(
-        history, with_payload_fields(events, "severity"), "event_type", "severity"
-    ).join(workspaces.selectExpr("workspace_id", "size(modules) AS modules"), "workspace_id", "left")
+    sizes = workspaces.selectExpr("workspace_id", "size(modules) AS modules")
+    runs = with_trigger(history, with_payload_fields(events, "severity"), "event_type", "severity")
     # One token per level reached lets the risk rise with the count without assuming a line.
     levels = F.sequence(F.lit(0), F.least(F.zeroifnull("modules"), F.lit(MODULE_LEVELS)))
     tokens = F.concat(
         _tokens("workflow_type", "trigger.event_type", "trigger.severity", "isnull(modules)"),
         F.transform(levels, lambda level: F.concat(F.lit("modules>="), level.cast("string"))),
     )
-    examples = materialize(
-        runs.select(
+    rows = materialize(
+        runs.join(sizes, "workspace_id", "left").select(
             "workflow_id",
             "workflow_type",
             tokens.alias("tokens"),
@@ -67,51 +68,61 @@ def predict_workflow_failure(
             (F.col("started_at") < instant(split)).alias("is_past"),
         )
     )
-    stages = [_hashed(2**12), LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)]
-    model = _train(pending, FAILURE_SCORES, stages, examples.where("is_past"), classes=2)
-    scores = pending.replace(
+    model = _train(
+        pending,
         FAILURE_SCORES,
-        model.transform(examples.where("NOT is_past")).select(
-            "workflow_id",
-            "workflow_type",
-            F.round(vector_to_array("probability")[1], DECIMALS).alias("failure_probability"),
-            (F.col("label") == 1).alias("actual_failed"),
-        ),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=RUN_FEATURES),
+        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+        _with_every_label(rows.where("is_past AND label IS NOT NULL"), labels=2),
     )
-    _report(pending, f"{FAILURE_SCORES}.roc_auc", roc_auc(scores, "failure_probability", "actual_failed"))
+    scored = model.transform(rows.where("NOT is_past")).select(
+        "workflow_id",
+        "workflow_type",
+        _repeatable(vector_to_array("probability")[1]).alias("failure_probability"),
+        (F.col("label") == 1).alias("actual_failed"),
+    )
+    scores = pending.replace(FAILURE_SCORES, scored)
+    quality = roc_auc(scores, "failure_probability", "actual_failed")
+    _report(pending, f"{FAILURE_SCORES}.roc_auc", quality)
     return scores
 
 
 def infer_severity(pending: Transaction, events: DataFrame, split: datetime) -> DataFrame:
     """Suggest a severity for each event with a summary that the model was not trained on.
 
-    It is naive Bayes over the summary's words, the event type and the platform, which takes one
-    pass. Its accuracy on the later labelled events is logged and kept in the mark
-    `severity_suggestions.accuracy`.
+    The model is naive Bayes over the summary's words, the event type and the platform. Most words
+    say nothing about severity and would only add noise, so it keeps those that demonstrably do.
     """
     names = F.lit(list(SEVERITIES))
     label = F.nullif(F.array_position(names, F.col("severity")), F.lit(0)) - 1
-    examples = materialize(
+    tokens = F.array_distinct(F.concat(words("summary"), _tokens("event_type", "platform")))
+    rows, *label_counts = materialize_and_count(
         with_payload_fields(events, "severity", "summary")
         .where("summary IS NOT NULL")
         .select(
             "event_id",
-            F.concat(words("summary"), _tokens("event_type", "platform")).alias("tokens"),
+            tokens.alias("tokens"),
             label.cast("double").alias("label"),
             (label.isNotNull() & (F.col("timestamp") < instant(split))).alias("is_example"),
-        )
+        ),
+        *(f"is_example AND label = {number}" for number in range(len(SEVERITIES))),
     )
-    stages = [_hashed(2**16), NaiveBayes()]
-    model = _train(pending, SEVERITY_SUGGESTIONS, stages, examples.where("is_example"), len(SEVERITIES))
-    suggestions = pending.replace(
+    examples = rows.where("is_example")
+    vocabulary = _telling_tokens(examples, label_counts) or [""]
+    model = _train(
+        pending,
         SEVERITY_SUGGESTIONS,
-        model.transform(examples.where("NOT is_example")).select(
-            "event_id",
-            F.get(names, F.col("label").cast("int")).alias("actual_severity"),
-            F.get(names, F.col("prediction").cast("int")).alias("predicted_severity"),
-            F.round(F.array_max(vector_to_array("probability")), DECIMALS).alias("confidence"),
-        ),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features"),
+        NaiveBayes(),
+        _with_every_label(examples, len(SEVERITIES)),
+    )
+    scored = model.transform(rows.where("NOT is_example")).select(
+        "event_id",
+        F.get(names, F.col("label").cast("int")).alias("actual_severity"),
+        F.get(names, F.col("prediction").cast("int")).alias("predicted_severity"),
+        _repeatable(F.array_max(vector_to_array("probability"))).alias("confidence"),
     )
+    suggestions = pending.replace(SEVERITY_SUGGESTIONS, scored)
     accuracy = suggestions.selectExpr("avg(int(actual_severity = predicted_severity))").first()[0]
     _report(pending, f"{SEVERITY_SUGGESTIONS}.accuracy", accuracy)
     return suggestions
@@ -124,7 +135,8 @@ def roc_auc(scored: DataFrame, score: str, outcome: str) -> float | None:
     )
     ranked = over_groups(levels, [], [score], not_above=sum_so_far(F.col("negatives")))
     wins = "sum(positives * (not_above - negatives / 2))"
-    return ranked.selectExpr(f"try_divide({wins}, double(sum(positives)) * sum(negatives))").first()[0]
+    pairs = "double(sum(positives)) * sum(negatives)"
+    return ranked.selectExpr(f"try_divide({wins}, {pairs})").first()[0]
 
 
 def _tokens(*expressions: str) -> Column:
@@ -132,23 +144,43 @@ def _tokens(*expressions: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(e), F.expr(e).cast("string")) for e in expressions))
 
 
-def _hashed(features: int) -> HashingTF:
-    """Hashing needs no vocabulary, so the model's size is fixed whatever the data."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
+def _telling_tokens(examples: DataFrame, label_counts: list[int]) -> list[str]:
+    """The tokens among whose examples the labels are spread least as they are overall."""
+    shares = [(count + 1) / (sum(label_counts) + len(label_counts)) for count in label_counts]
+    chi_square = " + ".join(
+        f"pow(count_if(label = {label}) - count(*) * {share}D, 2) / (count(*) * {share}D)"
+        for label, share in enumerate(shares)
+    )
+    strongest = (
+        examples.select(F.explode("tokens").alias("token"), "label")
+        .groupBy("token")
+        .agg(F.expr(chi_square).alias("chi_square"))
+        .where(F.col("chi_square") > TELLING_CHI_SQUARE)
+        .orderBy(F.desc("chi_square"), "token")
+    )
+    return [row.token for row in strongest.take(MAX_VOCABULARY)]
+
+
+def _with_every_label(examples: DataFrame, labels: int) -> DataFrame:
+    """Add one blank example per label, as a prior that keeps unseen labels possible."""
+    blanks = examples.sparkSession.range(labels, numPartitions=1)
+    return examples.select("tokens", "label").union(blanks.selectExpr("array()", "double(id)"))
 
 
 def _train(
-    pending: Transaction, name: str, stages: list, examples: DataFrame, classes: int
+    pending: Transaction, name: str, features: Transformer, learner: Estimator, examples: DataFrame
 ) -> PipelineModel:
-    """Fit, save and reload. One blank example per class keeps every class possible."""
-    priors = pending.spark.range(classes, numPartitions=1).selectExpr("array('')", "double(id)")
-    labelled = examples.where("label IS NOT NULL").select("tokens", "label")
     path = f"{pending.store.location('models')}/{name}-{uuid.uuid4().hex}"
-    Pipeline(stages=stages).fit(labelled.union(priors)).save(path)
+    Pipeline(stages=[features, learner]).fit(examples).save(path)
     pending.marks[f"{name}.model"] = path
     return PipelineModel.load(path)
 
 
+def _repeatable(probability: Column) -> Column:
+    """Six decimals, which hide the noise of summing in whatever order the tasks finish."""
+    return F.round(probability, 6)
+
+
 def _report(pending: Transaction, measure: str, value: float | None) -> None:
     pending.marks[measure] = value
     logger.info("%s: %s", measure, value)

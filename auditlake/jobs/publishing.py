@@ -9,7 +9,7 @@ from auditlake.functions.json_values import with_fields
 from auditlake.functions.times import RFC_3339_OPTIONS
 from auditlake.functions.uuids import uuid_v7
 from auditlake.operators.ordering import over_groups, row_number
-from auditlake.session import materialize
+from auditlake.session import concurrently, materialize
 from auditlake.sources.store import Store
 from auditlake.sources.topics import Topic
 from auditlake.vocabulary import PAYLOAD_FIELDS
@@ -22,7 +22,8 @@ EVENT_VERSION = 1
 
 def assign_event_ids(outbox: DataFrame, producer: int = 0) -> DataFrame:
     """Add each row's time-ordered `event_id`, which is the same on every run."""
-    return outbox.withColumn("event_id", uuid_v7(F.col("occurred_at"), F.col("outbox_id"), producer))
+    event_id = uuid_v7(F.col("occurred_at"), F.col("outbox_id"), producer)
+    return outbox.withColumn("event_id", event_id)
 
 
 def to_messages(complete: DataFrame, producer: int = 0) -> DataFrame:
@@ -52,7 +53,7 @@ def to_messages(complete: DataFrame, producer: int = 0) -> DataFrame:
 def publish_outbox(outbox: DataFrame, topic: Topic, store: Store, producer: int = 0) -> None:
     """Send the outbox rows not yet handled to `topic`, and set the incomplete ones aside.
 
-    Rows are noted as handled only after they were sent. If the job dies in between, a rerun
+    Rows count as handled only once all were sent. If the job dies in between, a rerun
     sends them again under the same event ids, and consumers drop the repeats.
     """
     reason = """CASE WHEN platform IS NULL THEN 'no platform'
@@ -65,9 +66,13 @@ def publish_outbox(outbox: DataFrame, topic: Topic, store: Store, producer: int
             .join(pending.read(HANDLED, "outbox_id long"), "outbox_id", "left_anti")
             .withColumn("reason", F.expr(reason))
         )
-        topic.send(to_messages(waiting.where("reason IS NULL"), producer), ["occurred_at", "outbox_id"])
-        pending.append(REJECTS, waiting.where("reason IS NOT NULL"))
-        pending.append(HANDLED, waiting.select("outbox_id"))
+        messages = to_messages(waiting.where("reason IS NULL"), producer)
+        concurrently(
+            store.spark,
+            lambda: topic.send(messages, ["occurred_at", "outbox_id"]),
+            lambda: pending.append(REJECTS, waiting.where("reason IS NOT NULL")),
+            lambda: pending.append(HANDLED, waiting.select("outbox_id")),
+        )
 
 
 def published_events(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def sync_integrations(pending: Transaction, events: DataFrame, now: datetime) ->
         .groupBy(F.col("integration_id").alias("id"))
         .agg(F.count("*").alias("events_sent"), F.max("timestamp").alias("last_sync"))
     )
-    advanced = integrations.drop("last_sync").join(sent, "id").withColumn("updated_at", instant(now))
-    pending.upsert(PLATFORM_INTEGRATIONS.name, advanced, PLATFORM_INTEGRATIONS.key)
+    advanced = integrations.drop("last_sync").join(sent, "id")
+    stamped = advanced.withColumn("updated_at", instant(now))
+    pending.upsert(PLATFORM_INTEGRATIONS.name, stamped, PLATFORM_INTEGRATIONS.key)
     return sent.select("id", "events_sent")

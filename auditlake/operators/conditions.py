@@ -73,6 +73,12 @@ class ConditionTester:
 def _all_fields(payload: Column) -> Column:
     """Every field of a payload, as a map from dotted path to text."""
 
+    def as_text(value: object) -> str:
+        if not isinstance(value, str):
+            value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        # Half a surrogate pair becomes '?', as it does in Spark's own parser.
+        return value.encode(errors="replace").decode()
+
     @F.udf("map<string,string>", useArrow=True)
     def flatten(text: str) -> dict[str, str]:
         fields, pending = {}, [("", json.loads(text))]
@@ -80,12 +86,8 @@ def _all_fields(payload: Column) -> Column:
             prefix, node = pending.pop()
             for key, value in node.items() if isinstance(node, dict) else ():
                 if value is not None and "." not in key:
+                    fields[as_text(prefix + key)] = as_text(value)
                     pending.append((f"{prefix}{key}.", value))
-                    if not isinstance(value, str):
-                        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-                    # Half a surrogate pair becomes '?', as it does in Spark's own parser.
-                    path, value = (s.encode(errors="replace").decode() for s in (prefix + key, value))
-                    fields[path] = value
         return fields
 
     return flatten(payload)

@@ -25,7 +25,9 @@ from auditlake.session import materialize
 _ROUTE = ["address", "event_type", "platform"]
 
 
-def _profiled(events: DataFrame, tester: ConditionTester, *keep: str) -> tuple[DataFrame, DataFrame]:
+def _profiled(
+    events: DataFrame, tester: ConditionTester, *keep: str
+) -> tuple[DataFrame, DataFrame]:
     """The events with the digest of their `profile`, and the distinct profiles."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*_ROUTE, "fields")), 256))
     traits = [*_ROUTE, "is_direct", "fields"]
@@ -150,7 +152,12 @@ def regulatory_impact(
             F.count_distinct("user_id").alias("affected_owners"),
         )
     )
-    counts = ["affected_workspaces", "affected_owners", "notified_workspaces", "reacting_workspaces"]
+    counts = [
+        "affected_workspaces",
+        "affected_owners",
+        "notified_workspaces",
+        "reacting_workspaces",
+    ]
     sized = join_lookup(updates, affected, ["address"], "left")
     return (
         join_lookup(sized, covered, ["profile"], "left")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions.times import in_range
 from auditlake.operators.ordering import min_before, over_groups, sum_so_far
 from auditlake.session import LANE_ROWS, materialize, materialize_and_count
 
@@ -67,12 +68,29 @@ def range_join(
     """Pair each of the distinct `ranges` with the `rows` of its key that lie in its time range.
 
     `bounds` names a range's start (included) and end (excluded); a null bound is open. `order`
-    names a row's time and a bigint that breaks ties. The result has the columns of both sides,
-    and `range_position`, which numbers a range's rows from 1 in that order.
+    names a row's time and a bigint that breaks ties. The result has the columns of both sides.
+
+    While no key has many ranges, each row is simply tested against those of its key. Beyond that
+    the tests would grow with the square of a key's size, and `numbered_range_join` takes over.
+    """
+    most_ranges = ranges.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if most_ranges > LANE_ROWS.value(rows.sparkSession):
+        return numbered_range_join(ranges, rows, keys, bounds, order).drop("range_position")
+    return rows.join(ranges, list(keys)).where(in_range(order[0], *bounds))
+
+
+def numbered_range_join(
+    ranges: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    bounds: tuple[str, str],
+    order: tuple[str, str],
+) -> DataFrame:
+    """`range_join` with `range_position`, which numbers each range's rows from 1 in `order`.
 
     Rows and bounds are lined up per key, which turns each time range into a range of row
-    numbers. A range then joins only the blocks of rows that it covers, rather than being tested
-    against every row of its key.
+    numbers. A range then joins only the blocks of rows that it covers, and the possibly much
+    larger result needs no sorting.
     """
     start = F.coalesce(F.unix_micros(bounds[0]), F.lit(_EARLIEST))
     end = F.coalesce(F.unix_micros(bounds[1]), F.lit(_LATEST))

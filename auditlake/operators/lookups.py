@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import micros_between
 from auditlake.operators.filters import matching
-from auditlake.operators.joins import fan_out_join, keep_keys, range_join
+from auditlake.operators.joins import fan_out_join, keep_keys, numbered_range_join, range_join
 from auditlake.operators.ordering import max_before, over_groups, row_number
 from auditlake.operators.payloads import with_payload_fields
 from auditlake.session import materialize_and_count
@@ -75,7 +75,8 @@ def user_trail(requests: DataFrame, events: DataFrame) -> DataFrame:
     actions = with_payload_fields(events.where("user_id IS NOT NULL"), "workspace_id").select(
         "user_id", "id", *_EVENT_COLUMNS, "workspace_id"
     )
-    return range_join(asked, actions, ["user_id"], REQUEST_BOUNDS, EVENT_ORDER).selectExpr(
+    trail = numbered_range_join(asked, actions, ["user_id"], REQUEST_BOUNDS, EVENT_ORDER)
+    return trail.selectExpr(
         "request_id", "range_position AS step_number", "user_id", *_EVENT_COLUMNS, "workspace_id"
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import with_computed, with_strict_object
@@ -16,15 +16,15 @@ from auditlake.functions.times import utc_day
 from auditlake.operators import constraints
 from auditlake.operators.ordering import max_before, over_groups
 from auditlake.schemas import BUS_MESSAGES, ENVELOPE
-from auditlake.session import BROADCAST_IDS, materialize, materialize_and_count
+from auditlake.session import materialize, materialize_and_count
 from auditlake.vocabulary import HANDLED_TYPES
 
 MESSAGE_KEY = list(BUS_MESSAGES.key)
 ARRIVAL_ORDER = ["received_at", *MESSAGE_KEY]
 ENVELOPE_COLUMNS = [field.name for field in ENVELOPE]
 
-UNCONSUMED_REASONS = ("decode", "unhandled")
-"""Messages refused for these reasons never reach a handler, so they do not count as consumed."""
+ERROR_TYPES = ("decode", "unhandled", "storage")
+"""A message with one of the first two never reaches a handler, so it does not count as consumed."""
 
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
@@ -71,23 +71,12 @@ def valid_messages(
     return validate(deliveries, handled_types).where("fault IS NULL").drop("fault")
 
 
-def known_ids(stored: DataFrame, arriving: DataFrame, arriving_count: int) -> DataFrame:
-    """Stored event ids, among them all that `arriving` has.
-
-    A micro-batch is tiny next to the log. While its counted ids fit in a broadcast, they filter
-    the log's id column where it lies. A larger load is joined to that column by a shuffle.
-    """
-    ids = stored.select("event_id")
-    if arriving_count > BROADCAST_IDS.value(stored.sparkSession):
-        return ids
-    return ids.join(F.broadcast(arriving.select("event_id")), "event_id", "left_semi")
-
-
 def judge(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Decide the fate of validated deliveries, given the event ids already `stored`.
 
     Returns one row per message. The first valid message of a new id `is_accepted`. Every other
-    delivery counts in `refused_deliveries`, for `reason`; a refused message never claims its id.
+    delivery counts in `refused_deliveries`, with a `reason` and its `error_type`. A refused message
+    never claims its id.
     """
     winners = (
         checked.where("fault IS NULL")
@@ -102,6 +91,7 @@ def judge(checked: DataFrame, stored: DataFrame) -> DataFrame:
         .fillna(False, ["is_accepted"])
         .withColumn("refused_deliveries", F.expr("deliveries - int(is_accepted)"))
         .withColumn("reason", F.expr("if(refused_deliveries > 0, nvl(fault, 'duplicate'), NULL)"))
+        .withColumn("error_type", F.expr(f"if(reason NOT IN {ERROR_TYPES}, 'storage', reason)"))
         .drop("fault")
     )
 
@@ -113,30 +103,17 @@ def as_events(valid: DataFrame) -> DataFrame:
     ).withColumnRenamed("message_value", "event_data")
 
 
-def _error_type() -> Column:
-    reason = F.col("reason")
-    return F.when(~reason.isin(*UNCONSUMED_REASONS), "storage").otherwise(reason)
-
-
 def quarantine(judged: DataFrame) -> DataFrame:
     """The messages with a refused delivery, unchanged, with the reason."""
     return judged.where("refused_deliveries > 0").select(
-        *MESSAGE_KEY,
-        "received_at",
-        _error_type().alias("error_type"),
-        "reason",
-        "refused_deliveries",
-        "message_value",
+        *MESSAGE_KEY, "received_at", "error_type", "reason", "refused_deliveries", "message_value"
     )
 
 
 def tally(judged: DataFrame) -> DataFrame:
     """Counters per arrival day, partition and error type. Tallies of separate batches add up."""
-    return judged.groupBy(
-        utc_day("received_at").alias("received_date"),
-        "topic_partition",
-        _error_type().alias("error_type"),
-    ).agg(
+    day = utc_day("received_at").alias("received_date")
+    return judged.groupBy(day, "topic_partition", "error_type").agg(
         F.count_if("is_accepted").alias("stored"),
         F.sum("refused_deliveries").alias("refused"),
         F.min("received_at").alias("first_at"),

@@ -73,8 +73,11 @@ def over_groups(
     up to four times, three of them for a few columns only, so materialize one that is costly.
     Passing its `row_count`, or an upper bound, saves one read.
     """
-    points, is_cut = _cut_points(frame, [*keys, *order], row_count)
-    sliced = _with_slice(frame, [*keys, *order], points)
+    points, cuts = _cut_points(frame, [*keys, *order], row_count)
+    sliced = _with_slice(frame, [*keys, *order], points, cuts)
+    if cuts and not keys:
+        # Hashing so few values would put several slices in one task and leave others idle.
+        sliced = sliced.repartitionById(cuts + 1, "_slice")
     direction = F.desc if descending else F.asc
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*map(direction, order))
     result = sliced.withColumns(
@@ -85,7 +88,7 @@ def over_groups(
             for name, column in columns.items()
         }
     )
-    if not is_cut:
+    if not cuts:
         return result.drop("_slice")
 
     parts = sliced.where(_is_divided(keys, points)).groupBy("_slice", *keys)
@@ -118,10 +121,10 @@ def ordered_lists(
     def in_order(*columns: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(*columns, value)))[value]
 
-    points, is_cut = _cut_points(frame, [key, *order], row_count)
-    if not is_cut:
+    points, cuts = _cut_points(frame, [key, *order], row_count)
+    if not cuts:
         return frame.groupBy(key).agg(in_order(*order).alias(value))
-    sliced = _with_slice(frame, [key, *order], points)
+    sliced = _with_slice(frame, [key, *order], points, cuts)
     pieces = sliced.groupBy(key, "_slice").agg(in_order(*order).alias(value))
     return pieces.groupBy(key).agg(F.flatten(in_order("_slice")).alias(value))
 
@@ -149,8 +152,8 @@ def _position(frame: DataFrame, columns: Sequence[str]) -> Column:
 
 def _cut_points(
     frame: DataFrame, columns: Sequence[str], row_count: int | None
-) -> tuple[Column, bool]:
-    """The ascending positions at which to cut, and whether there are any.
+) -> tuple[Column, int]:
+    """The ascending positions at which to cut, and their number.
 
     They become a constant, so a task that is run again slices its rows in the same way.
     """
@@ -162,27 +165,27 @@ def _cut_points(
         MAX_SLICES,
     )
     positions = frame.select(_position(frame, columns).alias("position"))
-    points = "[]"
+    points, cuts = "[]", 0
     if slices > 1:
         sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), seed=0)
         stride = min(SAMPLES_PER_SLICE, rows // slices)
         thinned = F.filter(
             F.sort_array(F.collect_list("position")), lambda _, place: (place + 1) % stride == 0
         )
-        points = sample.agg(F.to_json(thinned)).first()[0]
+        points, cuts = sample.agg(F.to_json(thinned), F.size(thinned)).first()
     schema = T.ArrayType(positions.schema["position"].dataType)
-    return F.from_json(F.lit(points), schema), points != "[]"
+    return F.from_json(F.lit(points), schema), cuts
 
 
-def _with_slice(frame: DataFrame, columns: Sequence[str], points: Column) -> DataFrame:
+def _with_slice(frame: DataFrame, columns: Sequence[str], points: Column, cuts: int) -> DataFrame:
     """Add `_slice`: the number of `points` not above the row, by binary search."""
-
-    def advance(index: Column, step: Column) -> Column:
-        passed = F.try_element_at(points, index + step) <= _position(frame, columns)
-        return F.when(passed, index + step).otherwise(index)
-
-    steps = ", ".join(str(2**power) for power in reversed(range(MAX_SLICES.bit_length())))
-    return frame.withColumn("_slice", F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance))
+    steps = ", ".join(str(2**power) for power in reversed(range(max(cuts.bit_length(), 1))))
+    advance = "if(try_element_at(_points, found + step) <= _position, found + step, found)"
+    return (
+        frame.withColumns({"_points": points, "_position": _position(frame, columns)})
+        .withColumn("_slice", F.expr(f"aggregate(array({steps}), 0, (found, step) -> {advance})"))
+        .drop("_points", "_position")
+    )
 
 
 def _is_divided(keys: Sequence[str], points: Column) -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.canonical_json import canonical_json
+from auditlake.functions.canonical_json import canonical, canonical_ordinary, is_ordinary
 from auditlake.functions.json_values import json_kind, members_of, with_computed, with_fields
 from auditlake.operators.joins import join_lookup
-from auditlake.session import materialize, spread
+from auditlake.session import materialize, materialize_and_count, spread
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
 
@@ -72,15 +72,24 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
 
 def normalize_payloads(rows: DataFrame, source: str) -> DataFrame:
     """Replace the JSON objects in `source` by `normalized_text`, and count the equal ones."""
-    normalized = materialize(
-        rows.withColumn("normalized_text", canonical_json(F.col(source)))
-        .drop(source)
-        .withColumn("member_count", F.size(F.json_object_keys("normalized_text")))
-        .withColumn("_digest", F.sha2("normalized_text", 256))
+    text = F.col("normalized_text")
+    normalized, unusual = materialize_and_count(
+        rows.withColumnRenamed(source, "normalized_text")
+        .withColumn("_is_done", is_ordinary(text))
+        .withColumn(
+            "normalized_text", F.when(F.col("_is_done"), canonical_ordinary(text)).otherwise(text)
+        ),
+        "NOT _is_done",
+    )
+    if unusual:
+        rest = normalized.where("NOT _is_done").withColumn("normalized_text", canonical(text))
+        normalized = normalized.where("_is_done").union(materialize(rest))
+    normalized = normalized.withColumns(
+        {"member_count": F.size(F.json_object_keys(text)), "_digest": F.sha2(text, 256)}
     )
     repeated = normalized.groupBy("_digest").count().where("count > 1")
     return (
         join_lookup(normalized, repeated, ["_digest"], "left")
         .withColumn("equal_messages", F.coalesce("count", F.lit(1)))
-        .drop("_digest", "count")
+        .drop("_is_done", "_digest", "count")
     )

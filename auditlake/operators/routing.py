@@ -198,7 +198,8 @@ def unsynced_events(
     )
     keys = ["address", "platform"]
     probes = with_address(events).select(*keys, *EVENT_ORDER, "event_id")
-    due = range_join(listening(workspaces, marks), probes, keys, ("due_from", "due_to"), EVENT_ORDER)
+    ranges = listening(workspaces, marks)
+    due = range_join(ranges, probes, keys, ("due_from", "due_to"), EVENT_ORDER)
     return due.select("integration_id", "event_id", "workspace_id", "platform", *EVENT_ORDER)
 
 

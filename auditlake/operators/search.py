@@ -16,23 +16,29 @@ _EVENT_COLUMNS = ("event_id", "event_type", "timestamp")
 def index_events(events: DataFrame) -> DataFrame:
     """The postings of `events`: one row per term and event, with the term's count.
 
-    Events are partitioned by id before they are split into words. That moves each payload once
-    instead of its many postings, and spreads the terms that occur in every event.
+    Each event's terms are sorted and their runs measured within the row, so indexing needs no
+    shuffle, and a term that occurs in every event is no hotter than any other.
     """
+    terms = F.sort_array(F.array_compact(F.transform(words("event_data"), term)))
+    run_ends = "filter(sequence(1, size(terms)), n -> NOT get(terms, n - 1) <=> get(terms, n))"
+    sorted_terms = with_computed(events, "terms", terms).select("event_id", "terms")
     return (
-        events.select("event_id", "event_data")
-        .repartition("event_id")
-        .select("event_id", F.explode(words("event_data")).alias("word"))
-        .groupBy(term(F.col("word")).alias("term"), "event_id")
-        .agg(F.count("*").alias("term_count"))
-        .where("term IS NOT NULL")
+        with_computed(sorted_terms, "ends", F.expr(run_ends))
+        .selectExpr("*", "posexplode(ends) AS (run, run_end)")
+        .selectExpr(
+            "get(terms, run_end - 1) AS term",
+            "event_id",
+            "bigint(run_end - coalesce(get(ends, run - 1), 0)) AS term_count",
+        )
     )
 
 
 def search_terms(searches: DataFrame) -> DataFrame:
     """One row per search and distinct term, with the number of terms `needed` for a match."""
     terms = F.array_distinct(F.array_compact(F.transform(words("search_text"), term)))
-    return searches.select("search_id", F.size(terms).alias("needed"), F.explode(terms).alias("term"))
+    return searches.select(
+        "search_id", F.size(terms).alias("needed"), F.explode(terms).alias("term")
+    )
 
 
 def _with_all_terms(hits: DataFrame, *event_columns: str) -> DataFrame:
@@ -45,16 +51,6 @@ def _with_all_terms(hits: DataFrame, *event_columns: str) -> DataFrame:
     )
 
 
-def _search_words(event_words: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Search the `word`s of events, given each word that counts for a search and its term."""
-    hits = (
-        event_words.join(stage(wanted), "word")
-        .groupBy("search_id", "needed", "term", *_EVENT_COLUMNS)
-        .agg(F.count("*").alias("term_count"))
-    )
-    return _with_all_terms(hits, *_EVENT_COLUMNS)
-
-
 def search_events(searches: DataFrame, events: DataFrame) -> DataFrame:
     """The events that have all terms of a search, with the number of their occurrences.
 
@@ -62,7 +58,18 @@ def search_events(searches: DataFrame, events: DataFrame) -> DataFrame:
     """
     wanted = search_terms(searches).withColumn("word", F.explode(spellings(F.col("term"))))
     texts = spread(events.select(*_EVENT_COLUMNS, "event_data"))
-    return _search_words(texts.withColumn("word", F.explode(words("event_data"))), wanted)
+    event_words = texts.withColumn("word", F.explode(words("event_data")))
+    return _matching_events(event_words.join(stage(wanted), "word"))
+
+
+def _matching_events(occurrences: DataFrame) -> DataFrame:
+    """From one row per occurrence of a search's term. One shuffle by event serves both counts."""
+    hits = (
+        occurrences.repartition("event_id")
+        .groupBy("search_id", "needed", "term", *_EVENT_COLUMNS)
+        .agg(F.count("*").alias("term_count"))
+    )
+    return _with_all_terms(hits, *_EVENT_COLUMNS)
 
 
 def search_index(searches: DataFrame, postings: DataFrame) -> DataFrame:
@@ -74,7 +81,7 @@ def search_events_in_english(searches: DataFrame, events: DataFrame) -> DataFram
     """`search_events` with full English stemming and stop words.
 
     Like a database's JSON column, it sees `\\u` escapes as the characters they stand for. Each
-    distinct word of the log is stemmed once, and only if its first letter could lead to a match.
+    distinct word of the log is stemmed once, and only if its first letters fit a search term.
     """
     terms = english.with_stem(english.with_words(searches, F.col("search_text")))
     terms = stage(
@@ -87,13 +94,19 @@ def search_events_in_english(searches: DataFrame, events: DataFrame) -> DataFram
     event_words = english.with_words(
         spread(events.select(*_EVENT_COLUMNS, "event_data")), F.coalesce(unescaped, raw)
     )
-    initials = terms.selectExpr("left(term, 1) AS initial").distinct()
-    vocabulary = event_words.join(initials, F.expr("left(word, 1) = initial"), "left_semi")
-    wanted = english.with_stem(vocabulary.select("word").distinct()).join(terms, "term")
-    return _search_words(event_words, wanted)
+    openings = terms.select(english.opening("term").alias("opening")).distinct()
+    candidates = stage(
+        event_words.join(openings, english.opening("word") == F.col("opening"), "left_semi").select(
+            "word", *_EVENT_COLUMNS
+        )
+    )
+    wanted = english.with_stem(candidates.select("word").distinct()).join(terms, "term")
+    return _matching_events(candidates.join(stage(wanted), "word"))
 
 
-def fuzzy_search_events(searches: DataFrame, events: DataFrame, threshold: float = 0.3) -> DataFrame:
+def fuzzy_search_events(
+    searches: DataFrame, events: DataFrame, threshold: float = 0.3
+) -> DataFrame:
     """The events with a word whose trigram similarity to a search word is at least `threshold`.
 
     Similar words share a trigram, so the log's distinct words are joined to the search words on

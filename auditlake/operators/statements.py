@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.change_requests import requests_on, with_named
-from auditlake.operators.joins import join_lookup, keep_keys
+from auditlake.operators.joins import join_lookup
 from auditlake.schemas import AUDIT_EVENTS, WORKSPACES
 from auditlake.session import SERIAL_CLAIMS, materialize, materialize_and_count
 
@@ -99,19 +99,23 @@ def _outrun(claims: DataFrame) -> list[DataFrame]:
     limit = SERIAL_CLAIMS.value(claims.sparkSession)
     losers: list[DataFrame] = []
     while True:
-        lines = claims.groupBy("key").agg(F.min("statement_id").alias("first"), F.count("*").alias("n"))
+        lines = claims.groupBy("key").agg(
+            F.min("statement_id").alias("first"), F.count("*").alias("rivals")
+        )
         contested, count = materialize_and_count(
-            join_lookup(claims, lines.where("n > 1"), ["key"], "inner")
+            join_lookup(claims, lines.where("rivals > 1"), ["key"], "inner")
         )
         if not count:
             return losers
+        claims = contested.select("statement_id", "key")
         if len(losers) >= PARALLEL_PASSES and count <= limit:
-            return [*losers, _settle_in_sequence(contested)]
-        waiting = contested.where("statement_id > first").select("statement_id").distinct()
-        won = join_lookup(contested, waiting, ["statement_id"], "left_anti").select("key")
-        beaten = contested.where("statement_id > first").join(won, "key", "left_semi")
-        losers.append(materialize(beaten.select("statement_id").distinct()))
-        claims = contested.join(losers[-1], "statement_id", "left_anti").select("statement_id", "key")
+            return [*losers, _settle_in_sequence(claims)]
+        behind = contested.where("statement_id > first")
+        waiting = behind.select("statement_id").distinct()
+        won = join_lookup(claims, waiting, ["statement_id"], "left_anti").select("key")
+        beaten = materialize(behind.join(won, "key", "left_semi").select("statement_id").distinct())
+        losers.append(beaten)
+        claims = claims.join(beaten, "statement_id", "left_anti")
 
 
 def _settle_in_sequence(claims: DataFrame) -> DataFrame:
@@ -124,5 +128,4 @@ def _settle_in_sequence(claims: DataFrame) -> DataFrame:
                 losers.append(statement)
         return pd.DataFrame({"statement_id": losers}, dtype=rows["statement_id"].dtype)
 
-    schema = claims.select("statement_id").schema
-    return claims.select("statement_id", "key").groupBy().applyInPandas(settle, schema)
+    return claims.groupBy().applyInPandas(settle, claims.select("statement_id").schema)

@@ -17,7 +17,7 @@ from auditlake.operators.filters import active_workspaces
 from auditlake.operators.joins import range_join
 from auditlake.operators.ordering import max_before, over_groups
 from auditlake.schemas import WORKSPACES, Table
-from auditlake.session import materialize, materialize_and_count
+from auditlake.session import concurrently, materialize_and_count, stage
 
 VALIDITY = ("valid_from", "valid_to")
 
@@ -105,18 +105,22 @@ def actions_in_force(
     """
 
     def in_force(versions: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-        return range_join(versions, rows, keys, VALIDITY, _ARRIVAL).drop(*VALIDITY, "range_position")
+        return range_join(versions, rows, keys, VALIDITY, _ARRIVAL).drop(*VALIDITY)
 
-    listeners = materialize(routing.enabled_rules(rules, "priority", "actions", *VALIDITY))
+    reachable, listeners, connected = concurrently(
+        events.sparkSession,
+        lambda: stage(routing.addresses(active_workspaces(workspaces), *VALIDITY)),
+        lambda: stage(routing.enabled_rules(rules, "priority", "actions", *VALIDITY)),
+        lambda: stage(routing.connected_platforms(integrations, *VALIDITY)),
+    )
     tester = ConditionTester(listeners)
     probes = routing.with_address(tester.with_fields(events)).select(
         "address", "event_id", "event_type", "fields", *_ARRIVAL
     )
-    reachable = materialize(routing.addresses(active_workspaces(workspaces), *VALIDITY))
-    candidates = in_force(listeners, in_force(reachable, probes, "address"), "workspace_id", "event_type")
-    fired = tester.with_tests(candidates).where(tester.passes())
-    ranked = routing.rank_fired_rules(fired.drop("fields", "tests", "conditions"))
-    connected = materialize(routing.connected_platforms(integrations, *VALIDITY))
-    return in_force(
-        connected, routing.explode_actions(ranked), "workspace_id", "action_platform"
-    ).select("event_id", "received_at", "workspace_id", "rule_id", "rule_rank", *routing.ACTION_COLUMNS)
+    matches = in_force(reachable, probes, "address")
+    candidates = in_force(tester.with_tests(listeners), matches, "workspace_id", "event_type")
+    fired = candidates.where(tester.passes()).drop("fields", "tests", "conditions")
+    actions = routing.explode_actions(routing.rank_fired_rules(fired))
+    return in_force(connected, actions, "workspace_id", "action_platform").select(
+        "event_id", "received_at", "workspace_id", "rule_id", "rule_rank", *routing.ACTION_COLUMNS
+    )

@@ -81,7 +81,8 @@ def audit_consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     columns = ("next_offset", "deliveries", "stored", "stored_after_restart", "refused")
-    return counted.join(stored, "topic_partition", "left").fillna(0).select("topic_partition", *columns)
+    accounts = counted.join(stored, "topic_partition", "left").fillna(0)
+    return accounts.select("topic_partition", *columns)
 
 
 def rebuild_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

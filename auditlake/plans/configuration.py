@@ -132,7 +132,8 @@ def _merge(spark: SparkSession, data_dir: str, table: Table, *kinds: str) -> Sna
 def _with_inserting_request(state: Snapshot, table: Table) -> DataFrame:
     """The table, with the `change_id` of the request that inserted each row, if one did."""
     inserts = matching(state.read(OUTCOMES), target_table=table.name, outcome="inserted")
-    return state.read(table.name).join(inserts.selectExpr("row_id AS id", "change_id"), "id", "left")
+    origins = inserts.selectExpr("row_id AS id", "change_id")
+    return state.read(table.name).join(origins, "id", "left")
 
 
 def _with_is_new(state: Snapshot, table: Table) -> DataFrame:

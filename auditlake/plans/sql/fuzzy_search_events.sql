@@ -15,4 +15,5 @@ alike AS (
 SELECT alike.search_id, event_id, word AS matched_word, similarity
 FROM alike JOIN words USING (word)
 WHERE similarity >= 0.3 AND event_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY alike.search_id, event_id ORDER BY similarity DESC, word) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY alike.search_id, event_id ORDER BY similarity DESC, word) = 1

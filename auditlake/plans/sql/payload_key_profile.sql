@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT event_type, event_version, created_at, total,
-           unnest(json_keys(event_data)) AS member_name, unnest(json_type(event_data, '$.*')) AS kind
+           unnest(json_keys(event_data)) AS member_name,
+           unnest(json_type(event_data, '$.*')) AS kind
     FROM (
         SELECT *, count(*) OVER (PARTITION BY event_type, event_version) AS total FROM audit_events
     )

@@ -11,4 +11,5 @@ SELECT uuid AS event_id, version AS event_version, event_type, platform AS sent_
        received_at, topic_partition, topic_offset
 FROM validated
 WHERE fault IS NULL
-QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY received_at, topic_partition, topic_offset) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY uuid ORDER BY received_at, topic_partition, topic_offset) = 1

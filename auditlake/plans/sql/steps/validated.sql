@@ -2,7 +2,8 @@
 -- Every delivery with its typed values and the first rule that it breaks.
 WITH typed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(event_id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+        CASE WHEN regexp_full_match(event_id,
+                 '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
              THEN lower(event_id) END AS uuid,
         CASE WHEN regexp_full_match(event_version, '[+-]?[0-9]+')
              THEN try_cast(event_version AS INTEGER) END AS version,

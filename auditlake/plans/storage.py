@@ -37,8 +37,10 @@ def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one at `spark.auditlake.jdbcUrl`, or else one inside this process.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else embedded_database(spark, scratch_folder(spark, "db"))
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        database = Database(spark, url)
+    else:
+        database = embedded_database(spark, scratch_folder(spark, "database"))
     database.copy(scan_table(spark, data_dir, AUDIT_EVENTS), AUDIT_EVENTS)
     return database.read(AUDIT_EVENTS)
 

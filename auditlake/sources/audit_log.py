@@ -7,18 +7,24 @@ also start from existing Parquet files, which stay where they are until it is co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditlake.functions.json_values import with_fields
 from auditlake.functions.times import utc_day
+from auditlake.operators.ordering import assign_ids
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
+from auditlake.session import concurrently
+from auditlake.sources import id_ledger
 from auditlake.sources.store import Snapshot, Store, Transaction
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
 APPENDED = "events"
 IMPORTED = "imported_events"
+APPENDED_IDS = "event_ids"
 
 _LAST_ID = "events.last_id"
 
@@ -57,9 +63,16 @@ def read(state: Snapshot, payload_fields: bool = False) -> DataFrame:
     return older.union(appended(state).select(older.columns))
 
 
+def known_ids(state: Snapshot, arriving: DataFrame, arriving_count: int) -> DataFrame:
+    """Event ids of the log, among them all that `arriving` has."""
+    stored = imported(state).select("event_id").union(id_ledger.near(state, APPENDED_IDS, arriving))
+    return id_ledger.narrowed(stored, arriving, arriving_count)
+
+
 def with_stored_columns(events: DataFrame) -> DataFrame:
     """Events in the columns that the log stores. Those that came from no message name none."""
-    origin = {name: F.lit(None).cast("long") for name in BUS_MESSAGES.key if name not in events.columns}
+    absent = [name for name in BUS_MESSAGES.key if name not in events.columns]
+    origin = dict.fromkeys(absent, F.lit(None).cast("long"))
     return (
         with_fields(events, "event_data", PAYLOAD_FIELDS)
         .withColumns({"event_date": utc_day("timestamp"), **origin})
@@ -67,14 +80,22 @@ def with_stored_columns(events: DataFrame) -> DataFrame:
     )
 
 
-def append(pending: Transaction, events: DataFrame, count: int) -> None:
-    """Add `count` checked, new events whose ids continue from `last_id` without a gap."""
-    by_day = (
-        with_stored_columns(events)
-        .hint("rebalance", "event_date")
-        .sortWithinPartitions("event_date", "timestamp")
+def append(pending: Transaction, events: DataFrame, order: Sequence[str], count: int) -> None:
+    """Add `count` checked, new events. Their ids continue the log's sequence in `order`."""
+    if not count:
+        return
+
+    def write_events() -> None:
+        by_day = (
+            with_stored_columns(assign_ids(events, last_id(pending), order, count))
+            .hint("rebalance", "event_date")
+            .sortWithinPartitions("event_date", "timestamp")
+        )
+        pending.append(APPENDED, by_day, ["event_date"])
+
+    concurrently(
+        pending.spark, write_events, lambda: id_ledger.remember(pending, APPENDED_IDS, events)
     )
-    pending.append(APPENDED, by_day, ["event_date"])
     pending.marks[_LAST_ID] = last_id(pending) + count
 
 

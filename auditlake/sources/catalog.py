@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from auditlake.functions.times import as_utc
 from auditlake.schemas import STORED_TABLES, Table
+from auditlake.session import concurrently
 from auditlake.sources.tables import scan_table, table_path, verify_schema
 
 EVENT_STATISTICS_VIEW = """
@@ -79,13 +81,18 @@ def create_catalog(
     All inputs are checked before anything is written. Each load goes to a new folder under
     `location`, to which the table then points, so a second setup doubles nothing.
     """
-    for table in STORED_TABLES:
+
+    def verify(table: Table) -> None:
         verify_schema(spark, table_path(data_dir, table), table)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
-    for table in STORED_TABLES:
+
+    def load(table: Table) -> None:
         folder = f"{location}/{table.name}/load-{uuid.uuid4().hex}"
         scan_table(spark, data_dir, table).write.parquet(folder)
         _point_table_at(spark, database, table, folder)
+
+    concurrently(spark, *(partial(verify, table) for table in STORED_TABLES))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
+    concurrently(spark, *(partial(load, table) for table in STORED_TABLES))
     register_views(spark, database, now)
 
 

@@ -34,6 +34,7 @@ class _Listing:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     partition_root: str | None = None
 
 
@@ -101,6 +102,10 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self._tables
 
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that each table is read from. No other folder is part of this state."""
+        return {name: listing.folders + listing.patches for name, listing in self._tables.items()}
+
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """The rows of `table`. If it was never written, none, with the schema `if_absent`."""
         if not self.has(table):
@@ -112,12 +117,12 @@ class Snapshot:
         rows = self._scan(schema, listing.folders, listing.partition_root)
         if not listing.patches:
             return rows
-        patch_schema = StructType(schema.fields[:]).add("_removed", "boolean").add("_patch", "integer")
-        patches = self._scan(patch_schema, listing.patches)
+        patch_schema = StructType.fromJson(listing.schema).add("_removed", "boolean")
+        patches = self._scan(patch_schema.add("_patch", "integer"), listing.patches)
         untouched = rows.join(patches, listing.key, "left_anti").select(schema.names)
         if len(listing.patches) > 1:
-            newest_first = Window.partitionBy(listing.key).orderBy(F.desc("_patch"))
-            patches = patches.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            age = F.row_number().over(Window.partitionBy(listing.key).orderBy(F.desc("_patch")))
+            patches = patches.withColumn("_age", age).where("_age = 1")
         return untouched.union(patches.where("NOT _removed").select(schema.names))
 
     def _scan(
@@ -126,9 +131,9 @@ class Snapshot:
         reader = self.spark.read.schema(schema)
         if not folders:
             return reader.parquet().limit(0)
-        rows = (reader.option("basePath", partition_root) if partition_root else reader).parquet(
-            *folders
-        )
+        if partition_root:
+            reader = reader.option("basePath", partition_root)
+        rows = reader.parquet(*folders)
         # Spark adds a column for every folder level that is named like a partition.
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
@@ -145,10 +150,12 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         """Add `rows` to `table`, and return them as read from the written files."""
         listing = self._tables.setdefault(table, _Listing(rows.schema.jsonValue()))
+        listing.partition_by = list(partition_by)
         listing.partition_root = self.store.location(table) if partition_by else None
         schema = StructType.fromJson(listing.schema)
         folder = self._new_folder(table)
-        rows.select(schema.names).write.options(**options).partitionBy(*partition_by).parquet(folder)
+        writer = rows.select(schema.names).write.options(**options)
+        writer.partitionBy(*partition_by).parquet(folder)
         listing.folders.append(folder)
         return self._scan(schema, [folder], listing.partition_root)
 
@@ -179,12 +186,17 @@ class Transaction(Snapshot):
         listing.key = list(key)
         listing.patches.append(folder)
         if len(listing.patches) > MAX_PATCHES:
-            self.replace(table, self.read(table))
+            self.consolidate(table)
 
     def delete(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Take these of its own `rows` out of `table`."""
         self.upsert(table, rows.withColumn("_gone", F.lit(True)), key, removed="_gone")
 
+    def consolidate(self, table: str) -> None:
+        """Rewrite `table`, unchanged, as one folder of evenly sized files."""
+        partition_by = self._tables[table].partition_by
+        self.replace(table, self.read(table).hint("rebalance", *partition_by), partition_by)
+
     def keep_partitions(self, table: str, folders: Sequence[str]) -> None:
         """Cut a partitioned table down to these of its partition folders. No file is deleted."""
         if self.has(table):

@@ -25,6 +25,12 @@ def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [scan_table(spark, data_dir, table) for table in tables]
 
 
+def read_checked(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The Parquet data at `path`, after `verify_schema`."""
+    verify_schema(spark, path, table)
+    return configure(spark).read.schema(table.schema).parquet(path)
+
+
 def verify_schema(spark: SparkSession, path: str, table: Table) -> None:
     """Fail unless the files at `path` have every declared column, with its declared type.
 

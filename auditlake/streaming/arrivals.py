@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from auditlake.operators import messages
 from auditlake.operators.constraints import enforce_unique
 from auditlake.session import materialize, materialize_and_count
+from auditlake.sources import id_ledger
 from auditlake.sources.store import Transaction
 
 
@@ -17,7 +18,7 @@ def first_arrivals(pending: Transaction, job: str, deliveries: DataFrame) -> Dat
     """
     seen = f"{job}_seen_events"
     valid, count = materialize_and_count(messages.valid_messages(deliveries))
-    known = messages.known_ids(pending.read(seen, "event_id string"), valid, count)
+    known = id_ledger.narrowed(id_ledger.near(pending, seen, valid), valid, count)
     events = materialize(enforce_unique(valid, known, ["event_id"], messages.ARRIVAL_ORDER))
-    pending.append(seen, events.select("event_id"))
+    id_ledger.remember(pending, seen, events)
     return messages.as_events(events)

@@ -18,6 +18,8 @@ from auditlake.streaming.runner import UNTIL_DRAINED, Schedule, start
 DELIVERIES = "deliveries"
 DELIVERY_COUNTS = "delivery_counts"
 
+_KEY = ["workspace_id"]
+
 
 def start_deliveries(
     deliveries: DataFrame,
@@ -41,8 +43,8 @@ def start_deliveries(
         routed, count = materialize_and_count(route_subscriptions(events, *tables, *ARRIVAL_ORDER))
         so_far = pending.read(DELIVERY_COUNTS, "workspace_id string, delivered long")
         numbered = (
-            over_groups(routed, ["workspace_id"], ARRIVAL_ORDER, row_count=count, place=row_number())
-            .join(so_far, "workspace_id", "left")
+            over_groups(routed, _KEY, ARRIVAL_ORDER, row_count=count, place=row_number())
+            .join(so_far, _KEY, "left")
             .join(events.select("event_id", "event_data"), "event_id")
             .selectExpr(
                 "workspace_id",
@@ -55,7 +57,7 @@ def start_deliveries(
             )
         )
         written = pending.append(DELIVERIES, numbered)
-        counts = written.groupBy("workspace_id").agg(F.max("delivery_number").alias("delivered"))
-        pending.upsert(DELIVERY_COUNTS, counts, ["workspace_id"])
+        counts = written.groupBy(_KEY).agg(F.max("delivery_number").alias("delivered"))
+        pending.upsert(DELIVERY_COUNTS, counts, _KEY)
 
     return start(deliveries, output, name, deliver, schedule)

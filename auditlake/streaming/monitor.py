@@ -18,6 +18,7 @@ from auditlake.schemas import (
     PLATFORM_INTEGRATIONS,
     WORKSPACES,
 )
+from auditlake.session import concurrently
 from auditlake.sources.store import Store, Transaction
 from auditlake.streaming.arrivals import first_arrivals
 from auditlake.streaming.runner import UNTIL_DRAINED, Schedule, start
@@ -65,9 +66,12 @@ def start_live_monitor(
     def react(pending: Transaction, batch: DataFrame) -> None:
         changes = batch.where("change_id IS NOT NULL").select(CHANGE_REQUESTS.columns)
         messages = batch.where("change_id IS NULL").select(BUS_MESSAGES.columns)
-        versions = apply_in_time_order(pending, changes)
+        versions, events = concurrently(
+            pending.spark,
+            lambda: apply_in_time_order(pending, changes),
+            lambda: first_arrivals(pending, name, messages),
+        )
         tables = (versions[table.name] for table in MONITOR_TABLES)
-        events = first_arrivals(pending, name, messages)
         pending.append(ACTIONS, timeline.actions_in_force(events, *tables))
 
     both = deliveries.unionByName(requests, allowMissingColumns=True)

@@ -17,7 +17,8 @@ ABSENT = object()
 WORKSPACE_IDS = ["hot", "", "5", "é🔒", "ws ", "WS", *(f"ws{n}" for n in range(12))]
 FRAMEWORKS = ["HELDRA", "TRUVEK2", "PAYNOR_3", "heldra", "A", "AB", ""]
 REGIONS = ["ESTMORA", "C", "BC", ""]
-PLATFORMS = ["scan", "code", "scraper", "Scan", "p" * 50]
+LONGEST = "p" * 50
+PLATFORMS = ["scan", "code", "scraper", "Scan", LONGEST]
 TYPES = [
     "ViolationFound",
     "RegulatoryUpdate",
@@ -176,7 +177,7 @@ def _events(dice):
             "timestamp": dice.moment(),
             "correlation_id": dice.skewed([*WORKFLOW_IDS, *[None] * 8]),
             "user_id": dice.skewed(USERS),
-            "event_data": dice.mostly(dice.text(_payload(dice)), "[1]", '"text"', "null", odds=0.02),
+            "event_data": dice.mostly(dice.text(_payload(dice)), "[1]", '"a"', "null", odds=0.02),
             "created_at": dice.moment(),
         }
         for number in range(500)
@@ -184,7 +185,11 @@ def _events(dice):
 
 
 def _snapshot(dice, events):
-    changes = [{"user_id": None}, {"event_data": "{ }", "platform": "x"}, {"created_at": dice.moment()}]
+    changes = [
+        {"user_id": None},
+        {"event_data": "{ }", "platform": "x"},
+        {"created_at": dice.moment()},
+    ]
     kept = [row | dice.mostly({}, *changes, odds=0.3) for row in events[:60]]
     return [*kept, events[0] | {"id": -1, "event_id": _event_id(9999)}]
 
@@ -194,10 +199,14 @@ def _messages(dice):
     for offset in range(400):
         event_id = _event_id(dice.mostly(dice.randint(470, 900), 700, odds=0.2))
         envelope = {
-            "event_id": dice.mostly(event_id, event_id.upper(), f"{event_id}\n", "", 7, None, odds=0.2),
+            "event_id": dice.mostly(
+                event_id, event_id.upper(), f"{event_id}\n", "", 7, None, odds=0.2
+            ),
             "event_version": dice.mostly(1, "+02", -(2**31), 2**31, 1.0, True, " 1", "１", ABSENT),
             "event_type": dice.mostly(dice.skewed(TYPES), "x" * 101, None, ABSENT),
-            "platform": dice.mostly(dice.skewed(PLATFORMS), "p" * 50 + " ", "p" * 50 + "\t", "", None),
+            "platform": dice.mostly(
+                dice.skewed(PLATFORMS), f"{LONGEST} ", f"{LONGEST}\t", "", None
+            ),
             "timestamp": dice.mostly(dice.one(*INSTANTS, ABSENT), *BAD_INSTANTS),
             "correlation_id": dice.mostly(dice.skewed(WORKFLOW_IDS), 12, {"a": [1]}, "c" * 256),
             "user_id": dice.mostly(dice.skewed(USERS), "🔒" * 255, "🔒" * 256, "u" + " " * 300),
@@ -219,7 +228,7 @@ def _outbox(dice):
     rows = [
         {
             "outbox_id": number,
-            "platform": dice.mostly(dice.skewed(PLATFORMS), "p" * 50 + " ", "p" * 51, None),
+            "platform": dice.mostly(dice.skewed(PLATFORMS), f"{LONGEST} ", "p" * 51, None),
             "event_type": dice.mostly(dice.choice(TYPES), None),
             "occurred_at": dice.mostly(dice.moment(), epoch, epoch - TICK, None, odds=0.15),
             "correlation_id": dice.skewed([*WORKFLOW_IDS, None]),
@@ -335,7 +344,10 @@ def _requested_value(dice, field, is_insert):
         kind.TEXT: (keys.get(field.name, ["a", "", "b" + " " * limit]), [5, "🔒" * (limit + 1)]),
         kind.BOOLEAN: ([True, True, False], ["true", 1]),
         kind.INT: ([3, -(2**31)], [2**31, 1.0, "3", True]),
-        kind.TEXT_LIST: ([["HELDRA", None, "HELDRA"], ["A"], [], [None]], ["[]", [1], ["a", ["b"]]]),
+        kind.TEXT_LIST: (
+            [["HELDRA", None, "HELDRA"], ["A"], [], [None]],
+            ["[]", [1], ["a", ["b"]]],
+        ),
         kind.INSTANT: (INSTANTS[:-1], BAD_INSTANTS),
         kind.JSON: (ACTIONS if field.name == "actions" else CONDITIONS[:-1], [False]),
     }[field.kind]

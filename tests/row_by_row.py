@@ -75,7 +75,8 @@ def fitting_values(table, request):
         return None
     is_insert = request["change_kind"] == "insert"
     for field in table.writable:
-        if field.name not in data and (field.name in table.key or is_insert and field.must_be_given):
+        is_needed = field.name in table.key or (is_insert and field.must_be_given)
+        if is_needed and field.name not in data:
             return None
     try:
         return {f.name: _typed(f, data[f.name]) for f in table.writable if f.name in data}
@@ -96,7 +97,8 @@ class Configuration:
         return [
             request
             for request in self.requests
-            if request["target_table"] == table.name and (not kinds or request["change_kind"] in kinds)
+            if request["target_table"] == table.name
+            and (not kinds or request["change_kind"] in kinds)
         ]
 
     def statements(self, kind):
@@ -121,7 +123,8 @@ class Configuration:
                     return "orphan"
             generated = {"id": self.last_id[table.name], "created_at": when, "updated_at": when}
             defaults = {field.name: field.default for field in table.writable}
-            self.rows[table.name].append(defaults | values | generated | {"change_id": request["change_id"]})
+            origin = {"change_id": request["change_id"]}
+            self.rows[table.name].append(defaults | values | generated | origin)
             return "inserted"
         row = self.find(table, values | {"id": request["rule_id"]})
         if row is None:
@@ -187,7 +190,8 @@ class Configuration:
             for rank, rule in enumerate(fired, start=1):
                 elements = json.loads(rule["actions"])
                 for place, element in enumerate(elements if isinstance(elements, list) else [], 1):
-                    link = {"workspace_id": workspace_id, "platform": field_text(element, "platform")}
+                    platform = field_text(element, "platform")
+                    link = {"workspace_id": workspace_id, "platform": platform}
                     if (self.find(PLATFORM_INTEGRATIONS, link) or {}).get("enabled"):
                         yield {
                             "event_id": event["event_id"],
@@ -197,5 +201,5 @@ class Configuration:
                             "rule_rank": rank,
                             "action_position": place,
                             "action_type": field_text(element, "type"),
-                            "action_platform": link["platform"],
+                            "action_platform": platform,
                         }

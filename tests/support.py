@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import json
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from auditlake.schemas import NOW
+from auditlake.schemas import NOW, STORED_TABLES
 
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
@@ -88,6 +89,21 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
+def texts(spark, values):
+    """A table of `text`, numbered by `n`."""
+    text = pa.array(list(values), pa.string())
+    return spark.createDataFrame(pa.table({"n": range(len(text)), "text": text})).coalesce(1)
+
+
+def store_tables(store, **rows):
+    """Put tables, given by name, into a store."""
+    with store.transaction() as pending:
+        for table in STORED_TABLES:
+            if table.name in rows:
+                pending.append(table.name, frame(store.spark, table, rows[table.name]))
+    return store
+
+
 def write_table(folder, table, rows):
     pq.write_table(arrow_table(table, rows), Path(folder) / f"{table.name}.parquet")
 
@@ -105,6 +121,12 @@ def column(result, name, order_by):
     return [row[name] for row in records(result.orderBy(order_by))]
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -143,4 +165,7 @@ def settings(spark, values):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

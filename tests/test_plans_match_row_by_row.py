@@ -44,7 +44,8 @@ def test_update_workspaces(spark, data_dir, slow):
         if slow.apply(WORKSPACES, request) == "updated":
             applied[fitting_values(WORKSPACES, request)["workspace_id"]] += 1
     expected = [
-        row | {"updates_applied": applied[row["workspace_id"]]} for row in slow.rows[WORKSPACES.name]
+        row | {"updates_applied": applied[row["workspace_id"]]}
+        for row in slow.rows[WORKSPACES.name]
     ]
     assert_matches(configuration.update_workspaces(spark, data_dir), expected)
 
