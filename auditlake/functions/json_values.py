@@ -113,6 +113,13 @@ def with_strict_object(frame: DataFrame, source: str, keys: Sequence[str]) -> Da
     )
 
 
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value, of any kind. The hash exposes trailing text."""
+    seal = F.xxhash64(text).cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_variant_get(items, "$[1]", "string").eqNullSafe(seal)
+
+
 def element_fields(text: Column, keys: Sequence[str]) -> Column:
     """One struct of the fields `keys` per element of a JSON array; null if it is no array.
 

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 PRODUCERS = 256
 
 
+def lower_hex(text: Column | str) -> Column:
+    """`text` with its hexadecimal digits in lower case, as the log holds ids.
+
+    For matching ids this equals `lower`, whose Unicode tables take each JVM seconds to load.
+    """
+    return F.translate(text, "ABCDEF", "abcdef")
+
+
 def _hex(number: Column, digits: int) -> Column:
-    return F.lpad(F.lower(F.hex(number)), digits, "0")
+    return F.lpad(lower_hex(F.hex(number)), digits, "0")
 
 
 def uuid_v7(time: Column, row_id: Column, producer: int = 0) -> Column:

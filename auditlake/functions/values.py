@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from auditlake.functions.uuids import lower_hex
+
 # The patterns end in \z because $ would let a trailing line break pass.
 _UUID = r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _INTEGER = r"^[+-]?\d+\z"
@@ -17,7 +19,7 @@ _INSTANT = (
 
 def parse_uuid(text: Column) -> Column:
     """A UUID of any version and case, in lower case."""
-    return F.when(text.rlike(_UUID), F.lower(text))
+    return F.when(text.rlike(_UUID), lower_hex(text))
 
 
 def parse_int(text: Column) -> Column:

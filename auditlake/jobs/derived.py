@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditlake.operators.reports import STATISTICS_KEY, event_statistics, with_event_date
 from auditlake.operators.search import index_events
 from auditlake.operators.sketches import daily_sketches
-from auditlake.session import spread, stage
+from auditlake.session import stage
 from auditlake.sources.store import Transaction
 
 POSTINGS = "postings"
@@ -21,7 +21,7 @@ def extend_search_index(pending: Transaction, events: DataFrame) -> None:
     """Index those of `events` that are not indexed yet. Each file is sorted by term."""
     indexed = pending.read(INDEXED_EVENTS, "event_id string")
     new = events.select("event_id", "event_data").join(indexed, "event_id", "left_anti")
-    pending.append(POSTINGS, index_events(spread(new)).sortWithinPartitions("term"))
+    pending.append(POSTINGS, index_events(new).sortWithinPartitions("term"))
     pending.append(INDEXED_EVENTS, new.select("event_id"))
 
 
@@ -45,7 +45,8 @@ def extend_statistics(pending: Transaction, log: DataFrame) -> None:
         return
     key, member = list(STATISTICS_KEY), [*STATISTICS_KEY, "correlation_id"]
     arrived = stage(new.groupBy(member).count())
-    known = old.join(arrived, member, "left_semi").select(member).distinct()
+    # The filter always holds, but Spark prunes days through a join only if it sees one.
+    known = old.join(arrived.where("count > 0"), member, "left_semi").select(member).distinct()
     gained = arrived.selectExpr(*key, "count", "if(correlation_id IS NULL, 0L, 1L)")
     recounted = known.selectExpr(*key, "0L", "-1L")
     totals = (

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from auditlake.functions.json_values import members_of, string_of, with_computed, with_strict_object
+from auditlake.functions.json_values import string_of, with_computed, with_strict_object
 from auditlake.functions.values import fit_length, parse_instant
 from auditlake.operators.constraints import default_value
 from auditlake.operators.filters import matching
@@ -36,27 +37,31 @@ def with_named(requests: DataFrame, key: str) -> DataFrame:
 def parse_requests(requests: DataFrame, table: Table) -> DataFrame:
     """Turn `row_data` into the table's typed columns.
 
-    `named` lists the members that the request gives, which tells an explicit null from a column
+    `named` flags the columns that the request gives, which tells an explicit null from a column
     left out. A column left out holds its default. `fault` is null if the request fits; otherwise
     it is 'unreadable' or the first offence, such as 'overlong name'.
     """
-    members = F.when(F.col("decoded"), members_of(F.try_parse_json("row_data")))
+    variants = T.StructType([T.StructField(f.name, T.VariantType()) for f in table.writable])
+    members = F.when(F.col("decoded"), F.try_parse_json("row_data").try_cast(variants))
     parsed = with_computed(with_strict_object(requests, "row_data", []), "members", members)
+    values = F.struct(*(_value(field).alias(field.name) for field in table.writable))
+    named = ", ".join(f"members.{name} IS NOT NULL AS {name}" for name in variants.names)
     faults = ", ".join(_fault_sql(field, field.name in table.key) for field in table.writable)
     return (
-        parsed.withColumns({field.name: _value(field) for field in table.writable})
+        with_computed(parsed, "typed", values)
         .selectExpr(
             "*",
-            "map_keys(members) AS named",
+            "typed.*",
+            f"struct({named}) AS named",
             f"if(members IS NULL, 'unreadable', coalesce({faults})) AS fault",
         )
-        .drop("row_data", "decoded", "members")
+        .drop("row_data", "decoded", "members", "typed")
     )
 
 
 def _value(field: Field) -> Column:
     """The member as the column's type; null if it is null or does not conform."""
-    given = F.col("members")[field.name]
+    given = F.col(f"members.{field.name}")
     if field.kind is Kind.JSON:
         value = F.when(~F.is_variant_null(given), F.to_json(given))
     elif field.kind is Kind.INSTANT:
@@ -72,11 +77,11 @@ def _value(field: Field) -> Column:
 
 
 def _fault_sql(field: Field, is_key: bool) -> str:
-    name, given = field.name, f"members['{field.name}']"
+    name, given = field.name, f"members.{field.name}"
     needed = "true" if is_key else f"{field.must_be_given} AND change_kind = 'insert'"
     could_be_overlong = f"{bool(field.limit)} AND schema_of_variant({given}) = 'STRING'"
     return f"""CASE WHEN {given} IS NULL THEN if({needed}, 'missing {name}', NULL)
                     WHEN is_variant_null({given}) THEN if({field.nullable}, NULL, 'null {name}')
-                    WHEN `{name}` IS NOT NULL THEN NULL
+                    WHEN typed.{name} IS NOT NULL THEN NULL
                     WHEN {could_be_overlong} THEN 'overlong {name}'
                     ELSE 'mistyped {name}' END"""

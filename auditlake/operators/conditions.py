@@ -44,11 +44,9 @@ class ConditionTester:
             return events.withColumn("fields", _all_fields(F.col("event_data")))
         standard = {path: name for name, path in PAYLOAD_FIELDS.items()}
         columns = {standard.get(path, f"_field{n}"): path for n, path in enumerate(self._paths)}
-        return (
-            with_payload_fields(events, *PAYLOAD_FIELDS, **columns)
-            .withColumn("fields", F.array(*columns).cast("array<string>"))
-            .drop(*(name for name in columns if name not in PAYLOAD_FIELDS))
-        )
+        events = with_payload_fields(events, *PAYLOAD_FIELDS, **columns)
+        events = with_computed(events, "fields", F.array(*columns).cast("array<string>"))
+        return events.drop(*(name for name in columns if name not in PAYLOAD_FIELDS))
 
     def with_tests(self, table: DataFrame) -> DataFrame:
         """Add `tests`: the parsed conditions, each with the slot of `fields` that it reads."""

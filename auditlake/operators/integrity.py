@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions.json_values import is_json
 from auditlake.functions.uuids import uuid_v7_millis
-from auditlake.operators.constraints import names_where
-from auditlake.schemas import AUDIT_EVENTS
+from auditlake.functions.values import parse_uuid
+from auditlake.operators.constraints import find_orphans, names_where
+from auditlake.schemas import AUDIT_EVENTS, Kind, Table
 
 
 def audit_immutability(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -38,6 +41,33 @@ def audit_immutability(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def check_constraints(rows: DataFrame, table: Table, workspaces: DataFrame) -> DataFrame:
+    """One row per declared constraint of `table`, with the number of `rows` that break it.
+
+    Of the rows that share a unique key, all but one count.
+    """
+    broken = {}
+    for field in table.fields:
+        value = F.col(field.name)
+        if not field.nullable:
+            broken[f"required {field.name}"] = value.isNull()
+        if field.limit:
+            broken[f"length {field.name}"] = F.char_length(value) > field.limit
+        if field.kind is Kind.JSON:
+            broken[f"json {field.name}"] = value.isNotNull() & ~is_json(value)
+        if field.kind is Kind.UUID:
+            broken[f"uuid {field.name}"] = ~parse_uuid(value).eqNullSafe(value)
+    counts = [rows.agg(*(F.count_if(test).alias(name) for name, test in broken.items()))]
+    for key in dict.fromkeys([("id",), table.key]):
+        surplus = F.count("*") - F.count_distinct(*key)
+        counts.append(rows.dropna(subset=key).agg(surplus.alias(f"unique {', '.join(key)}")))
+    if table.has_parent:
+        orphans = find_orphans(rows, workspaces)
+        counts.append(orphans.agg(F.count("*").alias("parent workspace_id")))
+    listed = (count.unpivot([], None, "constraint_name", "violations") for count in counts)
+    return reduce(DataFrame.union, listed)
+
+
 def check_vocabulary(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
     """The values of `column` outside `allowed`, with the number of rows that hold each."""
     return (

@@ -31,31 +31,37 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def fan_out_join(probes: DataFrame, targets: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """An inner join in which one probe can meet very many targets.
+class FanOut:
+    """The `targets` of an inner join in which one probe can meet very many of them.
 
     Adaptive execution sees only the size of a join's input, and here small inputs can give a vast
     output. So the targets of a crowded key are dealt into lanes by their column `by`, and a probe
     of that key is sent down every lane.
     """
-    lane_rows = LANE_ROWS.value(targets.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    crowded = (
-        targets.groupBy(key_hash.alias("key_hash"))
-        .agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-        .where("lanes > 1")
-        .orderBy(F.desc("lanes"))
-        .take(MAX_CROWDED_KEYS)
-    )
-    if not crowded:
-        return probes.join(targets, list(keys))
-    entries = ", ".join(f"{row.key_hash}L, {row.lanes}" for row in crowded)
-    lanes = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
-    return (
-        probes.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .join(targets.withColumn("_lane", F.pmod(F.hash(by), lanes)), [*keys, "_lane"])
-        .drop("_lane")
-    )
+
+    def __init__(self, targets: DataFrame, keys: Sequence[str], by: str):
+        self._targets, self._keys, self._by = targets, list(keys), by
+        self._crowded = (
+            targets.groupBy(F.xxhash64(*keys).alias("key_hash"))
+            .agg(F.ceil(F.count("*") / LANE_ROWS.value(targets.sparkSession)).alias("lanes"))
+            .where("lanes > 1")
+            .orderBy(F.desc("lanes"))
+            .take(MAX_CROWDED_KEYS)
+        )
+
+    def join(self, probes: DataFrame) -> DataFrame:
+        if not self._crowded:
+            return probes.join(self._targets, self._keys)
+        entries = ", ".join(f"{row.key_hash}L, {row.lanes}" for row in self._crowded)
+        listed = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self._keys))
+        lanes = F.coalesce(listed, F.lit(1))
+        targets = self._targets.withColumn("_lane", F.pmod(F.hash(self._by), lanes))
+        probes = probes.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return probes.join(targets, [*self._keys, "_lane"]).drop("_lane")
+
+
+def fan_out_join(probes: DataFrame, targets: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    return FanOut(targets, keys, by).join(probes)
 
 
 def range_join(

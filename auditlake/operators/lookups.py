@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import micros_between
+from auditlake.functions.uuids import lower_hex
 from auditlake.operators.filters import matching
-from auditlake.operators.joins import fan_out_join, keep_keys, numbered_range_join, range_join
+from auditlake.operators.joins import (
+    fan_out_join,
+    join_lookup,
+    keep_keys,
+    numbered_range_join,
+    range_join,
+)
 from auditlake.operators.ordering import max_before, over_groups, row_number
 from auditlake.operators.payloads import with_payload_fields
 from auditlake.session import materialize_and_count
@@ -32,13 +39,13 @@ def events_by_id(requests: DataFrame, events: DataFrame) -> DataFrame:
     The log is first narrowed by a semi join. Spark can broadcast a short list of ids for that,
     whereas the outer join alone would shuffle every payload.
     """
-    asked = requests_for(requests, "event", "asked").select(
-        "request_id", F.lower("asked").alias("asked")
+    key = ["event_id"]
+    asked = requests_for(requests, "event", *key).withColumn("event_id", lower_hex("event_id"))
+    found = keep_keys(events, asked, key).select(
+        *key, F.struct(*_EVENT_COLUMNS, "event_data").alias("event")
     )
-    is_asked = F.col("asked") == F.col("event_id")
-    found = events.join(asked.select("asked").distinct(), is_asked, "left_semi")
-    return asked.join(found, is_asked, "left").selectExpr(
-        "request_id", "event_id IS NOT NULL AS is_found", *_EVENT_COLUMNS, "event_data"
+    return join_lookup(asked, found, key, "left").selectExpr(
+        "request_id", "event IS NOT NULL AS is_found", "event.*"
     )
 
 

@@ -131,4 +131,4 @@ def _sets(column: str) -> Column:
         return F.lit(True)
     if column in _FIXED_COLUMNS:
         return F.expr("change_kind = 'insert'")
-    return F.expr(f"change_kind = 'insert' OR array_contains(named, '{column}')")
+    return F.expr(f"change_kind = 'insert' OR named.{column}")

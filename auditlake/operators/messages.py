@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import with_computed, with_strict_object
 from auditlake.functions.times import utc_day
 from auditlake.operators import constraints
-from auditlake.operators.ordering import max_before, over_groups
+from auditlake.operators.ordering import max_before, over_groups, sum_so_far
 from auditlake.schemas import BUS_MESSAGES, ENVELOPE
 from auditlake.session import materialize, materialize_and_count
 from auditlake.vocabulary import HANDLED_TYPES
@@ -71,20 +71,27 @@ def valid_messages(
     return validate(deliveries, handled_types).where("fault IS NULL").drop("fault")
 
 
-def judge(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """Decide the fate of validated deliveries, given the event ids already `stored`.
+def accepted_messages(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrival of the first valid message of each event id that is not yet `stored`.
 
-    Returns one row per message. The first valid message of a new id `is_accepted`. Every other
-    delivery counts in `refused_deliveries`, with a `reason` and its `error_type`. A refused message
-    never claims its id.
+    A message that is refused for any fault never claims its id.
     """
-    winners = (
+    return (
         checked.where("fault IS NULL")
         .groupBy("event_id")
         .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
         .join(stored.select("event_id"), "event_id", "left_anti")
-        .selectExpr("first.topic_partition", "first.topic_offset", "true AS is_accepted")
+        .select("first.*")
     )
+
+
+def judge(checked: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One row per validated message, with `is_accepted` and any further columns of `accepted`.
+
+    Every delivery but the one accepted counts in `refused_deliveries`, with a `reason` and its
+    `error_type`. The join is by message, not by event id, so it has no hot key.
+    """
+    winners = accepted.drop("received_at").withColumn("is_accepted", F.lit(True))
     return (
         count_deliveries(checked)
         .join(winners, MESSAGE_KEY, "left")
@@ -96,6 +103,14 @@ def judge(checked: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def dry_run(
+    deliveries: DataFrame, events: DataFrame, handled_types: Sequence[str] = HANDLED_TYPES
+) -> DataFrame:
+    """`judge` raw deliveries as a log holding `events` would."""
+    checked = validate(deliveries, handled_types)
+    return judge(checked, accepted_messages(checked, events))
+
+
 def as_events(valid: DataFrame) -> DataFrame:
     """Name the columns of valid messages as the log does. No timestamp means 'on arrival'."""
     return valid.withColumns(
@@ -131,11 +146,8 @@ def ingest_counts(tallies: DataFrame) -> DataFrame:
         F.sum("stored").alias("stored"),
         storage_errors.alias("storage_errors"),
     )
-    # The calendar bounds this window: it sees one row per day.
-    so_far = Window.orderBy("received_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumns(
-        {f"{name}_total": F.sum(name).over(so_far) for name in ("consumed", "stored")}
-    )
+    totals = {f"{name}_total": sum_so_far(F.col(name)) for name in ("consumed", "stored")}
+    return over_groups(daily, [], ["received_date"], **totals)
 
 
 def error_counts(tallies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.canonical_json import canonical, canonical_ordinary, is_ordinary
 from auditlake.functions.json_values import json_kind, members_of, with_computed, with_fields
 from auditlake.operators.joins import join_lookup
-from auditlake.session import materialize, materialize_and_count, spread
+from auditlake.session import materialize, materialize_and_count
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
 
@@ -47,7 +47,7 @@ def extract_payload_object(events: DataFrame, key: str) -> DataFrame:
 def payload_key_profile(events: DataFrame) -> DataFrame:
     """How often each event type and version uses each top-level key with each JSON type."""
     shape = ["event_type", "event_version"]
-    members = spread(events.select(*shape, "created_at", "event_data")).select(
+    members = events.select(
         *shape,
         "created_at",
         F.explode(members_of(F.try_parse_json("event_data"))).alias("member_name", "value"),

@@ -19,11 +19,11 @@ from auditlake.functions.json_values import element_fields
 from auditlake.functions.times import micros_between
 from auditlake.operators.conditions import ConditionTester
 from auditlake.operators.filters import active_workspaces, between, matching
-from auditlake.operators.joins import fan_out_join, next_at_or_after, range_join
+from auditlake.operators.joins import FanOut, fan_out_join, next_at_or_after, range_join
 from auditlake.operators.lookups import EVENT_ORDER
 from auditlake.operators.ordering import over_groups, row_number
 from auditlake.operators.payloads import with_payload_fields
-from auditlake.session import materialize_and_count
+from auditlake.session import concurrently, materialize_and_count, stage
 from auditlake.vocabulary import SPEC_TYPES
 
 ACTION_COLUMNS = ("action_position", "action_type", "action_platform")
@@ -71,20 +71,27 @@ def match_workspaces(events: DataFrame, workspaces: DataFrame, *keep: str) -> Da
     return matches.selectExpr("event_id", "workspace_id", *keep, kind)
 
 
-def _heard_by(
-    events: DataFrame,
-    workspaces: DataFrame,
-    listeners: DataFrame,
-    keys: Sequence[str],
-    listener_id: str,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Pair events with the listeners that they reach, equal in `keys`, whose conditions pass."""
-    tester = ConditionTester(listeners)
-    probes = with_address(tester.with_fields(events))
-    probes = probes.select("address", "event_id", "fields", *keys, *keep)
-    targets = listening(workspaces, tester.with_tests(listeners).drop("conditions"))
-    return fan_out_join(probes, targets, ["address", *keys], listener_id).where(tester.passes())
+class _Audience:
+    """Listeners, laid out by address so that events can be joined to them."""
+
+    def __init__(
+        self,
+        workspaces: DataFrame,
+        listeners: DataFrame,
+        keys: Sequence[str],
+        listener_id: str,
+        reusable: bool = False,
+    ):
+        self._keys = ["address", *keys]
+        self._tester = ConditionTester(listeners)
+        targets = listening(workspaces, self._tester.with_tests(listeners).drop("conditions"))
+        self._targets = FanOut(stage(targets) if reusable else targets, self._keys, listener_id)
+
+    def hearing(self, events: DataFrame, *keep: str) -> DataFrame:
+        """Pair events with the listeners that they reach and whose conditions they pass."""
+        probes = with_address(self._tester.with_fields(events))
+        probes = probes.select("event_id", "fields", *self._keys, *keep)
+        return self._targets.join(probes).where(self._tester.passes())
 
 
 def subscribers(subscriptions: DataFrame) -> DataFrame:
@@ -98,14 +105,28 @@ def subscribers(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+class Router:
+    """The enabled subscriptions of the active workspaces.
+
+    A `reusable` router works its routing table out once, for a stream to use batch after batch.
+    """
+
+    _KEYS = ("event_type", "platform")
+
+    def __init__(self, workspaces: DataFrame, subscriptions: DataFrame, reusable: bool = False):
+        listeners = subscribers(subscriptions)
+        self._audience = _Audience(workspaces, listeners, self._KEYS, "subscription_id", reusable)
+
+    def route(self, events: DataFrame, *keep: str) -> DataFrame:
+        """One row per event and affected workspace whose subscription wants it."""
+        routed = self._audience.hearing(events, *keep)
+        return routed.select("event_id", "workspace_id", "subscription_id", *self._KEYS, *keep)
+
+
 def route_subscriptions(
-    events: DataFrame, workspaces: DataFrame, subscriptions: DataFrame, *keep: str
+    events: DataFrame, workspaces: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:
-    """One row per event and affected workspace whose subscription wants it."""
-    keys = ["event_type", "platform"]
-    listeners = subscribers(subscriptions)
-    routed = _heard_by(events, workspaces, listeners, keys, "subscription_id", keep)
-    return routed.select("event_id", "workspace_id", "subscription_id", *keys, *keep)
+    return Router(workspaces, subscriptions).route(events)
 
 
 def enabled_rules(rules: DataFrame, *keep: str) -> DataFrame:
@@ -125,7 +146,7 @@ def rank_fired_rules(fired: DataFrame) -> DataFrame:
 def evaluate_rules(events: DataFrame, workspaces: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per event and enabled rule that it fires, ranked in the order they run."""
     listeners = enabled_rules(rules, "rule_name", "priority")
-    fired = _heard_by(events, workspaces, listeners, ["event_type"], "rule_id")
+    fired = _Audience(workspaces, listeners, ["event_type"], "rule_id").hearing(events)
     return rank_fired_rules(
         fired.select("event_id", "workspace_id", "rule_id", "rule_name", "priority")
     )
@@ -164,20 +185,29 @@ def plan_actions(
 ) -> DataFrame:
     """One row per event, fired rule and action whose platform the workspace has connected."""
     listeners = _feasible_actions(rules, integrations)
-    planned = _heard_by(events, workspaces, listeners, ["event_type"], "rule_id")
+    planned = _Audience(workspaces, listeners, ["event_type"], "rule_id").hearing(events)
     return planned.select("event_id", "workspace_id", "rule_id", *ACTION_COLUMNS)
 
 
-def ranked_actions(
-    events: DataFrame, workspaces: DataFrame, rules: DataFrame, integrations: DataFrame
-) -> DataFrame:
-    """`plan_actions` with each rule's rank among all that fired, those without actions too."""
-    actions = _feasible_actions(rules, integrations).select("rule_id", *ACTION_COLUMNS)
-    return (
-        evaluate_rules(events, workspaces, rules)
-        .join(actions, "rule_id")
-        .select("event_id", "workspace_id", "rule_id", "rule_rank", *ACTION_COLUMNS)
-    )
+class RuleBook:
+    """The enabled rules and their feasible actions, worked out once for a stream to reuse."""
+
+    def __init__(self, workspaces: DataFrame, rules: DataFrame, integrations: DataFrame):
+        listeners = enabled_rules(rules, "priority")
+        actions = _feasible_actions(rules, integrations).select("rule_id", *ACTION_COLUMNS)
+        self._audience, self._actions = concurrently(
+            rules.sparkSession,
+            lambda: _Audience(workspaces, listeners, ["event_type"], "rule_id", reusable=True),
+            lambda: stage(actions),
+        )
+
+    def ranked_actions(self, events: DataFrame) -> DataFrame:
+        """`plan_actions` with each rule's rank among all that fired, those without actions too."""
+        return (
+            rank_fired_rules(self._audience.hearing(events))
+            .join(self._actions, "rule_id")
+            .select("event_id", "workspace_id", "rule_id", "rule_rank", *ACTION_COLUMNS)
+        )
 
 
 def unsynced_events(

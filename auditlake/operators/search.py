@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from auditlake.functions import english
 from auditlake.functions.json_values import with_computed
 from auditlake.functions.text import spellings, term, trigrams, words
-from auditlake.session import spread, stage
+from auditlake.session import stage
+
+MAX_PUSHED_TERMS = 1_000
 
 _EVENT_COLUMNS = ("event_id", "event_type", "timestamp")
 
@@ -57,8 +59,7 @@ def search_events(searches: DataFrame, events: DataFrame) -> DataFrame:
     The few search terms are expanded into their spellings, so the log's words need no stemming.
     """
     wanted = search_terms(searches).withColumn("word", F.explode(spellings(F.col("term"))))
-    texts = spread(events.select(*_EVENT_COLUMNS, "event_data"))
-    event_words = texts.withColumn("word", F.explode(words("event_data")))
+    event_words = events.withColumn("word", F.explode(words("event_data")))
     return _matching_events(event_words.join(stage(wanted), "word"))
 
 
@@ -73,8 +74,15 @@ def _matching_events(occurrences: DataFrame) -> DataFrame:
 
 
 def search_index(searches: DataFrame, postings: DataFrame) -> DataFrame:
-    """The matches of `search_events`, as event ids, from the index alone."""
-    return _with_all_terms(postings.join(stage(search_terms(searches)), "term"), "event_id")
+    """The matches of `search_events`, as event ids, from the index alone.
+
+    A short list of terms is pushed into the scan, which then skips the pages of all other terms.
+    """
+    wanted = stage(search_terms(searches))
+    terms = [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
+    if len(terms) <= MAX_PUSHED_TERMS:
+        postings = postings.where(F.col("term").isin(terms))
+    return _with_all_terms(postings.join(wanted, "term"), "event_id")
 
 
 def search_events_in_english(searches: DataFrame, events: DataFrame) -> DataFrame:
@@ -91,9 +99,7 @@ def search_events_in_english(searches: DataFrame, events: DataFrame) -> DataFram
     )
     raw = F.col("event_data")
     unescaped = F.when(raw.contains("\\u") | raw.contains("\\/"), F.to_json(F.try_parse_json(raw)))
-    event_words = english.with_words(
-        spread(events.select(*_EVENT_COLUMNS, "event_data")), F.coalesce(unescaped, raw)
-    )
+    event_words = english.with_words(events, F.coalesce(unescaped, raw))
     openings = terms.select(english.opening("term").alias("opening")).distinct()
     candidates = stage(
         event_words.join(openings, english.opening("word") == F.col("opening"), "left_semi").select(
@@ -123,9 +129,7 @@ def fuzzy_search_events(
     asked = searches.select(
         "search_id", F.explode(F.array_distinct(words("search_text"))).alias("asked")
     )
-    event_words = spread(events.select("event_id", "event_data")).select(
-        "event_id", F.explode(words("event_data")).alias("word")
-    )
+    event_words = events.select("event_id", F.explode(words("event_data")).alias("word"))
     similar = (
         by_trigram(event_words.select("word").distinct(), "word")
         .join(by_trigram(asked, "asked"), "trigram")

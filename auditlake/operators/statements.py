@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions.uuids import lower_hex
 from auditlake.operators.change_requests import requests_on, with_named
 from auditlake.operators.joins import join_lookup
 from auditlake.schemas import AUDIT_EVENTS, WORKSPACES
@@ -29,7 +30,7 @@ def judge_mutations(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Per statement of updates and deletes on the log: 'rejected' if it hits any event."""
     named = with_named(requests_on(requests, AUDIT_EVENTS, "update", "delete"), "event_id")
     return (
-        named.groupBy("statement_id", F.lower("event_id").alias("event_id"))
+        named.groupBy("statement_id", lower_hex("event_id").alias("event_id"))
         .count()
         .join(events.selectExpr("event_id", "true AS is_stored"), "event_id", "left")
         .groupBy("statement_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import element_fields
 from auditlake.functions.times import as_utc, instant, micros_between, utc_week
+from auditlake.functions.uuids import lower_hex
 from auditlake.operators.filters import matching
 from auditlake.operators.joins import join_lookup
 from auditlake.operators.lookups import EVENT_ORDER
@@ -141,7 +142,7 @@ def reconcile_workflows(events: DataFrame, history: DataFrame) -> DataFrame:
 def with_trigger(history: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
     """Add `trigger`: `columns` of the event that set each run off; null if it is not logged."""
     triggers = events.select(F.col("event_id").alias("_event"), F.struct(*columns).alias("trigger"))
-    is_trigger = F.lower("trigger_event_id") == F.col("_event")
+    is_trigger = lower_hex("trigger_event_id") == F.col("_event")
     return history.join(triggers, is_trigger, "left").drop("_event")
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from auditlake.jobs import configuration
 from auditlake.jobs.configuration import OUTCOMES
-from auditlake.operators import constraints, statements
+from auditlake.operators import constraints, merging, statements, timeline
 from auditlake.operators.change_requests import with_named
 from auditlake.operators.filters import matching
+from auditlake.operators.ordering import highest_id
 from auditlake.plans.common import store_with
 from auditlake.schemas import (
     AUTOMATION_RULES,
@@ -112,6 +113,17 @@ def insert_workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def workspace_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every state that the requests take each workspace through, and when it held."""
+    requests, workspaces, history = scan_tables(
+        spark, data_dir, CHANGE_REQUESTS, WORKSPACES, WORKFLOW_HISTORY
+    )
+    parsed = timeline.workspace_requests(requests, workspaces, history)
+    identified, _ = merging.with_row_ids(parsed, highest_id(workspaces))
+    resolved = merging.resolve_requests(WORKSPACES, identified, workspaces)
+    return merging.row_versions(WORKSPACES, workspaces, resolved)
+
+
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requested inserts that would hang off a workspace which does not exist."""
     requests, workspaces = scan_tables(spark, data_dir, CHANGE_REQUESTS, WORKSPACES)

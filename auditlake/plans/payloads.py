@@ -12,7 +12,7 @@ from auditlake.operators.dispatch import Dispatcher, Handler
 from auditlake.operators.filters import matching
 from auditlake.plans.common import empty_store
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, SAVED_SEARCHES
-from auditlake.sources.tables import scan_table
+from auditlake.sources.tables import scan_spread, scan_table
 from auditlake.vocabulary import FINDING_TYPES, HANDLED_TYPES, REGULATORY_TYPES
 
 
@@ -38,7 +38,7 @@ def payload_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the keys and JSON types that each event type and version really carries."""
-    return payloads.payload_key_profile(scan_table(spark, data_dir, AUDIT_EVENTS))
+    return payloads.payload_key_profile(scan_spread(spark, data_dir, AUDIT_EVENTS))
 
 
 def dispatch_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log's inverted index: which term occurs how often in which event."""
     store = empty_store(spark)
     with store.transaction() as pending:
-        derived.extend_search_index(pending, scan_table(spark, data_dir, AUDIT_EVENTS))
+        derived.extend_search_index(pending, scan_spread(spark, data_dir, AUDIT_EVENTS))
     return store.read(derived.POSTINGS)
 
 
@@ -73,6 +73,12 @@ def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_events(*_searches_and_events(spark, data_dir, "words"))
 
 
+def search_indexed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the log, and answer the word searches from the index without reading a payload."""
+    searches = matching(scan_table(spark, data_dir, SAVED_SEARCHES), search_mode="words")
+    return search.search_index(searches, build_search_index(spark, data_dir))
+
+
 def search_events_full_english(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the word searches with English stemming, so that 'encryption' finds 'encrypted'."""
     return search.search_events_in_english(*_searches_and_events(spark, data_dir, "words"))
@@ -87,4 +93,4 @@ def _searches_and_events(
     spark: SparkSession, data_dir: str, mode: str
 ) -> tuple[DataFrame, DataFrame]:
     searches = matching(scan_table(spark, data_dir, SAVED_SEARCHES), search_mode=mode)
-    return searches, scan_table(spark, data_dir, AUDIT_EVENTS)
+    return searches, scan_spread(spark, data_dir, AUDIT_EVENTS)

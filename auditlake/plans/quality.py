@@ -19,7 +19,9 @@ from auditlake.schemas import (
     ENVELOPE,
     EVENT_SUBSCRIPTIONS,
     PLATFORM_INTEGRATIONS,
+    STORED_TABLES,
     WORKFLOW_HISTORY,
+    WORKSPACES,
 )
 from auditlake.sources.tables import scan_table, scan_tables
 from auditlake.vocabulary import PLATFORMS, WORKFLOW_STATUSES
@@ -66,7 +68,7 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the deliveries that fail in decoding, for want of a handler, or in storage."""
     deliveries, events = scan_tables(spark, data_dir, BUS_MESSAGES, AUDIT_EVENTS)
-    judged = messages.judge(messages.validate(deliveries), events)
+    judged = messages.dry_run(deliveries, events)
     return messages.error_counts(messages.tally(judged))
 
 
@@ -82,6 +84,15 @@ def delivery_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.delivery_order_check(messages.validate(deliveries))
 
 
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each declared constraint, since files enforce none."""
+    workspaces, findings = scan_table(spark, data_dir, WORKSPACES), []
+    for table in STORED_TABLES:
+        counts = integrity.check_constraints(scan_table(spark, data_dir, table), table, workspaces)
+        findings.append(counts.select(F.lit(table.name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, findings)
+
+
 def check_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that use an undocumented platform or workflow status."""
     checks = [

@@ -1,9 +1,3 @@
--- uses: words
-WITH wanted AS (
-    SELECT search_id, term, count(*) OVER (PARTITION BY search_id) AS needed
-    FROM (SELECT DISTINCT search_id, term FROM words WHERE search_mode = 'words')
-    WHERE term IS NOT NULL
-)
-SELECT wanted.search_id, event_id, event_type, "timestamp", count(*) AS hit_count
-FROM wanted JOIN words USING (term) JOIN audit_events USING (event_id)
-GROUP BY ALL HAVING count(DISTINCT term) = max(needed)
+-- uses: word_matches
+SELECT search_id, event_id, event_type, "timestamp", hit_count
+FROM word_matches JOIN audit_events USING (event_id)

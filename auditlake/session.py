@@ -21,6 +21,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A micro-batch is many small steps, so the time to plan and compile each of them counts.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -56,13 +65,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for this library. Without `master`, `spark-submit` decides."""
-    builder = (
-        SparkSession.builder.appName("auditlake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    chosen = {**OWN_SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("auditlake").config(map=chosen)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -126,12 +130,6 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Use every core for heavy per-row work on a table that has fewer files than cores."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

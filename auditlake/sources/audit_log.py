@@ -7,15 +7,12 @@ also start from existing Parquet files, which stay where they are until it is co
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditlake.functions.json_values import with_fields
 from auditlake.functions.times import utc_day
-from auditlake.operators.ordering import assign_ids
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
 from auditlake.session import concurrently
 from auditlake.sources import id_ledger
@@ -70,31 +67,22 @@ def known_ids(state: Snapshot, arriving: DataFrame, arriving_count: int) -> Data
 
 
 def with_stored_columns(events: DataFrame) -> DataFrame:
-    """Events in the columns that the log stores. Those that came from no message name none."""
+    """Dated events in the columns that the log stores. Imported ones name no message."""
     absent = [name for name in BUS_MESSAGES.key if name not in events.columns]
-    origin = dict.fromkeys(absent, F.lit(None).cast("long"))
-    return (
-        with_fields(events, "event_data", PAYLOAD_FIELDS)
-        .withColumns({"event_date": utc_day("timestamp"), **origin})
-        .select(_stored_schema().names)
-    )
+    events = events.withColumns(dict.fromkeys(absent, F.lit(None).cast("long")))
+    return with_fields(events, "event_data", PAYLOAD_FIELDS).select(_stored_schema().names)
 
 
-def append(pending: Transaction, events: DataFrame, order: Sequence[str], count: int) -> None:
-    """Add `count` checked, new events. Their ids continue the log's sequence in `order`."""
+def append(pending: Transaction, events: DataFrame, count: int) -> None:
+    """Add `count` checked, new events whose ids continue from `last_id` without a gap."""
     if not count:
         return
-
-    def write_events() -> None:
-        by_day = (
-            with_stored_columns(assign_ids(events, last_id(pending), order, count))
-            .hint("rebalance", "event_date")
-            .sortWithinPartitions("event_date", "timestamp")
-        )
-        pending.append(APPENDED, by_day, ["event_date"])
-
+    rows = with_stored_columns(events.withColumn("event_date", utc_day("timestamp")))
+    by_day = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "timestamp")
     concurrently(
-        pending.spark, write_events, lambda: id_ledger.remember(pending, APPENDED_IDS, events)
+        pending.spark,
+        lambda: pending.append(APPENDED, by_day, ["event_date"]),
+        lambda: id_ledger.remember(pending, APPENDED_IDS, events),
     )
     pending.marks[_LAST_ID] = last_id(pending) + count
 

@@ -23,6 +23,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def file_sizes(self, limit: int) -> list[int]:
+        """The sizes of up to `limit` files at or below the path. Listing stops there."""
+        sizes, listing = [], self._files.listFiles(self._folder, True)
+        while len(sizes) < limit and listing.hasNext():
+            sizes.append(listing.next().getLen())
+        return sizes
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -111,7 +111,7 @@ class Snapshot:
         if not self.has(table):
             if if_absent is None:
                 raise KeyError(f"{self.store.root} has no table {table}")
-            return self.spark.read.schema(if_absent).parquet().limit(0)
+            return self._no_rows(if_absent)
         listing = self._tables[table]
         schema = StructType.fromJson(listing.schema)
         rows = self._scan(schema, listing.folders, listing.partition_root)
@@ -125,12 +125,17 @@ class Snapshot:
             patches = patches.withColumn("_age", age).where("_age = 1")
         return untouched.union(patches.where("NOT _removed").select(schema.names))
 
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        """A frame that the optimizer knows to be empty, so that it drops joins with it."""
+        row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return self.spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+
     def _scan(
         self, schema: StructType, folders: Sequence[str], partition_root: str | None = None
     ) -> DataFrame:
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
+            return self._no_rows(schema)
+        reader = self.spark.read.schema(schema)
         if partition_root:
             reader = reader.option("basePath", partition_root)
         rows = reader.parquet(*folders)

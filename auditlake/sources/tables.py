@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.schemas import Table
 from auditlake.session import configure
+from auditlake.sources.files import Folder
+
+FEW_FILES = 4
+SMALL_TABLE_BYTES = 512 * 2**20
 
 
 class SchemaMismatch(ValueError):
@@ -25,6 +29,19 @@ def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [scan_table(spark, data_dir, table) for table in tables]
 
 
+def scan_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """`scan_table` for heavy work on every row, such as splitting whole texts into words.
+
+    A table of a few small files may be read by a single task, so it is dealt out to all cores.
+    Any larger table is left as it is.
+    """
+    rows = scan_table(spark, data_dir, table)
+    sizes = Folder(spark, table_path(data_dir, table)).file_sizes(FEW_FILES + 1)
+    if len(sizes) <= FEW_FILES and sum(sizes) <= SMALL_TABLE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def read_checked(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The Parquet data at `path`, after `verify_schema`."""
     verify_schema(spark, path, table)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.operators.messages import ARRIVAL_ORDER
 from auditlake.operators.ordering import over_groups, row_number
-from auditlake.operators.routing import route_subscriptions
+from auditlake.operators.routing import Router
 from auditlake.schemas import EVENT_SUBSCRIPTIONS, WORKSPACES
-from auditlake.session import materialize_and_count
+from auditlake.session import concurrently, materialize_and_count
 from auditlake.sources.store import Store, Transaction
 from auditlake.streaming.arrivals import first_arrivals
-from auditlake.streaming.runner import UNTIL_DRAINED, Schedule, start
+from auditlake.streaming.runner import UNTIL_DRAINED, Prepared, Schedule, start
 
 DELIVERIES = "deliveries"
 DELIVERY_COUNTS = "delivery_counts"
@@ -35,12 +37,15 @@ def start_deliveries(
     tell whether it has missed one. The counts are published with the deliveries, so a restart
     neither skips nor repeats a number.
     """
+    tables = (WORKSPACES, EVENT_SUBSCRIPTIONS)
+    routing_table = Prepared(configuration, tables, partial(Router, reusable=True))
 
     def deliver(pending: Transaction, batch: DataFrame) -> None:
-        state = configuration.snapshot()
-        events = first_arrivals(pending, name, batch).withColumn("platform", F.col("sent_platform"))
-        tables = state.read(WORKSPACES.name), state.read(EVENT_SUBSCRIPTIONS.name)
-        routed, count = materialize_and_count(route_subscriptions(events, *tables, *ARRIVAL_ORDER))
+        router, events = concurrently(
+            pending.spark, routing_table.current, lambda: first_arrivals(pending, name, batch)
+        )
+        as_sent = events.withColumn("platform", F.col("sent_platform"))
+        routed, count = materialize_and_count(router.route(as_sent, *ARRIVAL_ORDER))
         so_far = pending.read(DELIVERY_COUNTS, "workspace_id string, delivered long")
         numbered = (
             over_groups(routed, _KEY, ARRIVAL_ORDER, row_count=count, place=row_number())

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.jobs.configuration import apply_in_time_order
 from auditlake.operators import timeline
-from auditlake.operators.routing import ranked_actions
+from auditlake.operators.routing import RuleBook
 from auditlake.schemas import (
     AUTOMATION_RULES,
     BUS_MESSAGES,
@@ -21,7 +21,7 @@ from auditlake.schemas import (
 from auditlake.session import concurrently
 from auditlake.sources.store import Store, Transaction
 from auditlake.streaming.arrivals import first_arrivals
-from auditlake.streaming.runner import UNTIL_DRAINED, Schedule, start
+from auditlake.streaming.runner import UNTIL_DRAINED, Prepared, Schedule, start
 
 ACTIONS = "actions"
 MONITOR_TABLES = (WORKSPACES, AUTOMATION_RULES, PLATFORM_INTEGRATIONS)
@@ -39,11 +39,13 @@ def start_monitor(
 
     Each micro-batch reads one consistent snapshot of `configuration`, the newest at its start.
     """
+    rule_book = Prepared(configuration, MONITOR_TABLES, RuleBook)
 
     def react(pending: Transaction, batch: DataFrame) -> None:
-        state = configuration.snapshot()
-        tables = (state.read(table.name) for table in MONITOR_TABLES)
-        pending.append(ACTIONS, ranked_actions(first_arrivals(pending, name, batch), *tables))
+        rules, events = concurrently(
+            pending.spark, rule_book.current, lambda: first_arrivals(pending, name, batch)
+        )
+        pending.append(ACTIONS, rules.ranked_actions(events))
 
     return start(deliveries, output, name, react, schedule)
 

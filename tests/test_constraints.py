@@ -7,8 +7,17 @@ import pytest
 from auditlake.functions.times import instant
 from auditlake.operators import constraints, statements
 from auditlake.operators.change_requests import parse_requests
-from auditlake.operators.integrity import differing_groups
-from auditlake.schemas import AUDIT_EVENTS, AUTOMATION_RULES, CHANGE_REQUESTS, Field, Kind
+from auditlake.operators.integrity import check_constraints, differing_groups
+from auditlake.plans import quality
+from auditlake.schemas import (
+    AUDIT_EVENTS,
+    AUTOMATION_RULES,
+    CHANGE_REQUESTS,
+    PLATFORM_INTEGRATIONS,
+    WORKSPACES,
+    Field,
+    Kind,
+)
 from tests.support import T0, TICK, at, column, event, frame, records, request, texts, uuid
 
 
@@ -82,3 +91,35 @@ def test_comparing_tables_notices_the_smallest_change(spark):
     tables = (frame(spark, AUDIT_EVENTS, rows) for rows in (left, right))
     differing = differing_groups(*tables, "platform")
     assert column(differing, "platform", "platform") == ["null", "time", "twice"]
+
+
+def test_stored_rows_are_counted_under_the_constraints_they_break(spark):
+    def broken(table, rows):
+        workspaces = frame(spark, WORKSPACES, [{"workspace_id": "ws1"}])
+        counts = check_constraints(frame(spark, table, rows), table, workspaces)
+        return dict(counts.where("violations > 0").collect())
+
+    events = [
+        event(1, payload='"any value is JSON"'),
+        event(1, payload="{}]", platform=None),
+        event(2, payload="1, 2", platform="p" * 51, event_id=uuid(2).upper()),
+    ]
+    assert broken(AUDIT_EVENTS, events) == {
+        "required platform": 1,
+        "length platform": 1,
+        "uuid event_id": 1,
+        "json event_data": 2,
+        "unique id": 1,
+        "unique event_id": 1,
+    }
+    links = [{"id": n, "workspace_id": f"ws{min(n, 2)}", "platform": "scan"} for n in (1, 2, 3)]
+    assert broken(PLATFORM_INTEGRATIONS, links) == {
+        "unique workspace_id, platform": 1,
+        "parent workspace_id": 2,
+    }
+
+
+def test_the_sample_tables_keep_their_constraints(spark, sample_dir):
+    findings = records(quality.check_stored_tables(spark, sample_dir))
+    assert len({row["table_name"] for row in findings}) == 6
+    assert {row["violations"] for row in findings} == {0}

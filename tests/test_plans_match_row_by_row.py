@@ -88,6 +88,24 @@ def test_insert_workflow_runs(spark, data_dir, slow):
     assert_matches(configuration.insert_workflow_runs(spark, data_dir), expected)
 
 
+def test_workspace_versions_show_the_table_as_of_any_moment(spark, data_dir, slow):
+    versions = records(configuration.workspace_versions(spark, data_dir))
+
+    def table_of(rows):
+        return [{name: row[name] for name in WORKSPACES.columns} for row in rows]
+
+    for moment, requests in groupby(slow.requests_on(WORKSPACES), lambda r: r["requested_at"]):
+        for _, statement in groupby(requests, lambda r: r["statement_id"]):
+            slow.apply_together(list(statement))
+        in_force = [
+            row
+            for row in versions
+            if (row["valid_from"] is None or row["valid_from"] <= moment)
+            and (row["valid_to"] is None or moment < row["valid_to"])
+        ]
+        assert_same_rows(table_of(in_force), table_of(slow.rows[WORKSPACES.name]), JSON_COLUMNS)
+
+
 def test_live_monitor_judges_each_event_by_the_configuration_then_in_force(spark, data_dir, slow):
     events = run_sql(data_dir, sql.statement("steps/arrived")).sort_by("received_at").to_pylist()
     waiting = [list(group) for _, group in groupby(slow.requests, lambda r: r["statement_id"])]
