@@ -15,6 +15,7 @@ from auditlake.operators.filters import active_workspaces, matching
 from auditlake.operators.joins import fan_out_join, join_lookup
 from auditlake.operators.routing import (
     addresses,
+    direct_address,
     enabled_rules,
     listening,
     subscribers,
@@ -25,14 +26,11 @@ from auditlake.session import materialize
 _ROUTE = ["address", "event_type", "platform"]
 
 
-def _profiled(
-    events: DataFrame, tester: ConditionTester, *keep: str
-) -> tuple[DataFrame, DataFrame]:
-    """The events with the digest of their `profile`, and the distinct profiles."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*_ROUTE, "fields")), 256))
-    traits = [*_ROUTE, "is_direct", "fields"]
-    parsed = with_address(tester.with_fields(events))
-    profiled = materialize(parsed.select("event_id", digest.alias("profile"), *traits, *keep))
+def _profiled(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Addressed events with the digest of their `profile`, and the distinct profiles."""
+    traits = [*_ROUTE, "fields"]
+    profiled = events.withColumn("profile", F.unhex(F.sha2(F.to_json(F.struct(*traits)), 256)))
+    # Unlike `distinct`, grouping also works where `fields` is a map.
     return profiled, profiled.groupBy("profile", *traits).count().drop("count")
 
 
@@ -86,31 +84,44 @@ def rule_usage(events: DataFrame, workspaces: DataFrame, rules: DataFrame) -> Da
 def unrouted_events(
     events: DataFrame, workspaces: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:
-    """The events that reach no subscriber, with the first step at which each is lost."""
+    """The events that reach no subscriber, with the first step at which each is lost.
+
+    A direct event meets at most one subscription, so only the notices need profiles.
+    """
     listeners = subscribers(subscriptions)
     tester = ConditionTester(listeners)
-    profiled, profiles = _profiled(events, tester)
-    filters = listening(workspaces, listeners).select(*_ROUTE, "conditions").distinct()
-    subscribed = (
-        fan_out_join(profiles, tester.with_tests(materialize(filters)), _ROUTE, by="conditions")
+    columns = ["event_id", *_ROUTE, "is_direct"]
+    parsed = materialize(with_address(tester.with_fields(events)).select(*columns, "fields"))
+
+    own = tester.with_tests(listeners).withColumn("address", direct_address(F.col("workspace_id")))
+    passes_own = F.when(F.isnotnull("subscription_id"), tester.passes()).alias("passes")
+    direct = parsed.where("is_direct").join(own, _ROUTE, "left").select(*columns, passes_own)
+
+    notices, profiles = _profiled(parsed.where("NOT is_direct"))
+    filters = materialize(
+        listening(workspaces, listeners)
+        .where(F.col("address") != direct_address(F.col("workspace_id")))
+        .select(*_ROUTE, "conditions")
+        .distinct()
+    )
+    verdicts = (
+        fan_out_join(profiles, tester.with_tests(filters), _ROUTE, by="conditions")
         .groupBy("profile")
-        .agg(F.max(tester.passes()).alias("is_routed"))
+        .agg(F.max(tester.passes()).alias("passes"))
     )
+    notices = join_lookup(notices, verdicts, ["profile"], "left").select(*columns, "passes")
+
     known = addresses(workspaces, "active").groupBy("address").agg(F.max("active").alias("active"))
     reason = """CASE WHEN is_direct AND active IS NULL THEN 'unknown_workspace'
                      WHEN is_direct AND NOT active THEN 'inactive_workspace'
                      WHEN address IS NULL THEN 'no_scope'
                      WHEN active IS NOT TRUE THEN 'no_workspace'
-                     WHEN is_routed IS NULL THEN 'no_subscription'
-                     ELSE 'filtered' END AS reason"""
-    lost = (
-        join_lookup(profiles, known, ["address"], "left")
-        .join(subscribed, "profile", "left")
-        .where("is_routed IS NOT TRUE")
-        .selectExpr("profile", reason)
-    )
-    return join_lookup(profiled, lost, ["profile"], "inner").select(
-        "event_id", "event_type", "platform", "reason"
+                     WHEN passes IS NULL THEN 'no_subscription'
+                     WHEN NOT passes THEN 'filtered' END AS reason"""
+    return (
+        join_lookup(direct.union(notices), known, ["address"], "left")
+        .selectExpr("event_id", "event_type", "platform", reason)
+        .where("reason IS NOT NULL")
     )
 
 
@@ -127,7 +138,9 @@ def regulatory_impact(
     )
     tester = ConditionTester(listeners)
     described = ("framework", "region", "severity")
-    updates, profiles = _profiled(matching(events, **of_updates), tester, *described)
+    parsed = with_address(tester.with_fields(matching(events, **of_updates)))
+    parsed = materialize(parsed.select("event_id", *_ROUTE, "fields", *described))
+    updates, profiles = _profiled(parsed)
     targets = listening(workspaces, tester.with_tests(listeners))
     covered = (
         fan_out_join(profiles, targets, ["address"], by="workspace_id")

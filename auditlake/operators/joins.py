@@ -102,7 +102,9 @@ def numbered_range_join(
     end = F.coalesce(F.unix_micros(bounds[1]), F.lit(_LATEST))
     ranges = ranges.dropna(subset=list(keys)).where(start < end)
     edges = ranges.withColumn("_edge", F.explode(F.array(start, end)))
-    line, length = _line_up(edges, F.col("_edge"), keep_keys(rows, ranges, keys), keys, order)
+    # Spark would move a semi join ahead of whatever made `rows` narrow, and shuffle them wide.
+    wanted = join_lookup(rows, ranges.select(*keys).distinct(), keys, "inner")
+    line, length = _line_up(edges, F.col("_edge"), wanted, keys, order)
     counted = materialize(
         over_groups(line, keys, _LINE, row_count=length, _rank=sum_so_far(F.col("_is_row")))
     )

@@ -7,14 +7,14 @@ An event is judged by the configuration in force when the broker received it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators import routing, statements
 from auditlake.operators.change_requests import REQUEST_ORDER, parse_requests, requests_on
 from auditlake.operators.conditions import ConditionTester
 from auditlake.operators.filters import active_workspaces
-from auditlake.operators.joins import range_join
+from auditlake.operators.joins import join_lookup, range_join
 from auditlake.operators.ordering import max_before, over_groups
 from auditlake.schemas import WORKSPACES, Table
 from auditlake.session import concurrently, materialize_and_count, stage
@@ -26,18 +26,16 @@ _ARRIVAL = ("received_at", "topic_offset")
 
 def workspace_requests(requests: DataFrame, workspaces: DataFrame, history: DataFrame) -> DataFrame:
     """The parsed workspace requests. Those of a blocked or failing statement all get a `fault`."""
-    blocked = statements.judge_deletes(statements.named_deletes(requests), history)
-    blocked = blocked.where("is_blocked").selectExpr("statement_id", "'delete' AS change_kind")
-    parsed, count = materialize_and_count(
-        parse_requests(requests_on(requests, WORKSPACES), WORKSPACES)
-        .join(blocked.distinct().withColumn("reason", F.lit("blocked")), blocked.columns, "left")
-        .withColumn("fault", F.coalesce("fault", "reason"))
-        .drop("reason")
-    )
+    judged = statements.judge_deletes(statements.named_deletes(requests), history)
+    blocked = judged.where("is_blocked").select("statement_id").distinct()
+    blocked = blocked.withColumn("reason", F.lit("blocked"))
+    parsed = parse_requests(requests_on(requests, WORKSPACES), WORKSPACES)
+    parsed, count = materialize_and_count(_fail(parsed, "delete", F.col("statement_id"), blocked))
 
     # A delete frees a key, so inserts compete for it only if the same delete came before them.
     frees = F.when(F.expr("change_kind = 'delete' AND fault IS NULL"), F.struct(*REQUEST_ORDER))
     key = ["workspace_id", "freed_by"]
+    # Here statements take their turn by time first, as all other requests do.
     turn = F.format_string("%020d %020d", F.unix_micros("requested_at"), "statement_id")
     inserts = over_groups(
         parsed.where("change_kind != 'update'"),
@@ -50,12 +48,17 @@ def workspace_requests(requests: DataFrame, workspaces: DataFrame, history: Data
         {"freed_by": F.expr("coalesce(string(freed_by.change_id), '')"), "statement_id": turn}
     )
     failed = statements.failed_inserts(inserts, workspaces.withColumn("freed_by", F.lit("")), key)
-    failed = failed.selectExpr("statement_id AS _turn", "'insert' AS change_kind", "reason")
+    return _fail(parsed, "insert", turn, failed)
+
+
+def _fail(parsed: DataFrame, kind: str, statement: Column, failed: DataFrame) -> DataFrame:
+    """Give the requests of one `kind` the `reason` of their `failed` statement as their fault."""
+    keys = ["_statement", "change_kind"]
+    failed = failed.select("statement_id", F.lit(kind), "reason").toDF(*keys, "reason")
     return (
-        parsed.withColumn("_turn", turn)
-        .join(failed, ["_turn", "change_kind"], "left")
+        join_lookup(parsed.withColumn("_statement", statement), failed, keys, "left")
         .withColumn("fault", F.coalesce("fault", "reason"))
-        .drop("_turn", "reason")
+        .drop("_statement", "reason")
     )
 
 

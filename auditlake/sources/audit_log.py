@@ -16,6 +16,7 @@ from auditlake.functions.times import utc_day
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
 from auditlake.session import concurrently
 from auditlake.sources import id_ledger
+from auditlake.sources.feeds import Feed
 from auditlake.sources.store import Snapshot, Store, Transaction
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
@@ -60,6 +61,18 @@ def read(state: Snapshot, payload_fields: bool = False) -> DataFrame:
     return older.union(appended(state).select(older.columns))
 
 
+def forward(state: Snapshot, feed: Feed) -> None:
+    """Deliver to `feed` the events that it lacks, for streaming jobs that follow the log.
+
+    The log's own folders will not do as a stream: they also hold compacted and unpublished files.
+    """
+    events, through = read(state), feed.read().agg(F.max("id")).first()[0]
+    if through is None:
+        feed.add(events)
+    elif through < last_id(state):
+        feed.add(events.where(F.col("id") > through))
+
+
 def known_ids(state: Snapshot, arriving: DataFrame, arriving_count: int) -> DataFrame:
     """Event ids of the log, among them all that `arriving` has."""
     stored = imported(state).select("event_id").union(id_ledger.near(state, APPENDED_IDS, arriving))

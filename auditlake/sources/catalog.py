@@ -29,7 +29,9 @@ GROUP BY ALL
 # one row per second passes through a single task.
 RECENT_EVENTS_VIEW = """
 WITH recent AS (
-    SELECT *, unix_seconds(timestamp) AS tick
+    SELECT *, unix_seconds(timestamp) AS tick, from_json(event_data,
+        'workspace_id string, jurisdiction struct<framework: string>,
+         risk_context struct<change_severity: string>', map('mode', 'PERMISSIVE')) AS payload
     FROM {database}.audit_events
     WHERE timestamp >= timestamp_micros(unix_micros({now}) - 7L * 86400 * 1000000)
 ),
@@ -38,14 +40,11 @@ later AS (
     FROM recent
     GROUP BY tick
 )
-SELECT event_id, event_type, platform, timestamp, correlation_id, workspace_id,
-       jurisdiction.framework, risk_context.change_severity AS severity,
+SELECT event_id, event_type, platform, timestamp, correlation_id, payload.workspace_id,
+       payload.jurisdiction.framework, payload.risk_context.change_severity AS severity,
        events + row_number() OVER (PARTITION BY tick ORDER BY timestamp DESC, event_id DESC)
            AS recency_rank
 FROM recent JOIN later USING (tick)
-LATERAL VIEW inline(array(from_json(event_data,
-    'workspace_id string, jurisdiction struct<framework: string>,
-     risk_context struct<change_severity: string>'))) payload
 """
 
 ACTIVE_WORKSPACES_SUMMARY_VIEW = """

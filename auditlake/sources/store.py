@@ -94,6 +94,7 @@ class Snapshot:
         self.version: int = manifest["version"]
         self.marks: dict[str, Any] = manifest["marks"]
         self._tables = {name: _Listing(**entry) for name, entry in manifest["tables"].items()}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def manifest(self) -> dict:
         tables = {name: asdict(listing) for name, listing in self._tables.items()}
@@ -114,7 +115,11 @@ class Snapshot:
             return self._no_rows(if_absent)
         listing = self._tables[table]
         schema = StructType.fromJson(listing.schema)
-        rows = self._scan(schema, listing.folders, listing.partition_root)
+        # Published folders never change, so their files need to be listed only once.
+        scanned = (table, *listing.folders)
+        if scanned not in self._scans:
+            self._scans[scanned] = self._scan(schema, listing.folders, listing.partition_root)
+        rows = self._scans[scanned]
         if not listing.patches:
             return rows
         patch_schema = StructType.fromJson(listing.schema).add("_removed", "boolean")

@@ -8,6 +8,7 @@ from auditlake.jobs import compaction, derived, ingest
 from auditlake.operators import filters, sketches
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
 from auditlake.sources import audit_log
+from auditlake.sources.feeds import Feed
 from auditlake.sources.json_lines import write_json_lines
 from auditlake.sources.store import Store
 from auditlake.sources.tables import table_path
@@ -110,6 +111,15 @@ def test_compaction_publishes_nothing_that_differs(fragmented, monkeypatch):
     assert_same_rows(records(logged(fragmented)), events)
 
 
+def test_followers_get_each_event_once_even_across_a_compaction(spark, fragmented, tmp_path):
+    followed = Feed(spark, str(tmp_path / "followed"), AUDIT_EVENTS.schema)
+    audit_log.forward(fragmented.snapshot(2), followed)
+    compaction.compact_log(fragmented)
+    for _ in range(2):
+        audit_log.forward(fragmented.snapshot(), followed)
+    assert column(followed.read(), "id", "id") == [1, 2, 3, 4, 5]
+
+
 def test_lookups_skip_other_days_and_need_no_json(spark, store):
     feed(store, message(1), message(DAY, risk_context={"change_severity": "HIGH"}))
     log = audit_log.read(store.snapshot(), payload_fields=True)

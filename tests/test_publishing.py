@@ -82,8 +82,9 @@ def test_the_bus_takes_only_what_is_new_in_the_outbox(spark, store, tmp_path):
 
 
 def test_kafka_records_map_to_bus_messages_and_back(spark):
-    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/")
-    assert (topic.name, *topic.options.values()) == (topics.DEFAULT_TOPIC, "one:9092,two:9092")
+    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/?minPartitions=64")
+    assert topic.name == topics.DEFAULT_TOPIC
+    assert topic.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "minPartitions": "64"}
 
     fetched = spark.createDataFrame(
         [(b"ws1", "é".encode(), 3, 8, at(0)), (b"ws1", b"{}", 3, 7, at(0))],
