@@ -8,13 +8,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.jobs.derived import POSTINGS
 from auditlake.operators.integrity import differing_groups
 from auditlake.schemas import AUDIT_EVENTS
-from auditlake.session import materialize_and_count
+from auditlake.session import materialize
 from auditlake.sources import audit_log, id_ledger
 from auditlake.sources.store import Snapshot, Store
 
-TARGET_FILE_BYTES = 512 * 2**20
+TARGET_FILE_BYTES = 256 * 2**20
 
 # Compacted files are large enough for bloom filters to pay off in lookups by these ids.
 _LOOKUP_OPTIONS = {
@@ -65,29 +66,22 @@ def compact_log(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
     have been read back and found to hold exactly the old rows.
     """
     with store.transaction() as pending:
-        days, fragmented = materialize_and_count(files_per_day(pending), "folder IS NULL")
+        days = materialize(files_per_day(pending))
+        # One row per calendar day, which bounds both what is collected and what is broadcast.
+        folders = dict(days.select(F.unix_date("event_date"), "folder").collect())
+        fragmented = [day for day, folder in folders.items() if folder is None]
         if not fragmented:
             return days
-        # One row per calendar day, which bounds both the broadcast and the collected folders.
-        targets = F.broadcast(
-            days.where("folder IS NULL").selectExpr(
-                "event_date", f"least(files, ceil(bytes / {target_file_bytes})) AS _files"
-            )
-        )
-        whole = [unquote(day.folder) for day in days.where("folder IS NOT NULL").collect()]
-
-        old = audit_log.read(pending).join(targets, "event_date", "left_semi")
+        is_fragmented = F.unix_date("event_date").isin(fragmented)
+        old = audit_log.read(pending).where(is_fragmented)
         stored = audit_log.with_stored_columns(audit_log.imported(pending))
-        packed = (
-            stored.union(audit_log.appended(pending))
-            .join(targets, "event_date")
-            .repartition("event_date", F.pmod(F.xxhash64("event_id"), F.col("_files")))
-            .sortWithinPartitions("event_date", "platform", "event_type", "timestamp")
-            .select(stored.columns)
-        )
+        stored = stored.union(audit_log.appended(pending)).where(is_fragmented)
+        packed = _in_large_files(stored, days, target_file_bytes)
+
         if pending.has(audit_log.IMPORTED):
             id_ledger.remember(pending, audit_log.APPENDED_IDS, audit_log.imported(pending))
             pending.drop(audit_log.IMPORTED)
+        whole = [unquote(folder) for folder in folders.values() if folder]
         pending.keep_partitions(audit_log.APPENDED, whole)
         new = pending.append(audit_log.APPENDED, packed, ["event_date"], **_LOOKUP_OPTIONS)
 
@@ -98,9 +92,20 @@ def compact_log(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
         return days
 
 
+def _in_large_files(events: DataFrame, days: DataFrame, file_bytes: int) -> DataFrame:
+    """Deal each day's events to its files. A day never gets more files than it had."""
+    wanted = days.selectExpr("event_date", f"least(files, ceil(bytes / {file_bytes})) AS _files")
+    return (
+        events.join(F.broadcast(wanted), "event_date")
+        .repartition("event_date", F.pmod(F.xxhash64("event_id"), F.col("_files")))
+        .sortWithinPartitions("event_date", "platform", "event_type", "timestamp")
+        .select(events.columns)
+    )
+
+
 def consolidate_tables(store: Store) -> None:
     """Rewrite as one folder each table, other than the log, that several writes have added to."""
     with store.transaction() as pending:
         for table, folders in pending.folders().items():
             if len(folders) > 1 and table != audit_log.APPENDED:
-                pending.consolidate(table)
+                pending.consolidate(table, ["term"] if table == POSTINGS else [])

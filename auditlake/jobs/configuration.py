@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import merging, statements, timeline
 from auditlake.operators.change_requests import parse_requests, requests_on
-from auditlake.operators.joins import keep_keys
+from auditlake.operators.joins import join_lookup, keep_keys
 from auditlake.operators.ordering import assign_ids, highest_id
-from auditlake.schemas import CASCADING_TABLES, WORKFLOW_HISTORY, WORKSPACES, Table
+from auditlake.schemas import AUDIT_EVENTS, CASCADING_TABLES, WORKFLOW_HISTORY, WORKSPACES, Table
 from auditlake.session import concurrently, materialize, materialize_and_count
 from auditlake.sources.store import Snapshot, Store, Transaction
 from auditlake.sources.tables import table_path
@@ -150,6 +150,16 @@ def delete_workspaces(pending: Transaction, requests: DataFrame) -> None:
     )
 
 
+def refuse_mutations(pending: Transaction, requests: DataFrame, events: DataFrame) -> None:
+    """Record the answer to each update or delete of the audit log. None is carried out."""
+    asked = unhandled(pending, requests_on(requests, AUDIT_EVENTS, "update", "delete"))
+    verdicts = statements.judge_mutations(asked, events)
+    answered = join_lookup(asked, verdicts, ["statement_id"], "inner").selectExpr(
+        "*", "error_message AS fault", "string(NULL) AS workspace_id", "bigint(NULL) AS id"
+    )
+    record_outcomes(pending, answered)
+
+
 def apply_in_time_order(pending: Transaction, requests: DataFrame) -> dict[str, DataFrame]:
     """Apply the requests on workspaces and on those of their child tables that the store has.
 

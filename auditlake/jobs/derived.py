@@ -12,23 +12,22 @@ from auditlake.session import stage
 from auditlake.sources.store import Transaction
 
 POSTINGS = "postings"
-INDEXED_EVENTS = "indexed_events"
 SKETCHES = "daily_sketches"
 STATISTICS = "event_statistics"
 
 
-def extend_search_index(pending: Transaction, events: DataFrame) -> None:
-    """Index those of `events` that are not indexed yet. Each file is sorted by term."""
-    indexed = pending.read(INDEXED_EVENTS, "event_id string")
-    new = events.select("event_id", "event_data").join(indexed, "event_id", "left_anti")
-    pending.append(POSTINGS, index_events(new).sortWithinPartitions("term"))
-    pending.append(INDEXED_EVENTS, new.select("event_id"))
+def extend_search_index(pending: Transaction, log: DataFrame) -> None:
+    """Index the events that `log` has gained. Each file of the index is sorted by term."""
+    is_new = _advance(pending, POSTINGS, log)
+    if is_new is not None:
+        pending.append(POSTINGS, index_events(log.where(is_new)).sortWithinPartitions("term"))
 
 
 def extend_sketches(pending: Transaction, log: DataFrame) -> None:
     """Summarize the events that `log` has gained. Sketches merge, so they are just appended."""
-    if (parts := _split_at_mark(pending, SKETCHES, log)) is not None:
-        pending.append(SKETCHES, daily_sketches(parts[1]))
+    is_new = _advance(pending, SKETCHES, log)
+    if is_new is not None:
+        pending.append(SKETCHES, daily_sketches(log.where(is_new)))
 
 
 def extend_statistics(pending: Transaction, log: DataFrame) -> None:
@@ -37,9 +36,10 @@ def extend_statistics(pending: Transaction, log: DataFrame) -> None:
     Distinct counts do not add up, so a workflow counts only where it is new to its group. That
     check reads the touched days of the log and shuffles only the rows that match.
     """
-    if (parts := _split_at_mark(pending, STATISTICS, with_event_date(log))) is None:
+    is_new = _advance(pending, STATISTICS, log)
+    if is_new is None:
         return
-    old, new = parts
+    old, new = with_event_date(log.where(~is_new)), with_event_date(log.where(is_new))
     if not pending.has(STATISTICS):
         pending.append(STATISTICS, event_statistics(new))
         return
@@ -60,18 +60,16 @@ def extend_statistics(pending: Transaction, log: DataFrame) -> None:
     pending.upsert(STATISTICS, totals, key)
 
 
-def _split_at_mark(
-    pending: Transaction, table: str, log: DataFrame
-) -> tuple[DataFrame, DataFrame] | None:
-    """The events that `table` has seen and the new ones, told apart by the log's rising ids.
+def _advance(pending: Transaction, table: str, log: DataFrame) -> Column | None:
+    """Note that `table` has now seen all of `log`, whose ids only ever rise.
 
-    It moves the table's mark past the new events, and gives None if there is nothing to do.
+    Returns the test for the events that are new to it, or None if there is nothing to write.
     """
     mark = f"{table}.through_id"
     through = pending.marks.get(mark)
-    seen = F.lit(False) if through is None else F.col("id") <= through
-    highest = log.where(~seen).agg(F.max("id")).first()[0]
+    is_new = F.lit(True) if through is None else F.col("id") > through
+    highest = log.where(is_new).agg(F.max("id")).first()[0]
     if highest is None and pending.has(table):
         return None
     pending.marks[mark] = highest
-    return log.where(seen), log.where(~seen)
+    return is_new

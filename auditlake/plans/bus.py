@@ -19,7 +19,7 @@ from auditlake.sources.json_lines import write_json_lines
 from auditlake.sources.store import Snapshot, Store
 from auditlake.sources.tables import scan_table, scan_tables
 from auditlake.sources.topics import FolderTopic
-from auditlake.streaming.consumer import run_bus, start_audit_consumer
+from auditlake.streaming.consumer import Follower, run_bus, start_audit_consumer
 from auditlake.streaming.replay import replay, scratch_feed
 from auditlake.streaming.runner import Schedule
 from auditlake.vocabulary import PAYLOAD_FIELDS
@@ -134,7 +134,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.assign_ids(rows, ordering.highest_id(events), order, count).drop("undated")
 
 
-def _consume(spark: SparkSession, data_dir: str, *keep_current) -> Snapshot:
+def _consume(spark: SparkSession, data_dir: str, *keep_current: Follower) -> Snapshot:
     store = store_with_log(spark, data_dir)
     replay(
         scan_table(spark, data_dir, BUS_MESSAGES),

@@ -24,6 +24,8 @@ REQUIRED_SETTINGS = {
 OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove its own checkpoints once nothing uses them, or a stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch is many small steps, so the time to plan and compile each of them counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,14 +8,15 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system."""
+    """A folder on any Hadoop file system. Its `path` does not depend on the working folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._to_path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._to_path(path)
         self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path = path
+        is_absolute = self._folder.isAbsolute()
+        self.path = path if is_absolute else self._files.makeQualified(self._folder).toString()
 
     def create(self) -> None:
         self._files.mkdirs(self._folder)

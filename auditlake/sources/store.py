@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -43,8 +44,10 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
         self.spark = configure(spark)
-        self.root = str(root).rstrip("/")
-        self._locations = dict(locations or {})
+        self.root = Folder(spark, str(root)).path.rstrip("/")
+        self._locations = {
+            table: Folder(spark, path).path for table, path in (locations or {}).items()
+        }
         self._manifests = Folder(spark, f"{self.root}/_manifests")
 
     def location(self, table: str) -> str:
@@ -62,7 +65,7 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes, and publish them together if the block ends without an error."""
         before = self._manifest(self._newest())
-        pending = Transaction(self, json.loads(json.dumps(before)))
+        pending = Transaction(self, deepcopy(before))
         yield pending
         after = pending.manifest()
         if after != before:
@@ -153,7 +156,8 @@ class Transaction(Snapshot):
 
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Let `table` start as the Parquet data at `path`, which is neither copied nor changed."""
-        self._tables.setdefault(table, _Listing(schema.jsonValue(), [path]))
+        folders = [Folder(self.spark, path).path]
+        self._tables.setdefault(table, _Listing(schema.jsonValue(), folders))
 
     def append(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
@@ -202,10 +206,11 @@ class Transaction(Snapshot):
         """Take these of its own `rows` out of `table`."""
         self.upsert(table, rows.withColumn("_gone", F.lit(True)), key, removed="_gone")
 
-    def consolidate(self, table: str) -> None:
+    def consolidate(self, table: str, sort_by: Sequence[str] = ()) -> None:
         """Rewrite `table`, unchanged, as one folder of evenly sized files."""
         partition_by = self._tables[table].partition_by
-        self.replace(table, self.read(table).hint("rebalance", *partition_by), partition_by)
+        rows = self.read(table).hint("rebalance", *partition_by)
+        self.replace(table, rows.sortWithinPartitions(*sort_by) if sort_by else rows, partition_by)
 
     def keep_partitions(self, table: str, folders: Sequence[str]) -> None:
         """Cut a partitioned table down to these of its partition folders. No file is deleted."""

@@ -3,7 +3,7 @@
 import pytest
 
 from auditlake.jobs import configuration, history, sync
-from auditlake.operators.statements import failed_inserts
+from auditlake.operators.statements import IMMUTABLE_MESSAGE, failed_inserts
 from auditlake.schemas import (
     AUDIT_EVENTS,
     CASCADING_TABLES,
@@ -101,6 +101,19 @@ def test_an_update_that_changes_nothing_still_stamps_and_is_not_repeated(store):
     assert (row["created_at"], row["updated_at"]) == (at(4), at(5))
 
 
+def test_a_statement_that_hits_the_log_is_refused_as_a_whole(spark, store):
+    rows = [
+        request(n, AUDIT_EVENTS, "delete", {"event_id": uuid(n)}, statement_id=statement)
+        for n, statement in [(1, 1), (2, 1), (3, 2)]
+    ]
+
+    def refuse(pending, requests):
+        configuration.refuse_mutations(pending, requests, frame(spark, AUDIT_EVENTS, [event(1)]))
+
+    rejected = ("rejected", IMMUTABLE_MESSAGE)
+    assert run_twice(store, refuse, rows) == [rejected, rejected, ("no_effect", None)]
+
+
 def test_a_second_history_merge_changes_nothing(spark, store):
     stored = {"id": 7, "workflow_id": "old", "status": "started"}
     store_tables(store, workspaces=[workspace(1)], workflow_history=[stored])
