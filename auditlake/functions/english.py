@@ -83,7 +83,8 @@ _TOKEN_KINDS = {
     "word or compound": rf"{_PART}(?:-{_PART})*+",
     "whole number": r"\d++",
 }
-_TOKEN = "|".join(_TOKEN_KINDS.values())
+# No token starts with JSON's punctuation, so those places are passed without trying every kind.
+_TOKEN = r'(?![\s":,{}])(?:' + "|".join(_TOKEN_KINDS.values()) + ")"
 
 
 def with_words(frame: DataFrame, text: Column) -> DataFrame:
@@ -137,8 +138,12 @@ def with_stem(frame: DataFrame) -> DataFrame:
 
 
 def opening(word: str) -> Column:
-    """What a word and its stem always share: their first two letters, taking y for i."""
-    return F.replace(F.left(word, F.lit(2)), F.lit("y"), F.lit("i"))
+    """What a word and its stem always share: their first two letters.
+
+    A second e, i or y is left out, since stemming can drop it or turn one into another.
+    """
+    second = F.substring(word, 2, 1)
+    return F.left(word, F.when(second.isin("e", "i", "y"), 1).otherwise(2))
 
 
 def _look_up(table: Mapping[str, str], key: Column) -> Column:

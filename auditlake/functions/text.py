@@ -9,8 +9,8 @@ STOP_WORDS = "a an and at by for from in is of on or the to with".split()
 ENDINGS = ("ing", "ed", "s")
 SHORTEST_STEM = 3
 
-# The ASCII ranges add nothing to the class, but they spare most characters the Unicode lookup.
-_WORD = r"[a-z0-9\p{L}\p{Nd}]++"
+# The same characters as [\p{L}\p{Nd}], found with one table lookup.
+_WORD = r"\p{javaLetterOrDigit}+"
 
 
 def words(text: Column | str) -> Column:

@@ -175,8 +175,12 @@ def apply_in_time_order(pending: Transaction, requests: DataFrame) -> dict[str,
     changes = merging.resolve_requests(WORKSPACES, identified, workspaces)
 
     def apply(table: Table, resolved: DataFrame) -> DataFrame:
-        _write_resolved(pending, table, stored[table.name], resolved)
-        return merging.row_versions(table, stored[table.name], resolved)
+        versions, _ = concurrently(
+            pending.spark,
+            lambda: merging.row_versions(table, stored[table.name], resolved),
+            lambda: _write_resolved(pending, table, stored[table.name], resolved),
+        )
+        return versions
 
     def apply_child(table: Table) -> DataFrame:
         asked = timeline.child_requests(table, requests, workspaces, changes)

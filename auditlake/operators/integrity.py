@@ -97,18 +97,17 @@ def audit_event_ids(events: DataFrame, tolerance: timedelta = timedelta(minutes=
 def differing_groups(left: DataFrame, right: DataFrame, by: str) -> DataFrame:
     """The values of `by` for which two tables do not hold exactly the same rows.
 
-    Each group is reduced to its row count and the sums of 120 bits of its rows' SHA-256 digests,
-    so the comparison reads both tables once and shuffles next to nothing.
+    Each group is reduced to its row count and the sum of its rows' 64-bit checksums, so the
+    comparison reads both tables once and shuffles next to nothing. It catches accidents; to catch
+    tampering, use `audit_immutability`.
     """
-    types = dict(left.dtypes)
-    row = F.struct(*(F.unix_micros(c) if t == "timestamp" else F.col(c) for c, t in types.items()))
-    digest = F.sha2(F.to_json(row), 256).alias("digest")
-    signed = left.select(by, digest, F.lit(1).alias("sign")).union(
-        right.select(by, digest, F.lit(-1).alias("sign"))
+    # The hash skips nulls, so it is told where they are.
+    checksum = F.xxhash64(*left.columns, *map(F.isnull, left.columns)).cast("decimal(20,0)")
+    return (
+        left.select(by, F.lit(1).alias("rows"), checksum.alias("checksum"))
+        .union(right.select(by, F.lit(-1), -checksum))
+        .groupBy(by)
+        .agg(F.expr("sum(rows) != 0 OR sum(checksum) != 0").alias("differs"))
+        .where("differs")
+        .select(by)
     )
-    halves = [
-        f"sum(sign * CAST(conv(substring(digest, {start}, 15), 16, 10) AS DECIMAL(19, 0))) != 0"
-        for start in (1, 16)
-    ]
-    differs = F.expr(" OR ".join(["sum(sign) != 0", *halves]))
-    return signed.groupBy(by).agg(differs.alias("differs")).where("differs").select(by)

@@ -15,6 +15,7 @@ MAX_CROWDED_KEYS = 256
 """How many keys get lanes. Any other holds under 0.4% of the rows and is joined as it is."""
 
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
+_LINE = ("_time", "_is_row", "_tie")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -61,6 +62,7 @@ class FanOut:
 
 
 def fan_out_join(probes: DataFrame, targets: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Join `probes` to `targets` once, through a `FanOut`."""
     return FanOut(targets, keys, by).join(probes)
 
 
@@ -122,7 +124,7 @@ def numbered_range_join(
         *keys, "_row", "_rank", f"(_rank - 1) div {block_rows} AS _block"
     )
     return (
-        spans.join(ranked, [*keys, "_block"])
+        fan_out_join(ranked, spans, [*keys, "_block"], by="_range")
         .where("_rank > _before AND _rank <= _last")
         .selectExpr(*keys, "_range.*", "_row.*", "_rank - _before AS range_position")
     )
@@ -144,9 +146,6 @@ def next_at_or_after(
     return answered.where("_is_row = 0").select(*keys, "_probe.*", "next")
 
 
-_LINE = ("_time", "_is_row", "_tie")
-
-
 def _line_up(
     probes: DataFrame, at: Column, rows: DataFrame, keys: Sequence[str], order: tuple[str, str]
 ) -> tuple[DataFrame, int]:

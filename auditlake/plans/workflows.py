@@ -76,7 +76,12 @@ def stream_violation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log's violations, and give the hours in which a workspace had five or more."""
     store = empty_store(spark)
     events = matching(scan_table(spark, data_dir, AUDIT_EVENTS), event_type="ViolationFound")
-    replay(events, "created_at", lambda stream: bursts.start_violation_alerts(stream, store))
+    cores = spark.sparkContext.defaultParallelism
+    replay(
+        events,
+        "created_at",
+        lambda stream: bursts.start_violation_alerts(stream, store, state_partitions=cores),
+    )
     return store.read(bursts.ALERTS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.operators.filters import matching
 from auditlake.operators.payloads import with_payload_fields
+from auditlake.session import overridden
 from auditlake.sources.store import Store, Transaction
 from auditlake.streaming.runner import UNTIL_DRAINED, Schedule, start
 from auditlake.vocabulary import SEVERE
@@ -56,15 +57,15 @@ def start_violation_alerts(
     *,
     threshold: int = 5,
     forget_after: str | None = None,
+    state_partitions: int | None = None,
     schedule: Schedule = UNTIL_DRAINED,
 ) -> StreamingQuery:
     """Keep a table of the hours in which a workspace has at least `threshold` violations.
 
     By default an event counts however late it comes. `forget_after`, such as '90 days', trades
-    that for bounded state: older windows are closed and their late events ignored.
+    that for bounded state: older windows are closed and their late events ignored. The first start
+    fixes `state_partitions`, by default at the session's number of shuffle partitions.
     """
-    for key, value in _STATE_ON_DISK.items():
-        events.sparkSession.conf.set(key, value)
     if forget_after:
         events = events.withWatermark("timestamp", forget_after)
 
@@ -72,4 +73,6 @@ def start_violation_alerts(
         pending.upsert(ALERTS, changed, ["workspace_id", "window_start"])
 
     bursts = violation_bursts(events, threshold)
-    return start(bursts, store, "violation_alerts", raise_alerts, schedule, output_mode="update")
+    sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with overridden(events.sparkSession, _STATE_ON_DISK | sizing):
+        return start(bursts, store, ALERTS, raise_alerts, schedule, output_mode="update")

@@ -8,7 +8,6 @@ import pytest
 from auditlake import session
 from auditlake.sources.store import Store
 from tests.awkward import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +52,7 @@ def as_if_large(spark):
         session.REPLAY_BATCHES.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    with settings(spark, tiny):
+    with session.overridden(spark, tiny):
         yield
 
 

@@ -3,7 +3,7 @@
 import io
 import json
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -154,18 +154,3 @@ def assert_same_rows(actual, expected, json_columns=()):
         f"{extra.total()} unexpected rows, such as {sorted(extra, key=repr)[:2]};\n"
         f"{missing.total()} missing rows, such as {sorted(missing, key=repr)[:2]}"
     )
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -12,19 +12,8 @@ from auditlake.schemas import (
     WORKFLOW_HISTORY,
     WORKSPACES,
 )
-from auditlake.session import SERIAL_CLAIMS
-from tests.support import (
-    at,
-    column,
-    event,
-    frame,
-    records,
-    request,
-    settings,
-    store_tables,
-    uuid,
-    workspace,
-)
+from auditlake.session import SERIAL_CLAIMS, overridden
+from tests.support import at, column, event, frame, records, request, store_tables, uuid, workspace
 
 
 def run_twice(store, job, rows):
@@ -58,7 +47,7 @@ def test_a_chain_of_overlapping_statements_alternates(spark, length, serial_clai
     claims = spark.range(length).selectExpr(
         "id AS statement_id", "explode(array(id, id + 1)) AS name", "string(NULL) AS fault"
     )
-    with settings(spark, {SERIAL_CLAIMS.key: serial_claims}):
+    with overridden(spark, {SERIAL_CLAIMS.key: serial_claims}):
         failed = failed_inserts(claims, claims.limit(0), ["name"])
     assert column(failed, "statement_id", "statement_id") == list(range(1, length, 2))
 

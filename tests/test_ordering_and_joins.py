@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from auditlake.operators import joins, ordering
-from auditlake.session import LANE_ROWS, SLICE_ROWS
-from tests.support import assert_same_rows, at, records, settings
+from auditlake.session import LANE_ROWS, SLICE_ROWS, overridden
+from tests.support import assert_same_rows, at, records
 
 ORDER = ("time", "id")
 BOUNDS = ("start", "end")
@@ -43,7 +43,7 @@ def many_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
-    with settings(spark, values):
+    with overridden(spark, values):
         numbers = spark.range(120_000, numPartitions=16)
         yield numbers.selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
@@ -104,7 +104,7 @@ def test_a_range_join_numbers_the_rows_of_each_range(rows, ranges, as_if_large):
 
 def test_both_plans_of_a_range_join_agree(spark, rows, ranges):
     tested = records(joins.range_join(ranges, rows, ["key"], BOUNDS, ORDER))
-    with settings(spark, {LANE_ROWS.key: 2}):
+    with overridden(spark, {LANE_ROWS.key: 2}):
         assert_same_rows(records(joins.range_join(ranges, rows, ["key"], BOUNDS, ORDER)), tested)
 
 

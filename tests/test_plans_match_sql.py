@@ -4,8 +4,8 @@ import pytest
 
 from auditlake.plans import sql
 from auditlake.plans.index import PLANS
-from auditlake.session import CONDITION_PATHS
-from tests.support import assert_same_rows, records, run_sql, settings
+from auditlake.session import CONDITION_PATHS, overridden
+from tests.support import assert_same_rows, records, run_sql
 
 
 def check(spark, name, folder):
@@ -24,5 +24,5 @@ def test_plan_matches_its_statement(spark, data_dir, name):
     "name", ["route_subscriptions", "rule_usage", "unrouted_events", "regulatory_impact"]
 )
 def test_with_more_condition_paths_than_can_be_listed(spark, awkward_dir, name):
-    with settings(spark, {CONDITION_PATHS.key: 2}):
+    with overridden(spark, {CONDITION_PATHS.key: 2}):
         check(spark, name, awkward_dir)

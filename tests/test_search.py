@@ -1,5 +1,7 @@
 """The search index and the English search."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from auditlake.jobs import derived
 from auditlake.operators import search
 from auditlake.schemas import AUDIT_EVENTS, SAVED_SEARCHES
 from auditlake.sources.tables import scan_tables
+from tests.plain_stemmer import STEP_2, STEP_3, STEP_4, stem
 from tests.support import assert_same_rows, event, frame, records, texts, uuid
 
 # Words and their Porter2 stems; the first two dozen are from the algorithm's published sample.
@@ -31,7 +34,16 @@ def test_words_get_their_published_stems(spark):
     expected = dict(pair.split(":") for pair in STEMS.split())
     stemmed = english.with_stem(texts(spark, expected).withColumnRenamed("text", "word"))
     assert {row["word"]: row["term"] for row in records(stemmed)} == expected
-    assert stemmed.where(english.opening("word") != english.opening("term")).isEmpty()
+
+
+def test_the_stemmer_agrees_with_the_published_steps_on_made_up_words(spark):
+    roots = "a b y ab by ay yy cr hop box fall feed sayy gener commun inn rat analyt geol".split()
+    middles = ["", "e", "y", "l", "tt", *STEP_2, *STEP_3, *STEP_4]
+    endings = ["", "s", "es", "ies", "sses", "us", "ed", "eed", "ied", "ing", "ingly", "ly", "ings"]
+    words = {"".join(parts) for parts in product(roots, middles, endings)}
+    stemmed = english.with_stem(texts(spark, words).withColumnRenamed("text", "word"))
+    assert dict(stemmed.select("word", "term").collect()) == {word: stem(word) for word in words}
+    assert stemmed.where(english.opening("word") != english.opening("term")).collect() == []
 
 
 @pytest.mark.parametrize(
