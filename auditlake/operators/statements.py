@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -67,26 +67,34 @@ def judge_deletes(deletes: DataFrame, history: DataFrame) -> DataFrame:
     return join_lookup(named, statements, ["statement_id"], "inner")
 
 
-def failed_inserts(parsed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The insert statements that fail, each with a `reason`, when run by `statement_id`.
+def failed_inserts(
+    parsed: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = ("statement_id",),
+) -> DataFrame:
+    """The insert statements that fail, each with a `reason`.
 
-    A statement fails if one of its rows does not fit, or has a key that is repeated in it, is
-    stored, or was inserted by an earlier statement. A failed statement claims no key.
+    Statements take their turn in the `order` of their first rows. One fails if any of its rows
+    does not fit, or has a key that is repeated in it, is stored, or was inserted by an earlier
+    statement. A failed statement claims no key.
     """
     claims = parsed.groupBy("statement_id", *key).agg(
-        F.min("fault").alias("fault"), F.count("*").alias("rows")
+        F.min("fault").alias("fault"),
+        F.count("*").alias("rows"),
+        F.min(F.struct(*order)).alias("turn"),
     )
     claims = claims.join(stored.selectExpr(*key, "true AS is_stored"), list(key), "left")
     reason = """coalesce(min(fault), if(max(rows) > 1, 'repeated key', NULL),
                          if(max(is_stored), 'taken key', NULL)) AS reason"""
-    faulty = materialize(
-        claims.groupBy("statement_id").agg(F.expr(reason)).where("reason IS NOT NULL")
+    checked = materialize(
+        claims.groupBy("statement_id").agg(F.expr(reason), F.min("turn").alias("turn"))
     )
-    sound = parsed.join(faulty, "statement_id", "left_anti").select(
-        "statement_id", F.to_json(F.struct(*key)).alias("key")
+    sound = parsed.join(checked.where("reason IS NULL"), "statement_id").select(
+        "statement_id", "turn", F.to_json(F.struct(*key)).alias("key")
     )
     outrun = [lost.withColumn("reason", F.lit("taken key")) for lost in _outrun(sound)]
-    return reduce(DataFrame.union, outrun, faulty)
+    return reduce(DataFrame.union, outrun, checked.where("reason IS NOT NULL").drop("turn"))
 
 
 def _outrun(claims: DataFrame) -> list[DataFrame]:
@@ -101,17 +109,17 @@ def _outrun(claims: DataFrame) -> list[DataFrame]:
     losers: list[DataFrame] = []
     while True:
         lines = claims.groupBy("key").agg(
-            F.min("statement_id").alias("first"), F.count("*").alias("rivals")
+            F.min("turn").alias("first"), F.count("*").alias("rivals")
         )
         contested, count = materialize_and_count(
             join_lookup(claims, lines.where("rivals > 1"), ["key"], "inner")
         )
         if not count:
             return losers
-        claims = contested.select("statement_id", "key")
+        claims = contested.select("statement_id", "turn", "key")
         if len(losers) >= PARALLEL_PASSES and count <= limit:
             return [*losers, _settle_in_sequence(claims)]
-        behind = contested.where("statement_id > first")
+        behind = contested.where("turn > first")
         waiting = behind.select("statement_id").distinct()
         won = join_lookup(claims, waiting, ["statement_id"], "left_anti").select("key")
         beaten = materialize(behind.join(won, "key", "left_semi").select("statement_id").distinct())
@@ -120,13 +128,14 @@ def _outrun(claims: DataFrame) -> list[DataFrame]:
 
 
 def _settle_in_sequence(claims: DataFrame) -> DataFrame:
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken, losers = set(), []
-        for statement, keys in rows.groupby("statement_id", sort=True)["key"]:
+        for statement, keys in pd.concat(batches).groupby("statement_id", sort=False)["key"]:
             if taken.isdisjoint(keys):
                 taken.update(keys)
             else:
                 losers.append(statement)
-        return pd.DataFrame({"statement_id": losers}, dtype=rows["statement_id"].dtype)
+        yield pd.DataFrame({"statement_id": losers}, dtype="int64")
 
-    return claims.groupBy().applyInPandas(settle, claims.select("statement_id").schema)
+    in_turn = claims.repartition(1).sortWithinPartitions("turn").drop("turn")
+    return materialize(in_turn.mapInPandas(settle, "statement_id long"))

@@ -7,7 +7,7 @@ An event is judged by the configuration in force when the broker received it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators import routing, statements
@@ -30,35 +30,29 @@ def workspace_requests(requests: DataFrame, workspaces: DataFrame, history: Data
     blocked = judged.where("is_blocked").select("statement_id").distinct()
     blocked = blocked.withColumn("reason", F.lit("blocked"))
     parsed = parse_requests(requests_on(requests, WORKSPACES), WORKSPACES)
-    parsed, count = materialize_and_count(_fail(parsed, "delete", F.col("statement_id"), blocked))
+    parsed, count = materialize_and_count(_fail(parsed, "delete", blocked))
 
     # A delete frees a key, so inserts compete for it only if the same delete came before them.
     frees = F.when(F.expr("change_kind = 'delete' AND fault IS NULL"), F.struct(*REQUEST_ORDER))
-    key = ["workspace_id", "freed_by"]
-    # Here statements take their turn by time first, as all other requests do.
-    turn = F.format_string("%020d %020d", F.unix_micros("requested_at"), "statement_id")
-    inserts = over_groups(
-        parsed.where("change_kind != 'update'"),
-        ["workspace_id"],
-        REQUEST_ORDER,
-        row_count=count,
-        freed_by=max_before(frees),
-    ).where("change_kind = 'insert'")
-    inserts = inserts.withColumns(
-        {"freed_by": F.expr("coalesce(string(freed_by.change_id), '')"), "statement_id": turn}
+    turns = parsed.where("change_kind != 'update'")
+    inserts = (
+        over_groups(turns, WORKSPACES.key, REQUEST_ORDER, row_count=count, last=max_before(frees))
+        .where("change_kind = 'insert'")
+        .withColumn("freed_by", F.expr("coalesce(string(last.change_id), '')"))
     )
-    failed = statements.failed_inserts(inserts, workspaces.withColumn("freed_by", F.lit("")), key)
-    return _fail(parsed, "insert", turn, failed)
+    never_freed = workspaces.withColumn("freed_by", F.lit(""))
+    key = [*WORKSPACES.key, "freed_by"]
+    failed = statements.failed_inserts(inserts, never_freed, key, REQUEST_ORDER)
+    return _fail(parsed, "insert", failed)
 
 
-def _fail(parsed: DataFrame, kind: str, statement: Column, failed: DataFrame) -> DataFrame:
+def _fail(parsed: DataFrame, kind: str, failed: DataFrame) -> DataFrame:
     """Give the requests of one `kind` the `reason` of their `failed` statement as their fault."""
-    keys = ["_statement", "change_kind"]
-    failed = failed.select("statement_id", F.lit(kind), "reason").toDF(*keys, "reason")
+    failed = failed.withColumn("change_kind", F.lit(kind))
     return (
-        join_lookup(parsed.withColumn("_statement", statement), failed, keys, "left")
+        join_lookup(parsed, failed, ["statement_id", "change_kind"], "left")
         .withColumn("fault", F.coalesce("fault", "reason"))
-        .drop("_statement", "reason")
+        .drop("reason")
     )
 
 

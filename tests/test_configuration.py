@@ -42,6 +42,18 @@ def test_one_bad_row_fails_its_statement_and_frees_its_keys(store):
     assert column(store.read(WORKSPACES.name), "workspace_id", "id") == ["ws1", "ws2"]
 
 
+def test_in_time_order_a_key_goes_to_the_first_request_and_is_free_after_a_delete(store):
+    steps = [("insert", "first"), ("insert", "second"), ("delete", ""), ("insert", "third")]
+    rows = [
+        request(n, WORKSPACES, kind, workspace(1, name=name), statement_id=-n, requested_at=at(0))
+        for n, (kind, name) in enumerate(steps)
+    ]
+    store_tables(store, workspaces=[], workflow_history=[])
+    outcomes = run_twice(store, configuration.apply_in_time_order, rows)
+    assert [outcome for outcome, _ in outcomes] == ["inserted", "invalid", "deleted", "inserted"]
+    assert column(store.read(WORKSPACES.name), "name", "id") == ["third"]
+
+
 @pytest.mark.parametrize("length, serial_claims", [(400, 1000), (9, 0)])
 def test_a_chain_of_overlapping_statements_alternates(spark, length, serial_claims):
     claims = spark.range(length).selectExpr(
