@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 # and the escape of half a surrogate pair. A needless match costs time but changes nothing.
 _BEYOND_VARIANT = r"[:,\[]\s*+-?+(?:[\d.]{30}|[\d.]++[eE])|\\u[dD][89a-fA-F]"
 
+_SAFE_VARIANT_BYTES = 2**20
 _PLAIN_DIGITS = 38
 
 
 def is_ordinary(text: Column) -> Column:
-    return ~text.rlike(_BEYOND_VARIANT)
+    return (F.octet_length(text) <= _SAFE_VARIANT_BYTES) & ~text.rlike(_BEYOND_VARIANT)
 
 
 def canonical_ordinary(text: Column) -> Column:

@@ -14,7 +14,7 @@ from auditlake.operators import routing, statements
 from auditlake.operators.change_requests import REQUEST_ORDER, parse_requests, requests_on
 from auditlake.operators.conditions import ConditionTester
 from auditlake.operators.filters import active_workspaces
-from auditlake.operators.joins import join_lookup, range_join
+from auditlake.operators.joins import join_lookup, keep_keys, range_join
 from auditlake.operators.ordering import max_before, over_groups
 from auditlake.schemas import WORKSPACES, Table
 from auditlake.session import concurrently, materialize_and_count, stage
@@ -97,24 +97,28 @@ def actions_in_force(
 ) -> DataFrame:
     """The ranked actions of `events`, given the row versions of the three tables.
 
-    Each step is a range join, so a busy workspace that is also edited often costs no more than
-    the matches it really has.
+    Only the workspaces that the events reach are laid out. Each step after that is a range join,
+    so a busy workspace that is also edited often costs no more than the matches it really has.
     """
 
     def in_force(versions: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
         return range_join(versions, rows, keys, VALIDITY, _ARRIVAL).drop(*VALIDITY)
 
-    reachable, listeners, connected = concurrently(
+    def of_reached(versions: DataFrame) -> DataFrame:
+        return stage(keep_keys(versions, reached, WORKSPACES.key))
+
+    addresses = routing.addresses(active_workspaces(workspaces), *VALIDITY)
+    reached = stage(keep_keys(addresses, routing.with_address(events), ["address"]))
+    listeners, connected = concurrently(
         events.sparkSession,
-        lambda: stage(routing.addresses(active_workspaces(workspaces), *VALIDITY)),
-        lambda: stage(routing.enabled_rules(rules, "priority", "actions", *VALIDITY)),
-        lambda: stage(routing.connected_platforms(integrations, *VALIDITY)),
+        lambda: of_reached(routing.enabled_rules(rules, "priority", "actions", *VALIDITY)),
+        lambda: of_reached(routing.connected_platforms(integrations, *VALIDITY)),
     )
     tester = ConditionTester(listeners)
     probes = routing.with_address(tester.with_fields(events)).select(
         "address", "event_id", "event_type", "fields", *_ARRIVAL
     )
-    matches = in_force(reachable, probes, "address")
+    matches = in_force(reached, probes, "address")
     candidates = in_force(tester.with_tests(listeners), matches, "workspace_id", "event_type")
     fired = candidates.where(tester.passes()).drop("fields", "tests", "conditions")
     actions = routing.explode_actions(routing.rank_fired_rules(fired))

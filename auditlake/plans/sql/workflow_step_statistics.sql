@@ -6,5 +6,5 @@ WITH attempts AS (
 )
 SELECT workflow_type, step_name, count(*) AS attempts, count(DISTINCT id) AS run_count,
        count(*) FILTER (status = 'failed') AS failed_attempts,
-       avg(millis) AS mean_duration_ms, max(millis) AS max_duration_ms
+       sum(millis)::DOUBLE / count(millis) AS mean_duration_ms, max(millis) AS max_duration_ms
 FROM attempts WHERE step_name IS NOT NULL GROUP BY ALL

@@ -1,9 +1,10 @@
 """Backfilling, querying and compacting a managed audit log."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
+from auditlake.functions.times import EPOCH
 from auditlake.jobs import compaction, derived, ingest
 from auditlake.operators import filters, sketches
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
@@ -14,6 +15,7 @@ from auditlake.sources.store import Store
 from auditlake.sources.tables import table_path
 from tests.support import (
     T0,
+    TICK,
     assert_same_rows,
     column,
     event,
@@ -76,6 +78,18 @@ def test_an_archive_is_loaded_once_however_often_it_is_offered(spark, store, tmp
     assert column(refused, "reason", "topic_offset") == ["duplicate", "decode"]
 
 
+def test_events_from_the_ends_of_the_calendar_survive_storage_and_compaction(store):
+    times = ["0001-01-01T00:00:00+18:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-18:00"]
+    feed(store, *(message(n, timestamp=time) for n, time in enumerate(times)))
+    feed(store, message(3, timestamp=times[1]))
+    compaction.compact_log(store)
+
+    events = logged(store).orderBy("id")
+    stored = events.selectExpr("unix_micros(timestamp)", "unix_date(event_date)")
+    ages = [datetime.fromisoformat(time) - EPOCH for time in [*times, times[1]]]
+    assert stored.collect() == [(age // TICK, age.days) for age in ages]
+
+
 def test_a_log_cannot_start_from_two_places(store, tmp_path):
     write_table(tmp_path, AUDIT_EVENTS, [event(1)])
     for _ in range(2):
