@@ -15,8 +15,12 @@ class Folder:
         self._to_path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._to_path(path)
         self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        is_absolute = self._folder.isAbsolute()
-        self.path = path if is_absolute else self._files.makeQualified(self._folder).toString()
+        self.path = path if self._folder.isAbsolute() else self.uri
+
+    @property
+    def uri(self) -> str:
+        """The path together with the name of its file system."""
+        return self._files.makeQualified(self._folder).toString()
 
     def create(self) -> None:
         self._files.mkdirs(self._folder)

@@ -30,13 +30,17 @@ def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def scan_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """`scan_table` for heavy work on every row, such as splitting whole texts into words.
+    """`scan_table` for heavy work on every row, such as splitting whole texts into words."""
+    return spread_if_small(scan_table(spark, data_dir, table), table_path(data_dir, table))
 
-    A table of a few small files may be read by a single task, so it is dealt out to all cores.
-    Any larger table is left as it is.
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the `rows` read from `path` out to all cores, if a single task might read them all.
+
+    That can happen to a table of a few small files. Any larger table is left as it is.
     """
-    rows = scan_table(spark, data_dir, table)
-    sizes = Folder(spark, table_path(data_dir, table)).file_sizes(FEW_FILES + 1)
+    spark = rows.sparkSession
+    sizes = Folder(spark, path).file_sizes(FEW_FILES + 1)
     if len(sizes) <= FEW_FILES and sum(sizes) <= SMALL_TABLE_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
