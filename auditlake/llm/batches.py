@@ -35,3 +35,14 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets around consecutive runs of the given `lengths`."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Each row of `matrix` as a list."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of `width` numbers as the rows of a matrix. A null number becomes NaN."""
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.llm.batches import as_lists, as_matrix
 from auditlake.llm.boosting import Booster, Forest
 from auditlake.llm.documents import labelled_sample, whole_text
 
@@ -66,14 +67,12 @@ def fit_quality(
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        rows = pa.FixedSizeListArray.from_arrays(statistics(texts).ravel(), len(STATISTICS))
-        return rows.cast(pa.list_(pa.float64()))
+        return as_lists(statistics(texts))
 
     sample = labelled_sample(docs, labels, [label], max_rows)
     measured = sample.select("doc_id", F.col("labels")[0].alias("y"), measure("text").alias("x"))
     table = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    samples = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
-    return booster.fit(samples, table["y"].to_numpy())
+    return booster.fit(as_matrix(table["x"], len(STATISTICS)), table["y"].to_numpy())
 
 
 def quality_score(forest: Forest) -> Column:

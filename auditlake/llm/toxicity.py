@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.batches import chunk_slices, offsets_of
+from auditlake.llm.batches import as_matrix, chunk_slices, offsets_of
 from auditlake.llm.boosting import sigmoid
 from auditlake.llm.documents import labelled_sample, whole_text
 from auditlake.session import stage
@@ -45,7 +45,8 @@ MIN_EVIDENCE = 5.0
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
 _MIN_ODDS_RATIO = 4.0
-_LASSO, _RIDGE, _STEPS = 0.1, 0.02, 400
+_RIDGE = 0.02
+_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -146,9 +147,9 @@ def fit_toxicity(
     fitting = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() <= max_terms]
     is_chosen = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
     table = sample.where(is_chosen).toArrow().sort_by("draw")
-    terms, marks = (table[name].combine_chunks().flatten() for name in ("terms", "labels"))
-    documents = TermSets(terms.to_numpy(), offsets_of(table["size"].to_numpy()))
-    marks = marks.to_numpy(zero_copy_only=False).reshape(-1, len(categories))
+    terms = table["terms"].combine_chunks().flatten().to_numpy()
+    documents = TermSets(terms, offsets_of(table["size"].to_numpy()))
+    marks = as_matrix(table["labels"], len(categories))
     return fit_chain(documents, dict(zip(categories, marks.T)))
 
 
@@ -169,7 +170,7 @@ def fit_chain(documents: TermSets, labels: dict[str, np.ndarray], folds: int = F
 
 
 def _fit_link(documents: TermSets, inputs: np.ndarray, marks: np.ndarray) -> Link:
-    """Elastic-net logistic regression, by resilient steps that keep term weights from below 0."""
+    """Ridge logistic regression by resilient gradient steps, with no term weight below 0."""
     vocabulary = _telling_terms(documents, marks)
     rows, columns = documents.cells(vocabulary)
     size = len(vocabulary)
@@ -178,7 +179,7 @@ def _fit_link(documents: TermSets, inputs: np.ndarray, marks: np.ndarray) -> Lin
     for _ in range(_STEPS):
         margins = np.bincount(rows, weights[columns], len(marks)) + inputs @ weights[size:]
         errors = np.nan_to_num(sigmoid(margins) - marks)
-        slopes = np.append(np.bincount(columns, errors[rows], size) + _LASSO, errors @ inputs)
+        slopes = np.append(np.bincount(columns, errors[rows], size), errors @ inputs)
         sign = np.sign(slopes + _RIDGE * weights)
         has_turned = sign * last_sign < 0
         step = np.clip(step * np.where(has_turned, 0.5, 1 + 0.2 * sign * last_sign), 1e-6, 1.0)

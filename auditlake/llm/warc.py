@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -82,7 +83,7 @@ class Archive:
         folder, schema = self.folder, to_arrow_schema(T.StructType.fromDDL(RECORD_SCHEMA))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = FileSystem.from_uri(folder)
+            files, root = _file_system(folder)
             for bundle, in_bundle in groupby(_rows(batches), lambda extent: extent[0]):
                 with files.open_input_file(f"{root}/bundles/{bundle}") as file:
                     reader = SeekableReader(file)
@@ -118,7 +119,7 @@ def write_archive(
     schema = to_arrow_schema(T.StructType.fromDDL(INDEX_SCHEMA))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = _file_system(folder)
         rows = map(Page._make, _rows(in_chunks(batches, "payload")))
         frames = _frames(rows, date, bundling.frame_bytes)
         for first in frames:
@@ -173,6 +174,11 @@ def _frames(pages: Iterable[Page], date: str, frame_bytes: int) -> Iterator[tupl
         yield content, extents
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Hadoop writes it, with nothing escaped."""
+    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe=":/@"))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
