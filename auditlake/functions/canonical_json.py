@@ -57,24 +57,26 @@ def canonical(text: Column) -> Column:
         short = json.dumps(match[0])[1:-1]
         return short if len(short) == 2 else f"\\u{ord(match[0]):04X}"
 
-    def write(value: object) -> str:
-        if isinstance(value, dict):
-            keys = sorted(value, key=lambda key: key.encode("utf-16-be", "surrogatepass"))
-            return "{" + ",".join([f"{write(key)}:{write(value[key])}" for key in keys]) + "}"
-        if isinstance(value, list):
-            return "[" + ",".join([write(item) for item in value]) + "]"
-        if isinstance(value, str):
-            return '"' + re.sub(r'["\\\x00-\x1f\ud800-\udfff]', escape, value) + '"'
-        return value.decode() if isinstance(value, bytes) else json.dumps(value)
-
-    def rewrite(text: str) -> str | None:
-        try:
-            return write(json.loads(text, parse_int=number, parse_float=number))
-        except RecursionError:
-            return None
+    def rewrite(text: str) -> str:
+        # Finished pieces wait on the stack as bytes, which no parsed string is.
+        pieces, pending = [], [json.loads(text, parse_int=number, parse_float=number)]
+        while pending:
+            value = pending.pop()
+            if isinstance(value, dict):
+                keys = sorted(value, key=lambda key: key.encode("utf-16-be", "surrogatepass"))
+                inner = [part for key in keys for part in (b",", key, b":", value[key])]
+                pending += reversed([b"{", *inner[1:], b"}"])
+            elif isinstance(value, list):
+                inner = [part for item in value for part in (b",", item)]
+                pending += reversed([b"[", *inner[1:], b"]"])
+            elif isinstance(value, str):
+                pieces += '"', re.sub(r'["\\\x00-\x1f\ud800-\udfff]', escape, value), '"'
+            else:
+                pieces.append(value.decode() if isinstance(value, bytes) else json.dumps(value))
+        return "".join(pieces)
 
     @F.pandas_udf("string")
     def rewrite_all(texts: pd.Series) -> pd.Series:
         return texts.map(rewrite, na_action="ignore").astype(object)
 
-    return F.coalesce(rewrite_all(text), canonical_ordinary(text))
+    return rewrite_all(text)

@@ -2,7 +2,7 @@
 
 A *field* is the text at a dotted path of keys: a string unescaped, any other value as compact
 JSON, and null if it is missing, is JSON null or lies under something that is no object. Keys are
-case-sensitive and the last of a repeated key counts.
+case-sensitive and the last of a repeated key counts. Numbers are spelled as they were sent.
 """
 
 from __future__ import annotations
@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.functions.json_numbers import tag_of, unwrapped, wrapped
+
 # Bookkeeping members. Their names hold a dot, which no key of a dotted path can.
 _FAULT = ".fault"
 _SEAL = ".seal"
 
+# The start of a string whose content would pass for an object once it is unescaped.
+_LOOKALIKE = r':\s*+"(?=\{|\\u007[bB])'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,14 +41,41 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(frame: DataFrame, source: str, paths: Mapping[str, str]) -> DataFrame:
     """Add the fields at `paths` (column name to dotted path) of the valid JSON in `source`."""
+    if not paths:
+        return frame
+    frame, text = frame.withColumn("_tag", F.expr(tag_of(source))), F.expr(wrapped(source, "_tag"))
     for layer in _layers(paths):
         tree = _key_tree(layer.values())
-        parsed = F.from_json(source, _schema(tree).add(_FAULT, "string"), _STRICT)
+        parsed = F.from_json(text, _schema(tree).add(_FAULT, "string"), _STRICT)
         # Struct members resolve without regard to case, so they are renamed by position.
         parsed = parsed.cast(_schema(tree, by_position=True).add("fault", "string"))
         fields = {name: _field(source, tree, path.split(".")) for name, path in layer.items()}
         frame = with_computed(frame, "_parsed", parsed).withColumns(fields).drop("_parsed")
-    return frame
+    return frame.withColumns({name: F.expr(unwrapped(name, "_tag")) for name in paths}).drop("_tag")
+
+
+def with_members(frame: DataFrame, source: str) -> DataFrame:
+    """Add `members` and `tag`: the valid JSON in `source`, opened for `field_at`."""
+    frame = frame.withColumn("tag", F.expr(tag_of(source, also_if=_LOOKALIKE)))
+    marked = f"regexp_replace({wrapped(source, 'tag')}, r'({_LOOKALIKE})', concat(r'$1\\', tag))"
+    return with_computed(frame, "members", F.expr(_entries(f"if(tag IS NULL, {source}, {marked})")))
+
+
+def field_at(path: str) -> str:
+    """SQL for the field of `members` at `path`, which is SQL too and may differ from row to row."""
+    first = _last_value("members", f"substring_index({path}, '.', 1)")
+    deeper = _last_value(_entries("parent"), "step")
+    return f"""aggregate(filter(split({path}, r'\\.'), (step, place) -> place > 0), {first},
+        (parent, step) -> if(startswith(parent, '{{'), {deeper}, NULL),
+        found -> {unwrapped("found", "tag")})"""
+
+
+def _entries(text: str) -> str:
+    return f"map_entries(from_json({text}, 'map<string,string>'))"
+
+
+def _last_value(entries: str, key: str) -> str:
+    return f"try_element_at(filter({entries}, entry -> entry.key = {key}), -1).value"
 
 
 def _layers(paths: Mapping[str, str]) -> list[dict[str, str]]:
@@ -94,45 +126,48 @@ def with_strict_object(frame: DataFrame, source: str, keys: Sequence[str]) -> Da
 
     `decoded` is true if `source` is exactly one RFC 8259 object; otherwise the fields are null.
     Spark's parser stops after the first value and would overlook trailing text. So the text is
-    parsed as the first item of a list whose second item holds its hash, which it cannot forge.
+    parsed in a list, between two items that hold its SHA-256. It cannot write those itself, so if
+    it ends the list, starts another or adds an item, the three are not found side by side.
     """
-    seal = F.xxhash64(source).cast("string")
-    sealed = F.concat(
-        F.lit('{"items":['), F.col(source), F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}")
-    )
+    seal = f"""'{{"{_SEAL}":"', _seal, '"}}'"""
+    sealed = f"""concat('{{"items":[', {seal}, ',', {wrapped(source, "_tag")}, ',', {seal}, ']}}')"""
     item = _schema({key: {} for key in (*keys, _SEAL)})
     schema = T.StructType().add("items", T.ArrayType(item)).add(_FAULT, "string")
-    items = F.col("_parsed.items")
-    intact = F.isnull(F.col("_parsed")[_FAULT]) & (F.get(items, 1)[_SEAL] == seal)
+    seals = " AND ".join(f"get(_parsed.items, {n}).`{_SEAL}` = _seal" for n in (0, 2))
+    intact = f"_parsed.`{_FAULT}` IS NULL AND size(_parsed.items) = 3 AND {seals}"
+    frame = frame.withColumns({"_seal": F.sha2(source, 256), "_tag": F.expr(tag_of(source))})
     return (
-        with_computed(frame, "_parsed", F.from_json(sealed, schema, _STRICT))
-        .withColumn("_parsed", F.when(intact, F.get(items, 0)))
-        .withColumns({key: F.col("_parsed")[key] for key in keys})
+        with_computed(frame, "_parsed", F.from_json(F.expr(sealed), schema, _STRICT))
+        .withColumn("_parsed", F.expr(f"if({intact}, get(_parsed.items, 1), NULL)"))
+        .withColumns({key: F.expr(unwrapped(f"_parsed.`{key}`", "_tag")) for key in keys})
         .withColumn("decoded", F.isnotnull("_parsed"))
-        .drop("_parsed")
+        .drop("_parsed", "_seal", "_tag")
     )
 
 
 def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one JSON value, of any kind. The hash exposes trailing text."""
-    seal = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.try_variant_get(items, "$[1]", "string").eqNullSafe(seal)
+    """Whether `text` is exactly one JSON value, of any kind. Its digest exposes trailing text."""
+    seal = F.sha2(text, 256)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return text.isNotNull() & F.try_variant_get(items, "$[1]", "string").eqNullSafe(seal)
 
 
-def element_fields(text: Column, keys: Sequence[str]) -> Column:
+def element_fields(source: str, keys: Sequence[str]) -> Column:
     """One struct of the fields `keys` per element of a JSON array; null if it is no array.
 
     An element that is no object keeps its place as a null.
     """
-    element = _schema({key: {} for key in keys})
-    all_objects = F.from_json(text, T.ArrayType(element))
-    mixed = F.zip_with(
-        F.from_json(text, "array<string>"),
-        elements_of(F.try_parse_json(text)),
-        lambda item, value: F.when(members_of(value).isNotNull(), F.from_json(item, element)),
-    )
-    return F.when(text.rlike(r"^\s*\["), F.coalesce(all_objects, mixed))
+    element, text = _schema({key: {} for key in keys}).simpleString(), wrapped(source, "tag")
+    is_object = "try_variant_get(kind, '$', 'map<string,variant>') IS NOT NULL"
+    elements = f"""coalesce(from_json({text}, 'array<{element}>'), zip_with(
+        from_json({text}, 'array<string>'),
+        try_variant_get(try_parse_json({source}), '$', 'array<variant>'),
+        (item, kind) -> if({is_object}, from_json(item, '{element}'), NULL)))"""
+    fields = ", ".join(f"{unwrapped(f'item.{key}', 'tag')} AS {key}" for key in keys)
+    exact = f"transform({elements}, item -> if(item IS NULL, NULL, struct({fields})))"
+    # A one-element list gives the tag a name, so that it is computed once.
+    tagged = f"transform(array({tag_of(source)}), tag -> {exact})[0]"
+    return F.when(F.col(source).rlike(r"^\s*\["), F.expr(tagged))
 
 
 def members_of(value: Column) -> Column:

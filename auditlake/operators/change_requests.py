@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.functions.json_numbers import holds_number, tag_of, unwrapped, wrapped
 from auditlake.functions.json_values import string_of, with_computed, with_strict_object
 from auditlake.functions.values import fit_length, parse_instant
 from auditlake.operators.constraints import default_value
@@ -42,8 +43,10 @@ def parse_requests(requests: DataFrame, table: Table) -> DataFrame:
     it is 'unreadable' or the first offence, such as 'overlong name'.
     """
     variants = T.StructType([T.StructField(f.name, T.VariantType()) for f in table.writable])
-    members = F.when(F.col("decoded"), F.try_parse_json("row_data").try_cast(variants))
-    parsed = with_computed(with_strict_object(requests, "row_data", []), "members", members)
+    decoded = with_strict_object(requests, "row_data", [])
+    tagged = decoded.withColumn("tag", F.expr(tag_of("row_data")))
+    members = F.try_parse_json(F.expr(wrapped("row_data", "tag"))).try_cast(variants)
+    parsed = with_computed(tagged, "members", F.when(F.col("decoded"), members))
     values = F.struct(*(_value(field).alias(field.name) for field in table.writable))
     named = ", ".join(f"members.{name} IS NOT NULL AS {name}" for name in variants.names)
     faults = ", ".join(_fault_sql(field, field.name in table.key) for field in table.writable)
@@ -55,7 +58,7 @@ def parse_requests(requests: DataFrame, table: Table) -> DataFrame:
             f"struct({named}) AS named",
             f"if(members IS NULL, 'unreadable', coalesce({faults})) AS fault",
         )
-        .drop("row_data", "decoded", "members", "typed")
+        .drop("row_data", "decoded", "tag", "members", "typed")
     )
 
 
@@ -63,7 +66,8 @@ def _value(field: Field) -> Column:
     """The member as the column's type; null if it is null or does not conform."""
     given = F.col(f"members.{field.name}")
     if field.kind is Kind.JSON:
-        value = F.when(~F.is_variant_null(given), F.to_json(given))
+        text = unwrapped(f"to_json(members.{field.name})", "tag")
+        value = F.when(~F.is_variant_null(given), F.expr(text))
     elif field.kind is Kind.INSTANT:
         value = parse_instant(string_of(given))
     elif field.kind is Kind.TEXT:
@@ -71,6 +75,8 @@ def _value(field: Field) -> Column:
     else:
         conforms = F.schema_of_variant(given).isin(_VARIANT_TYPES[field.kind])
         value = F.when(conforms, F.try_variant_get(given, "$", field.data_type.simpleString()))
+    if field.kind in (Kind.TEXT, Kind.TEXT_LIST):
+        value = F.when(~F.expr(holds_number(f"members.{field.name}", "tag")), value)
     if field.default is None:
         return value
     return F.when(F.isnull(given), default_value(field, F.col("requested_at"))).otherwise(value)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.canonical_json import canonical, canonical_ordinary, is_ordinary
+from auditlake.functions.json_numbers import tag_of, unwrapped, wrapped
 from auditlake.functions.json_values import json_kind, members_of, with_computed, with_fields
 from auditlake.operators.joins import join_lookup
 from auditlake.session import materialize, materialize_and_count
@@ -34,12 +35,13 @@ def extract_payload_object(events: DataFrame, key: str) -> DataFrame:
 
     A missing key gives nulls, whereas a JSON null gives the text `null`.
     """
-    value = F.col("value")
-    members = members_of(F.try_parse_json("event_data"))
-    return with_computed(events, "value", members[key]).select(
+    value, text = F.col("value"), F.col(f"{key}_json")
+    members = members_of(F.try_parse_json(F.expr(wrapped("event_data", "tag"))))
+    tagged = events.withColumn("tag", F.expr(tag_of("event_data")))
+    return with_computed(tagged, "value", members[key]).select(
         "event_id",
-        F.to_json(value).alias(f"{key}_json"),
-        json_kind(value).alias("json_kind"),
+        F.expr(unwrapped("to_json(value)", "tag")).alias(f"{key}_json"),
+        F.when(text.rlike(r"^[-\d]"), "number").otherwise(json_kind(value)).alias("json_kind"),
         F.sort_array(F.map_keys(members_of(value))).alias("member_names"),
     )
 

@@ -213,7 +213,7 @@ def _exact_mean(whole_numbers: str) -> Column:
 
 def workflow_step_statistics(history: DataFrame) -> DataFrame:
     """Attempts, failures and durations of each named step, per workflow type."""
-    steps = element_fields(F.col("steps"), ["name", "status", "duration_ms"])
+    steps = element_fields("steps", ["name", "status", "duration_ms"])
     millis = F.col("step.duration_ms")
     attempts = (
         history.select("id", "workflow_type", F.explode(steps).alias("step"))

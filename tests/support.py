@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from auditlake.schemas import NOW, STORED_TABLES
@@ -121,6 +122,20 @@ def column(result, name, order_by):
     return [row[name] for row in records(result.orderBy(order_by))]
 
 
+def rows_of(result, *columns):
+    """Sorted tuples of some or all columns, in which an event id is the number it was made from."""
+    return sorted(
+        tuple(int(value[-12:], 16) if name == "event_id" else value for name, value in row.items())
+        for row in records(result.select(*columns or ["*"]))
+    )
+
+
+def largest_task_share(result, of_rows=None):
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert of_rows in (None, sum(sizes))
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(result):
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
