@@ -163,18 +163,34 @@ def refuse_mutations(pending: Transaction, requests: DataFrame, events: DataFram
 def apply_in_time_order(pending: Transaction, requests: DataFrame) -> dict[str, DataFrame]:
     """Apply the requests on workspaces and on those of their child tables that the store has.
 
-    Returns, by table name, the versions that the rows went through on the way.
+    Returns, by table name, the versions that the rows went through on the way. A table that no
+    request can affect is neither merged nor written.
     """
-    requests = unhandled(pending, requests)
-    children = [table for table in CASCADING_TABLES if pending.has(table.name)]
-    stored = {table.name: pending.read(table.name) for table in (WORKSPACES, *children)}
-    workspaces = stored[WORKSPACES.name]
-
-    parsed = timeline.workspace_requests(requests, workspaces, pending.read(WORKFLOW_HISTORY.name))
-    identified = with_row_ids(pending, WORKSPACES, parsed)
-    changes = merging.resolve_requests(WORKSPACES, identified, workspaces)
-
-    def apply(table: Table, resolved: DataFrame) -> DataFrame:
+    tables = [WORKSPACES, *(table for table in CASCADING_TABLES if pending.has(table.name))]
+    stored = {table.name: pending.read(table.name) for table in tables}
+    requests, deletions, *counts = materialize_and_count(
+        unhandled(pending, requests),
+        f"target_table = '{WORKSPACES.name}' AND change_kind = 'delete'",
+        *(f"target_table = '{name}'" for name in stored),
+    )
+    is_asked, workspaces, changes = dict(zip(stored, counts)), stored[WORKSPACES.name], None
+    if is_asked[WORKSPACES.name]:
+        history = pending.read(WORKFLOW_HISTORY.name)
+        parsed = timeline.workspace_requests(requests, workspaces, history)
+        identified = with_row_ids(pending, WORKSPACES, parsed)
+        changes = merging.resolve_requests(WORKSPACES, identified, workspaces)
+
+    def resolve_child(table: Table) -> DataFrame:
+        asked = timeline.child_requests(table, requests, workspaces, changes)
+        asked = with_row_ids(pending, table, asked)
+        if deletions:
+            asked = timeline.with_cascaded_deletes(table, asked, stored[table.name], changes)
+        return merging.resolve_requests(table, asked, stored[table.name])
+
+    def apply(table: Table) -> DataFrame:
+        if not is_asked[table.name] and not deletions:
+            return merging.only_versions(table, stored[table.name])
+        resolved = changes if table is WORKSPACES else resolve_child(table)
         versions, _ = concurrently(
             pending.spark,
             lambda: merging.row_versions(table, stored[table.name], resolved),
@@ -182,15 +198,4 @@ def apply_in_time_order(pending: Transaction, requests: DataFrame) -> dict[str,
         )
         return versions
 
-    def apply_child(table: Table) -> DataFrame:
-        asked = timeline.child_requests(table, requests, workspaces, changes)
-        asked = with_row_ids(pending, table, asked)
-        implied = timeline.with_cascaded_deletes(table, asked, stored[table.name], changes)
-        return apply(table, merging.resolve_requests(table, implied, stored[table.name]))
-
-    versions = concurrently(
-        pending.spark,
-        partial(apply, WORKSPACES, changes),
-        *(partial(apply_child, table) for table in children),
-    )
-    return dict(zip(stored, versions))
+    return dict(zip(stored, concurrently(pending.spark, *(partial(apply, t) for t in tables))))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.joins import range_join
+from auditlake.operators.joins import fan_out_join, range_join, screened
 from auditlake.operators.lookups import EVENT_ORDER, REQUEST_BOUNDS, requests_for
+from auditlake.operators.ordering import over_groups, row_number
 from auditlake.operators.routing import addresses, with_address
 from auditlake.schemas import AUDIT_EVENTS
-from auditlake.session import materialize
+from auditlake.session import SLICE_ROWS, materialize, stage_and_measure, task_count
 from auditlake.sources.json_lines import read_json_lines, write_json_lines
 
+_MARKS = ("request_id", "workspace_id", "kind")
+
 
 def export_workspace_evidence(
     requests: DataFrame, workspaces: DataFrame, events: DataFrame, folder: str
@@ -28,19 +31,15 @@ def export_workspace_evidence(
             workspaces.select("workspace_id", "frameworks", "jurisdiction"), "workspace_id"
         )
     )
-    trail = range_join(
+    pairs = range_join(
         addresses(asked, "request_id", *REQUEST_BOUNDS),
-        with_address(events).select("address", "is_direct", *AUDIT_EVENTS.columns),
+        with_address(events).select("address", "is_direct", *EVENT_ORDER),
         ["address"],
         REQUEST_BOUNDS,
         EVENT_ORDER,
-    ).selectExpr(
-        "request_id",
-        "workspace_id",
-        "if(is_direct, 'direct', 'notice') AS kind",
-        *AUDIT_EVENTS.columns,
-    )
-    write_json_lines(trail.orderBy("request_id", *EVENT_ORDER), f"{folder}/events")
+    ).withColumn("kind", F.expr("if(is_direct, 'direct', 'notice')"))
+    trail = _whole_events_in_order(pairs.select(*_MARKS, *EVENT_ORDER), events)
+    write_json_lines(trail, f"{folder}/events")
 
     exported = (
         read_json_lines(spark, f"{folder}/events", trail.schema)
@@ -60,3 +59,16 @@ def export_workspace_evidence(
     )
     write_json_lines(manifest, f"{folder}/manifest")
     return read_json_lines(spark, f"{folder}/manifest", manifest.schema)
+
+
+def _whole_events_in_order(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """Put the narrow `pairs` in order and deal them to files, and only then attach the payloads."""
+    pairs, count = stage_and_measure(pairs, "count(*)")
+    files = min(task_count(pairs.sparkSession), count // SLICE_ROWS.value(pairs.sparkSession) + 1)
+    ranked = over_groups(pairs, [], ["request_id", *EVENT_ORDER], row_count=count, _n=row_number())
+    return (
+        fan_out_join(screened(events, pairs, "id"), ranked.drop("timestamp"), ["id"], by="_n")
+        .repartitionById(files, F.expr(f"int((_n - 1) div {count // files + 1})"))
+        .sortWithinPartitions("_n")
+        .select(*_MARKS, *AUDIT_EVENTS.columns)
+    )

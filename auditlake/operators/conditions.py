@@ -7,85 +7,88 @@ is an array that holds the text of that field. `{}` always passes; any other sha
 
 from __future__ import annotations
 
-import json
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.json_values import elements_of, members_of, string_of, with_computed
-from auditlake.operators.payloads import with_payload_fields
-from auditlake.session import CONDITION_PATHS
+from auditlake.functions.json_values import (
+    elements_of,
+    field_at,
+    members_of,
+    string_of,
+    with_computed,
+    with_members,
+)
+from auditlake.operators.joins import join_lookup
+from auditlake.session import stage_and_measure
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
-_SHORT_PATH = r"^[^.]{0,100}(\.[^.]{0,100}){0,7}\z"
+_KEY_BUCKETS = 2**16
 
 
-class ConditionTester:
-    """Tests the `conditions` column of some configuration tables against events.
+def opened(events: DataFrame, *names: str) -> DataFrame:
+    """Parse each payload once, for `ConditionPaths`, and add the standard fields `names`."""
+    missing = [name for name in names if name not in events.columns]
+    fields = ", ".join(f"{field_at(repr(PAYLOAD_FIELDS[name]))} AS {name}" for name in missing)
+    events = with_members(events, "event_data")
+    return events.selectExpr("*", f"inline(array(struct({fields})))") if missing else events
 
-    Events enter a join with only the `fields` that some condition reads, instead of their whole
-    payloads. If the conditions name too many or too long paths to list, an event carries a map of
-    all its fields. The outcome is the same either way.
+
+class ConditionPaths:
+    """The payload paths that the `conditions` of `listeners` name, for each value of `keys`.
+
+    An event is read only at the paths of its own listeners, so one workspace's conditions can
+    change neither the outcome of another's nor the number of fields read for it.
     """
 
-    def __init__(self, *tables: DataFrame):
-        limit = CONDITION_PATHS.value(tables[0].sparkSession)
-        conditions = reduce(DataFrame.union, (table.select("conditions") for table in tables))
-        named = conditions.select(F.explode(F.json_object_keys("conditions")).alias("path"))
-        short = F.when(F.col("path").rlike(_SHORT_PATH), F.col("path"))
-        paths = [row[0] for row in named.distinct().select(short).take(limit + 1)]
-        self._paths = None if len(paths) > limit or None in paths else sorted(paths)
+    def __init__(self, listeners: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        named = listeners.select(*keys, F.explode(F.json_object_keys("conditions")).alias("path"))
+        # Only hashes of the paths' first keys are collected, and there are `_KEY_BUCKETS` at most.
+        first_keys = "collect_set({})".format(_bucket("substring_index(path, '.', 1)"))
+        self._named, self._buckets = stage_and_measure(named.distinct(), first_keys)
 
     def with_fields(self, events: DataFrame) -> DataFrame:
-        """Add `fields` and, from the same parse, the four standard payload fields."""
-        if self._paths is None:
-            events = with_payload_fields(events, *PAYLOAD_FIELDS)
-            return events.withColumn("fields", _all_fields(F.col("event_data")))
-        standard = {path: name for name, path in PAYLOAD_FIELDS.items()}
-        columns = {standard.get(path, f"_field{n}"): path for n, path in enumerate(self._paths)}
-        events = with_payload_fields(events, *PAYLOAD_FIELDS, **columns)
-        events = with_computed(events, "fields", F.array(*columns).cast("array<string>"))
-        return events.drop(*(name for name in columns if name not in PAYLOAD_FIELDS))
-
-    def with_tests(self, table: DataFrame) -> DataFrame:
-        """Add `tests`: the parsed conditions, each with the slot of `fields` that it reads."""
-
-        def test(member: Column) -> Column:
-            slot = member["key"]
-            if self._paths is not None:
-                slot = F.array_position(F.lit(self._paths).cast("array<string>"), slot).cast("int")
-            allowed = F.transform(elements_of(member["value"]), string_of)
-            return F.struct(slot.alias("slot"), allowed.alias("allowed"))
-
-        members = F.map_entries(members_of(F.try_parse_json("conditions")))
-        return with_computed(table, "tests", F.transform(members, test))
-
-    @staticmethod
-    def passes() -> Column:
-        """Whether a joined row's `fields` pass its `tests`; never null."""
-        holds = "array_contains(test.allowed, try_element_at(fields, test.slot)) IS TRUE"
-        return F.expr(f"forall(tests, test -> {holds}) IS TRUE")
-
-
-def _all_fields(payload: Column) -> Column:
-    """Every field of a payload, as a map from dotted path to text."""
-
-    def as_text(value: object) -> str:
-        if not isinstance(value, str):
-            value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        # Half a surrogate pair becomes '?', as it does in Spark's own parser.
-        return value.encode(errors="replace").decode()
-
-    @F.udf("map<string,string>", useArrow=True)
-    def flatten(text: str) -> dict[str, str]:
-        fields, pending = {}, [("", json.loads(text))]
-        while pending:
-            prefix, node = pending.pop()
-            for key, value in node.items() if isinstance(node, dict) else ():
-                if value is not None and "." not in key:
-                    fields[as_text(prefix + key)] = as_text(value)
-                    pending.append((f"{prefix}{key}.", value))
-        return fields
-
-    return flatten(payload)
+        """Give `opened` events the `paths` that their listeners name, and the `fields` there.
+
+        Members under which no path lies, such as long texts, are dropped before any shuffle.
+        """
+        buckets = ", ".join(map(str, sorted(self._buckets) or [-1]))
+        wanted = F.expr(f"filter(members, member -> {_bucket('member.key')} IN ({buckets}))")
+        listed = F.sort_array(F.collect_list("path")).alias("paths")
+        paths = self._named.groupBy(self._keys).agg(listed)
+        joined = join_lookup(events.withColumn("members", wanted), paths, self._keys, "left")
+        fields = F.expr(f"transform(paths, path -> {field_at('path')})")
+        return with_computed(joined, "fields", fields).drop("members", "tag")
+
+
+def with_tests(listeners: DataFrame) -> DataFrame:
+    """Add `tests`: for each member of `conditions`, its `path` and the strings `allowed` there."""
+
+    def test(member: Column) -> Column:
+        allowed = F.transform(elements_of(member["value"]), string_of)
+        return F.struct(member["key"].alias("path"), allowed.alias("allowed"))
+
+    members = F.map_entries(members_of(F.try_parse_json("conditions")))
+    return with_computed(listeners, "tests", F.transform(members, test))
+
+
+def passes() -> Column:
+    """Whether a joined row's `fields` pass its `tests`; never null."""
+    field = "get(fields, int(array_position(paths, test.path)) - 1)"
+    return F.expr(f"forall(tests, test -> array_contains(test.allowed, {field}) IS TRUE) IS TRUE")
+
+
+def profiled(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Events with the digest of their `profile`, and the distinct profiles.
+
+    Events share a profile if they agree in `keys` and `fields`, so no condition tells them apart.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*keys, "fields")), 256))
+    events = events.withColumn("profile", digest)
+    return events, events.select("profile", *keys, "paths", "fields").distinct()
+
+
+def _bucket(key: str) -> str:
+    return f"pmod(hash({key}), {_KEY_BUCKETS})"

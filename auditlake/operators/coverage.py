@@ -10,37 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.conditions import ConditionTester
+from auditlake.operators.conditions import ConditionPaths, passes, profiled, with_tests
 from auditlake.operators.filters import active_workspaces, matching
 from auditlake.operators.joins import fan_out_join, join_lookup
 from auditlake.operators.routing import (
     addresses,
     direct_address,
     enabled_rules,
+    for_conditions,
     listening,
     subscribers,
-    with_address,
 )
 from auditlake.session import materialize
 
 _ROUTE = ["address", "event_type", "platform"]
 
 
-def _profiled(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Addressed events with the digest of their `profile`, and the distinct profiles."""
-    traits = [*_ROUTE, "fields"]
-    profiled = events.withColumn("profile", F.unhex(F.sha2(F.to_json(F.struct(*traits)), 256)))
-    # Unlike `distinct`, grouping also works where `fields` is a map.
-    return profiled, profiled.groupBy("profile", *traits).count().drop("count")
-
-
 def rule_usage(events: DataFrame, workspaces: DataFrame, rules: DataFrame) -> DataFrame:
     """Backtest every rule, enabled or not: the events that reach it and those that fire it."""
-    tester = ConditionTester(rules)
     reach = ["address", "event_type"]
+    listeners = materialize(
+        listening(workspaces, rules.select("id", "workspace_id", "event_type", "conditions"))
+    )
     profiles = (
-        with_address(tester.with_fields(events))
-        .groupBy(*reach, "fields")
+        for_conditions(events, ConditionPaths(listeners, reach))
+        .groupBy(*reach, "paths", "fields")
         .agg(
             F.count("*").alias("events"),
             F.min("timestamp").alias("first_at"),
@@ -48,13 +42,10 @@ def rule_usage(events: DataFrame, workspaces: DataFrame, rules: DataFrame) -> Da
         )
     )
     question = [*reach, "conditions"]
-    listeners = materialize(
-        listening(workspaces, rules.select("id", "workspace_id", "event_type", "conditions"))
-    )
-    questions = tester.with_tests(listeners.select(question).distinct())
+    questions = with_tests(listeners.select(question).distinct())
     answers = (
         fan_out_join(profiles, questions, reach, by="conditions")
-        .withColumn("passes", tester.passes())
+        .withColumn("passes", passes())
         .groupBy(question)
         .agg(
             F.sum("events").alias("candidates"),
@@ -89,25 +80,25 @@ def unrouted_events(
     A direct event meets at most one subscription, so only the notices need profiles.
     """
     listeners = subscribers(subscriptions)
-    tester = ConditionTester(listeners)
+    reached = materialize(listening(workspaces, listeners))
     columns = ["event_id", *_ROUTE, "is_direct"]
-    parsed = materialize(with_address(tester.with_fields(events)).select(*columns, "fields"))
+    parsed = for_conditions(events, ConditionPaths(reached, _ROUTE))
+    parsed = materialize(parsed.select(*columns, "paths", "fields"))
 
-    own = tester.with_tests(listeners).withColumn("address", direct_address(F.col("workspace_id")))
-    passes_own = F.when(F.isnotnull("subscription_id"), tester.passes()).alias("passes")
+    own = with_tests(listeners).withColumn("address", direct_address(F.col("workspace_id")))
+    passes_own = F.when(F.isnotnull("subscription_id"), passes()).alias("passes")
     direct = parsed.where("is_direct").join(own, _ROUTE, "left").select(*columns, passes_own)
 
-    notices, profiles = _profiled(parsed.where("NOT is_direct"))
+    notices, profiles = profiled(parsed.where("NOT is_direct"), _ROUTE)
     filters = materialize(
-        listening(workspaces, listeners)
-        .where(F.col("address") != direct_address(F.col("workspace_id")))
+        reached.where(F.col("address") != direct_address(F.col("workspace_id")))
         .select(*_ROUTE, "conditions")
         .distinct()
     )
     verdicts = (
-        fan_out_join(profiles, tester.with_tests(filters), _ROUTE, by="conditions")
+        fan_out_join(profiles, with_tests(filters), _ROUTE, by="conditions")
         .groupBy("profile")
-        .agg(F.max(tester.passes()).alias("passes"))
+        .agg(F.max(passes()).alias("passes"))
     )
     notices = join_lookup(notices, verdicts, ["profile"], "left").select(*columns, "passes")
 
@@ -136,15 +127,14 @@ def regulatory_impact(
         .unionByName(enabled_rules(matching(rules, **of_updates)), allowMissingColumns=True)
         .selectExpr("workspace_id", "platform AS wanted_platform", "conditions")
     )
-    tester = ConditionTester(listeners)
-    described = ("framework", "region", "severity")
-    parsed = with_address(tester.with_fields(matching(events, **of_updates)))
-    parsed = materialize(parsed.select("event_id", *_ROUTE, "fields", *described))
-    updates, profiles = _profiled(parsed)
-    targets = listening(workspaces, tester.with_tests(listeners))
+    targets = materialize(listening(workspaces, with_tests(listeners)))
+    described, paths = ("framework", "region", "severity"), ConditionPaths(targets, ["address"])
+    parsed = for_conditions(matching(events, **of_updates), paths, "severity")
+    parsed = materialize(parsed.select("event_id", *_ROUTE, "paths", "fields", *described))
+    updates, profiles = profiled(parsed, _ROUTE)
     covered = (
         fan_out_join(profiles, targets, ["address"], by="workspace_id")
-        .where(F.expr("wanted_platform IS NULL OR wanted_platform = platform") & tester.passes())
+        .where(F.expr("wanted_platform IS NULL OR wanted_platform = platform") & passes())
         .groupBy("profile", "workspace_id")
         .agg(
             F.max(F.isnotnull("wanted_platform")).alias("is_notified"),

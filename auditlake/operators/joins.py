@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import in_range
 from auditlake.operators.ordering import min_before, over_groups, sum_so_far
-from auditlake.session import LANE_ROWS, materialize, materialize_and_count
+from auditlake.session import (
+    BROADCAST_IDS,
+    LANE_ROWS,
+    materialize,
+    materialize_and_count,
+    stage,
+    task_count,
+)
 
-MAX_CROWDED_KEYS = 256
-"""How many keys get lanes. Any other holds under 0.4% of the rows and is joined as it is."""
+TILES_PER_TASK = 32
+"""Tiles fall to tasks by a hash, so each task needs many for the load to even out."""
+
+SCREEN_WORDS = 2**20
+"""The most 64-bit words in a Bloom filter of keys, which bounds its broadcast."""
 
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 _LINE = ("_time", "_is_row", "_tie")
@@ -32,38 +42,81 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-class FanOut:
-    """The `targets` of an inner join in which one probe can meet very many of them.
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `wanted`, and by chance some more. No row is shuffled.
 
-    Adaptive execution sees only the size of a join's input, and here small inputs can give a vast
-    output. So the targets of a crowded key are dealt into lanes by their column `by`, and a probe
-    of that key is sent down every lane.
+    Use it ahead of costly work on wide rows. An exact join would shuffle them all as soon as the
+    wanted keys are too many to broadcast; a Bloom filter of bounded size only lets more through.
     """
+    word = F.pmod(F.xxhash64(key), F.lit(SCREEN_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {n}) & 63)" for n in range(3)))
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask"))
+    is_set = (word == F.col("_word")) & (F.col("_mask").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(screen), is_set, "left_semi")
 
-    def __init__(self, targets: DataFrame, keys: Sequence[str], by: str):
-        self._targets, self._keys, self._by = targets, list(keys), by
-        self._crowded = (
-            targets.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg(F.ceil(F.count("*") / LANE_ROWS.value(targets.sparkSession)).alias("lanes"))
-            .where("lanes > 1")
-            .orderBy(F.desc("lanes"))
-            .take(MAX_CROWDED_KEYS)
-        )
 
-    def join(self, probes: DataFrame) -> DataFrame:
-        if not self._crowded:
-            return probes.join(self._targets, self._keys)
-        entries = ", ".join(f"{row.key_hash}L, {row.lanes}" for row in self._crowded)
-        listed = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self._keys))
-        lanes = F.coalesce(listed, F.lit(1))
-        targets = self._targets.withColumn("_lane", F.pmod(F.hash(self._by), lanes))
-        probes = probes.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return probes.join(targets, [*self._keys, "_lane"]).drop("_lane")
+def narrowed(stored: DataFrame, arriving: DataFrame, arriving_count: int) -> DataFrame:
+    """Some of the `stored` rows, among them all whose `event_id` is `arriving`. None is shuffled.
+
+    While the counted ids fit in a broadcast they are used as they are, and else as a screen.
+    """
+    if arriving_count > BROADCAST_IDS.value(stored.sparkSession):
+        return screened(stored, arriving, "event_id")
+    return stored.join(F.broadcast(arriving.select("event_id")), "event_id", "left_semi")
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `keys` that over `LANE_ROWS` of the `rows` share, with that `_crowd`; None if none is."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_crowd"))
+    crowded = sizes.where(F.col("_crowd") > LANE_ROWS.value(rows.sparkSession))
+    return None if crowded.isEmpty() else stage(crowded)
 
 
 def fan_out_join(probes: DataFrame, targets: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """Join `probes` to `targets` once, through a `FanOut`."""
-    return FanOut(targets, keys, by).join(probes)
+    """An inner join in which one of the `probes` can meet very many `targets`.
+
+    Adaptive execution sees only the size of a join's input, and here small inputs can give a vast
+    output. So the pairs of each crowded key are cut into a grid of tiles: its probes are dealt
+    into lanes by their turn, and its targets by their column `by`. The tiles go to a stated number
+    of tasks, which Spark neither merges nor skips for a broadcast. Other keys take the plain join.
+    """
+    keys, crowded = list(keys), crowded_keys(targets, keys)
+    if crowded is None:
+        return probes.join(targets, keys)
+    probes = materialize(probes.withColumn("_turn", F.monotonically_increasing_id()))
+    plain = probes.join(crowded, keys, "left_anti").join(targets, keys).drop("_turn")
+    lanes, tile = stage(_lanes(probes, crowded, keys)), [*keys, "_probe_lane", "_target_lane"]
+
+    def in_tiles(rows: DataFrame, dealt_by: str, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(lanes, keys)
+            .withColumn(own, F.pmod(F.xxhash64(dealt_by), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .repartition(task_count(rows.sparkSession), *tile)
+        )
+
+    tiled = in_tiles(probes, "_turn", "_probe_lane", "_target_lane").join(
+        in_tiles(targets, by, "_target_lane", "_probe_lane"), tile
+    )
+    return plain.union(tiled.select(plain.columns))
+
+
+def _lanes(probes: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per crowded key, the lanes of each side that make its tiles as nearly square as they can be."""
+    spark = probes.sparkSession
+    tiles = task_count(spark) * TILES_PER_TASK
+    side = f"""greatest({LANE_ROWS.value(spark)}, sqrt(double(_probes) * _crowd / {tiles}),
+                        greatest(_probes, _crowd) / {tiles})"""
+    return (
+        probes.join(crowded, keys)
+        .groupBy(*keys, "_crowd")
+        .agg(F.count("*").alias("_probes"))
+        .selectExpr(
+            *keys,
+            f"ceil(_probes / {side}) AS _probe_lanes",
+            f"ceil(_crowd / {side}) AS _target_lanes",
+        )
+    )
 
 
 def range_join(

@@ -14,6 +14,7 @@ from auditlake.operators.joins import (
     keep_keys,
     numbered_range_join,
     range_join,
+    screened,
 )
 from auditlake.operators.ordering import max_before, over_groups, row_number
 from auditlake.operators.payloads import with_payload_fields
@@ -79,7 +80,8 @@ def correlation_trail(requests: DataFrame, events: DataFrame) -> DataFrame:
 def user_trail(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Everything each requested user did within the request's time range, in order."""
     asked = requests_for(requests, "user", "user_id")
-    actions = with_payload_fields(events.where("user_id IS NOT NULL"), "workspace_id").select(
+    events = screened(events.where("user_id IS NOT NULL"), asked, "user_id")
+    actions = with_payload_fields(events, "workspace_id").select(
         "user_id", "id", *_EVENT_COLUMNS, "workspace_id"
     )
     trail = numbered_range_join(asked, actions, ["user_id"], REQUEST_BOUNDS, EVENT_ORDER)

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.change_requests import REQUEST_ORDER
-from auditlake.operators.ordering import assign_ids, max_before, max_so_far, min_before, over_groups
+from auditlake.operators.ordering import (
+    assign_ids,
+    max_before,
+    max_so_far,
+    min_before,
+    over_groups,
+    row_number,
+)
 from auditlake.schemas import Table
 from auditlake.session import materialize, materialize_and_count
 
@@ -88,31 +95,54 @@ def changed_rows(table: Table, stored: DataFrame, resolved: DataFrame) -> DataFr
 def row_versions(table: Table, stored: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every state that each row went through, from `valid_from` up to `valid_to`.
 
-    A null bound is open: the state was the stored one, or still holds.
+    A null bound is open: the state was the stored one, or still holds. `version` counts a row's
+    states from 1, `inserted_by` is the request that made the row, if one did, and `ended_by` is
+    'update', 'delete', or 'cascade' for a delete that nobody asked for.
     """
     values = [name for name in table.columns if name not in table.key]
-    latest = {
-        f"_{name}": max_so_far(F.when(_sets(name), F.struct(*REQUEST_ORDER, name)))
-        for name in values
-    }
     writes, count = materialize_and_count(_writes(table, stored, resolved))
+    ending = F.expr("if(target_table IS NULL, 'cascade', change_kind) AS ending")
     ended = over_groups(
         writes,
         table.key,
         REQUEST_ORDER,
         descending=True,
         row_count=count,
-        valid_to=min_before(F.col("requested_at")),
+        _next=min_before(F.struct(*REQUEST_ORDER, ending)),
+        _from_end=row_number(),
     )
+    latest = {
+        f"_{name}": max_so_far(F.when(_sets(name), F.struct(*REQUEST_ORDER, name)))
+        for name in values
+    }
+    birth = max_so_far(F.when(_sets("id"), F.struct(*REQUEST_ORDER, "_from_end")))
     touched = (
-        over_groups(ended, table.key, REQUEST_ORDER, row_count=count, **latest)
+        over_groups(ended, table.key, REQUEST_ORDER, row_count=count, _birth=birth, **latest)
         .where("change_kind != 'delete'")
         .selectExpr(
-            *table.key, *(f"_{n}.{n}" for n in values), "requested_at AS valid_from", "valid_to"
+            *table.key,
+            *(f"_{name}.{name}" for name in values),
+            "requested_at AS valid_from",
+            "_next.requested_at AS valid_to",
+            "_birth._from_end - _from_end + 1 AS version",
+            "_birth.change_id AS inserted_by",
+            "_next.ending AS ended_by",
         )
     )
     untouched = stored.join(writes.where("change_id IS NULL"), list(table.key), "left_anti")
-    return untouched.select(table.columns).unionByName(touched, allowMissingColumns=True)
+    return only_versions(table, untouched).unionByName(touched)
+
+
+def only_versions(table: Table, stored: DataFrame) -> DataFrame:
+    """`row_versions` of rows that no request touches."""
+    return stored.selectExpr(
+        *table.columns,
+        "CAST(NULL AS TIMESTAMP_LTZ) AS valid_from",
+        "CAST(NULL AS TIMESTAMP_LTZ) AS valid_to",
+        "1L AS version",
+        "bigint(NULL) AS inserted_by",
+        "string(NULL) AS ended_by",
+    )
 
 
 def _writes(table: Table, stored: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -120,7 +150,8 @@ def _writes(table: Table, stored: DataFrame, resolved: DataFrame) -> DataFrame:
     stamps = {name: F.col("requested_at") for name in ("created_at", "updated_at")}
     applied = resolved.where(APPLIED).withColumns(stamps)
     touched = stored.join(applied.select(*table.key).distinct(), list(table.key), "left_semi")
-    return applied.select(*table.columns, *REQUEST_ORDER, "change_kind", "named").unionByName(
+    asked = ("target_table", "change_kind", "named")
+    return applied.select(*table.columns, *REQUEST_ORDER, *asked).unionByName(
         touched.withColumn("change_kind", F.lit("insert")), allowMissingColumns=True
     )
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlake.session import SLICE_ROWS
+from auditlake.session import SLICE_ROWS, task_count
 
 MAX_SLICES = 16_384
 SLICES_PER_SHUFFLE_PARTITION = 8
@@ -65,15 +65,16 @@ def over_groups(
     *,
     descending: bool = False,
     row_count: int | None = None,
+    slice_rows: int | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add running `columns` within each group of `keys`; no keys make the table one group.
 
     `order` must tell the rows of a group apart; nulls come first when ascending. `frame` is read
     up to four times, three of them for a few columns only, so materialize one that is costly.
-    Passing its `row_count`, or an upper bound, saves one read.
+    Passing its `row_count`, or an upper bound, saves one read. `slice_rows` overrides `SLICE_ROWS`.
     """
-    points, cuts = _cut_points(frame, [*keys, *order], row_count)
+    points, cuts = _cut_points(frame, [*keys, *order], row_count, slice_rows)
     sliced = _with_slice(frame, [*keys, *order], points, cuts)
     if cuts and not keys:
         # Hashing so few values would put several slices in one task and leave others idle.
@@ -137,6 +138,11 @@ def assign_ids(
     return numbered.withColumn("id", F.col("_number") + after).drop("_number")
 
 
+def is_sliced(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many rows are cut into slices, and thus read more than once."""
+    return row_count // SLICE_ROWS.value(spark) > 1
+
+
 def highest_id(rows: DataFrame) -> int:
     """The greatest `id`, or 0 for an empty table."""
     return rows.agg(F.max("id")).first()[0] or 0
@@ -151,7 +157,7 @@ def _position(frame: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def _cut_points(
-    frame: DataFrame, columns: Sequence[str], row_count: int | None
+    frame: DataFrame, columns: Sequence[str], row_count: int | None, slice_rows: int | None = None
 ) -> tuple[Column, int]:
     """The ascending positions at which to cut, and their number.
 
@@ -160,8 +166,8 @@ def _cut_points(
     spark = frame.sparkSession
     rows = frame.count() if row_count is None else row_count
     slices = min(
-        rows // SLICE_ROWS.value(spark),
-        SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
+        rows // (slice_rows or SLICE_ROWS.value(spark)),
+        SLICES_PER_SHUFFLE_PARTITION * task_count(spark),
         MAX_SLICES,
     )
     positions = frame.select(_position(frame, columns).alias("position"))

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import element_fields
 from auditlake.functions.times import micros_between
-from auditlake.operators.conditions import ConditionTester
+from auditlake.operators.conditions import ConditionPaths, opened, passes, profiled, with_tests
 from auditlake.operators.filters import active_workspaces, between, matching
-from auditlake.operators.joins import FanOut, fan_out_join, next_at_or_after, range_join
+from auditlake.operators.joins import crowded_keys, fan_out_join, next_at_or_after, range_join
 from auditlake.operators.lookups import EVENT_ORDER
 from auditlake.operators.ordering import over_groups, row_number
 from auditlake.operators.payloads import with_payload_fields
-from auditlake.session import concurrently, materialize_and_count, stage
+from auditlake.session import concurrently, materialize, materialize_and_count, stage
 from auditlake.vocabulary import SPEC_TYPES
 
+ADDRESS_FIELDS = ("workspace_id", "framework", "region")
 ACTION_COLUMNS = ("action_position", "action_type", "action_platform")
 
 
@@ -43,11 +44,16 @@ def with_address(events: DataFrame) -> DataFrame:
     address = F.coalesce(
         direct_address(F.col("workspace_id")), _notice_address(F.col("framework"), F.col("region"))
     )
-    return with_payload_fields(events, "workspace_id", "framework", "region").withColumns(
+    return with_payload_fields(events, *ADDRESS_FIELDS).withColumns(
         {"address": address, "is_direct": F.isnotnull("workspace_id")}
     )
 
 
+def for_conditions(events: DataFrame, paths: ConditionPaths, *more: str) -> DataFrame:
+    """`with_address`, the fields at `paths` and `more` standard fields, all from one parse."""
+    return paths.with_fields(with_address(opened(events, *ADDRESS_FIELDS, *more)))
+
+
 def addresses(workspaces: DataFrame, *keep: str) -> DataFrame:
     """One row per workspace and `address` under which events reach it."""
     notices = F.transform("frameworks", lambda name: _notice_address(name, F.col("jurisdiction")))
@@ -72,26 +78,46 @@ def match_workspaces(events: DataFrame, workspaces: DataFrame, *keep: str) -> Da
 
 
 class _Audience:
-    """Listeners, laid out by address so that events can be joined to them."""
+    """Listeners, laid out once by address so that events can be joined to them."""
 
     def __init__(
-        self,
-        workspaces: DataFrame,
-        listeners: DataFrame,
-        keys: Sequence[str],
-        listener_id: str,
-        reusable: bool = False,
+        self, workspaces: DataFrame, listeners: DataFrame, keys: Sequence[str], listener_id: str
     ):
-        self._keys = ["address", *keys]
-        self._tester = ConditionTester(listeners)
-        targets = listening(workspaces, self._tester.with_tests(listeners).drop("conditions"))
-        self._targets = FanOut(stage(targets) if reusable else targets, self._keys, listener_id)
+        self._keys, self._listener_id = ["address", *keys], listener_id
+        self._targets = stage(listening(workspaces, listeners))
+        self._paths, self._crowded = concurrently(
+            listeners.sparkSession,
+            lambda: ConditionPaths(self._targets, self._keys),
+            lambda: crowded_keys(self._targets, self._keys),
+        )
 
     def hearing(self, events: DataFrame, *keep: str) -> DataFrame:
         """Pair events with the listeners that they reach and whose conditions they pass."""
-        probes = with_address(self._tester.with_fields(events))
-        probes = probes.select("event_id", "fields", *self._keys, *keep)
-        return self._targets.join(probes).where(self._tester.passes())
+        keys, crowded = self._keys, self._crowded
+        probes = for_conditions(events, self._paths)
+        probes = probes.select("event_id", "paths", "fields", *keys, *keep)
+        columns = ["event_id", *keep, *self._targets.columns]
+
+        def one_by_one(rows: DataFrame) -> DataFrame:
+            return rows.join(with_tests(self._targets), keys).where(passes()).select(columns)
+
+        if crowded is None:
+            return one_by_one(probes)
+        probes = materialize(probes)
+        by_profile = self._by_profile(probes.join(crowded, keys, "left_semi")).select(columns)
+        return one_by_one(probes.join(crowded, keys, "left_anti")).union(by_profile)
+
+    def _by_profile(self, probes: DataFrame) -> DataFrame:
+        """Test each distinct condition once per profile, and pair only what has passed."""
+        keys, question = self._keys, [*self._keys, "conditions"]
+        probes, profiles = profiled(probes, keys)
+        targets = self._targets.join(self._crowded, keys, "left_semi")
+        questions = with_tests(targets.select(question).distinct())
+        passed = fan_out_join(profiles, questions, keys, by="conditions").where(passes())
+        passed = passed.select("profile", *question)
+        heard = stage(fan_out_join(passed, targets, question, by=self._listener_id))
+        probes = probes.drop(*keys, "paths", "fields")
+        return fan_out_join(probes, heard, ["profile"], by=self._listener_id)
 
 
 def subscribers(subscriptions: DataFrame) -> DataFrame:
@@ -106,16 +132,13 @@ def subscribers(subscriptions: DataFrame) -> DataFrame:
 
 
 class Router:
-    """The enabled subscriptions of the active workspaces.
-
-    A `reusable` router works its routing table out once, for a stream to use batch after batch.
-    """
+    """The enabled subscriptions of the active workspaces, worked out once for a stream to reuse."""
 
     _KEYS = ("event_type", "platform")
 
-    def __init__(self, workspaces: DataFrame, subscriptions: DataFrame, reusable: bool = False):
+    def __init__(self, workspaces: DataFrame, subscriptions: DataFrame):
         listeners = subscribers(subscriptions)
-        self._audience = _Audience(workspaces, listeners, self._KEYS, "subscription_id", reusable)
+        self._audience = _Audience(workspaces, listeners, self._KEYS, "subscription_id")
 
     def route(self, events: DataFrame, *keep: str) -> DataFrame:
         """One row per event and affected workspace whose subscription wants it."""
@@ -154,7 +177,7 @@ def evaluate_rules(events: DataFrame, workspaces: DataFrame, rules: DataFrame) -
 
 def explode_actions(rules: DataFrame) -> DataFrame:
     """One row per element of `actions`. Positions count every element, from 1."""
-    elements = element_fields(F.col("actions"), ["type", "platform"])
+    elements = element_fields("actions", ["type", "platform"])
     return (
         rules.select("*", F.posexplode(elements).alias("_index", "_action"))
         .selectExpr(
@@ -197,7 +220,7 @@ class RuleBook:
         actions = _feasible_actions(rules, integrations).select("rule_id", *ACTION_COLUMNS)
         self._audience, self._actions = concurrently(
             rules.sparkSession,
-            lambda: _Audience(workspaces, listeners, ["event_type"], "rule_id", reusable=True),
+            lambda: _Audience(workspaces, listeners, ["event_type"], "rule_id"),
             lambda: stage(actions),
         )
 

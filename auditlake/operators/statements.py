@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.errors import IMMUTABLE_MESSAGE, ImmutableEventError
 from auditlake.functions.uuids import lower_hex
 from auditlake.operators.change_requests import requests_on, with_named
+from auditlake.operators.components import connected_components
 from auditlake.operators.joins import join_lookup
 from auditlake.schemas import AUDIT_EVENTS, WORKSPACES
-from auditlake.session import SERIAL_CLAIMS, materialize, materialize_and_count
-
-# The error that clients of the audit log expect for a refused update or delete.
-IMMUTABLE_MESSAGE = "Events are immutable and cannot be modified or deleted"
-
-PARALLEL_PASSES = 3
-"""Passes after which a small rest of contested keys is settled in sequence."""
-
-
-class ImmutableEventError(RuntimeError):
-    """A statement would update or delete a stored event."""
+from auditlake.session import materialize, materialize_and_count, stage, task_count
 
 
 def judge_mutations(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -87,55 +80,71 @@ def failed_inserts(
     claims = claims.join(stored.selectExpr(*key, "true AS is_stored"), list(key), "left")
     reason = """coalesce(min(fault), if(max(rows) > 1, 'repeated key', NULL),
                          if(max(is_stored), 'taken key', NULL)) AS reason"""
-    checked = materialize(
-        claims.groupBy("statement_id").agg(F.expr(reason), F.min("turn").alias("turn"))
-    )
+    checked = claims.groupBy("statement_id").agg(F.expr(reason), F.min("turn").alias("turn"))
+    checked = materialize(checked.withColumn("node", F.monotonically_increasing_id()))
     sound = parsed.join(checked.where("reason IS NULL"), "statement_id").select(
-        "statement_id", "turn", F.to_json(F.struct(*key)).alias("key")
+        "node", "turn", F.to_json(F.struct(*key)).alias("key")
     )
-    outrun = [lost.withColumn("reason", F.lit("taken key")) for lost in _outrun(sound)]
-    return reduce(DataFrame.union, outrun, checked.where("reason IS NOT NULL").drop("turn"))
+    outrun = [
+        checked.join(lost, "node", "left_semi").withColumn("reason", F.lit("taken key"))
+        for lost in _outrun(sound)
+    ]
+    failed = reduce(DataFrame.unionByName, outrun, checked.where("reason IS NOT NULL"))
+    return failed.select("statement_id", "reason")
 
 
 def _outrun(claims: DataFrame) -> list[DataFrame]:
-    """The statements that lose a key to an earlier statement which succeeds.
+    """The statements, each a `node`, that lose a key to an earlier statement which succeeds.
 
-    In each pass, a statement that is first in line for all its keys succeeds and its rivals fail,
-    which may bring others to the front. One pass settles any number of rivals for a key. Only a
-    long chain of statements, each waiting on the one before, needs many; what is left of such
-    chains is finished in one task once it is counted and small.
+    In a pass, a statement that is first in line for all its keys succeeds and its rivals fail,
+    however many they are. Passes go on while each at least halves the contested claims. What is
+    left are chains of statements that wait on one another, and those are settled side by side.
     """
-    limit = SERIAL_CLAIMS.value(claims.sparkSession)
     losers: list[DataFrame] = []
+    before = math.inf
     while True:
         lines = claims.groupBy("key").agg(
-            F.min("turn").alias("first"), F.count("*").alias("rivals")
+            F.min(F.struct("turn", "node")).alias("first"), F.count("*").alias("rivals")
         )
         contested, count = materialize_and_count(
             join_lookup(claims, lines.where("rivals > 1"), ["key"], "inner")
         )
         if not count:
             return losers
-        claims = contested.select("statement_id", "turn", "key")
-        if len(losers) >= PARALLEL_PASSES and count <= limit:
-            return [*losers, _settle_in_sequence(claims)]
-        behind = contested.where("turn > first")
-        waiting = behind.select("statement_id").distinct()
-        won = join_lookup(claims, waiting, ["statement_id"], "left_anti").select("key")
-        beaten = materialize(behind.join(won, "key", "left_semi").select("statement_id").distinct())
+        if count > before / 2:
+            return [*losers, _settle_chains(contested)]
+        claims, before = contested.select("node", "turn", "key"), count
+        behind = contested.where("node != first.node")
+        won = join_lookup(claims, behind.select("node").distinct(), ["node"], "left_anti")
+        beaten = stage(behind.join(won.select("key"), "key", "left_semi").select("node").distinct())
         losers.append(beaten)
-        claims = claims.join(beaten, "statement_id", "left_anti")
-
-
-def _settle_in_sequence(claims: DataFrame) -> DataFrame:
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken, losers = set(), []
-        for statement, keys in pd.concat(batches).groupby("statement_id", sort=False)["key"]:
-            if taken.isdisjoint(keys):
-                taken.update(keys)
-            else:
-                losers.append(statement)
-        yield pd.DataFrame({"statement_id": losers}, dtype="int64")
-
-    in_turn = claims.repartition(1).sortWithinPartitions("turn").drop("turn")
-    return materialize(in_turn.mapInPandas(settle, "statement_id long"))
+        claims = claims.join(beaten, "node", "left_anti")
+
+
+def _settle_chains(contested: DataFrame) -> DataFrame:
+    """Run each connected group of statements in its order, and give those that fail."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken = None, set()
+        for batch in batches:
+            lost = []
+            for chain, node, keys in zip(*batch.to_pydict().values()):
+                if chain != current:
+                    current, taken = chain, set()
+                if taken.isdisjoint(keys):
+                    taken.update(keys)
+                else:
+                    lost.append(node)
+            yield pa.record_batch({"node": pa.array(lost, pa.int64())})
+
+    chains = connected_components(contested.selectExpr("node", "first.node AS rival"))
+    return stage(
+        contested.groupBy("node", "turn")
+        .agg(F.collect_list("key").alias("keys"))
+        .join(chains, "node", "left")
+        .withColumn("chain", F.coalesce("component", "node"))
+        .repartition(task_count(contested.sparkSession), "chain")
+        .sortWithinPartitions("chain", "turn")
+        .select("chain", "node", "keys")
+        .mapInArrow(settle, "node long")
+    )

@@ -3,6 +3,9 @@
 Requests take effect at their `requested_at`, across all tables. So a rule needs its workspace to
 exist at that moment, and deleting a workspace takes along the children that it has at that moment.
 An event is judged by the configuration in force when the broker received it.
+
+What succeeds or fails as a whole is a statement's requests of one instant. No cut in time can
+divide those, so the outcome is the same in one batch or in many.
 """
 
 from __future__ import annotations
@@ -10,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators import routing, statements
+from auditlake.operators import merging, routing, statements
 from auditlake.operators.change_requests import REQUEST_ORDER, parse_requests, requests_on
-from auditlake.operators.conditions import ConditionTester
+from auditlake.operators.conditions import ConditionPaths, passes, with_tests
 from auditlake.operators.filters import active_workspaces
 from auditlake.operators.joins import join_lookup, keep_keys, range_join
-from auditlake.operators.ordering import max_before, over_groups
+from auditlake.operators.ordering import highest_id, max_before, min_before, over_groups
 from auditlake.schemas import WORKSPACES, Table
 from auditlake.session import concurrently, materialize_and_count, stage
 
@@ -26,6 +29,7 @@ _ARRIVAL = ("received_at", "topic_offset")
 
 def workspace_requests(requests: DataFrame, workspaces: DataFrame, history: DataFrame) -> DataFrame:
     """The parsed workspace requests. Those of a blocked or failing statement all get a `fault`."""
+    requests = requests.withColumn("statement_id", F.struct("statement_id", "requested_at"))
     judged = statements.judge_deletes(statements.named_deletes(requests), history)
     blocked = judged.where("is_blocked").select("statement_id").distinct()
     blocked = blocked.withColumn("reason", F.lit("blocked"))
@@ -43,7 +47,8 @@ def workspace_requests(requests: DataFrame, workspaces: DataFrame, history: Data
     never_freed = workspaces.withColumn("freed_by", F.lit(""))
     key = [*WORKSPACES.key, "freed_by"]
     failed = statements.failed_inserts(inserts, never_freed, key, REQUEST_ORDER)
-    return _fail(parsed, "insert", failed)
+    judged = _fail(parsed, "insert", failed)
+    return judged.withColumn("statement_id", F.col("statement_id.statement_id"))
 
 
 def _fail(parsed: DataFrame, kind: str, failed: DataFrame) -> DataFrame:
@@ -57,13 +62,15 @@ def _fail(parsed: DataFrame, kind: str, failed: DataFrame) -> DataFrame:
 
 
 def child_requests(
-    table: Table, requests: DataFrame, workspaces: DataFrame, workspace_changes: DataFrame
+    table: Table, requests: DataFrame, workspaces: DataFrame, changes: DataFrame | None
 ) -> DataFrame:
     """The parsed requests on a child table, with `is_orphan` as of each request's own time."""
-    turns = workspace_changes.where("outcome IN ('inserted', 'deleted')").selectExpr(
+    parsed = parse_requests(requests_on(requests, table), table)
+    if changes is None:
+        return merging.with_parent_check(parsed, workspaces)
+    turns = changes.where("outcome IN ('inserted', 'deleted')").selectExpr(
         "workspace_id", *REQUEST_ORDER, "outcome = 'inserted' AS _exists"
     )
-    parsed = parse_requests(requests_on(requests, table), table)
     line, count = materialize_and_count(parsed.unionByName(turns, allowMissingColumns=True))
     last = max_before(F.when(F.isnotnull("_exists"), F.struct(*REQUEST_ORDER, "_exists")))
     return (
@@ -76,20 +83,49 @@ def child_requests(
 
 
 def with_cascaded_deletes(
-    table: Table, identified: DataFrame, stored: DataFrame, workspace_changes: DataFrame
+    table: Table, identified: DataFrame, stored: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """Add a delete for each stored or requested row at every deletion of its workspace.
+    """Add a delete for each stored or requested row at the next deletion of its workspace.
 
     The added deletes have no `target_table`, since nobody asked for them.
     """
     columns = list(dict.fromkeys(["workspace_id", *table.key]))
     inserts = identified.where("change_kind = 'insert' AND fault IS NULL")
-    deletions = workspace_changes.where("outcome = 'deleted'").select(
-        "workspace_id", *REQUEST_ORDER, "change_kind"
+    deletions = changes.where("outcome = 'deleted'").select(
+        "workspace_id", *REQUEST_ORDER, F.struct(*REQUEST_ORDER, "change_kind").alias("_deletion")
     )
-    rows = stored.select(columns).union(inserts.select(columns))
-    cascaded = rows.join(deletions, "workspace_id").distinct()
-    return identified.unionByName(cascaded, allowMissingColumns=True)
+    # A stored row has no time, so it comes before every request.
+    rows = inserts.select(*columns, *REQUEST_ORDER).unionByName(stored.select(columns), True)
+    line, count = materialize_and_count(
+        keep_keys(rows, deletions, ["workspace_id"]).unionByName(deletions, True)
+    )
+    order, following = [*REQUEST_ORDER, *columns[1:]], min_before(F.col("_deletion"))
+    ended = over_groups(
+        line, ["workspace_id"], order, descending=True, row_count=count, _next=following
+    )
+    cascaded = ended.where("_deletion IS NULL AND _next IS NOT NULL").select(*columns, "_next.*")
+    return identified.unionByName(materialize(cascaded.distinct()), allowMissingColumns=True)
+
+
+def workspace_changes(requests: DataFrame, workspaces: DataFrame, history: DataFrame) -> DataFrame:
+    """What each workspace request would do, without changing any table."""
+    parsed = workspace_requests(requests, workspaces, history)
+    identified, _ = merging.with_row_ids(parsed, highest_id(workspaces))
+    return merging.resolve_requests(WORKSPACES, identified, workspaces)
+
+
+def child_versions(
+    table: Table, stored: DataFrame, requests: DataFrame, workspaces: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """The `row_versions` of a child table under its requests and the workspaces' `changes`.
+
+    Nobody can have known the id of a row that these requests insert, so none may be addressed.
+    """
+    last_id = highest_id(stored)
+    known = requests.withColumn("rule_id", F.when(F.col("rule_id") <= last_id, F.col("rule_id")))
+    asked, _ = merging.with_row_ids(child_requests(table, known, workspaces, changes), last_id)
+    implied = with_cascaded_deletes(table, asked, stored, changes)
+    return merging.row_versions(table, stored, merging.resolve_requests(table, implied, stored))
 
 
 def actions_in_force(
@@ -114,13 +150,14 @@ def actions_in_force(
         lambda: of_reached(routing.enabled_rules(rules, "priority", "actions", *VALIDITY)),
         lambda: of_reached(routing.connected_platforms(integrations, *VALIDITY)),
     )
-    tester = ConditionTester(listeners)
-    probes = routing.with_address(tester.with_fields(events)).select(
-        "address", "event_id", "event_type", "fields", *_ARRIVAL
+    ever_reached = reached.select("workspace_id", "address").distinct()
+    paths = ConditionPaths(listeners.join(ever_reached, "workspace_id"), ["address", "event_type"])
+    probes = routing.for_conditions(events, paths).select(
+        "address", "event_id", "event_type", "paths", "fields", *_ARRIVAL
     )
     matches = in_force(reached, probes, "address")
-    candidates = in_force(tester.with_tests(listeners), matches, "workspace_id", "event_type")
-    fired = candidates.where(tester.passes()).drop("fields", "tests", "conditions")
+    candidates = in_force(with_tests(listeners), matches, "workspace_id", "event_type")
+    fired = candidates.where(passes()).drop("paths", "fields", "tests", "conditions")
     actions = routing.explode_actions(routing.rank_fired_rules(fired))
     return in_force(connected, actions, "workspace_id", "action_platform").select(
         "event_id", "received_at", "workspace_id", "rule_id", "rule_rank", *routing.ACTION_COLUMNS

@@ -20,6 +20,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Python workers hold a batch several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 OWN_SESSION_SETTINGS = {
@@ -48,18 +50,12 @@ class Threshold:
 SLICE_ROWS = Threshold("spark.auditlake.sliceRows", 20_000)
 """The fewest rows that are worth a slice of their own when rows are put in order."""
 
-LANE_ROWS = Threshold("spark.auditlake.laneRows", 1_000)
+LANE_ROWS = Threshold("spark.auditlake.laneRows", 128)
 """The most rows of one join key that a fan-out or range join handles as one unit."""
 
 BROADCAST_IDS = Threshold("spark.auditlake.broadcastIds", 500_000)
 """The most event ids, of 36 characters each, that are broadcast to look them up in the log."""
 
-CONDITION_PATHS = Threshold("spark.auditlake.conditionPaths", 64)
-"""The most distinct payload paths in filters and conditions that are extracted by name."""
-
-SERIAL_CLAIMS = Threshold("spark.auditlake.serialClaims", 100_000)
-"""The most contested keys of insert statements that one task may settle in sequence."""
-
 REPLAY_BATCHES = Threshold("spark.auditlake.replayBatches", 2)
 """The number of micro-batches in which a stored table is played through a streaming job."""
 
@@ -149,6 +145,19 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stage_and_measure(frame: DataFrame, *aggregates: str) -> tuple:
+    """`stage`, followed by the values of SQL `aggregates` over the rows, from the same pass."""
+    seen = Observation()
+    named = (F.expr(aggregate).alias(f"n{n}") for n, aggregate in enumerate(aggregates))
+    kept = stage(frame.observe(seen, *named))
+    return kept, *(seen.get[f"n{n}"] for n in range(len(aggregates)))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where Spark's own choice, by the size of the input, would not do."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +36,7 @@ def start_deliveries(
     neither skips nor repeats a number.
     """
     tables = (WORKSPACES, EVENT_SUBSCRIPTIONS)
-    routing_table = Prepared(configuration, tables, partial(Router, reusable=True))
+    routing_table = Prepared(configuration, tables, Router)
 
     def deliver(pending: Transaction, batch: DataFrame) -> None:
         router, events = concurrently(

@@ -68,6 +68,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def every_key_crowded(spark):
+    with session.overridden(spark, {session.LANE_ROWS.key: 1}):
+        yield
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """The sample tables under the usual settings, then the awkward ones as if they were large."""

@@ -1,5 +1,7 @@
 """Statements, cascades and reruns of the jobs that change stored tables."""
 
+import random
+
 import pytest
 
 from auditlake.jobs import configuration, history, sync
@@ -12,7 +14,6 @@ from auditlake.schemas import (
     WORKFLOW_HISTORY,
     WORKSPACES,
 )
-from auditlake.session import SERIAL_CLAIMS, overridden
 from tests.support import at, column, event, frame, records, request, store_tables, uuid, workspace
 
 
@@ -54,14 +55,59 @@ def test_in_time_order_a_key_goes_to_the_first_request_and_is_free_after_a_delet
     assert column(store.read(WORKSPACES.name), "name", "id") == ["third"]
 
 
-@pytest.mark.parametrize("length, serial_claims", [(400, 1000), (9, 0)])
-def test_a_chain_of_overlapping_statements_alternates(spark, length, serial_claims):
-    claims = spark.range(length).selectExpr(
-        "id AS statement_id", "explode(array(id, id + 1)) AS name", "string(NULL) AS fault"
+@pytest.mark.parametrize("chains, length", [(1, 100_000), (10_000, 9), (1, 9)])
+def test_chains_of_overlapping_statements_alternate(spark, chains, length):
+    claims = spark.range(chains * length).selectExpr(
+        "id AS statement_id",
+        f"id div {length} AS chain",
+        "explode(array(id, id + 1)) AS name",
+        "string(NULL) AS fault",
+    )
+    failed = failed_inserts(claims, claims.limit(0), ["chain", "name"])
+    expected = [number for number in range(chains * length) if number % length % 2]
+    assert column(failed, "statement_id", "statement_id") == expected
+
+
+def test_statements_with_random_keys_fail_as_if_run_one_by_one(spark, as_if_large):
+    dice, taken, claims, expected = random.Random(5), set(), [], []
+    for statement in range(600):
+        keys = set(dice.sample(range(700), dice.randint(1, 3))) | {min(statement % 3, 1) * -statement}
+        claims += [(statement, key, None) for key in keys]
+        if taken.isdisjoint(keys):
+            taken |= keys
+        else:
+            expected.append(statement)
+    table = spark.createDataFrame(claims, "statement_id long, name long, fault string")
+    failed = failed_inserts(table, table.limit(0), ["name"])
+    assert column(failed, "statement_id", "statement_id") == expected
+
+
+@pytest.mark.parametrize("batches", [[[1, 2, 3]], [[1], [2, 3]], [[1], [2], [3]]])
+def test_a_statement_sent_over_time_has_one_outcome_however_it_is_cut(store, batches):
+    store_tables(
+        store,
+        workspaces=[workspace(n) for n in (1, 2, 3)],
+        workflow_history=[{"id": 1, "workflow_id": "wf", "workspace_id": "ws2"}],
     )
-    with overridden(spark, {SERIAL_CLAIMS.key: serial_claims}):
-        failed = failed_inserts(claims, claims.limit(0), ["name"])
-    assert column(failed, "statement_id", "statement_id") == list(range(1, length, 2))
+    for batch in batches:
+        rows = [
+            request(n, WORKSPACES, "delete", {"workspace_id": f"ws{n}"}, statement_id=1) for n in batch
+        ]
+        with store.transaction() as pending:
+            configuration.apply_in_time_order(pending, frame(store.spark, CHANGE_REQUESTS, rows))
+    assert column(store.read(WORKSPACES.name), "workspace_id", "id") == ["ws2"]
+
+
+def test_a_table_without_requests_is_not_merged(spark, store):
+    store_tables(store, workspaces=[workspace(1)], platform_integrations=[], automation_rules=[])
+    link = request(1, PLATFORM_INTEGRATIONS, "insert", {"workspace_id": "ws1", "platform": "scan"})
+    for rows, written in [([], set()), ([link], {"platform_integrations", configuration.OUTCOMES})]:
+        before = store.snapshot().folders()
+        with store.transaction() as pending:
+            versions = configuration.apply_in_time_order(pending, frame(spark, CHANGE_REQUESTS, rows))
+        after = store.snapshot().folders()
+        assert {name for name in after if after[name] != before.get(name)} == written
+        assert [table.count() for table in versions.values()] == [1, len(rows), 0]
 
 
 def test_history_blocks_a_whole_statement_and_other_deletes_cascade(store):

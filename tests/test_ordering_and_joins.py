@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import joins, ordering
 from auditlake.session import LANE_ROWS, SLICE_ROWS, overridden
-from tests.support import assert_same_rows, at, records
+from tests.support import assert_same_rows, at, largest_task_share, records
 
 ORDER = ("time", "id")
 BOUNDS = ("start", "end")
@@ -48,11 +48,6 @@ def many_tasks(spark):
         yield numbers.selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
-def largest_task_share(result):
-    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_values_equal_those_of_a_window(rows, as_if_large, keys, descending):
@@ -135,3 +130,9 @@ def test_a_small_input_with_a_large_output_is_spread(many_tasks):
     few = many_tasks.where("id < 3000")
     joined = joins.fan_out_join(few.select("key"), few, ["key"], by="id")
     assert largest_task_share(joined) < 0.25
+
+
+def test_a_screen_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(100_000)
+    kept = joins.screened(rows, rows.where("id % 10 = 0"), "id")
+    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 10_100

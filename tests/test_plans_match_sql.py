@@ -4,25 +4,12 @@ import pytest
 
 from auditlake.plans import sql
 from auditlake.plans.index import PLANS
-from auditlake.session import CONDITION_PATHS, overridden
 from tests.support import assert_same_rows, records, run_sql
 
 
-def check(spark, name, folder):
-    result, expected = PLANS[name](spark, folder), run_sql(folder, sql.statement(name))
+@pytest.mark.parametrize("name", sql.stated_plans())
+def test_plan_matches_its_statement(spark, data_dir, name):
+    result, expected = PLANS[name](spark, data_dir), run_sql(data_dir, sql.statement(name))
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist(), json_columns=["jurisdiction_json"])
-
-
-@pytest.mark.parametrize("name", sql.stated_plans())
-def test_plan_matches_its_statement(spark, data_dir, name):
-    check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["route_subscriptions", "rule_usage", "unrouted_events", "regulatory_impact"]
-)
-def test_with_more_condition_paths_than_can_be_listed(spark, awkward_dir, name):
-    with overridden(spark, {CONDITION_PATHS.key: 2}):
-        check(spark, name, awkward_dir)
