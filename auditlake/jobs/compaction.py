@@ -8,12 +8,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.errors import CompactionMismatch
 from auditlake.jobs.derived import POSTINGS
 from auditlake.operators.integrity import differing_groups
 from auditlake.schemas import AUDIT_EVENTS
 from auditlake.session import materialize
-from auditlake.sources import audit_log, id_ledger
-from auditlake.sources.store import Snapshot, Store
+from auditlake.sources import audit_log
+from auditlake.sources.store import LOG_TABLES, Snapshot, Store
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -26,10 +27,6 @@ _LOOKUP_OPTIONS = {
 }
 
 
-class CompactionMismatch(RuntimeError):
-    """The rewritten events differ from the stored ones. The log was left as it was."""
-
-
 def files_per_day(state: Snapshot) -> DataFrame:
     """Per `event_date`: its data `files`, their `bytes`, and its `folder` if it has just one."""
     parts = {audit_log.IMPORTED: audit_log.imported, audit_log.APPENDED: audit_log.appended}
@@ -78,20 +75,23 @@ def compact_log(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
         stored = stored.union(audit_log.appended(pending)).where(is_fragmented)
         packed = _in_large_files(stored, days, target_file_bytes)
 
-        if pending.has(audit_log.IMPORTED):
-            id_ledger.remember(pending, audit_log.APPENDED_IDS, audit_log.imported(pending))
-            pending.drop(audit_log.IMPORTED)
-        whole = [unquote(folder) for folder in folders.values() if folder]
-        pending.keep_partitions(audit_log.APPENDED, whole)
+        audit_log.list_imported_ids(pending)
         new = pending.append(audit_log.APPENDED, packed, ["event_date"], **_LOOKUP_OPTIONS)
-
-        columns = [*AUDIT_EVENTS.columns, "event_date"]
-        wrong = differing_groups(old.select(columns), new.select(columns), "event_date").first()
-        if wrong:
-            raise CompactionMismatch(f"The rewritten events of {wrong.event_date} differ")
+        kept = [unquote(folder) for folder in folders.values() if folder]
+        kept.append(pending.folders_of(audit_log.APPENDED)[-1])
+        with pending.compacting(LOG_TABLES, lambda: _verify(old, new)):
+            pending.drop(audit_log.IMPORTED)
+            pending.keep_folders(audit_log.APPENDED, kept)
         return days
 
 
+def _verify(old: DataFrame, new: DataFrame) -> None:
+    columns = [*AUDIT_EVENTS.columns, "event_date"]
+    wrong = differing_groups(old.select(columns), new.select(columns), "event_date").first()
+    if wrong:
+        raise CompactionMismatch(f"The rewritten events of {wrong.event_date} differ")
+
+
 def _in_large_files(events: DataFrame, days: DataFrame, file_bytes: int) -> DataFrame:
     """Deal each day's events to its files. A day never gets more files than it had."""
     wanted = days.selectExpr("event_date", f"least(files, ceil(bytes / {file_bytes})) AS _files")
@@ -107,5 +107,5 @@ def consolidate_tables(store: Store) -> None:
     """Rewrite as one folder each table, other than the log, that several writes have added to."""
     with store.transaction() as pending:
         for table, folders in pending.folders().items():
-            if len(folders) > 1 and table != audit_log.APPENDED:
+            if len(folders) > 1 and table not in LOG_TABLES:
                 pending.consolidate(table, ["term"] if table == POSTINGS else [])

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from auditlake.functions.json_values import with_computed, with_strict_object
 from auditlake.functions.times import utc_day
 from auditlake.operators import constraints
+from auditlake.operators.joins import narrowed
 from auditlake.operators.ordering import max_before, over_groups, sum_so_far
 from auditlake.schemas import BUS_MESSAGES, ENVELOPE
-from auditlake.session import materialize, materialize_and_count
+from auditlake.session import materialize_and_count, stage_and_measure
 from auditlake.vocabulary import HANDLED_TYPES
 
 MESSAGE_KEY = list(BUS_MESSAGES.key)
@@ -71,6 +72,14 @@ def valid_messages(
     return validate(deliveries, handled_types).where("fault IS NULL").drop("fault")
 
 
+def set_aside(checked: DataFrame) -> tuple[DataFrame, int]:
+    """Write validated deliveries once, each with a number as its `copy`, and count them.
+
+    The steps that follow then parse nothing again, and read the payloads only to store them.
+    """
+    return stage_and_measure(checked.withColumn("copy", F.monotonically_increasing_id()), "count(*)")
+
+
 def accepted_messages(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrival of the first valid message of each event id that is not yet `stored`.
 
@@ -86,14 +95,15 @@ def accepted_messages(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def judge(checked: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row per validated message, with `is_accepted` and any further columns of `accepted`.
+    """One narrow row per message that was `set_aside`, naming one `copy` of it.
 
-    Every delivery but the one accepted counts in `refused_deliveries`, with a `reason` and its
-    `error_type`. The join is by message, not by event id, so it has no hot key.
+    It has `is_accepted` and any further columns of `accepted`. Every other delivery counts in
+    `refused_deliveries`, with a `reason` and its `error_type`. The join is by message, not by
+    event id, so it has no hot key.
     """
     winners = accepted.drop("received_at").withColumn("is_accepted", F.lit(True))
     return (
-        count_deliveries(checked)
+        count_deliveries(checked.select(*ARRIVAL_ORDER, "fault", "copy"))
         .join(winners, MESSAGE_KEY, "left")
         .fillna(False, ["is_accepted"])
         .withColumn("refused_deliveries", F.expr("deliveries - int(is_accepted)"))
@@ -103,12 +113,10 @@ def judge(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def dry_run(
-    deliveries: DataFrame, events: DataFrame, handled_types: Sequence[str] = HANDLED_TYPES
-) -> DataFrame:
-    """`judge` raw deliveries as a log holding `events` would."""
-    checked = validate(deliveries, handled_types)
-    return judge(checked, accepted_messages(checked, events))
+def dry_run(checked: DataFrame, count: int, events: DataFrame) -> DataFrame:
+    """`judge` the deliveries that were `set_aside` as a log holding `events` would."""
+    stored = narrowed(events.select("event_id"), checked, count)
+    return judge(checked, accepted_messages(checked, stored))
 
 
 def as_events(valid: DataFrame) -> DataFrame:
@@ -118,11 +126,12 @@ def as_events(valid: DataFrame) -> DataFrame:
     ).withColumnRenamed("message_value", "event_data")
 
 
-def quarantine(judged: DataFrame) -> DataFrame:
+def quarantine(checked: DataFrame, judged: DataFrame) -> DataFrame:
     """The messages with a refused delivery, unchanged, with the reason."""
-    return judged.where("refused_deliveries > 0").select(
-        *MESSAGE_KEY, "received_at", "error_type", "reason", "refused_deliveries", "message_value"
-    )
+    verdict = ("error_type", "reason", "refused_deliveries")
+    refused = judged.where("refused_deliveries > 0").select("copy", *verdict)
+    columns = (*MESSAGE_KEY, "received_at", *verdict, "message_value")
+    return checked.join(refused, "copy").select(*columns)
 
 
 def tally(judged: DataFrame) -> DataFrame:
@@ -167,14 +176,16 @@ def duplicate_event_ids(valid: DataFrame, events: DataFrame) -> DataFrame:
     """The ids that arrive more than once or are already stored, and how the losers differ.
 
     A stored event wins, or else the first arrival. Texts are compared by SHA-256 digest, so that
-    no payload is shuffled.
+    no payload is shuffled, and the log is narrowed to the arriving ids before any is taken.
     """
-    texts = materialize(
+    texts, count = materialize_and_count(
         valid.groupBy("event_id", F.sha2("message_value", 256).alias("digest")).agg(
             F.count("*").alias("deliveries"), F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival")
         )
     )
-    stored = events.select("event_id", F.sha2("event_data", 256).alias("stored_digest"))
+    stored = narrowed(events, texts, count).select(
+        "event_id", F.sha2("event_data", 256).alias("stored_digest")
+    )
     same_as_stored = F.expr("if(digest = stored_digest, deliveries, 0)")
     return (
         texts.join(stored, "event_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlake.jobs.ingest import screen_messages
 from auditlake.operators import constraints, integrity, messages, statements
-from auditlake.operators.messages import MESSAGE_KEY
+from auditlake.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY
 from auditlake.plans.common import empty_store
 from auditlake.schemas import (
     AUDIT_EVENTS,
@@ -68,7 +68,8 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the deliveries that fail in decoding, for want of a handler, or in storage."""
     deliveries, events = scan_tables(spark, data_dir, BUS_MESSAGES, AUDIT_EVENTS)
-    judged = messages.dry_run(deliveries, events)
+    faults = messages.validate(deliveries).select(*ARRIVAL_ORDER, "event_id", "fault")
+    judged = messages.dry_run(*messages.set_aside(faults), events)
     return messages.error_counts(messages.tally(judged))
 
 

@@ -17,14 +17,15 @@ from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
 from auditlake.session import concurrently
 from auditlake.sources import id_ledger
 from auditlake.sources.feeds import Feed
-from auditlake.sources.store import Snapshot, Store, Transaction
+from auditlake.sources.store import LOG_TABLES, Snapshot, Store, Transaction
+from auditlake.sources.tiers import append_merging
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
-APPENDED = "events"
-IMPORTED = "imported_events"
-APPENDED_IDS = "event_ids"
+APPENDED, IMPORTED = LOG_TABLES
+EVENT_IDS = "event_ids"
 
 _LAST_ID = "events.last_id"
+_IDS_LISTED = "imported_events.ids_listed"
 
 
 def start_from(store: Store, path: str) -> None:
@@ -73,10 +74,16 @@ def forward(state: Snapshot, feed: Feed) -> None:
         feed.add(events.where(F.col("id") > through))
 
 
+def list_imported_ids(pending: Transaction) -> None:
+    """Put the imported events' ids in the ledger, once, so that no batch has to scan them."""
+    if pending.has(IMPORTED) and not pending.marks.get(_IDS_LISTED):
+        id_ledger.remember(pending, EVENT_IDS, imported(pending), in_bulk=True)
+        pending.marks[_IDS_LISTED] = True
+
+
 def known_ids(state: Snapshot, arriving: DataFrame, arriving_count: int) -> DataFrame:
-    """Event ids of the log, among them all that `arriving` has."""
-    stored = imported(state).select("event_id").union(id_ledger.near(state, APPENDED_IDS, arriving))
-    return id_ledger.narrowed(stored, arriving, arriving_count)
+    """Event ids of the log, among them all that `arriving` has. It needs `list_imported_ids`."""
+    return id_ledger.known(state, EVENT_IDS, arriving, arriving_count)
 
 
 def with_stored_columns(events: DataFrame) -> DataFrame:
@@ -86,18 +93,18 @@ def with_stored_columns(events: DataFrame) -> DataFrame:
     return with_fields(events, "event_data", PAYLOAD_FIELDS).select(_stored_schema().names)
 
 
-def append(pending: Transaction, events: DataFrame, count: int) -> None:
-    """Add `count` checked, new events whose ids continue from `last_id` without a gap."""
-    if not count:
-        return
+def append(pending: Transaction, events: DataFrame, highest_id: int, in_bulk: bool = False) -> None:
+    """Add checked, new events, whose ids lie above `last_id` and reach up to `highest_id`.
+
+    Events that come `in_bulk` are never rewritten together with the small batches after them.
+    """
     rows = with_stored_columns(events.withColumn("event_date", utc_day("timestamp")))
-    by_day = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "timestamp")
     concurrently(
         pending.spark,
-        lambda: pending.append(APPENDED, by_day, ["event_date"]),
-        lambda: id_ledger.remember(pending, APPENDED_IDS, events),
+        lambda: append_merging(pending, APPENDED, rows, ["event_date"], ["timestamp"], in_bulk),
+        lambda: id_ledger.remember(pending, EVENT_IDS, events, in_bulk),
     )
-    pending.marks[_LAST_ID] = last_id(pending) + count
+    pending.marks[_LAST_ID] = highest_id
 
 
 def _stored_schema() -> StructType:

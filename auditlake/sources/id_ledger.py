@@ -12,38 +12,29 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import SECONDS_PER_DAY
 from auditlake.functions.uuids import uuid_v7_millis
-from auditlake.session import BROADCAST_IDS
+from auditlake.operators.joins import narrowed
 from auditlake.sources.store import Snapshot, Transaction
+from auditlake.sources.tiers import append_merging
 
 _MILLIS_PER_WEEK = 7 * SECONDS_PER_DAY * 1000
 _UNDATED = -1
 
 
-def remember(pending: Transaction, ledger: str, events: DataFrame) -> None:
-    ids = events.select("event_id", _id_week()).hint("rebalance", "id_week")
-    pending.append(ledger, ids, ["id_week"])
+def remember(pending: Transaction, ledger: str, events: DataFrame, in_bulk: bool = False) -> None:
+    ids = events.select("event_id", _id_week())
+    append_merging(pending, ledger, ids, ["id_week"], in_bulk=in_bulk)
 
 
-def near(state: Snapshot, ledger: str, arriving: DataFrame) -> DataFrame:
-    """The remembered ids of the weeks that `arriving` has ids of."""
+def known(state: Snapshot, ledger: str, arriving: DataFrame, arriving_count: int) -> DataFrame:
+    """Some of the remembered ids, among them all that `arriving` has. None is shuffled."""
     ids = state.read(ledger, "event_id string, id_week long")
     if not state.has(ledger):
         return ids.select("event_id")
     # 48 bits of milliseconds are under 500,000 weeks. The comparison always holds, but Spark
     # prunes partitions through a join only if it sees a filter on the other side.
     weeks = arriving.select(_id_week()).distinct().where(F.col("id_week") >= _UNDATED)
-    return ids.join(F.broadcast(weeks), "id_week", "left_semi").select("event_id")
-
-
-def narrowed(stored: DataFrame, arriving: DataFrame, arriving_count: int) -> DataFrame:
-    """Some of the `stored` ids, among them all that `arriving` has.
-
-    While the counted arriving ids fit in a broadcast, they filter the stored ones where those lie,
-    so that these are never shuffled. A larger load is left to be joined by a shuffle.
-    """
-    if arriving_count > BROADCAST_IDS.value(stored.sparkSession):
-        return stored
-    return stored.join(F.broadcast(arriving.select("event_id")), "event_id", "left_semi")
+    near = ids.join(F.broadcast(weeks), "id_week", "left_semi").select("event_id")
+    return narrowed(near, arriving, arriving_count)
 
 
 def _id_week() -> Column:

@@ -20,9 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auditlake.errors import IMMUTABLE_MESSAGE, ImmutableEventError
 from auditlake.session import configure
 from auditlake.sources.files import Folder
 
+LOG_TABLES = ("events", "imported_events")
+"""The tables of the audit log. Rows can be added to them, and nothing else."""
+
 MAX_PATCHES = 16
 """After this many upserts, a table is rewritten as one folder to keep reads cheap."""
 
@@ -110,6 +114,15 @@ class Snapshot:
         """The folders that each table is read from. No other folder is part of this state."""
         return {name: listing.folders + listing.patches for name, listing in self._tables.items()}
 
+    def folders_of(self, table: str) -> list[str]:
+        """The folders that were appended to `table`, oldest first."""
+        return list(self._tables[table].folders)
+
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the `folders_of` a table."""
+        listing = self._tables[table]
+        return self._scan(StructType.fromJson(listing.schema), folders, listing.partition_root)
+
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """The rows of `table`. If it was never written, none, with the schema `if_absent`."""
         if not self.has(table):
@@ -121,7 +134,7 @@ class Snapshot:
         # Published folders never change, so their files need to be listed only once.
         scanned = (table, *listing.folders)
         if scanned not in self._scans:
-            self._scans[scanned] = self._scan(schema, listing.folders, listing.partition_root)
+            self._scans[scanned] = self.read_folders(table, listing.folders)
         rows = self._scans[scanned]
         if not listing.patches:
             return rows
@@ -154,6 +167,20 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next state of a store. It reads its own writes; nobody else sees them yet."""
 
+    def __init__(self, store: Store, manifest: dict):
+        super().__init__(store, manifest)
+        self._unlocked: set[str] = set()
+
+    @contextmanager
+    def compacting(self, tables: Sequence[str], verify: Callable[[], None]) -> Iterator[None]:
+        """Let a block take folders even off the log, once `verify` has found their rows copied."""
+        verify()
+        self._unlocked.update(tables)
+        try:
+            yield
+        finally:
+            self._unlocked.difference_update(tables)
+
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Let `table` start as the Parquet data at `path`, which is neither copied nor changed."""
         folders = [Folder(self.spark, path).path]
@@ -187,6 +214,7 @@ class Transaction(Snapshot):
 
         `removed` names a boolean column that marks the keys to delete instead.
         """
+        self._check_changeable(table)
         kept_columns = rows.drop(removed) if removed else rows
         listing = self._tables.setdefault(table, _Listing(kept_columns.schema.jsonValue()))
         if listing.patches and listing.key != list(key):
@@ -212,15 +240,21 @@ class Transaction(Snapshot):
         rows = self.read(table).hint("rebalance", *partition_by)
         self.replace(table, rows.sortWithinPartitions(*sort_by) if sort_by else rows, partition_by)
 
-    def keep_partitions(self, table: str, folders: Sequence[str]) -> None:
-        """Cut a partitioned table down to these of its partition folders. No file is deleted."""
+    def keep_folders(self, table: str, folders: Sequence[str]) -> None:
+        """Cut a table down to these of its folders or their partitions. No file is deleted."""
+        self._check_changeable(table)
         if self.has(table):
             self._tables[table].folders = list(folders)
 
     def drop(self, table: str) -> None:
         """Take `table` off the manifest. No file is deleted."""
+        self._check_changeable(table)
         self._tables.pop(table, None)
 
+    def _check_changeable(self, table: str) -> None:
+        if table in LOG_TABLES and table not in self._unlocked:
+            raise ImmutableEventError(IMMUTABLE_MESSAGE)
+
     def _new_folder(self, table: str) -> str:
         # Named like a partition, so that partitioned folders can be read side by side.
         return f"{self.store.location(table)}/write=v{self.version + 1}-{uuid.uuid4().hex}"

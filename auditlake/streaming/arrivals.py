@@ -18,7 +18,7 @@ def first_arrivals(pending: Transaction, job: str, deliveries: DataFrame) -> Dat
     """
     seen = f"{job}_seen_events"
     valid, count = materialize_and_count(messages.valid_messages(deliveries))
-    known = id_ledger.narrowed(id_ledger.near(pending, seen, valid), valid, count)
+    known = id_ledger.known(pending, seen, valid, count)
     events = materialize(enforce_unique(valid, known, ["event_id"], messages.ARRIVAL_ORDER))
     id_ledger.remember(pending, seen, events)
     return messages.as_events(events)

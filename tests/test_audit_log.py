@@ -4,14 +4,15 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from auditlake.errors import ImmutableEventError
 from auditlake.functions.times import EPOCH
 from auditlake.jobs import compaction, derived, ingest
 from auditlake.operators import filters, sketches
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
-from auditlake.sources import audit_log
+from auditlake.sources import audit_log, tiers
 from auditlake.sources.feeds import Feed
 from auditlake.sources.json_lines import write_json_lines
-from auditlake.sources.store import Store
+from auditlake.sources.store import LOG_TABLES, Store
 from auditlake.sources.tables import table_path
 from tests.support import (
     T0,
@@ -23,6 +24,7 @@ from tests.support import (
     message,
     physical_plan,
     records,
+    rows_of,
     uuid,
     write_table,
 )
@@ -125,6 +127,38 @@ def test_compaction_publishes_nothing_that_differs(fragmented, monkeypatch):
     assert_same_rows(records(logged(fragmented)), events)
 
 
+def test_a_stored_event_cannot_be_changed_or_removed(fragmented):
+    version = fragmented.snapshot().version
+    with fragmented.transaction() as pending:
+        for table in LOG_TABLES:
+            rows = pending.read(table)
+            for write, *arguments in [
+                (pending.delete, rows, ["event_id"]),
+                (pending.upsert, rows, ["event_id"]),
+                (pending.replace, rows),
+                (pending.keep_folders, []),
+                (pending.drop,),
+            ]:
+                with pytest.raises(ImmutableEventError):
+                    write(table, *arguments)
+    assert fragmented.snapshot().version == version
+
+
+def test_a_batch_does_not_scan_the_imported_log(spark, fragmented):
+    known = audit_log.known_ids(fragmented.snapshot(), frame(spark, AUDIT_EVENTS, [event(1)]), 1)
+    assert rows_of(known) == [(1,)]
+    assert all(f"/{audit_log.EVENT_IDS}/" in path for path in known.inputFiles())
+
+
+def test_batches_merge_their_own_small_folders(store, monkeypatch):
+    monkeypatch.setattr(tiers, "FAN_IN", 2)
+    for batch in range(1, 6):
+        feed(store, message(batch), message(100 + batch, event_id=uuid(1)))
+        assert {len(found) for found in store.snapshot().folders().values()} == {batch.bit_count()}
+    assert rows_of(logged(store), "id", "event_id") == [(n, n) for n in range(1, 6)]
+    assert ingest.quarantined(store.snapshot()).count() == 5
+
+
 def test_followers_get_each_event_once_even_across_a_compaction(spark, fragmented, tmp_path):
     followed = Feed(spark, str(tmp_path / "followed"), AUDIT_EVENTS.schema)
     audit_log.forward(fragmented.snapshot(2), followed)
