@@ -2,7 +2,8 @@
 
 It consists of a tokenizer, the Snowball stop words and the Snowball English (Porter2) stemmer, all
 as Spark expressions. The tokenizer knows words, hyphenated compounds, numbers, hosts, e-mail
-addresses and paths. It is simpler than PostgreSQL's on URLs and markup.
+addresses, URLs and paths. It drops a tag only if that is well-formed, so no words are lost between
+a stray `<` and `>`.
 """
 
 from __future__ import annotations
@@ -73,9 +74,15 @@ _SHORT_ENDING = "(?:[^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])"
 
 _PART = r"\d*+[a-z\p{L}][a-z\d\p{L}\p{M}]*+"
 _HOST = r"[a-z\d]++(?:[._-][a-z\d]++){0,30}\.[a-z]{2,}+(?![a-z\d])"
+_URL = rf"{_HOST}(?::\d++)?+/[!#-;=?-\[\]_a-z~]++"
+# In JSON text, the double quotes around an attribute's value are escaped.
+_ATTRIBUTE = r"""\s++[a-z_:][\w:.-]*+=(?:\\?"[^"<>]*+"|'[^'"<>]*+'|[^\s"'<>=`]++)"""
+_TAG = rf"<[a-z][\w:-]*+(?:{_ATTRIBUTE})*+\s*+/?>|</[a-z][\w:-]*+\s*+>"
 _TOKEN_KINDS = {
     "plain word": r"[a-z]++(?=[\s\",])",
-    "markup": r"</?[a-z][^<>]*+>|&#?[a-z\d]++;|[a-z]++://",
+    "markup": rf"{_TAG}|&#?[a-z\d]++;|[a-z]++://",
+    "URL": _URL,
+    "host and port": rf"{_HOST}:\d++",
     "e-mail address or host": rf"(?:[a-z\d][\w.-]{{0,63}}+@)?{_HOST}",
     "version": r"\d++(?:\.\d++){2,}+",
     "decimal or signed number": r"[+-]?\d++(?:\.\d++(?:e[+-]?\d++)?|e[+-]?\d++)|[+-]\d++",
@@ -88,15 +95,18 @@ _TOKEN = r'(?![\s":,{}])(?:' + "|".join(_TOKEN_KINDS.values()) + ")"
 
 
 def with_words(frame: DataFrame, text: Column) -> DataFrame:
-    """One row per `word` of `text`. A hyphenated compound counts whole and in its parts."""
+    """One row per `word` of `text`. A compound or a URL counts whole and in its parts."""
     token = F.col("_token")
     is_compound = token.contains("-") & token.rlike(rf"^{_PART}(?:-{_PART})++\z")
-    parts = F.when(is_compound, F.array_prepend(F.split(token, "-"), token))
+    host_and_path = F.split(token, "(?=/)", 2)
+    parts = F.when(is_compound, F.split(token, "-")).when(
+        token.contains("/") & token.rlike(f"^{_URL}"), host_and_path
+    )
     is_markup = token.startswith("<") | token.startswith("&") | token.endswith("://")
     return (
         frame.withColumn("_token", F.explode(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)))
         .where(~is_markup)
-        .withColumn("word", F.explode(F.coalesce(parts, F.array(token))))
+        .withColumn("word", F.explode(F.coalesce(F.array_prepend(parts, token), F.array(token))))
         .where(~F.col("word").isin(STOP_WORDS))
         .drop("_token")
     )

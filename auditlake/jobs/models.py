@@ -10,32 +10,36 @@ import logging
 import uuid
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.text import words
 from auditlake.functions.times import instant
+from auditlake.functions.uuids import lower_hex
+from auditlake.operators.joins import screened
 from auditlake.operators.ordering import over_groups, sum_so_far
 from auditlake.operators.payloads import with_payload_fields
 from auditlake.operators.workflows import with_trigger
-from auditlake.session import materialize, materialize_and_count
+from auditlake.session import materialize, materialize_and_count, stage_and_measure
 from auditlake.sources.store import Transaction
 from auditlake.vocabulary import SEVERITIES
 
 FAILURE_SCORES = "failure_scores"
+SEVERITY_MODEL = "severity_model"
 SEVERITY_SUGGESTIONS = "severity_suggestions"
 
 RUN_FEATURES = 2**12
-MODULE_LEVELS = 16
 
-MAX_VOCABULARY = 10_000
 TELLING_CHI_SQUARE = 16.27
 """What chance exceeds one time in a thousand, with the three degrees of freedom of four labels."""
 
+_EVERY_EVENT = ""
+"""A token that all events have and no word is. The severity model keeps its priors under it."""
+
 logger = logging.getLogger(__name__)
 
 
@@ -52,29 +56,23 @@ def predict_workflow_failure(
     has, and the type and severity of its trigger.
     """
     sizes = workspaces.selectExpr("workspace_id", "size(modules) AS modules")
-    runs = with_trigger(history, with_payload_fields(events, "severity"), "event_type", "severity")
-    # One token per level reached lets the risk rise with the count without assuming a line.
-    levels = F.sequence(F.lit(0), F.least(F.zeroifnull("modules"), F.lit(MODULE_LEVELS)))
-    tokens = F.concat(
-        _tokens("workflow_type", "trigger.event_type", "trigger.severity", "isnull(modules)"),
-        F.transform(levels, lambda level: F.concat(F.lit("modules>="), level.cast("string"))),
-    )
+    triggers = history.select(lower_hex("trigger_event_id").alias("event_id"))
+    triggers = with_payload_fields(screened(events, triggers, "event_id"), "severity")
+    runs = with_trigger(history, triggers, "event_type", "severity")
+    tokens = _tokens("workflow_type", "trigger.event_type", "trigger.severity", "isnull(modules)")
     rows = materialize(
         runs.join(sizes, "workspace_id", "left").select(
             "workflow_id",
             "workflow_type",
             tokens.alias("tokens"),
+            # With its logarithm beside it, the risk need not rise in a line with the count.
+            F.zeroifnull("modules").alias("size"),
+            F.log1p(F.zeroifnull("modules")).alias("log_size"),
             F.expr("CASE status WHEN 'failed' THEN 1D WHEN 'completed' THEN 0D END AS label"),
             (F.col("started_at") < instant(split)).alias("is_past"),
         )
     )
-    model = _train(
-        pending,
-        FAILURE_SCORES,
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=RUN_FEATURES),
-        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
-        _with_every_label(rows.where("is_past AND label IS NOT NULL"), labels=2),
-    )
+    model = _failure_model(pending, rows.where("is_past AND label IS NOT NULL"))
     scored = model.transform(rows.where("NOT is_past")).select(
         "workflow_id",
         "workflow_type",
@@ -91,7 +89,8 @@ def infer_severity(pending: Transaction, events: DataFrame, split: datetime) ->
     """Suggest a severity for each event with a summary that the model was not trained on.
 
     The model is naive Bayes over the summary's words, the event type and the platform. Most words
-    say nothing about severity and would only add noise, so it keeps those that demonstrably do.
+    say nothing about severity and would only add noise, so it keeps all those that demonstrably do.
+    It is saved as a table and applied by a join, so it may be of any size.
     """
     names = F.lit(list(SEVERITIES))
     label = F.nullif(F.array_position(names, F.col("severity")), F.lit(0)) - 1
@@ -107,20 +106,23 @@ def infer_severity(pending: Transaction, events: DataFrame, split: datetime) ->
         ),
         *(f"is_example AND label = {number}" for number in range(len(SEVERITIES))),
     )
-    examples = rows.where("is_example")
-    vocabulary = _telling_tokens(examples, label_counts) or [""]
-    model = _train(
-        pending,
-        SEVERITY_SUGGESTIONS,
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features"),
-        NaiveBayes(),
-        _with_every_label(examples, len(SEVERITIES)),
-    )
-    scored = model.transform(rows.where("NOT is_example")).select(
-        "event_id",
-        F.get(names, F.col("label").cast("int")).alias("actual_severity"),
-        F.get(names, F.col("prediction").cast("int")).alias("predicted_severity"),
-        _repeatable(F.array_max(vector_to_array("probability"))).alias("confidence"),
+    model = pending.replace(SEVERITY_MODEL, _severity_model(rows.where("is_example"), label_counts))
+    totals = F.array(*(F.sum(F.col("log_p")[label]) for label in range(len(SEVERITIES))))
+    best = F.array_max("log_p")
+    odds = F.aggregate("log_p", F.lit(0.0), lambda so_far, log_p: so_far + F.exp(log_p - best))
+    likeliest = F.element_at(names, F.array_position("log_p", best).cast("int"))
+    scored = (
+        rows.where("NOT is_example")
+        .withColumn("token", F.explode(F.array_append("tokens", _EVERY_EVENT)))
+        .join(model, "token")
+        .groupBy("event_id", "label")
+        .agg(totals.alias("log_p"))
+        .select(
+            "event_id",
+            F.get(names, F.col("label").cast("int")).alias("actual_severity"),
+            likeliest.alias("predicted_severity"),
+            _repeatable(1 / odds).alias("confidence"),
+        )
     )
     suggestions = pending.replace(SEVERITY_SUGGESTIONS, scored)
     accuracy = suggestions.selectExpr("avg(int(actual_severity = predicted_severity))").first()[0]
@@ -144,35 +146,47 @@ def _tokens(*expressions: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(e), F.expr(e).cast("string")) for e in expressions))
 
 
-def _telling_tokens(examples: DataFrame, label_counts: list[int]) -> list[str]:
-    """The tokens among whose examples the labels are spread least as they are overall."""
-    shares = [(count + 1) / (sum(label_counts) + len(label_counts)) for count in label_counts]
+def _severity_model(examples: DataFrame, label_counts: list[int]) -> DataFrame:
+    """Each telling `token` with its `log_p` under each label, as decimals, which add up exactly.
+
+    A token is telling if the labels of its examples are spread unlike those of all examples.
+    """
+    labels = range(len(label_counts))
+    shares = [(count + 1) / (sum(label_counts) + len(labels)) for count in label_counts]
     chi_square = " + ".join(
-        f"pow(count_if(label = {label}) - count(*) * {share}D, 2) / (count(*) * {share}D)"
+        f"pow(uses[{label}] - count * {share}D, 2) / (count * {share}D)"
         for label, share in enumerate(shares)
     )
-    strongest = (
+    uses = F.array(*(F.count_if(F.col("label") == label) for label in labels))
+    telling, *totals = stage_and_measure(
         examples.select(F.explode("tokens").alias("token"), "label")
         .groupBy("token")
-        .agg(F.expr(chi_square).alias("chi_square"))
-        .where(F.col("chi_square") > TELLING_CHI_SQUARE)
-        .orderBy(F.desc("chi_square"), "token")
+        .agg(uses.alias("uses"), F.count("*").alias("count"))
+        .where(f"{chi_square} > {TELLING_CHI_SQUARE}"),
+        *(f"sum(uses[{label}] + 1)" for label in labels),
     )
-    return [row.token for row in strongest.take(MAX_VOCABULARY)]
-
-
-def _with_every_label(examples: DataFrame, labels: int) -> DataFrame:
-    """Add one blank example per label, as a prior that keeps unseen labels possible."""
-    blanks = examples.sparkSession.range(labels, numPartitions=1)
-    return examples.select("tokens", "label").union(blanks.selectExpr("array()", "double(id)"))
+    smoothed = (F.log((F.col("uses")[label] + 1) / totals[label]) for label in labels)
+    priors = examples.sparkSession.range(1).select(
+        F.lit(_EVERY_EVENT), F.array(*(F.log(F.lit(share)) for share in shares))
+    )
+    model = telling.select("token", F.array(*smoothed).alias("log_p")).union(priors)
+    return model.withColumn("log_p", F.col("log_p").cast("array<decimal(18,12)>"))
 
 
-def _train(
-    pending: Transaction, name: str, features: Transformer, learner: Estimator, examples: DataFrame
-) -> PipelineModel:
-    path = f"{pending.store.location('models')}/{name}-{uuid.uuid4().hex}"
-    Pipeline(stages=[features, learner]).fit(examples).save(path)
-    pending.marks[f"{name}.model"] = path
+def _failure_model(pending: Transaction, examples: DataFrame) -> PipelineModel:
+    """Fit, save and reload the model. One blank example of each label keeps both possible."""
+    blanks = examples.sparkSession.range(2, numPartitions=1)
+    examples = examples.select("tokens", "size", "log_size", "label").union(
+        blanks.selectExpr("array()", "0", "0D", "double(id)")
+    )
+    stages = [
+        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=RUN_FEATURES),
+        VectorAssembler(inputCols=["hashed", "size", "log_size"], outputCol="features"),
+        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+    ]
+    path = f"{pending.store.location('models')}/{FAILURE_SCORES}-{uuid.uuid4().hex}"
+    Pipeline(stages=stages).fit(examples).save(path)
+    pending.marks[f"{FAILURE_SCORES}.model"] = path
     return PipelineModel.load(path)
 
 

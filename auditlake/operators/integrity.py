@@ -79,7 +79,10 @@ def check_vocabulary(rows: DataFrame, column: str, allowed: Sequence[str]) -> Da
 
 
 def audit_event_ids(events: DataFrame, tolerance: timedelta = timedelta(minutes=1)) -> DataFrame:
-    """Per platform, the ids that are not version 7 or whose own time is off by over `tolerance`."""
+    """Per platform, the ids that are not version 7 or whose own time is off by over `tolerance`.
+
+    An id holds whole milliseconds, so it is compared with the millisecond that `timestamp` lies in.
+    """
     drift = F.abs(uuid_v7_millis(F.col("event_id")) - F.unix_millis("timestamp"))
     allowed = tolerance // timedelta(milliseconds=1)
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions import english
+from auditlake.functions.json_numbers import tag_of, unwrapped, wrapped
 from auditlake.functions.json_values import with_computed
 from auditlake.functions.text import spellings, term, trigrams, words
 from auditlake.session import stage
@@ -64,13 +65,9 @@ def search_events(searches: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _matching_events(occurrences: DataFrame) -> DataFrame:
-    """From one row per occurrence of a search's term. One shuffle by event serves both counts."""
-    hits = (
-        occurrences.repartition("event_id")
-        .groupBy("search_id", "needed", "term", *_EVENT_COLUMNS)
-        .agg(F.count("*").alias("term_count"))
-    )
-    return _with_all_terms(hits, *_EVENT_COLUMNS)
+    """From one row per occurrence of a search's term. Each task counts before it shuffles."""
+    hits = occurrences.groupBy("search_id", "needed", "term", *_EVENT_COLUMNS)
+    return _with_all_terms(hits.agg(F.count("*").alias("term_count")), *_EVENT_COLUMNS)
 
 
 def search_index(searches: DataFrame, postings: DataFrame) -> DataFrame:
@@ -97,8 +94,9 @@ def search_events_in_english(searches: DataFrame, events: DataFrame) -> DataFram
         .agg(F.collect_set("term").alias("terms"))
         .selectExpr("search_id", "size(terms) AS needed", "explode(terms) AS term")
     )
-    raw = F.col("event_data")
-    unescaped = F.when(raw.contains("\\u") | raw.contains("\\/"), F.to_json(F.try_parse_json(raw)))
+    raw, tag = F.col("event_data"), tag_of("event_data")
+    rewritten = F.expr(unwrapped(f"to_json(try_parse_json({wrapped('event_data', tag)}))", tag))
+    unescaped = F.when(raw.contains("\\u") | raw.contains("\\/"), rewritten)
     event_words = english.with_words(events, F.coalesce(unescaped, raw))
     openings = terms.select(english.opening("term").alias("opening")).distinct()
     candidates = stage(
@@ -116,7 +114,8 @@ def fuzzy_search_events(
     """The events with a word whose trigram similarity to a search word is at least `threshold`.
 
     Similar words share a trigram, so the log's distinct words are joined to the search words on
-    trigrams. That finds every match without comparing all pairs.
+    trigrams. That finds every match without comparing all pairs. The log is split into words once,
+    and a word counts once per event.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -129,10 +128,13 @@ def fuzzy_search_events(
     asked = searches.select(
         "search_id", F.explode(F.array_distinct(words("search_text"))).alias("asked")
     )
-    event_words = events.select("event_id", F.explode(words("event_data")).alias("word"))
+    split = stage(events.select("event_id", F.array_distinct(words("event_data")).alias("words")))
+    event_words = split.select("event_id", F.explode("words").alias("word"))
+    best_case = F.least("word_size", "asked_size") / F.greatest("word_size", "asked_size")
     similar = (
         by_trigram(event_words.select("word").distinct(), "word")
         .join(by_trigram(asked, "asked"), "trigram")
+        .where(best_case >= threshold)
         .groupBy("word", "word_size", "search_id", "asked", "asked_size")
         .agg(F.expr("count(*) / (word_size + asked_size - count(*))").alias("similarity"))
         .where(F.col("similarity") >= threshold)

@@ -52,27 +52,17 @@ def violation_bursts(
 
 
 def start_violation_alerts(
-    events: DataFrame,
-    store: Store,
-    *,
-    threshold: int = 5,
-    forget_after: str | None = None,
-    state_partitions: int | None = None,
-    schedule: Schedule = UNTIL_DRAINED,
+    events: DataFrame, store: Store, *, threshold: int = 5, schedule: Schedule = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Keep a table of the hours in which a workspace has at least `threshold` violations.
 
-    By default an event counts however late it comes. `forget_after`, such as '90 days', trades
-    that for bounded state: older windows are closed and their late events ignored. The first start
-    fixes `state_partitions`, by default at the session's number of shuffle partitions.
+    An event counts however late it comes, so no window is ever closed. The state keeps the number
+    of shuffle partitions that the session had at the first start.
     """
-    if forget_after:
-        events = events.withWatermark("timestamp", forget_after)
 
     def raise_alerts(pending: Transaction, changed: DataFrame) -> None:
         pending.upsert(ALERTS, changed, ["workspace_id", "window_start"])
 
     bursts = violation_bursts(events, threshold)
-    sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    with overridden(events.sparkSession, _STATE_ON_DISK | sizing):
+    with overridden(events.sparkSession, _STATE_ON_DISK):
         return start(bursts, store, ALERTS, raise_alerts, schedule, output_mode="update")

@@ -1,8 +1,6 @@
 """The models learn something, repeat themselves, and never see the answers they are scored on."""
 
-import os
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,13 +16,8 @@ from tests.row_by_row import field_text, strict_object
 from tests.support import assert_same_rows, read_table, records
 
 
-@pytest.fixture(scope="module")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
-def test_failures_rank_above_successes_on_later_runs(spark, large_dir, store):
-    tables = scan_tables(spark, large_dir, WORKFLOW_HISTORY, WORKSPACES, AUDIT_EVENTS)
+def test_failures_rank_above_successes_on_later_runs(spark, larger_dir, store):
+    tables = scan_tables(spark, larger_dir, WORKFLOW_HISTORY, WORKSPACES, AUDIT_EVENTS)
     with store.transaction() as pending:
         scores = records(models.predict_workflow_failure(pending, *tables, TRAINING_ENDS))
     failed, completed = (
@@ -49,8 +42,8 @@ def test_outcomes_of_scored_runs_change_no_probability(spark, awkward_dir, store
     assert_same_rows(records(blind.drop("actual_failed")), scores)
 
 
-def test_severity_beats_guessing_the_commonest_on_later_events(spark, large_dir):
-    suggestions = records(predictions.infer_severity(spark, large_dir))
+def test_severity_beats_guessing_the_commonest_on_later_events(spark, larger_dir):
+    suggestions = records(predictions.infer_severity(spark, larger_dir))
     rated = [row for row in suggestions if row["actual_severity"]]
     right = sum(row["actual_severity"] == row["predicted_severity"] for row in rated)
     commonest = max(Counter(row["actual_severity"] for row in rated).values())

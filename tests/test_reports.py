@@ -8,6 +8,7 @@ import pytest
 
 from auditlake.operators import filters, lookups, reports
 from auditlake.operators.dispatch import Dispatcher
+from auditlake.operators.integrity import audit_event_ids
 from auditlake.operators.lineage import workflow_lineage
 from auditlake.plans import reports as plans
 from auditlake.schemas import (
@@ -18,7 +19,18 @@ from auditlake.schemas import (
     WORKFLOW_HISTORY,
     WORKSPACES,
 )
-from tests.support import T0, TICK, column, event, frame, read_table, records, uuid, workspace
+from tests.support import (
+    T0,
+    TICK,
+    column,
+    event,
+    frame,
+    read_table,
+    records,
+    rows_of,
+    uuid,
+    workspace,
+)
 
 
 def test_statistics_count_a_workflow_once_on_the_utc_day(spark):
@@ -122,3 +134,62 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             lowest = max(math.floor((percent - 0.5) * len(lags) / 100), 1)
             highest = math.ceil((percent + 0.5) * len(lags) / 100)
             assert lags[lowest - 1] <= estimate[f"p{percent}_lag_micros"] <= lags[highest - 1]
+
+
+def test_findings_add_up_and_a_null_group_is_no_subtotal(spark):
+    scope = {"workspace_id": "ws1", "jurisdiction": {"framework": "GDPR"}}
+    events = [
+        event(1, "ViolationFound", scope | {"risk_context": {"change_severity": "HIGH"}}),
+        event(2, "GapIdentified", scope),
+        event(3, "GapIdentified"),
+        event(4, "LawFetched", scope),
+    ]
+    assert set(reports.findings_rollup(frame(spark, AUDIT_EVENTS, events)).collect()) == {
+        (0, None, None, None, 1, 2, 1),
+        (1, "GDPR", None, None, 1, 1, 1),
+        (2, "GDPR", None, None, 1, 1, 1),
+        (3, "GDPR", None, "HIGH", 1, 0, 1),
+        (3, "GDPR", None, None, 0, 1, 1),
+        *((level, None, None, None, 0, 1, 0) for level in (1, 2, 3)),
+    }
+
+
+def test_posture_counts_from_thirty_days_ago_up_to_but_not_including_now(spark):
+    since = T0 - timedelta(days=30)
+
+    def own(number, kind, time, framework=None, severity=None):
+        scope = {"jurisdiction": {"framework": framework}, "risk_context": {"change_severity": severity}}
+        return event(number, kind, scope | {"workspace_id": "ws1"}, timestamp=time)
+
+    events = [
+        own(1, "AuditCompleted", since, "GDPR"),
+        own(2, "AuditCompleted", since - TICK, "SOC2"),
+        own(3, "ViolationFound", T0 - TICK, severity="CRITICAL"),
+        own(4, "GapIdentified", since, severity="high"),
+        own(5, "ViolationFound", T0, severity="HIGH"),
+    ]
+    workspaces = [
+        workspace(1, frameworks=["SOC2", "GDPR", None, "HIPAA", "SOC2"]),
+        workspace(2),
+        workspace(3, active=False),
+    ]
+    runs = [{"workspace_id": "ws1", "status": "failed", "started_at": time} for time in (since, T0)]
+    tables = zip((WORKSPACES, AUDIT_EVENTS, WORKFLOW_HISTORY), (workspaces, events, runs))
+    assert rows_of(reports.workspace_posture(*(frame(spark, *table) for table in tables), T0)) == [
+        ("ws1", T0 - TICK, since, 1, 1, 1, ["HIPAA", "SOC2"], 1),
+        ("ws2", None, None, 0, 0, 0, [], 0),
+    ]
+
+
+def test_an_id_is_compared_with_the_millisecond_that_its_event_lies_in(spark):
+    def ahead_by(millis):
+        digits = f"{int(T0.timestamp()) * 1000 + millis:012x}"
+        event_id = f"{digits[:8]}-{digits[8:]}-7000-8000-000000000000"
+        return event(0, event_id=event_id, platform=str(millis), timestamp=T0 + 500 * TICK)
+
+    events = frame(spark, AUDIT_EVENTS, map(ahead_by, [-60_000, 60_000, 60_001]))
+    assert rows_of(audit_event_ids(events), "platform", "time_mismatches", "max_drift_ms") == [
+        ("-60000", 0, 60_000),
+        ("60000", 0, 60_000),
+        ("60001", 1, 60_001),
+    ]
