@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.reports import STATISTICS_KEY, event_statistics, with_event_date
 from auditlake.operators.search import index_events
 from auditlake.operators.sketches import daily_sketches
 from auditlake.session import stage
-from auditlake.sources.store import Transaction
+from auditlake.sources.store import Snapshot, Transaction
 
 POSTINGS = "postings"
 SKETCHES = "daily_sketches"
@@ -23,6 +23,11 @@ def extend_search_index(pending: Transaction, log: DataFrame) -> None:
         pending.append(POSTINGS, index_events(log.where(is_new)).sortWithinPartitions("term"))
 
 
+def seen_through(state: Snapshot, table: str) -> int | None:
+    """The highest id of the events that a derived table has seen, if it has seen any."""
+    return state.marks.get(f"{table}.through_id")
+
+
 def extend_sketches(pending: Transaction, log: DataFrame) -> None:
     """Summarize the events that `log` has gained. Sketches merge, so they are just appended."""
     is_new = _advance(pending, SKETCHES, log)
@@ -65,11 +70,10 @@ def _advance(pending: Transaction, table: str, log: DataFrame) -> Column | None:
 
     Returns the test for the events that are new to it, or None if there is nothing to write.
     """
-    mark = f"{table}.through_id"
-    through = pending.marks.get(mark)
+    through = seen_through(pending, table)
     is_new = F.lit(True) if through is None else F.col("id") > through
     highest = log.where(is_new).agg(F.max("id")).first()[0]
     if highest is None and pending.has(table):
         return None
-    pending.marks[mark] = highest
+    pending.marks[f"{table}.through_id"] = highest
     return is_new

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import instant
 from auditlake.jobs import derived, ingest, publishing
+from auditlake.jobs.live_reports import LiveLog
 from auditlake.operators import messages, ordering
 from auditlake.plans.common import empty_store, store_with_log
-from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, PLATFORM_OUTBOX
+from auditlake.schemas import (
+    AUDIT_EVENTS,
+    BUS_MESSAGES,
+    LOOKUP_REQUESTS,
+    PLATFORM_OUTBOX,
+    SAVED_SEARCHES,
+)
 from auditlake.session import materialize_and_count, scratch_folder
 from auditlake.sources import audit_log
 from auditlake.sources.json_lines import write_json_lines
@@ -25,6 +32,7 @@ from auditlake.streaming.runner import Schedule
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
 DRILL_STOP = datetime(2025, 4, 8, tzinfo=timezone.utc)
+REPORT_TIMES = [datetime(2025, 4, day, tzinfo=timezone.utc) for day in (8, 15)]
 
 
 class DrillInterruption(RuntimeError):
@@ -85,6 +93,26 @@ def audit_consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.select("topic_partition", *columns)
 
 
+def live_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume a week of messages at a time, and after each list recent events, trails and hits."""
+    store = store_with_log(spark, data_dir)
+    deliveries, *asked = scan_tables(spark, data_dir, BUS_MESSAGES, LOOKUP_REQUESTS, SAVED_SEARCHES)
+    topic, is_early = scratch_feed(deliveries), F.col("received_at") < instant(REPORT_TIMES[0])
+
+    def report(now: datetime, received: DataFrame) -> DataFrame:
+        topic.add(received)
+        start_audit_consumer(
+            topic.stream(),
+            store,
+            keep_current=[derived.extend_search_index],
+            schedule=Schedule(after_batch=lambda state: LiveLog(state, now).register_views()),
+        ).awaitTermination()
+        return LiveLog(store.snapshot(), now).listings(*asked)
+
+    first, last = map(report, REPORT_TIMES, map(deliveries.where, [is_early, ~is_early]))
+    return first.union(last)
+
+
 def rebuild_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the messages as JSON lines, then fill an empty log from that archive."""
     store, archive = empty_store(spark), scratch_folder(spark, "archive")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from auditlake.jobs.configuration import OUTCOMES
 from auditlake.operators import constraints, merging, statements, timeline
 from auditlake.operators.change_requests import with_named
 from auditlake.operators.filters import matching
-from auditlake.operators.ordering import highest_id
 from auditlake.plans.common import store_with
 from auditlake.schemas import (
     AUTOMATION_RULES,
@@ -25,6 +24,7 @@ from auditlake.schemas import (
     WORKSPACES,
     Table,
 )
+from auditlake.session import concurrently
 from auditlake.sources.store import Snapshot
 from auditlake.sources.tables import scan_table, scan_tables
 from auditlake.streaming.changes import start_merging
@@ -118,10 +118,36 @@ def workspace_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, workspaces, history = scan_tables(
         spark, data_dir, CHANGE_REQUESTS, WORKSPACES, WORKFLOW_HISTORY
     )
-    parsed = timeline.workspace_requests(requests, workspaces, history)
-    identified, _ = merging.with_row_ids(parsed, highest_id(workspaces))
-    resolved = merging.resolve_requests(WORKSPACES, identified, workspaces)
-    return merging.row_versions(WORKSPACES, workspaces, resolved)
+    changes = timeline.workspace_changes(requests, workspaces, history)
+    versions = merging.row_versions(WORKSPACES, workspaces, changes)
+    return versions.select(*WORKSPACES.columns, *timeline.VALIDITY)
+
+
+def configuration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every state of each integration, subscription and rule, and what put an end to it."""
+    requests, workspaces, history = scan_tables(
+        spark, data_dir, CHANGE_REQUESTS, WORKSPACES, WORKFLOW_HISTORY
+    )
+    changes = timeline.workspace_changes(requests, workspaces, history)
+
+    def versions(table: Table) -> DataFrame:
+        stored = scan_table(spark, data_dir, table)
+        stamp = "updated_at" if "updated_at" in table.columns else "created_at"
+        return timeline.child_versions(table, stored, requests, workspaces, changes).withColumns(
+            {
+                "table_name": F.lit(table.name),
+                "origin": F.expr("if(inserted_by IS NULL, 'stored', 'inserted')"),
+                "origin_id": F.coalesce("inserted_by", "id"),
+                "valid_from": F.coalesce("valid_from", stamp),
+            }
+        )
+
+    parts = concurrently(spark, *(partial(versions, table) for table in CASCADING_TABLES))
+    columns = """table_name origin origin_id version valid_from valid_to ended_by workspace_id enabled
+        platform event_type configuration last_sync filters rule_name conditions actions priority"""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        columns.split()
+    )
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import with_strict_object
 from auditlake.jobs import derived
+from auditlake.jobs.live_reports import LiveLog
 from auditlake.operators import messages, payloads, search
 from auditlake.operators.dispatch import Dispatcher, Handler
 from auditlake.operators.filters import matching
 from auditlake.plans.common import empty_store
-from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, SAVED_SEARCHES
+from auditlake.schemas import (
+    AUDIT_EVENTS,
+    BUS_MESSAGES,
+    PROSE_EVENTS,
+    PROSE_SEARCHES,
+    SAVED_SEARCHES,
+)
+from auditlake.sources.store import Store
 from auditlake.sources.tables import scan_spread, scan_table
 from auditlake.vocabulary import FINDING_TYPES, HANDLED_TYPES, REGULATORY_TYPES
 
+INDEX_STORE_SETTING = "spark.auditlake.indexStore"
+
 
 def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each event's workspace, framework, region and severity into columns."""
@@ -74,9 +84,15 @@ def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_indexed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the log, and answer the word searches from the index without reading a payload."""
-    searches = matching(scan_table(spark, data_dir, SAVED_SEARCHES), search_mode="words")
-    return search.search_index(searches, build_search_index(spark, data_dir))
+    """Answer the word searches from a text index, without reading an indexed payload.
+
+    The index is that of the store at `spark.auditlake.indexStore`. Without one, it is built first.
+    """
+    searches = scan_table(spark, data_dir, SAVED_SEARCHES)
+    if root := spark.conf.get(INDEX_STORE_SETTING, None):
+        return LiveLog(Store(spark, root).snapshot()).search(searches)
+    postings = build_search_index(spark, data_dir)
+    return search.search_index(matching(searches, search_mode="words"), postings)
 
 
 def search_events_full_english(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +100,12 @@ def search_events_full_english(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_events_in_english(*_searches_and_events(spark, data_dir, "words"))
 
 
+def search_prose_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the events that carry whole documents in English, addresses and compounds included."""
+    searches = matching(scan_table(spark, data_dir, PROSE_SEARCHES), search_mode="words")
+    return search.search_events_in_english(searches, scan_spread(spark, data_dir, PROSE_EVENTS))
+
+
 def fuzzy_search_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each saved fuzzy search, the events with a word that is spelled much like it."""
     return search.fuzzy_search_events(*_searches_and_events(spark, data_dir, "fuzzy"))

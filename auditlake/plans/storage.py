@@ -6,16 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import utc_day
-from auditlake.jobs import compaction, evidence
+from auditlake.jobs import adoption, compaction, evidence
+from auditlake.operators.filters import matching
+from auditlake.operators.ordering import highest_id
 from auditlake.operators.reports import with_event_date
 from auditlake.plans.common import empty_store, now
-from auditlake.schemas import AUDIT_EVENTS, LOOKUP_REQUESTS, STORED_TABLES, WORKSPACES
+from auditlake.schemas import (
+    AUDIT_EVENTS,
+    BUS_MESSAGES,
+    LEGACY_ROWS,
+    LOOKUP_REQUESTS,
+    STORED_TABLES,
+    WORKSPACES,
+)
 from auditlake.session import scratch_folder
 from auditlake.sources import audit_log, catalog
-from auditlake.sources.database import Database, embedded_database
+from auditlake.sources.database import (
+    EVENTS_TABLE,
+    Database,
+    create_embedded_table,
+    embedded_database,
+)
 from auditlake.sources.tables import scan_table, scan_tables
+from auditlake.streaming.consumer import start_database_consumer
+from auditlake.streaming.replay import replay
 
 JDBC_URL_SETTING = "spark.auditlake.jdbcUrl"
+JDBC_TABLE_SETTING = "spark.auditlake.jdbcTable"
+JDBC_PROPERTY_PREFIX = "spark.auditlake.jdbc."
 CATALOG_DATABASE = "auditlake"
 
 
@@ -35,14 +53,43 @@ def create_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the log to a relational database over JDBC, and give the rows found there.
 
-    The database is the one at `spark.auditlake.jdbcUrl`, or else one inside this process.
+    The database is the one at `spark.auditlake.jdbcUrl`, or else one inside this process. The table
+    is `spark.auditlake.jdbcTable`, and each `spark.auditlake.jdbc.NAME` is a connection property.
     """
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        database = Database(spark, url)
-    else:
-        database = embedded_database(spark, scratch_folder(spark, "database"))
-    database.copy(scan_table(spark, data_dir, AUDIT_EVENTS), AUDIT_EVENTS)
-    return database.read(AUDIT_EVENTS)
+    database = _configured_database(spark) or _own_database(spark)
+    table = AUDIT_EVENTS.named(spark.conf.get(JDBC_TABLE_SETTING, AUDIT_EVENTS.name))
+    database.copy(scan_table(spark, data_dir, AUDIT_EVENTS), table)
+    return database.read(table)
+
+
+def consume_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the waiting messages into an existing relational table, and give its final rows.
+
+    The settings are those of `database_transfer`. Without a URL, the table is one inside this
+    process that starts as the log.
+    """
+    table = AUDIT_EVENTS.named(spark.conf.get(JDBC_TABLE_SETTING, EVENTS_TABLE))
+    events, deliveries = scan_tables(spark, data_dir, AUDIT_EVENTS, BUS_MESSAGES)
+    database, store = _configured_database(spark), empty_store(spark)
+    if database is None:
+        database = _own_database(spark)
+        create_embedded_table(database, table, highest_id(events) + 1)
+        database.copy(events, table)
+    last_id = highest_id(database.read(table))
+    replay(
+        deliveries,
+        "received_at",
+        lambda stream: start_database_consumer(stream, database, table.name, store),
+    )
+    return database.read(table).withColumn("is_new", F.col("id") > last_id)
+
+
+def adopt_legacy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the sound rows of the unchecked table copies, and say what became of every row."""
+    legacy, store = scan_table(spark, data_dir, LEGACY_ROWS), empty_store(spark)
+    sources = {table.name: matching(legacy, table_name=table.name) for table in STORED_TABLES}
+    adoption.adopt_tables(store, sources)
+    return adoption.adoption_outcomes(store.snapshot())
 
 
 def compact_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +130,17 @@ def export_workspace_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events behind each workspace request to files, and give their manifest."""
     tables = scan_tables(spark, data_dir, LOOKUP_REQUESTS, WORKSPACES, AUDIT_EVENTS)
     return evidence.export_workspace_evidence(*tables, scratch_folder(spark, "evidence"))
+
+
+def _configured_database(spark: SparkSession) -> Database | None:
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    properties = {
+        key.removeprefix(JDBC_PROPERTY_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(JDBC_PROPERTY_PREFIX)
+    }
+    return Database(spark, url, properties) if url else None
+
+
+def _own_database(spark: SparkSession) -> Database:
+    return embedded_database(spark, scratch_folder(spark, "database"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import types as T
@@ -71,6 +71,10 @@ class Table:
     has_parent: bool = False
     """Whether a non-null `workspace_id` must exist in the workspace table."""
 
+    def named(self, name: str) -> Table:
+        """The same table under another name."""
+        return replace(self, name=name)
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -281,7 +285,36 @@ SAVED_SEARCHES = Table(
     ),
 )
 
+PROSE_EVENTS = Table(
+    "prose_events",
+    "Further stored events, whose payloads carry the text of documents.",
+    AUDIT_EVENTS.key,
+    AUDIT_EVENTS.fields,
+)
+
+PROSE_SEARCHES = Table(
+    "prose_searches",
+    "Standing searches of those documents.",
+    SAVED_SEARCHES.key,
+    SAVED_SEARCHES.fields,
+)
+
 CASCADING_TABLES = (PLATFORM_INTEGRATIONS, EVENT_SUBSCRIPTIONS, AUTOMATION_RULES)
 """The tables whose rows go when their workspace is deleted."""
 
 STORED_TABLES = (AUDIT_EVENTS, WORKSPACES, *CASCADING_TABLES, WORKFLOW_HISTORY)
+
+LEGACY_ROWS = Table(
+    "legacy_rows",
+    "Copies of the stored tables that no constraint has guarded, told apart by `table_name`.",
+    key=("source_row",),
+    fields=(
+        Field("source_row", Kind.BIGINT),
+        Field("table_name", Kind.TEXT),
+        *{
+            field.name: Field(field.name, field.kind, nullable=True)
+            for table in STORED_TABLES
+            for field in table.fields
+        }.values(),
+    ),
+)

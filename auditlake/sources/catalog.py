@@ -7,11 +7,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from auditlake.functions.times import as_utc
-from auditlake.schemas import STORED_TABLES, Table
+from auditlake.functions.json_numbers import tag_of, unwrapped, wrapped
+from auditlake.functions.times import as_utc, utc_day
+from auditlake.schemas import AUDIT_EVENTS, STORED_TABLES, Table
 from auditlake.session import concurrently
 from auditlake.sources.tables import scan_table, table_path, verify_schema
+from auditlake.vocabulary import PAYLOAD_FIELDS
 
 EVENT_STATISTICS_VIEW = """
 SELECT platform, event_type, event_date,
@@ -19,32 +22,59 @@ SELECT platform, event_type, event_date,
 FROM (
     SELECT platform, event_type, correlation_id, count(*) AS events,
            date_from_unix_date(int(floor(unix_seconds(timestamp) / 86400))) AS event_date
-    FROM {database}.audit_events
+    FROM {events}
     GROUP BY ALL
 )
 GROUP BY ALL
 """
 
-# Events are ranked within their second and offset by the events of later seconds, so that only
-# one row per second passes through a single task.
+# An event's rank counts the events of later days, of later seconds of its day, of later instants of
+# its second, and of its own instant with a greater id. So no window holds many events, and only one
+# row per day passes through a single task.
 RECENT_EVENTS_VIEW = """
 WITH recent AS (
-    SELECT *, unix_seconds(timestamp) AS tick, from_json(event_data,
-        'workspace_id string, jurisdiction struct<framework: string>,
-         risk_context struct<change_severity: string>', map('mode', 'PERMISSIVE')) AS payload
-    FROM {database}.audit_events
+    SELECT *, left(event_id, 18) AS id_start FROM ({recent_days})
     WHERE timestamp >= timestamp_micros(unix_micros({now}) - 7L * 86400 * 1000000)
 ),
-later AS (
-    SELECT tick, sum(count(*)) OVER (ORDER BY tick DESC) - count(*) AS events
-    FROM recent
-    GROUP BY tick
+ids AS (
+    SELECT timestamp, id_start,
+           sum(count(*)) OVER (PARTITION BY timestamp ORDER BY id_start DESC) - count(*) AS later
+    FROM recent GROUP BY timestamp, id_start
+),
+instants AS (
+    SELECT tick, timestamp, count(*) AS n,
+           sum(count(*)) OVER (PARTITION BY tick ORDER BY timestamp DESC) - count(*) AS later
+    FROM (SELECT unix_seconds(timestamp) AS tick, timestamp FROM recent) GROUP BY tick, timestamp
+),
+ticks AS (
+    SELECT day, tick, sum(n) AS events,
+           sum(sum(n)) OVER (PARTITION BY day ORDER BY tick DESC) - sum(n) AS later
+    FROM (SELECT floor(tick / 86400) AS day, tick, n FROM instants) GROUP BY day, tick
+),
+days AS (
+    SELECT day, sum(sum(events)) OVER (ORDER BY day DESC) - sum(events) AS later
+    FROM ticks GROUP BY day
 )
-SELECT event_id, event_type, platform, timestamp, correlation_id, payload.workspace_id,
-       payload.jurisdiction.framework, payload.risk_context.change_severity AS severity,
-       events + row_number() OVER (PARTITION BY tick ORDER BY timestamp DESC, event_id DESC)
+SELECT event_id, event_type, platform, timestamp, correlation_id, workspace_id, framework, severity,
+       days.later + ticks.later + instants.later + ids.later
+           + row_number() OVER (PARTITION BY timestamp, id_start ORDER BY event_id DESC)
            AS recency_rank
-FROM recent JOIN later USING (tick)
+FROM days JOIN ticks USING (day) JOIN instants USING (tick) JOIN ids USING (timestamp)
+JOIN recent USING (timestamp, id_start)
+"""
+
+FIRST_RECENT_DAY = "int(floor(unix_seconds({now}) / 86400)) - 7"
+
+# The loaded events lie in one folder per day, which the table's columns do not show. Testing the
+# file's path keeps older days from being opened; files that were inserted later are always read.
+_RECENT_FILES = """
+SELECT *, {fields} FROM (
+    SELECT *, {tag} AS tag FROM {events}
+    WHERE (try_cast(regexp_extract(_metadata.file_path, '/day=(-?[0-9]+)/[^/]*$') AS int)
+           < {first_day}) IS NOT TRUE
+) LATERAL VIEW explode(array(from_json({text},
+    'workspace_id string, jurisdiction struct<framework: string>,
+     risk_context struct<change_severity: string>'))) AS payload
 """
 
 ACTIVE_WORKSPACES_SUMMARY_VIEW = """
@@ -86,7 +116,11 @@ def create_catalog(
 
     def load(table: Table) -> None:
         folder = f"{location}/{table.name}/load-{uuid.uuid4().hex}"
-        scan_table(spark, data_dir, table).write.parquet(folder)
+        rows, layout = scan_table(spark, data_dir, table), []
+        if table is AUDIT_EVENTS:
+            rows, layout = rows.withColumn("day", F.unix_date(utc_day("timestamp"))), ["day"]
+            rows = rows.hint("rebalance", *layout)
+        rows.write.partitionBy(*layout).parquet(folder)
         _point_table_at(spark, database, table, folder)
 
     concurrently(spark, *(partial(verify, table) for table in STORED_TABLES))
@@ -97,10 +131,27 @@ def create_catalog(
 
 def register_views(spark: SparkSession, database: str, now: datetime | None = None) -> None:
     """Define the report views. Without `now`, the recent events follow the clock."""
-    clock = f"TIMESTAMP_LTZ '{as_utc(now).isoformat()}'" if now else "current_timestamp()"
-    for name, query in VIEWS.items():
-        body = query.format(database=_name(database), now=clock)
-        spark.sql(f"CREATE OR REPLACE VIEW {_name(database)}.{name} AS {body}")
+    events, clock = f"{_name(database)}.{AUDIT_EVENTS.name}", clock_sql(now)
+    fields = (
+        f"{unwrapped(f'payload.{PAYLOAD_FIELDS[name]}', 'tag')} AS {name}"
+        for name in ("workspace_id", "framework", "severity")
+    )
+    recent_days = _RECENT_FILES.format(
+        events=events,
+        first_day=FIRST_RECENT_DAY.format(now=clock),
+        tag=tag_of("event_data"),
+        text=wrapped("event_data", "tag"),
+        fields=", ".join(fields),
+    )
+    names = {"database": _name(database), "events": events, "recent_days": recent_days}
+    for view, query in VIEWS.items():
+        body = query.format(now=clock, **names)
+        spark.sql(f"CREATE OR REPLACE VIEW {_name(database)}.{view} AS {body}")
+
+
+def clock_sql(now: datetime | None) -> str:
+    """SQL for `now`, or else for the moment at which a query runs."""
+    return f"TIMESTAMP_LTZ '{as_utc(now).isoformat()}'" if now else "current_timestamp()"
 
 
 def _point_table_at(spark: SparkSession, database: str, table: Table, folder: str) -> None:
@@ -115,6 +166,7 @@ def _point_table_at(spark: SparkSession, database: str, table: Table, folder: st
     )
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet"
+        " OPTIONS (recursiveFileLookup 'true')"
         f" COMMENT {_text(table.comment)} LOCATION {_text(folder)}"
     )
 

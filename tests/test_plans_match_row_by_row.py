@@ -2,12 +2,14 @@
 
 from collections import Counter
 from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
 from auditlake.plans import configuration, routing, sql
 from auditlake.schemas import (
     AUTOMATION_RULES,
+    CASCADING_TABLES,
     EVENT_SUBSCRIPTIONS,
     PLATFORM_INTEGRATIONS,
     WORKFLOW_HISTORY,
@@ -115,3 +117,43 @@ def test_live_monitor_judges_each_event_by_the_configuration_then_in_force(spark
             slow.apply_together(waiting.pop(0))
         expected.extend(slow.actions(event))
     assert_matches(routing.monitor_live_configuration(spark, data_dir), expected)
+
+
+def test_configuration_versions_list_every_state_of_every_row(spark, data_dir, slow):
+    states, current, highest = [], {}, slow.last_id[AUTOMATION_RULES.name]
+
+    def begin(table, row, since, version):
+        origin = ("inserted", row["change_id"]) if "change_id" in row else ("stored", row["id"])
+        marks = {"table_name": table.name, "valid_from": since, "version": version}
+        states.append(row | marks | dict(zip(("origin", "origin_id"), origin)))
+        current[table.name, row["id"]] = states[-1]
+
+    def end(key, request, how):
+        current[key].update(valid_to=request["requested_at"], ended_by=how)
+        return current.pop(key)
+
+    for table in CASCADING_TABLES:
+        for row in slow.rows[table.name]:
+            begin(table, row, row.get("updated_at", row["created_at"]), 1)
+    children = {table.name: table for table in CASCADING_TABLES}
+    for (name, _), together in groupby(slow.requests, itemgetter("target_table", "statement_id")):
+        requests = list(together)
+        if name == WORKSPACES.name:
+            slow.apply_together(requests)
+            left = {(child, row["id"]) for child in children for row in slow.rows[child]}
+            for key in current.keys() - left:
+                end(key, requests[0], "cascade")
+        for request in requests if name in children else ():
+            table, when = children[name], request["requested_at"]
+            if request["change_kind"] != "insert" and (request["rule_id"] or 0) > highest:
+                request = request | {"rule_id": None}
+            row = slow.find(table, (fitting_values(table, request) or {}) | {"id": request["rule_id"]})
+            outcome = slow.apply(table, request)
+            if outcome == "inserted":
+                begin(table, slow.rows[name][-1], when, 1)
+            elif outcome == "updated":
+                begin(table, row, when, end((name, row["id"]), request, "update")["version"] + 1)
+            elif outcome == "deleted":
+                end((name, row["id"]), request, "delete")
+    assert {state.get("ended_by") for state in states} == {None, "update", "delete", "cascade"}
+    assert_matches(configuration.configuration_versions(spark, data_dir), states)

@@ -1,5 +1,6 @@
 """The search index and the English search."""
 
+import re
 from itertools import product
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from auditlake.functions import english
 from auditlake.jobs import derived
 from auditlake.operators import search
-from auditlake.schemas import AUDIT_EVENTS, SAVED_SEARCHES
+from auditlake.plans.payloads import search_prose_events
+from auditlake.schemas import AUDIT_EVENTS, PROSE_EVENTS, PROSE_SEARCHES, SAVED_SEARCHES
 from auditlake.sources.tables import scan_tables
 from tests.plain_stemmer import STEP_2, STEP_3, STEP_4, stem
-from tests.support import assert_same_rows, event, frame, records, texts, uuid
+from tests.support import assert_same_rows, event, frame, read_table, records, rows_of, texts, uuid
 
 # Words and their Porter2 stems; the first two dozen are from the algorithm's published sample.
 STEMS = """
@@ -28,6 +30,7 @@ STEMS = """
     yearly:year employer:employ technology:technolog formative:format hopefulness:hope
     sha256:sha256 v2s:v2s prüfungs:prüfung
 """
+PATH = "/law/gdpr.html?v=2"
 
 
 def test_words_get_their_published_stems(spark):
@@ -54,6 +57,13 @@ def test_the_stemmer_agrees_with_the_published_steps_on_made_up_words(spark):
         ("mail ann@example.org, see example.org", "mail ann@example.org see example.org"),
         ("1.5 -3 8.3.0 /etc/hosts", "1.5 -3 8.3.0 /etc/hosts"),
         ("<b>bold</b> &amp; done.", "bold done"),
+        ('<a href=\\"/x\\" rel=\'me\' id=7>link</a><br/>', "link"),
+        ("age <limit, encryption required, size > 5", "age limit encryption required size 5"),
+        ("age <limit so encrypt when size > 5", "age limit encrypt size 5"),
+        ('{"x": "risk <high", "y": "encrypt", "z": "2 > 1"}', "x risk high y encrypt z 2 1"),
+        ("https://example.org/law/gdpr.html?v=2", f"example.org{PATH} example.org {PATH}"),
+        ("http://example.org:8080/a", "example.org:8080/a example.org:8080 /a"),
+        ("see https://example.org/ today", "see example.org today"),
     ],
 )
 def test_english_tokens(spark, text, expected):
@@ -93,6 +103,32 @@ def test_english_search_equals_stemming_every_word(spark, data_dir):
     assert_same_rows(records(found), expected)
 
 
+def test_documents_are_found_by_other_forms_of_a_word(spark, sample_dir):
+    events = read_table(sample_dir, PROSE_EVENTS)
+    found = records(search_prose_events(spark, sample_dir))
+    checked = 0
+    for asked in read_table(sample_dir, PROSE_SEARCHES):
+        word = (asked["search_text"] or "").lower()
+        if asked["search_mode"] == "words" and word.isalpha() and word not in english.STOP_WORDS:
+            plain = {
+                row["event_id"]
+                for row in events
+                for held in set(re.findall(rf"(?<= ){word[:2]}[a-z]*(?= )", row["event_data"]))
+                if stem(held) == stem(word) and held not in english.STOP_WORDS
+            }
+            assert plain <= {r["event_id"] for r in found if r["search_id"] == asked["search_id"]}
+            checked += len(plain)
+    assert checked > 100
+
+
+def test_fuzzy_search_gives_each_event_its_closest_word(spark):
+    summaries = ["audit audit auditor", "auditor", "edit", "au"]
+    events = [event(n, payload={"s": text}) for n, text in enumerate(summaries)]
+    searches = frame(spark, SAVED_SEARCHES, [{"search_id": 1, "search_text": "AUDT"}])
+    found = search.fuzzy_search_events(searches, frame(spark, AUDIT_EVENTS, events))
+    assert rows_of(found) == [(1, 0, "audit", 3 / 8), (1, 1, "auditor", 3 / 10), (1, 3, "au", 2 / 6)]
+
+
 def test_the_index_grows_without_doubles_and_answers_like_a_scan(spark, awkward_dir, store):
     searches, events = scan_tables(spark, awkward_dir, SAVED_SEARCHES, AUDIT_EVENTS)
     for part in (events.where("id < 900"), events.where("id > 600"), events):

@@ -5,14 +5,33 @@ from pathlib import Path
 
 import pytest
 
+from auditlake.jobs import ingest
 from auditlake.jobs.evidence import export_workspace_evidence
 from auditlake.plans import reports, sql, storage
 from auditlake.plans.common import now
-from auditlake.schemas import AUDIT_EVENTS, LOOKUP_REQUESTS, WORKSPACES
+from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, LOOKUP_REQUESTS, STORED_TABLES, WORKSPACES
 from auditlake.sources import catalog
-from auditlake.sources.database import Database, DatabaseUnavailable, embedded_database
+from auditlake.sources.database import (
+    Database,
+    DatabaseUnavailable,
+    create_embedded_table,
+    embedded_database,
+)
+from auditlake.sources.feeds import Feed
 from auditlake.sources.tables import SchemaMismatch, read_checked, scan_tables
-from tests.support import assert_same_rows, event, frame, read_table, records, run_sql
+from auditlake.streaming.consumer import start_database_consumer
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    message,
+    read_table,
+    records,
+    rows_of,
+    run_sql,
+    write_table,
+)
 
 
 def test_the_views_equal_their_reports_and_follow_the_tables(spark, awkward_dir, tmp_path):
@@ -52,6 +71,41 @@ def test_a_repeated_transfer_adds_only_what_is_missing(spark, tmp_path, instants
         assert_same_rows(records(database.read(AUDIT_EVENTS)), records(events))
 
 
+def test_the_recent_events_view_opens_no_file_of_an_older_day(spark, tmp_path):
+    for table in STORED_TABLES:
+        rows = [event(1), event(20 * 24 * 60, payload='{"workspace_id": 0.0005}')]
+        write_table(tmp_path, table, rows if table is AUDIT_EVENTS else [])
+    catalog.create_catalog(spark, tmp_path, "pruned", str(tmp_path / "db"), at(20 * 24 * 60))
+    # The older day's file is damaged on purpose, so opening it would fail the query.
+    min((tmp_path / "db" / "audit_events").rglob("*.parquet")).write_bytes(b"damaged")
+    assert rows_of(spark.table("pruned.recent_events"), "workspace_id") == [("0.0005",)]
+
+
+def test_the_consumer_fills_an_existing_table_once(spark, store, tmp_path):
+    database, table = embedded_database(spark, str(tmp_path / "db")), AUDIT_EVENTS.named("trail")
+    topic = Feed(spark, str(tmp_path / "topic"), BUS_MESSAGES.schema)
+    database.execute("CREATE TABLE narrow (id BIGINT)")
+    for name, complaint in [("trail", "no table trail"), ("narrow", "lacks event_id")]:
+        with pytest.raises(SchemaMismatch, match=complaint):
+            start_database_consumer(topic.stream(), database, name, store)
+
+    create_embedded_table(database, table, first_id=50)
+    database.copy(frame(spark, AUDIT_EVENTS, [event(1)]), table)
+    topic.add(frame(spark, BUS_MESSAGES, [message(1), message(2), message(2), message(3, "{")]))
+    for name in ("first", "without its progress"):
+        start_database_consumer(topic.stream(), database, "trail", store, name=name).awaitTermination()
+        assert rows_of(database.read(table), "id", "event_id") == [(1, 1), (50, 2)]
+        assert ingest.counters(store.snapshot())["stored"] == 1
+
+
+def test_a_database_gains_what_the_log_would(spark, awkward_dir):
+    result = storage.consume_to_database(spark, awkward_dir)
+    expected = run_sql(awkward_dir, sql.statement("audit_consumer")).drop_columns("id")
+    assert_same_rows(records(result.where("is_new").drop("id", "is_new")), expected.to_pylist())
+    earlier = records(result.where("NOT is_new").drop("is_new"))
+    assert_same_rows(earlier, read_table(awkward_dir, AUDIT_EVENTS))
+
+
 def test_an_unreachable_database_fails_clearly_without_showing_its_url(spark):
     # The password is made up for this test.
     database = Database(spark, "jdbc:unknown:db?password=made-up")
