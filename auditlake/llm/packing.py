@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from auditlake.llm.batches import in_chunks, offsets_of
 from auditlake.llm.bin_completion import complete_bins
 from auditlake.llm.documents import whole_text
-from auditlake.llm.tokenizing import Encoder
+from auditlake.llm.tokenizing import Encoder, merge_ranks
 from auditlake.operators.ordering import over_groups, row_number
 from auditlake.session import stage
 
@@ -74,12 +74,13 @@ def cut_pieces(
     `ids_crc32` (over little-endian 32-bit ids), the document's `place` in `docs` and, unless only
     the layout is wanted, the `ids`. Executors do not need the file at `tokenizer_path`.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    definition = Path(tokenizer_path).read_text("utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in in_chunks(batches):
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder(*tokenizer.value)
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_token).astype("<u4", copy=False)
             pieces = _pieces(batch, ids, np.diff(offsets) + 1, sequence_tokens)

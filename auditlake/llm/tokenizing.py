@@ -1,21 +1,30 @@
-"""Token ids from a `tokenizers` file, with each distinct word encoded only once per task."""
+"""The token ids that a `tokenizers` file defines, several times faster than that library gives them.
+
+A plain byte-level BPE encodes each word on its own. So a batch of text is cut into words, each
+distinct word is encoded once, and `tiktoken` does the merging with the file's own vocabulary. Any
+other kind of tokenizer, and any word on which the two libraries might differ, goes to `tokenizers`.
+"""
 
 from __future__ import annotations
 
+import json
 import string
-from array import array
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from auditlake.llm.batches import utf8_bytes
 
-REMEMBERED_BYTES = 128 * 2**20
-"""Roughly how much memory a task spends on words that it has encoded, before it starts afresh."""
+# How byte-level pre-tokenization splits text, and the bytes that its vocabulary shows as they are.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_ENTRY_BYTES = 160
+_LONGEST_PLAIN_WORD = 1000
+_DIVIDER, _DIVIDER_ID = "\0", 2**32 - 1
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -29,53 +38,90 @@ _IS_PUNCTUATION = _byte_set(string.punctuation.encode())
 _MAY_START_SPACE = _byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
 
 
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if always merging to the lowest id is what the tokenizer does.
+
+    That holds for a plain byte-level BPE whose ids follow its merges, provided that the merges
+    lead from each token's bytes to that token.
+    """
+    parts = json.loads(definition)
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    is_plain = (
+        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (parts["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, options)))
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+    if not is_plain:
+        return None
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    byte_of = {chr(b): b for b in _VISIBLE_BYTES} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, tokenize = model["vocab"], Tokenizer.from_str(definition).model.tokenize
+    is_in_order = merged == sorted(set(merged), key=ids.get) and byte_of.keys() <= ids.keys()
+    if not is_in_order or any(len(tokenize(token)) > 1 for token in merged):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
+
+
 class Encoder:
-    """Gives the ids that the tokenizer defined by the JSON text `definition` gives.
+    """Encodes by the JSON text `definition`, of which `ranks` are the `merge_ranks`.
 
     No special tokens are added, and their names in a text are ordinary text.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        splitter = tokenizer.pre_tokenizer
-        self._splits_at_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        self._definition = definition
+        self._by_rank = ranks and tiktoken.Encoding(
+            "ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_DIVIDER: _DIVIDER_ID}
         )
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets around each text's ids."""
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
-        if self._splits_at_words:
+        if self._by_rank:
             _mark_word_edges(data, is_cut)
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        encoded = words.dictionary_encode()
-        distinct = self._ids_of(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, edges = utf8_bytes(distinct.take(encoded.indices))
+        words = words.dictionary_encode()
+        ids, edges = utf8_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(np.uint32), edges[np.searchsorted(cuts, offsets)] // 4
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-        for place, word, encoding in zip(missing, new_words, encodings):
-            found[place] = self._known[word] = array("I", encoding.ids).tobytes()
-        self._known_bytes += _ENTRY_BYTES * len(new_words) + 3 * sum(map(len, new_words))
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as the bytes of 32-bit integers."""
+        # Characters that are new to Unicode, which the libraries may class differently, do not
+        # count as printable.
+        is_plain = np.array(pc.utf8_is_printable(pc.ascii_trim_whitespace(words)))
+        is_plain &= np.array(pc.binary_length(words)) <= _LONGEST_PLAIN_WORD * bool(self._by_rank)
+        others = (
+            np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "u4").tobytes()
+            for word in words.filter(~is_plain).to_pylist()
+        )
+        parts = [pa.array(others, pa.large_binary())]
+        if is_plain.any():
+            parts.append(self._merge_by_rank(words.filter(is_plain)))
+        return pa.concat_arrays(parts).take(np.argsort(is_plain, stable=True).argsort(stable=True))
+
+    def _merge_by_rank(self, words: pa.Array) -> pa.Array:
+        """Encode all `words` in one call, kept apart by a special token that none can hold."""
+        text = _DIVIDER.join(["", *words.to_numpy(zero_copy_only=False), ""])
+        ids = self._by_rank.encode_to_numpy(text, allowed_special="all")
+        dividers = np.flatnonzero(ids == _DIVIDER_ID)
+        buffers = 4 * (dividers - np.arange(len(dividers))), np.delete(ids, dividers)
+        return pa.Array.from_buffers(
+            pa.large_binary(), len(words), [None, *map(pa.py_buffer, buffers)]
+        )
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
 
 
 def _mark_word_edges(data: np.ndarray, is_cut: np.ndarray) -> None:
