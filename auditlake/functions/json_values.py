@@ -129,8 +129,8 @@ def with_strict_object(frame: DataFrame, source: str, keys: Sequence[str]) -> Da
     parsed in a list, between two items that hold its SHA-256. It cannot write those itself, so if
     it ends the list, starts another or adds an item, the three are not found side by side.
     """
-    seal = f"""'{{"{_SEAL}":"', _seal, '"}}'"""
-    sealed = f"""concat('{{"items":[', {seal}, ',', {wrapped(source, "_tag")}, ',', {seal}, ']}}')"""
+    seal, text = f"""'{{"{_SEAL}":"', _seal, '"}}'""", wrapped(source, "_tag")
+    sealed = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
     item = _schema({key: {} for key in (*keys, _SEAL)})
     schema = T.StructType().add("items", T.ArrayType(item)).add(_FAULT, "string")
     seals = " AND ".join(f"get(_parsed.items, {n}).`{_SEAL}` = _seal" for n in (0, 2))

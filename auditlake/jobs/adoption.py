@@ -31,10 +31,11 @@ def adopt_tables(store: Store, sources: Mapping[str, DataFrame]) -> None:
         if pending.marks.get(_DONE):
             return
         if any(map(pending.has, [*LOG_TABLES, *(table.name for table in STORED_TABLES)])):
-            raise ValueError(f"{store.root} already holds tables, and only an empty store can adopt")
+            raise ValueError(f"{store.root} holds tables, and only an empty store can adopt")
         for has_parent in (False, True):
             tables = [table for table in STORED_TABLES if table.has_parent == has_parent]
-            concurrently(store.spark, *(partial(_adopt, pending, t, sources[t.name]) for t in tables))
+            steps = (partial(_adopt, pending, table, sources[table.name]) for table in tables)
+            concurrently(store.spark, *steps)
         pending.marks[_DONE] = True
 
 

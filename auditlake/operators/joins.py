@@ -102,7 +102,7 @@ def fan_out_join(probes: DataFrame, targets: DataFrame, keys: Sequence[str], by:
 
 
 def _lanes(probes: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per crowded key, the lanes of each side that make its tiles as nearly square as they can be."""
+    """Per crowded key, the lanes of each side that make its tiles most nearly square."""
     spark = probes.sparkSession
     tiles = task_count(spark) * TILES_PER_TASK
     side = f"""greatest({LANE_ROWS.value(spark)}, sqrt(double(_probes) * _crowd / {tiles}),

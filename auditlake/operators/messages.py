@@ -77,7 +77,8 @@ def set_aside(checked: DataFrame) -> tuple[DataFrame, int]:
 
     The steps that follow then parse nothing again, and read the payloads only to store them.
     """
-    return stage_and_measure(checked.withColumn("copy", F.monotonically_increasing_id()), "count(*)")
+    numbered = checked.withColumn("copy", F.monotonically_increasing_id())
+    return stage_and_measure(numbered, "count(*)")
 
 
 def accepted_messages(checked: DataFrame, stored: DataFrame) -> DataFrame:

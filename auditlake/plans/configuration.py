@@ -143,11 +143,11 @@ def configuration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     parts = concurrently(spark, *(partial(versions, table) for table in CASCADING_TABLES))
-    columns = """table_name origin origin_id version valid_from valid_to ended_by workspace_id enabled
-        platform event_type configuration last_sync filters rule_name conditions actions priority"""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
-        columns.split()
-    )
+    marks = ["table_name", "origin", "origin_id", "version", *timeline.VALIDITY, "ended_by"]
+    shared = ["workspace_id", "enabled", "platform", "event_type"]
+    own = [f.name for table in CASCADING_TABLES for f in table.writable if f.name not in shared]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.select(*marks, *shared, *own)
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.sources.files import Folder
+
 REQUIRED_SETTINGS = {
     # The last of a repeated JSON key counts; by default such a text would not parse at all.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -59,6 +62,8 @@ BROADCAST_IDS = Threshold("spark.auditlake.broadcastIds", 500_000)
 REPLAY_BATCHES = Threshold("spark.auditlake.replayBatches", 2)
 """The number of micro-batches in which a stored table is played through a streaming job."""
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -142,9 +147,24 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
     frame.write.parquet(folder)
+    if (made := _staged.get()) is not None:
+        made.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def staging(spark: SparkSession, *, keep: bool) -> Iterator[None]:
+    """Decide whether the folders that `stage` makes during a block are kept when it ends."""
+    made: list[str] = []
+    outer = _staged.set(None if keep else made)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 def stage_and_measure(frame: DataFrame, *aggregates: str) -> tuple:
     """`stage`, followed by the values of SQL `aggregates` over the rows, from the same pass."""
     seen = Observation()
@@ -154,12 +174,13 @@ def stage_and_measure(frame: DataFrame, *aggregates: str) -> tuple:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where Spark's own choice, by the size of the input, would not do."""
+    """How many tasks to ask for where Spark, going by the input's size, would take too few."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -25,6 +25,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._folder)
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the caller has just made."""
+        self._files.delete(self._folder, True)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

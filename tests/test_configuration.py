@@ -71,7 +71,9 @@ def test_chains_of_overlapping_statements_alternate(spark, chains, length):
 def test_statements_with_random_keys_fail_as_if_run_one_by_one(spark, as_if_large):
     dice, taken, claims, expected = random.Random(5), set(), [], []
     for statement in range(600):
-        keys = set(dice.sample(range(700), dice.randint(1, 3))) | {min(statement % 3, 1) * -statement}
+        keys = set(dice.sample(range(700), dice.randint(1, 3)))
+        if statement % 3 == 0:
+            keys.add(-1)
         claims += [(statement, key, None) for key in keys]
         if taken.isdisjoint(keys):
             taken |= keys
@@ -90,9 +92,7 @@ def test_a_statement_sent_over_time_has_one_outcome_however_it_is_cut(store, bat
         workflow_history=[{"id": 1, "workflow_id": "wf", "workspace_id": "ws2"}],
     )
     for batch in batches:
-        rows = [
-            request(n, WORKSPACES, "delete", {"workspace_id": f"ws{n}"}, statement_id=1) for n in batch
-        ]
+        rows = [request(n, WORKSPACES, "delete", workspace(n), statement_id=1) for n in batch]
         with store.transaction() as pending:
             configuration.apply_in_time_order(pending, frame(store.spark, CHANGE_REQUESTS, rows))
     assert column(store.read(WORKSPACES.name), "workspace_id", "id") == ["ws2"]
@@ -102,9 +102,9 @@ def test_a_table_without_requests_is_not_merged(spark, store):
     store_tables(store, workspaces=[workspace(1)], platform_integrations=[], automation_rules=[])
     link = request(1, PLATFORM_INTEGRATIONS, "insert", {"workspace_id": "ws1", "platform": "scan"})
     for rows, written in [([], set()), ([link], {"platform_integrations", configuration.OUTCOMES})]:
-        before = store.snapshot().folders()
+        before, requests = store.snapshot().folders(), frame(spark, CHANGE_REQUESTS, rows)
         with store.transaction() as pending:
-            versions = configuration.apply_in_time_order(pending, frame(spark, CHANGE_REQUESTS, rows))
+            versions = configuration.apply_in_time_order(pending, requests)
         after = store.snapshot().folders()
         assert {name for name in after if after[name] != before.get(name)} == written
         assert [table.count() for table in versions.values()] == [1, len(rows), 0]

@@ -54,7 +54,8 @@ def plain_lists(events, requests, hits, now):
 
 
 def test_the_plan_lists_what_was_in_the_log_at_each_moment(spark, awkward_dir):
-    old, new = read_table(awkward_dir, AUDIT_EVENTS), records(bus.audit_consumer(spark, awkward_dir))
+    old = read_table(awkward_dir, AUDIT_EVENTS)
+    new = records(bus.audit_consumer(spark, awkward_dir))
     searches = scan_table(spark, awkward_dir, SAVED_SEARCHES).where("search_mode = 'words'")
     hits = records(search_events(searches, frame(spark, AUDIT_EVENTS, old + new)))
     result, expected = bus.live_log_reports(spark, awkward_dir), []
@@ -71,13 +72,14 @@ def test_views_skip_old_days_and_searches_read_only_what_the_index_lacks(spark,
     write_table(tmp_path, SAVED_SEARCHES, [search])
 
     def found_after(*minutes, index):
+        sent = [message(minute, summary="leak") for minute in minutes]
         with store.transaction() as pending:
-            ingest.ingest(pending, frame(spark, BUS_MESSAGES, [message(n, a="leak") for n in minutes]))
+            ingest.ingest(pending, frame(spark, BUS_MESSAGES, sent))
             if index:
                 derived.extend_search_index(pending, audit_log.read(pending))
         with overridden(spark, {payloads.INDEX_STORE_SETTING: store.root}):
             found = payloads.search_indexed_events(spark, tmp_path)
-        return [number for number, in rows_of(found, "event_id")], "event_data" in physical_plan(found)
+        return [row[0] for row in rows_of(found, "event_id")], "event_data" in physical_plan(found)
 
     assert found_after(1, 9 * DAY, index=True) == ([1, 9 * DAY], False)
     assert found_after(10 * DAY, index=False) == ([1, 9 * DAY, 10 * DAY], True)

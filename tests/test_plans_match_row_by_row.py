@@ -147,7 +147,8 @@ def test_configuration_versions_list_every_state_of_every_row(spark, data_dir, s
             table, when = children[name], request["requested_at"]
             if request["change_kind"] != "insert" and (request["rule_id"] or 0) > highest:
                 request = request | {"rule_id": None}
-            row = slow.find(table, (fitting_values(table, request) or {}) | {"id": request["rule_id"]})
+            values = fitting_values(table, request) or {}
+            row = slow.find(table, values | {"id": request["rule_id"]})
             outcome = slow.apply(table, request)
             if outcome == "inserted":
                 begin(table, slow.rows[name][-1], when, 1)

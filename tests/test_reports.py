@@ -158,8 +158,9 @@ def test_posture_counts_from_thirty_days_ago_up_to_but_not_including_now(spark):
     since = T0 - timedelta(days=30)
 
     def own(number, kind, time, framework=None, severity=None):
-        scope = {"jurisdiction": {"framework": framework}, "risk_context": {"change_severity": severity}}
-        return event(number, kind, scope | {"workspace_id": "ws1"}, timestamp=time)
+        scope = {"workspace_id": "ws1", "jurisdiction": {"framework": framework}}
+        risk = {"risk_context": {"change_severity": severity}}
+        return event(number, kind, scope | risk, timestamp=time)
 
     events = [
         own(1, "AuditCompleted", since, "GDPR"),

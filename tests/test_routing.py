@@ -112,7 +112,7 @@ def test_each_event_is_either_routed_or_explained(log_and_workspaces, subscripti
     ]
 
 
-def test_rules_fire_in_order_and_act_on_connected_platforms(log_and_workspaces, rules, integrations):
+def test_rules_fire_in_order_and_act_where_connected(log_and_workspaces, rules, integrations):
     fired = routing.evaluate_rules(*log_and_workspaces, rules)
     ranks = rows_of(fired, "event_id", "rule_id", "rule_rank")
     assert ranks == [(1, 1, 2), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
@@ -150,7 +150,8 @@ def test_what_fires_does_not_depend_on_the_paths_of_other_workspaces(spark, othe
         ("quoted", '{"a": 1}'),
         ("twice.b", "2"),
     ]
-    silent = [("details.rate", "5.0E-4"), ("Details.rate", "0.0005"), ("a.b", "x"), ("none", "null")]
+    silent = [("details.rate", "5.0E-4"), ("Details.rate", "0.0005")]
+    silent += [("a.b", "x"), ("none", "null")]
     silent += [(f"{key}.a", "1") for key in ("quoted", "escaped", "list", "twice")]
     own = [json.dumps({path: [value]}) for path, value in firing + silent]
     others = [json.dumps({f"{deep}.{n}": ["x"]}) for n in range(other_paths)]
@@ -168,7 +169,7 @@ def test_what_fires_does_not_depend_on_the_paths_of_other_workspaces(spark, othe
 def test_a_crowded_region_is_spread_under_default_settings(spark, name):
     def many(table, count, row, *own):
         names = [expression.split()[-1] for expression in own]
-        numbered = frame(spark, table, [row]).selectExpr("*", f"explode(sequence(1L, {count})) AS n")
+        numbered = frame(spark, table, [row]).selectExpr("*", f"explode(sequence(1L, {count})) n")
         return numbered.drop(*names).selectExpr("*", *own).select(table.columns)
 
     numbered = ("n AS id", "concat('ws', n) AS workspace_id")

@@ -126,7 +126,8 @@ def test_fuzzy_search_gives_each_event_its_closest_word(spark):
     events = [event(n, payload={"s": text}) for n, text in enumerate(summaries)]
     searches = frame(spark, SAVED_SEARCHES, [{"search_id": 1, "search_text": "AUDT"}])
     found = search.fuzzy_search_events(searches, frame(spark, AUDIT_EVENTS, events))
-    assert rows_of(found) == [(1, 0, "audit", 3 / 8), (1, 1, "auditor", 3 / 10), (1, 3, "au", 2 / 6)]
+    closest = rows_of(found.drop("search_id"))
+    assert closest == [(0, "audit", 3 / 8), (1, "auditor", 3 / 10), (3, "au", 2 / 6)]
 
 
 def test_the_index_grows_without_doubles_and_answers_like_a_scan(spark, awkward_dir, store):

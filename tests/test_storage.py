@@ -93,7 +93,8 @@ def test_the_consumer_fills_an_existing_table_once(spark, store, tmp_path):
     database.copy(frame(spark, AUDIT_EVENTS, [event(1)]), table)
     topic.add(frame(spark, BUS_MESSAGES, [message(1), message(2), message(2), message(3, "{")]))
     for name in ("first", "without its progress"):
-        start_database_consumer(topic.stream(), database, "trail", store, name=name).awaitTermination()
+        consumer = start_database_consumer(topic.stream(), database, "trail", store, name=name)
+        consumer.awaitTermination()
         assert rows_of(database.read(table), "id", "event_id") == [(1, 1), (50, 2)]
         assert ingest.counters(store.snapshot())["stored"] == 1
 

@@ -1,12 +1,14 @@
 """Streaming jobs stop, crash and resume without losing or repeating anything."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from auditlake.jobs import ingest
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
+from auditlake.session import shared_folder
 from auditlake.sources import audit_log
 from auditlake.sources.feeds import Feed
 from auditlake.streaming import bursts, deadlines, deliveries, monitor, runner, tracker
@@ -70,6 +72,14 @@ def test_the_consumer_survives_crashes_before_and_after_its_commit(topic, store)
     assert ingest.counters(state)["received"] == 6
 
 
+def test_a_batch_leaves_no_staged_rows_behind(spark, topic, store):
+    scratch = Path(shared_folder(spark), "auditlake")
+    before = set(scratch.glob("stage-*"))
+    start_audit_consumer(topic.after(message(1)), store).awaitTermination()
+    assert set(scratch.glob("stage-*")) == before
+    assert audit_log.read(store.snapshot()).count() == 1
+
+
 def test_a_job_with_an_interval_keeps_running_and_reports_each_batch(topic, store):
     reported = []
     schedule = Schedule(timedelta(milliseconds=50), lambda state: reported.append(state.version))
