@@ -22,8 +22,8 @@ _DRAWS = 2**53
 
 
 def whole_text() -> Column:
-    """The `text` column, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+    """The `text` column, with null read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def identity(docs: DataFrame) -> Column:

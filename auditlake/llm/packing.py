@@ -29,7 +29,7 @@ from auditlake.llm.bin_completion import complete_bins
 from auditlake.llm.documents import whole_text
 from auditlake.llm.tokenizing import Encoder, merge_ranks
 from auditlake.operators.ordering import over_groups, row_number
-from auditlake.session import stage
+from auditlake.session import stage, task_count
 
 SEQUENCE_TOKENS = 2048
 
@@ -114,7 +114,7 @@ def pack_pieces(
         )
 
     # Pieces are small and packing them is slow, so the tasks must not be merged by their size.
-    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(pools, task_count(pieces.sparkSession))
     dealt = pooled.drop("place").repartition(max(tasks, 1), "first_id")
     return dealt.groupBy("first_id").applyInArrow(pack, schema)
 

@@ -44,7 +44,7 @@ def _email(match: re.Match[str], permute: Permute) -> str:
     alphabets = [_alphabet(character) for character in name]
     folded = [c.lower() if c.isascii() else c for c in name]
     changed = _permute_parts(folded, alphabets, permute, "email")
-    cased = (new.upper() if old in string.ascii_uppercase else new for old, new in zip(name, changed))
+    cased = (new.upper() if "A" <= old <= "Z" else new for old, new in zip(name, changed))
     return f"{''.join(cased)}.{top_level}"
 
 
@@ -158,7 +158,7 @@ def _iban_check(country: str, account: str) -> str:
 
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
-_CARD = r"[1-9]\d{3}(?:\d{9,15}|(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5}))"
+_CARD = r"[1-9]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]|\+1)?(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4})"
 _INTERNATIONAL = r"\+(?:1|7|[2-9]\d)(?P<number>(?:[ .()-]{0,2}\d){6,13})"
 

@@ -121,7 +121,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> Chain:
-    """A chain over the two categories that `labels` marks: spam, which is low quality, and toxic."""
+    """A chain over the categories that `labels` marks: spam, which is low quality, then toxic."""
     labels = read_table(spark, data_dir, "labels")
     categories = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
     return fit_toxicity(read_spread(spark, data_dir, "documents"), categories, ["spam", "toxic"])

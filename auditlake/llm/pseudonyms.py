@@ -60,7 +60,7 @@ def with_pseudonyms(
         kind = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
         return pa.array(results, kind, size=len(texts))
 
-    return rewrite(text)
+    return rewrite(F.make_valid_utf8(text))
 
 
 def replace_values(
@@ -81,13 +81,16 @@ def _values(
     text: str, formats: Sequence[Format], keyed: Permute
 ) -> Iterator[tuple[int, int, str, str]]:
     """The valid values in order, none overlapping: their start, end, kind and pseudonym."""
-    is_taken = bytearray(len(text))
+    is_taken, searched = bytearray(len(text)), 0
     for clue in _CLUE.finditer(text):
-        found = []
+        found, first = [], max(searched, clue.start() - _MOST_BEFORE_CLUE)
+        searched = clue.end()
         for known in formats:
-            for match in known.pattern.finditer(text, clue.start() - _MOST_BEFORE_CLUE, clue.end()):
+            place = first
+            while match := known.pattern.search(text, place, searched):
                 start, end = match.span()
+                place = start + 1
                 if not any(is_taken[start:end]) and (pseudonym := known.rewrite(match, keyed)):
-                    is_taken[start:end] = b"\1" * (end - start)
+                    is_taken[start:end], place = b"\1" * (end - start), end
                     found.append((start, end, known.kind, pseudonym))
         yield from sorted(found)

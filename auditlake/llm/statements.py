@@ -2,7 +2,8 @@
 
 EXACT_COPIES = r"""
 WITH hashed AS (
-    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
+    SELECT doc_id,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
     FROM documents
 )
 SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

@@ -1,4 +1,4 @@
-"""The token ids that a `tokenizers` file defines, several times faster than that library gives them.
+"""The token ids that a `tokenizers` file defines, at a fraction of that library's cost.
 
 A plain byte-level BPE encodes each word on its own. So a batch of text is cut into words, each
 distinct word is encoded once, and `tiktoken` does the merging with the file's own vocabulary. Any
@@ -50,7 +50,8 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
     is_plain = (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
-        and not (parts["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, options)))
+        and not (parts["normalizer"] or splitter["add_prefix_space"])
+        and not any(map(model.get, options))
         and all(token["special"] for token in parts["added_tokens"])
     )
     if not is_plain:

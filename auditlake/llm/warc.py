@@ -31,7 +31,7 @@ from auditlake.llm.batches import in_chunks
 from auditlake.llm.seekable import SeekableReader, SeekableWriter
 from auditlake.llm.warc_records import RECORD_SCHEMA, Page, format_record, parse_records
 from auditlake.operators.joins import join_lookup
-from auditlake.session import stage
+from auditlake.session import stage, task_count
 from auditlake.sources.files import Folder
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
@@ -93,10 +93,9 @@ class Archive:
                         yield _batch(chain.from_iterable(map(parse_records, parts)), schema)
 
         # An extent is a few bytes that stand for megabytes, so tasks must not be merged by size.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
             extents.select("bundle", "frame", "offset", "length")
-            .repartition(tasks, "bundle", F.expr(f"frame div {_FRAMES_PER_READ}"))
+            .repartition(task_count(self.spark), "bundle", F.expr(f"frame div {_FRAMES_PER_READ}"))
             .sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(read, RECORD_SCHEMA)
         )
@@ -155,9 +154,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .select("page_id", "digest", "original")
         .distinct()
     )
-    return pages.join(revisits, ["page_id", "digest"], "left").selectExpr(
-        "page_id", "url", "payload", "original.page_id AS refers_to", "original.url AS refers_to_url"
-    )
+    columns = ("page_id", "url", "payload", "original.*")
+    return pages.join(revisits, ["page_id", "digest"], "left").select(*columns).toDF(*Page._fields)
 
 
 def _frames(pages: Iterable[Page], date: str, frame_bytes: int) -> Iterator[tuple[bytes, list]]:

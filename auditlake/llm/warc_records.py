@@ -66,8 +66,9 @@ def format_record(page: Page, date: str) -> tuple[str, bytes]:
     if page.refers_to is None:
         block += page.payload
     else:
+        original_id = _record_id(page.refers_to, page.refers_to_url, digest, date)
         fields["WARC-Profile"] = REVISIT_PROFILE
-        fields["WARC-Refers-To"] = f"<{_record_id(page.refers_to, page.refers_to_url, digest, date)}>"
+        fields["WARC-Refers-To"] = f"<{original_id}>"
         fields["WARC-Refers-To-Target-URI"] = _uri(page.refers_to_url)
         fields["WARC-Refers-To-Date"] = date
         fields["WARC-Refers-To-Page-ID"] = page.refers_to

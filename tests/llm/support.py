@@ -13,8 +13,8 @@ ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for columns of their own.
-CLASHING = """identity group first size count key row rows length word mask fingerprint node position
-    positions score labels terms rank piece place learn kept keep_id text_sha256 spans""".split()
+CLASHING = """identity group first size count key row rows length word mask fingerprint node
+    position positions score labels terms rank piece place learn keep_id text_sha256""".split()
 
 
 def prose(seed, words=40):

@@ -55,7 +55,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("labels", [[], [(1, None), (None, 1)], [(1, 1), (1, 0), (6, 0), (7, 1)]])
 def test_odd_rows_get_scores_whatever_the_labels(spark, labels):
     docs, table = corpus(spark, ODD_ROWS), spark.createDataFrame(labels, "doc_id long, quality int")
-    forest, chain = quality.fit_quality(docs, table), toxicity.fit_toxicity(docs, table, ["quality"])
+    forest = quality.fit_quality(docs, table)
+    chain = toxicity.fit_toxicity(docs, table, ["quality"])
     columns = quality.quality_score(forest), chain.probabilities()["quality"]
     scores = np.array(tuples(docs, *columns))
     assert scores.shape == (len(ODD_ROWS), 2) and ((0 < scores) & (scores < 1)).all()

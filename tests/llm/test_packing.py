@@ -60,7 +60,8 @@ def fewest_bins(sizes, capacity):
     """Dynamic programming over subsets: the fewest bins, and the least load of the last."""
     best = [(0, capacity)]
     for subset in range(1, 2 ** len(sizes)):
-        options = [(*best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1]
+        members = [n for n in range(len(sizes)) if subset >> n & 1]
+        options = [(*best[subset ^ 1 << n], sizes[n]) for n in members]
         best.append(min((b, x + s) if x + s <= capacity else (b + 1, s) for b, x, s in options))
     return best[-1][0]
 
@@ -107,7 +108,8 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark, as_if_large):
     rows = [*ODD_ROWS, (40, " a" * 255), (41, " a" * 256), (42, " a" * 511)]
     packed = packing.pack_documents(corpus(spark, rows), tokenizer_path(), 0, 256, pool_pieces=50)
     pieces, expected = records(packed), Counter(plain_pieces(rows, 256))
-    assert Counter((p["doc_id"], p["piece"], p["start"], tuple(p["ids"])) for p in pieces) == expected
+    found = Counter((p["doc_id"], p["piece"], p["start"], tuple(p["ids"])) for p in pieces)
+    assert found == expected
     assert_gapless(pieces, 256)
     unpacked = Counter()
     for sequence in records(packing.sequences(packed)):

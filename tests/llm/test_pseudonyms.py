@@ -94,6 +94,11 @@ def test_what_is_no_valid_value_is_left_alone(text):
     assert rewrite(text) == (text, [])
 
 
+def test_an_invalid_match_does_not_hide_a_valid_one_that_it_overlaps():
+    changed, spans = rewrite("2024 4111 1111 1111 1111 from 192.0.2.17\nline 2")
+    assert spans == [("card", 5, 19), ("ipv4", 30, 10)] and changed.endswith("\nline 2")
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(list(VALUES)) | st.ip_addresses(v=4).map(str) | st.emails()))
 def test_any_list_of_values_is_restored(values):

@@ -63,11 +63,12 @@ def test_most_candidates_are_not_sent_to_most_groups(spark):
 def test_a_hot_cell_is_cut_into_tiles(spark):
     rows = table(spark, [(n, [7, 7]) for n in range(600)])
     for side, size in zip(voronoi.tile_join(rows, rows, 6, SMALL_TILES), (12, 60)):
-        assert side.groupBy("group", "block", "shard").count().agg(F.max("count")).first()[0] <= 2 * size
+        tiles = side.groupBy("group", "block", "shard").count()
+        assert tiles.agg(F.max("count")).first()[0] <= 2 * size
 
 
 def test_unusable_and_repeated_rows(spark):
-    floats = [[0.5, -0.001], [0.25, None], None, [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 1.0]]
+    floats = [[0.5, -0.001], [0.25, None], None, [np.nan, 1.0], [-np.inf, 1.0], [1.0, 1.0]]
     rows = [*enumerate(floats), (5, [1.0, 1.0]), (None, [9.0, 9.0])]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     vectors = embeddings.withColumn("vector", voronoi.quantize(F.col("embedding"), 256))

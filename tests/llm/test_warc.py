@@ -39,7 +39,7 @@ def pages(spark, rows):
 def plain_records(rows, least):
     payloads = [(html or "").encode() for _, _, html in rows]
     for (page_id, _, _), payload in zip(rows, payloads):
-        ids = [row[0] for row, other in zip(rows, payloads) if other == payload and row[0] is not None]
+        ids = {row[0] for row, other in zip(rows, payloads) if other == payload} - {None}
         revisits = page_id is not None and len(payload) >= least and page_id > min(ids)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("revisit", min(ids)) if revisits else ("response", None)
@@ -120,5 +120,5 @@ def test_damage_is_noticed():
 
 
 def test_the_plan_describes_every_page(spark, sample_dir):
-    rows = tuples(plans.read_table(spark, sample_dir, "pages"))
-    assert described(plans.archived_pages(spark, sample_dir)) == in_any_order(plain_records(rows, 0))
+    expected = plain_records(tuples(plans.read_table(spark, sample_dir, "pages")), 0)
+    assert described(plans.archived_pages(spark, sample_dir)) == in_any_order(expected)
