@@ -5,9 +5,11 @@ preceding bytes, whose nodes count zeros and ones. A node's weighted probability
 Krichevsky-Trofimov estimate and half the product of its children's, which mixes all ways of
 pruning the tree. That fixes how much each depth has to say in a prediction.
 
-The trees are tables, one per depth. Counts are summed upwards and predictions joined downwards;
-a node has at most 256 children, so no key is hot. All training text is counted and nothing is
-pruned. The counts then stay fixed, so no document's score depends on the order of scoring.
+Spark counts every *gram*, a byte with its context, in all training text; nothing is pruned. The
+trees are never built whole. They are cut into tiers, and each tier into subtrees that differ in
+two bytes of context and the coded byte, so none has more than 256 ** 3 grams however large the
+corpus. Summaries go up from tier to tier and predictions come down. The counts then stay fixed, so
+no document's score depends on the order of scoring.
 
 A text is coded as its words, with A to Z lower-cased and a space after each, and an end mark. A
 null or empty text is just that mark. Without training text every byte costs eight bits.
@@ -17,14 +19,16 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from auditlake.llm.batches import utf8_bytes
+from auditlake.llm.batches import as_lists, as_matrix, utf8_bytes
 from auditlake.llm.keyed_models import KeyedModel, count_keys, score_texts, words_and_end
 from auditlake.session import stage
 
@@ -34,7 +38,11 @@ DEPTH = 5
 END_MARK = "\n"
 """Ends a text, and fills the context before its start. No word holds it."""
 
-_NODE = ["context", "decision"]
+GRAMS_AT_ONCE = 2**16
+"""Small subtrees are weighed together, about this many grams at a time."""
+
+_TIER_BYTES = 2
+_BITS = 8
 
 
 def code_lengths(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> DataFrame:
@@ -57,92 +65,98 @@ def context_tree(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> Key
     """The probability of each byte after each context in which `docs` have it."""
     if not 0 <= depth <= 6:
         raise ValueError("A context and its byte must fit a bigint, so depth is from 0 to 6.")
-    keys_of = partial(_bytes_in_context, depth=depth)
+    keys_of = partial(_grams, depth=depth)
     counts = count_keys(docs, learn_from, keys_of, "long")
-    # A decision is named by the byte's earlier bits, behind a leading one.
-    bits = (
-        counts.withColumn("context", F.shiftright("key", 8))
-        .repartition("context")
-        .withColumn("later", F.explode(F.lit(list(range(8)))))
-        .withColumn("decision", F.expr("int(shiftright(256 + (key & 255), later + 1))"))
-        .withColumn("bit", F.bit_get("key", "later"))
-    )
-    leaves = bits.groupBy(*_NODE).agg(
-        F.expr("sum(learned * (1 - bit)) AS zeros"), F.expr("sum(learned * bit) AS ones")
-    )
-    predictions = _predict(_weigh(leaves, depth))
-    table = (
-        bits.join(predictions, _NODE)
-        .groupBy("context", "key", "uses", "learned")
-        .agg(F.expr("sum(log10(if(bit = 1, p_one, p_zero))) AS log10_p"))
-    )
-    return KeyedModel(keys_of, stage(table.drop("context")))
-
-
-def _weigh(leaves: DataFrame, depth: int) -> list[DataFrame]:
-    """The nodes of each depth, from the roots down.
-
-    `log_weighted` is a node's weighted probability of all that it has seen, and `own_share` is
-    the part of it that comes from the node's own estimate.
-    """
-    own, below = F.col("log_own"), F.col("log_below")
-    mean = F.greatest(own, below) + F.log1p(F.exp(-F.abs(own - below))) - math.log(2)
-    levels = [stage(leaves).withColumns({"log_weighted": _log_estimate(), "own_share": F.lit(1.0)})]
-    for shorter in reversed(range(depth)):
-        parents = (
-            levels[0]
-            .groupBy(_last_bytes(shorter).alias("context"), "decision")
-            .agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "log_weighted")))
-            .withColumnRenamed("log_weighted", "log_below")
-        )
-        weights = {"log_weighted": mean, "own_share": 1 / (1 + F.exp(below - own))}
-        levels.insert(0, stage(parents).withColumn("log_own", _log_estimate()).withColumns(weights))
-    return levels
-
-
-def _predict(levels: list[DataFrame]) -> DataFrame:
-    """`p_zero` and `p_one` for each leaf, mixed from the estimates on its path from the root.
-
-    A node takes its own share of the say that is `left` to it, and leaves the rest to its child.
-    """
-    mixed = None
-    for depth, level in enumerate(levels):
-        if mixed is None:
-            nodes = level.selectExpr("*", "0D AS p_zero", "0D AS p_one", "1D AS left")
-        else:
-            above = mixed.withColumnRenamed("context", "parent")
-            nodes = level.withColumn("parent", _last_bytes(depth - 1))
-            nodes = nodes.join(above, ["parent", "decision"])
-        say = F.col("left") * F.col("own_share") / F.expr("zeros + ones + 1")
-        mixed = nodes.select(
-            *_NODE,
-            (F.col("p_zero") + say * (F.col("zeros") + 0.5)).alias("p_zero"),
-            (F.col("p_one") + say * (F.col("ones") + 0.5)).alias("p_one"),
-            (F.col("left") * (1 - F.col("own_share"))).alias("left"),
-        )
-    return mixed
-
-
-def _last_bytes(count: int) -> Column:
-    return F.col("context").bitwiseAND(256**count - 1)
-
-
-def _log_estimate() -> Column:
-    """The logarithm of the Krichevsky-Trofimov probability of a node's zeros and ones."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    both = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
-    return both - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-
-
-def _log_gamma(x: Column) -> Column:
+    log10_p = " + ".join(f"log10(mixed[{bit}])" for bit in range(_BITS))
+    table = _predict(counts, depth, depth).selectExpr(*counts.columns, f"{log10_p} AS log10_p")
+    return KeyedModel(keys_of, stage(table))
+
+
+class _Weighed(NamedTuple):
+    """For each gram, one value per decision of its byte."""
+
+    mixed: np.ndarray
+    """What the depths so far contribute to the probability of the gram's own bit."""
+
+    left: np.ndarray
+    """The weight that they leave to deeper nodes."""
+
+    log_weighted: np.ndarray
+    """The highest node's log probability of all that it has seen, divided among its grams."""
+
+
+def _predict(grams: DataFrame, context_bytes: int, deepest: int) -> DataFrame:
+    """Add `mixed` and `left` to `grams`, for the depths from the root down to `deepest`."""
+    top = max(context_bytes - _TIER_BYTES, 0)
+    depths, buckets = range(deepest, top - 1, -1), grams.count() // GRAMS_AT_ONCE + 1
+
+    def by_subtree(rows: DataFrame) -> GroupedData:
+        subtree = F.shiftright("key", 8).bitwiseAND(256**top - 1)
+        return rows.withColumn("bucket", F.pmod(F.hash(subtree), F.lit(buckets))).groupBy("bucket")
+
+    def summarize(own: pa.Table) -> pa.Table:
+        places, keys = pd.factorize(_shortened(own, top))
+        parts = _weigh(own, depths).log_weighted.T
+        learned = np.bincount(places, own["learned"].to_numpy())
+        log_weighted = as_lists(np.column_stack([np.bincount(places, part) for part in parts]))
+        return pa.table({"key": keys, "learned": learned, "log_weighted": log_weighted})
+
+    def finish(own: pa.Table, above: pa.Table | None) -> pa.Table:
+        mixed, left, _ = _weigh(own, depths)
+        if above is not None:
+            places = pd.Index(above["key"].to_numpy()).get_indexer(_shortened(own, top))
+            say = as_matrix(above["left"], _BITS)[places]
+            mixed, left = as_matrix(above["mixed"], _BITS)[places] + say * mixed, say * left
+        own = own.drop_columns("bucket")
+        return own.append_column("mixed", as_lists(mixed)).append_column("left", as_lists(left))
+
+    schema = f"{grams.schema.toDDL()}, mixed array<double>, left array<double>"
+    if top == 0:
+        return by_subtree(grams).applyInArrow(lambda own: finish(own, None), schema)
+    summary = "key long, learned double, log_weighted array<double>"
+    above = _predict(stage(by_subtree(grams).applyInArrow(summarize, summary)), top, top - 1)
+    return by_subtree(grams).cogroup(by_subtree(above)).applyInArrow(finish, schema)
+
+
+def _weigh(grams: pa.Table, depths: range) -> _Weighed:
+    """Climb through `depths` of the subtrees that `grams` hold whole."""
+    shape, learned = (len(grams), _BITS), grams["learned"].to_numpy().astype(float)
+    has_children = "log_weighted" in grams.column_names
+    below = as_matrix(grams["log_weighted"], _BITS).copy() if has_children else np.zeros(shape)
+    mixed, left = np.zeros(shape), np.ones(shape)
+    for depth in depths:
+        keys = _shortened(grams, depth)
+        for place in range(_BITS):
+            # A node is a context together with the earlier bits of the byte.
+            (node, nodes), bit = pd.factorize(keys >> (place + 1)), (keys >> place) & 1
+            counts = np.bincount(2 * node + bit, learned, 2 * len(nodes)).reshape(-1, 2) + 0.5
+            totals = counts.sum(axis=1)
+            weighted = own = _log_gamma(counts).sum(axis=1) - _log_gamma(totals) - math.log(math.pi)
+            share = 1.0
+            if has_children:
+                both = np.logaddexp(own, np.bincount(node, below[:, place]))
+                weighted, share = both - math.log(2), np.exp(own - both)[node]
+            estimate = counts[node, bit] / totals[node]
+            mixed[:, place] = share * estimate + (1 - share) * mixed[:, place]
+            left[:, place] *= 1 - share
+            below[:, place] = (weighted / np.bincount(node))[node]
+        has_children = True
+    return _Weighed(mixed, left, below)
+
+
+def _shortened(grams: pa.Table, context_bytes: int) -> np.ndarray:
+    return grams["key"].to_numpy() & (256 ** (context_bytes + 1) - 1)
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, taken six steps further up, where it is exact to nine places."""
     z = x + 6
     series = (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
-    steps = math.prod((x + step for step in range(1, 6)), start=x)
-    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + series - F.log(steps)
+    steps = math.prod(x + step for step in range(6))
+    return (z - 0.5) * np.log(z) - z + math.log(2 * math.pi) / 2 + series - np.log(steps)
 
 
-def _bytes_in_context(texts: pa.Array, depth: int) -> pa.Array:
+def _grams(texts: pa.Array, depth: int) -> pa.Array:
     """Each coded byte as a number, with the `depth` bytes before it in the higher places."""
     spaced = pc.binary_join(words_and_end(texts), " ")
     data, offsets = utf8_bytes(pc.binary_join_element_wise(END_MARK * depth, spaced, END_MARK, ""))
