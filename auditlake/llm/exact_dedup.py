@@ -15,14 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.documents import SPACES, identity, keep_one_per_group, whole_text
-from auditlake.operators.joins import join_lookup
+from auditlake.operators.joins import join_lookup, screened
 from auditlake.session import stage
 
 PREFIX_CHARACTERS = 256
 
-SCREEN_WORDS = 2**20
-"""The most 64-bit words in the Bloom filter of surviving ids, which bounds its broadcast."""
-
 
 def mark_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
@@ -53,12 +50,15 @@ def mark_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) ->
 
 def drop_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
     """The rows of `docs`, unchanged, with only the first of each group of equal texts."""
-    hashed = stage(hash_survivors(docs, prefix_characters))
+    hashed = hash_survivors(docs, prefix_characters)
     return keep_one_per_group(docs, hashed.withColumnRenamed("text_sha256", "group"))
 
 
 def hash_survivors(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
-    """The `identity` and `text_sha256` of the rows that length and prefix do not tell apart."""
+    """The `identity` and `text_sha256` of the rows that length and prefix do not tell apart.
+
+    They are picked out by a Bloom filter of their ids, so a few others may be hashed in vain.
+    """
     survivors = stage(
         docs.select("doc_id", _normalized().alias("text")).select(
             "doc_id",
@@ -67,23 +67,10 @@ def hash_survivors(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS)
         )
     )
     for keys in (["length"], ["length", "prefix_hash"]):
-        shared = survivors.groupBy(*keys).count().where("count > 1")
-        survivors = join_lookup(survivors, shared, keys, "left_semi")
-    wanted = _screened(docs.select("doc_id", "text"), survivors)
-    return wanted.select(identity(wanted).alias("identity"), _digest())
-
-
-def _screened(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The `docs` whose id is among the `survivors`, and by chance a few more.
-
-    An exact join would shuffle every text as soon as the survivors are too many to broadcast. A
-    Bloom filter of bounded size does not; a document that it lets through is only hashed in vain.
-    """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(SCREEN_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(doc_id, {n}) & 63)" for n in range(3)))
-    screen = survivors.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
-    is_set = (word == F.col("word")) & (F.col("mask").bitwiseAND(bits) == bits)
-    return docs.join(F.broadcast(stage(screen)), is_set, "left_semi")
+        shared = stage(survivors.groupBy(keys).count().where("count > 1").select(keys))
+        survivors = survivors.join(shared, keys, "left_semi")
+    wanted = screened(docs.select("doc_id", "text"), survivors, "doc_id")
+    return stage(wanted.select(identity(wanted).alias("identity"), _digest()))
 
 
 def _normalized() -> Column:
