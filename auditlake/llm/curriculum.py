@@ -23,6 +23,9 @@ from auditlake.llm.documents import SPACES, identity, whole_text
 from auditlake.operators.ordering import over_groups, row_number, sum_so_far
 from auditlake.session import stage
 
+_SLICE_ROWS = 50
+"""So few that a hot source is spread over all tasks, even in a small corpus on many of them."""
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -73,7 +76,8 @@ def mix_sources(
     )
     sources = sized.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = stage(_with_targets(_with_demand(sources, schedules), volume, max_epochs))
-    queued = over_groups(sized, ["source"], ["draw", "key"], queued=sum_so_far(F.col("words")))
+    running = sum_so_far(F.col("words"))
+    queued = over_groups(sized, ["source"], ["draw", "key"], slice_rows=_SLICE_ROWS, queued=running)
     queued = queued.join(targets, queued["source"].eqNullSafe(targets["source"]))
 
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
