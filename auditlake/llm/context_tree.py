@@ -38,6 +38,8 @@ DEPTH = 5
 END_MARK = "\n"
 """Ends a text, and fills the context before its start. No word holds it."""
 
+BROADCAST_GRAMS = 2**20
+
 GRAMS_AT_ONCE = 2**16
 """Small subtrees are weighed together, about this many grams at a time."""
 
@@ -69,7 +71,7 @@ def context_tree(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> Key
     counts = count_keys(docs, learn_from, keys_of, "long")
     log10_p = " + ".join(f"log10(mixed[{bit}])" for bit in range(_BITS))
     table = _predict(counts, depth, depth).selectExpr(*counts.columns, f"{log10_p} AS log10_p")
-    return KeyedModel(keys_of, stage(table))
+    return KeyedModel(keys_of, stage(table), BROADCAST_GRAMS)
 
 
 class _Weighed(NamedTuple):

@@ -21,12 +21,14 @@ from auditlake.llm.batches import in_chunks, offsets_of
 from auditlake.llm.documents import whole_text
 from auditlake.session import stage
 
-BROADCAST_KEYS = 2**19
-"""The most keys of one model that are broadcast. It changes no result."""
+BROADCAST_WORDS = 2**19
 
 BROADCAST_KEY_BYTES = 64
 """Longer keys are always joined, so that the number of keys bounds the size of a broadcast."""
 
+_COUNTS_HELD = 2**20
+"""A task adds up its counts as it goes, and hands them on when it has this many."""
+
 KeysOf = Callable[[pa.Array], pa.Array]
 """Turns texts into lists of keys, of which none is empty."""
 
@@ -37,6 +39,8 @@ class KeyedModel:
 
     keys_of: KeysOf
     table: DataFrame
+    broadcast_keys: int
+    """The most keys that are broadcast. It changes no result."""
 
 
 def words_and_end(texts: pa.Array) -> pa.Array:
@@ -50,12 +54,18 @@ def count_keys(docs: DataFrame, learn_from: Column, keys_of: KeysOf, key_type: s
     """Count each `key`: its `uses` in all documents, and those `learned` from the chosen ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in in_chunks(batches):
-            keys, places, lengths = _encoded(keys_of(batch["text"]))
-            unlearned = np.repeat(~batch["learn"].to_numpy(zero_copy_only=False), lengths)
-            uses = np.bincount(places)
-            learned = uses - np.bincount(places[unlearned], minlength=len(keys))
-            yield pa.record_batch({"key": keys, "uses": uses, "learned": learned})
+            for learn in batch["learn"].unique():
+                texts = batch["text"].filter(pc.equal(batch["learn"], learn))
+                keys, uses = _counted(keys_of(texts).flatten())
+                held.append(pa.table({"key": keys, "uses": uses, "learned": uses * learn.as_py()}))
+            if sum(map(len, held)) > 1.5 * _COUNTS_HELD:
+                held = [_added_up(held)]
+                if len(held[0]) > _COUNTS_HELD:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from _added_up(held).to_batches()
 
     return stage(
         docs.select(whole_text(), F.coalesce(learn_from, F.lit(False)).alias("learn"))
@@ -74,12 +84,10 @@ def word_frequencies(docs: DataFrame, learn_from: Column) -> tuple[KeyedModel, i
     totals = counts.agg(F.zeroifnull(F.sum("learned")), F.count_if(F.col("learned") > 0))
     tokens, distinct = totals.first()
     log10_p = F.log10((F.col("learned") + 1) / (tokens + distinct + 1))
-    return KeyedModel(words_and_end, counts.withColumn("log10_p", log10_p)), tokens
+    return KeyedModel(words_and_end, counts.withColumn("log10_p", log10_p), BROADCAST_WORDS), tokens
 
 
-def score_texts(
-    docs: DataFrame, broadcast_keys: int = BROADCAST_KEYS, **models: KeyedModel
-) -> DataFrame:
+def score_texts(docs: DataFrame, **models: KeyedModel) -> DataFrame:
     """Score the `docs` that the `models` were built for, all in one scan.
 
     Each row, also one that is repeated or has no id, gives its `doc_id` and a struct per model:
@@ -89,7 +97,7 @@ def score_texts(
     context = docs.sparkSession.sparkContext
     lookups, rare_keys, columns = {}, {}, ["doc_id long"]
     for name, model in models.items():
-        is_common = _is_common(model.table, broadcast_keys)
+        is_common = _is_common(model.table, model.broadcast_keys)
         table = model.table.selectExpr("*", "CAST(learned > 0 AS tinyint) AS known")
         common = table.where(is_common).select("key", "known", "log10_p").toArrow()
         lookups[name] = model.keys_of, context.broadcast(common.to_pandas().set_index("key"))
@@ -133,24 +141,39 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _encoded(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct keys of `lists`, each key's place among them, and the lists' lengths."""
-    encoded = lists.flatten().dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy()
+def _counted(keys: pa.Array) -> tuple[pa.Array | np.ndarray, np.ndarray]:
+    """The distinct `keys` and their counts. Numbers are sorted faster than they are hashed."""
+    if pa.types.is_integer(keys.type):
+        return np.unique(keys.to_numpy(), return_counts=True)
+    distinct, counts = keys.value_counts().flatten()
+    return distinct, counts.to_numpy()
+
+
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    groups = pa.concat_tables(counts).group_by("key", use_threads=False)
+    sums = groups.aggregate([("uses", "sum"), ("learned", "sum")])
+    return sums.rename_columns(counts[0].column_names)
+
+
+def _places(keys: pa.Array, index: pd.Index) -> np.ndarray:
+    """Where each key is in `index`, or -1. Only distinct words are made Python strings."""
+    if pa.types.is_integer(keys.type):
+        return index.get_indexer(keys.to_numpy())
+    encoded = keys.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return index.get_indexer(distinct)[encoded.indices.to_numpy()]
 
 
 def _sum_common(lists: pa.Array, common: pd.DataFrame) -> pa.StructArray:
     """Add up each list's keys that are in `common`, and hand on the others as its `rest`."""
-    keys, places, lengths = _encoded(lists)
-    offsets = offsets_of(lengths)
-    found = common.index.get_indexer(keys.to_numpy(zero_copy_only=False))
-    is_common = found >= 0
+    keys, lengths = lists.flatten(), lists.value_lengths().to_numpy()
+    places, offsets = _places(keys, common.index), offsets_of(lengths)
+    missed = np.flatnonzero(places < 0)
     fields = {"keys": lengths.astype(np.int64)}
     for name, kind in (("known", np.int64), ("log10_p", np.float64)):
-        values = np.zeros(len(keys), kind)
-        values[is_common] = common[name].to_numpy()[found[is_common]]
-        fields[name] = np.add.reduceat(values[places], offsets[:-1])
-    missed = np.flatnonzero(~is_common[places])
+        values = common[name].to_numpy().take(places) if len(common) else np.zeros(len(keys), kind)
+        values[missed] = 0
+        fields[name] = np.add.reduceat(values, offsets[:-1], dtype=kind)
     rest_offsets = np.searchsorted(missed, offsets).astype(np.int32)
-    fields["rest"] = pa.ListArray.from_arrays(rest_offsets, keys.take(places[missed]))
+    fields["rest"] = pa.ListArray.from_arrays(rest_offsets, keys.take(missed))
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from auditlake.llm import context_tree as trees
-from auditlake.llm import plans
+from auditlake.llm import keyed_models, plans
 from auditlake.llm.context_tree import code_lengths, context_tree
 from auditlake.llm.keyed_models import score_texts, word_frequencies, words_and_end
 from tests.llm.support import ODD_ROWS, corpus, prose, words_of
@@ -73,6 +74,7 @@ def plain_word_scores(texts, training):
 
 def test_scores_equal_the_plain_ones_however_few_keys_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(trees, "GRAMS_AT_ONCE", 50)
+    monkeypatch.setattr(keyed_models, "_COUNTS_HELD", 100)
     rows = ODD_ROWS + [(n, prose(n)) for n in range(10, 40)]
     training = [row[1] for row in rows if row[0] is not None and row[0] % 3]
     docs, learn = corpus(spark, rows), F.col("doc_id") % 3 != 0
@@ -81,7 +83,8 @@ def test_scores_equal_the_plain_ones_however_few_keys_are_broadcast(spark, monke
     by_words = plain_word_scores(texts, training)
     expected = [(tree.log10_p(text), *words) for text, words in zip(texts, by_words)]
     for broadcast_keys in (0, 30, 10**6):
-        scored = records(score_texts(docs, broadcast_keys, **models))
+        limited = {n: replace(model, broadcast_keys=broadcast_keys) for n, model in models.items()}
+        scored = records(score_texts(docs, **limited))
         assert Counter(row["doc_id"] for row in scored) == Counter(row[0] for row in rows)
         found = [(row["tree"]["log10_p"], *row["words"].values()) for row in scored]
         assert sorted(found) == [pytest.approx(row, rel=1e-5) for row in sorted(expected)]
