@@ -12,15 +12,18 @@ from __future__ import annotations
 
 _INEXACT = r"(?!(?:0|-?[1-9]\d{0,17})[\s,\]}])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _AS_VALUE = rf"(?<=[\s:,\[])({_INEXACT})(?=\s*+[,\]}}])"
-# This also matches inside strings, which costs time but changes nothing.
-_LIKELY = rf"[:,\[]\s*+(?=[-\d]){_AS_VALUE}"
+_UP_TO_A_VALUE = r"(?>[^:,\[]*)[:,\[]"
 # Steps over whole strings and tokens, from the end of the last match to the next such number.
 _NEXT = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_AS_VALUE})[\d-]++)*+){_AS_VALUE}'
 
 
 def tag_of(text: str, also_if: str | None = None) -> str:
-    """The tag of a JSON object or array; null unless it needs one or matches `also_if`."""
-    pattern = f"{_LIKELY}|{also_if}" if also_if else _LIKELY
+    """The tag of a JSON object or array; null unless a value needs one or matches `also_if`.
+
+    The search may also succeed inside a string, which costs time but changes nothing.
+    """
+    wanted = "|".join(filter(None, [rf"(?=[-\d]){_AS_VALUE}", also_if]))
+    pattern = rf"^(?:{_UP_TO_A_VALUE}(?!\s*+(?:{wanted})))*+{_UP_TO_A_VALUE}"
     return f"if({text} RLIKE r'{pattern}', sha2({text}, 256), NULL)"
 
 

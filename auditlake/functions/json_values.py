@@ -21,7 +21,7 @@ _FAULT = ".fault"
 _SEAL = ".seal"
 
 # The start of a string whose content would pass for an object once it is unescaped.
-_LOOKALIKE = r':\s*+"(?=\{|\\u007[bB])'
+_LOOKALIKE = r'"(?=\{|\\u007[bB])'
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -57,7 +57,8 @@ def with_fields(frame: DataFrame, source: str, paths: Mapping[str, str]) -> Data
 def with_members(frame: DataFrame, source: str) -> DataFrame:
     """Add `members` and `tag`: the valid JSON in `source`, opened for `field_at`."""
     frame = frame.withColumn("tag", F.expr(tag_of(source, also_if=_LOOKALIKE)))
-    marked = f"regexp_replace({wrapped(source, 'tag')}, r'({_LOOKALIKE})', concat(r'$1\\', tag))"
+    text = wrapped(source, "tag")
+    marked = rf"regexp_replace({text}, r'(:\s*+{_LOOKALIKE})', concat(r'$1\', tag))"
     return with_computed(frame, "members", F.expr(_entries(f"if(tag IS NULL, {source}, {marked})")))
 
 

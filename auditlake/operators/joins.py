@@ -15,6 +15,7 @@ from auditlake.session import (
     materialize,
     materialize_and_count,
     stage,
+    stage_and_measure,
     task_count,
 )
 
@@ -62,14 +63,17 @@ def narrowed(stored: DataFrame, arriving: DataFrame, arriving_count: int) -> Dat
     """
     if arriving_count > BROADCAST_IDS.value(stored.sparkSession):
         return screened(stored, arriving, "event_id")
-    return stored.join(F.broadcast(arriving.select("event_id")), "event_id", "left_semi")
+    found = stored.join(F.broadcast(arriving.select("event_id")), "event_id", "left_semi")
+    # An id is stored once, so no more rows are found than were counted.
+    return F.broadcast(found)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The `keys` that over `LANE_ROWS` of the `rows` share, with that `_crowd`; None if none is."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_crowd"))
-    crowded = sizes.where(F.col("_crowd") > LANE_ROWS.value(rows.sparkSession))
-    return None if crowded.isEmpty() else stage(crowded)
+    is_crowded = F.col("_crowd") > LANE_ROWS.value(rows.sparkSession)
+    crowded, count = stage_and_measure(sizes.where(is_crowded), "count(*)")
+    return crowded if count else None
 
 
 def fan_out_join(probes: DataFrame, targets: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -15,7 +15,7 @@ from auditlake.functions.json_values import with_computed, with_strict_object
 from auditlake.functions.times import utc_day
 from auditlake.operators import constraints
 from auditlake.operators.joins import narrowed
-from auditlake.operators.ordering import max_before, over_groups, sum_so_far
+from auditlake.operators.ordering import is_sliced, max_before, over_groups, sum_so_far
 from auditlake.schemas import BUS_MESSAGES, ENVELOPE
 from auditlake.session import materialize_and_count, stage_and_measure
 from auditlake.vocabulary import HANDLED_TYPES
@@ -75,10 +75,12 @@ def valid_messages(
 def set_aside(checked: DataFrame) -> tuple[DataFrame, int]:
     """Write validated deliveries once, each with a number as its `copy`, and count them.
 
-    The steps that follow then parse nothing again, and read the payloads only to store them.
+    The steps that follow then parse nothing again, and read the payloads only to store them. A
+    batch too small to be cut into slices is judged in one task, which spares it every shuffle.
     """
     numbered = checked.withColumn("copy", F.monotonically_increasing_id())
-    return stage_and_measure(numbered, "count(*)")
+    written, count = stage_and_measure(numbered, "count(*)")
+    return written if is_sliced(written.sparkSession, count) else written.coalesce(1), count
 
 
 def accepted_messages(checked: DataFrame, stored: DataFrame) -> DataFrame:

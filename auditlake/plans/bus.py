@@ -20,14 +20,14 @@ from auditlake.schemas import (
     PLATFORM_OUTBOX,
     SAVED_SEARCHES,
 )
-from auditlake.session import materialize_and_count, scratch_folder
+from auditlake.session import concurrently, materialize_and_count, scratch_folder
 from auditlake.sources import audit_log
 from auditlake.sources.json_lines import write_json_lines
 from auditlake.sources.store import Snapshot, Store
 from auditlake.sources.tables import scan_table, scan_tables
 from auditlake.sources.topics import FolderTopic
 from auditlake.streaming.consumer import Follower, run_bus, start_audit_consumer
-from auditlake.streaming.replay import replay, scratch_feed
+from auditlake.streaming.replay import batches_of, scratch_feed
 from auditlake.streaming.runner import Schedule
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
@@ -163,12 +163,13 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consume(spark: SparkSession, data_dir: str, *keep_current: Follower) -> Snapshot:
-    store = store_with_log(spark, data_dir)
-    replay(
-        scan_table(spark, data_dir, BUS_MESSAGES),
-        "received_at",
-        lambda stream: start_audit_consumer(stream, store, keep_current=keep_current),
+    store, batches = concurrently(
+        spark,
+        lambda: store_with_log(spark, data_dir),
+        lambda: batches_of(scan_table(spark, data_dir, BUS_MESSAGES), "received_at"),
     )
+    for stream in batches:
+        start_audit_consumer(stream, store, keep_current=keep_current).awaitTermination()
     return store.snapshot()
 
 

@@ -18,7 +18,7 @@ from auditlake.schemas import (
     WORKSPACES,
     Table,
 )
-from auditlake.sources.tables import scan_table, scan_tables
+from auditlake.sources.tables import scan_spread, scan_table, scan_tables
 from auditlake.streaming import deliveries, monitor
 from auditlake.streaming.replay import even_cuts, replay, scratch_feed, split_by_time
 
@@ -124,4 +124,5 @@ def deliver_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_and_workspaces(spark: SparkSession, data_dir: str, *more: Table) -> list[DataFrame]:
-    return scan_tables(spark, data_dir, AUDIT_EVENTS, WORKSPACES, *more)
+    events = scan_spread(spark, data_dir, AUDIT_EVENTS)
+    return [events, *scan_tables(spark, data_dir, WORKSPACES, *more)]

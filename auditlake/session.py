@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -59,9 +60,13 @@ LANE_ROWS = Threshold("spark.auditlake.laneRows", 128)
 BROADCAST_IDS = Threshold("spark.auditlake.broadcastIds", 500_000)
 """The most event ids, of 36 characters each, that are broadcast to look them up in the log."""
 
+SMALL_TABLE_BYTES = Threshold("spark.auditlake.smallTableBytes", 512 * 2**20)
+"""The most bytes of a table in few files that are dealt out to all cores before heavy work."""
+
 REPLAY_BATCHES = Threshold("spark.auditlake.replayBatches", 2)
 """The number of micro-batches in which a stored table is played through a streaming job."""
 
+_choosing_folder = threading.Lock()
 _staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
@@ -106,13 +111,15 @@ def is_local(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach: `spark.checkpoint.dir`."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="auditlake-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not is_local(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="auditlake-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

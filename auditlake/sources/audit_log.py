@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from auditlake.functions.json_values import with_fields
 from auditlake.functions.times import utc_day
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
-from auditlake.session import concurrently
+from auditlake.session import SLICE_ROWS, concurrently
 from auditlake.sources import id_ledger
 from auditlake.sources.feeds import Feed
 from auditlake.sources.store import LOG_TABLES, Snapshot, Store, Transaction
@@ -98,12 +98,17 @@ def append(pending: Transaction, events: DataFrame, highest_id: int, in_bulk: bo
 
     Events that come `in_bulk` are never rewritten together with the small batches after them.
     """
-    rows = with_stored_columns(events.withColumn("event_date", utc_day("timestamp")))
-    concurrently(
-        pending.spark,
-        lambda: append_merging(pending, APPENDED, rows, ["event_date"], ["timestamp"], in_bulk),
-        lambda: id_ledger.remember(pending, EVENT_IDS, events, in_bulk),
-    )
+    spark, dated = pending.spark, events.withColumn("event_date", utc_day("timestamp"))
+    are_few = highest_id - last_id(pending) <= SLICE_ROWS.value(spark) and not in_bulk
+    if are_few:
+        # Spark would leave so few rows to one task, to write one day after the other.
+        dated = dated.repartition(spark.sparkContext.defaultParallelism, "event_date")
+
+    def write_days() -> None:
+        rows = with_stored_columns(dated)
+        append_merging(pending, APPENDED, rows, ["event_date"], ["timestamp"], in_bulk, are_few)
+
+    concurrently(spark, write_days, lambda: id_ledger.remember(pending, EVENT_IDS, events, in_bulk))
     pending.marks[_LAST_ID] = highest_id
 
 

@@ -23,8 +23,15 @@ class Feed:
 
     def add(self, rows: DataFrame) -> None:
         """Deliver `rows`. They are written aside and renamed, so readers see all or none."""
+        self.deliver(self.draft(rows))
+
+    def draft(self, rows: DataFrame) -> str:
+        """Write `rows` where no reader sees them yet, and give the name to `deliver` them by."""
         draft = Folder.draft_name()
         rows.select(self.schema.names).write.parquet(f"{self.path}/{draft}")
+        return draft
+
+    def deliver(self, draft: str) -> None:
         self._folder.publish(draft, f"delivery-{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:

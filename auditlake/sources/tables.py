@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.schemas import Table
-from auditlake.session import configure
+from auditlake.session import SMALL_TABLE_BYTES, configure
 from auditlake.sources.files import Folder
 
 FEW_FILES = 4
-SMALL_TABLE_BYTES = 512 * 2**20
 
 
 class SchemaMismatch(ValueError):
@@ -41,7 +40,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     sizes = Folder(spark, path).file_sizes(FEW_FILES + 1)
-    if len(sizes) <= FEW_FILES and sum(sizes) <= SMALL_TABLE_BYTES:
+    if len(sizes) <= FEW_FILES and sum(sizes) <= SMALL_TABLE_BYTES.value(spark):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

@@ -61,6 +61,7 @@ def as_if_large(spark):
         session.SLICE_ROWS.key: 7,
         session.LANE_ROWS.key: 3,
         session.BROADCAST_IDS.key: 0,
+        session.SMALL_TABLE_BYTES.key: 0,
         session.REPLAY_BATCHES.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
