@@ -12,16 +12,21 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 * 2**20
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut non-null `texts` into runs of about `CHUNK_BYTES`. No text is ever cut."""
+def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut non-null `texts` into runs of about `limit` bytes. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `CHUNK_BYTES` of `column`."""
-    return (batch[part] for batch in batches for part in chunk_slices(batch[column]))
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about `limit` bytes of `column`."""
+    for batch in batches:
+        yield from (batch[part] for part in chunk_slices(batch[column], limit))
+        # Arrow would keep what the work on them has freed, where NumPy and Python cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

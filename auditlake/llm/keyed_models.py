@@ -26,7 +26,10 @@ BROADCAST_WORDS = 2**19
 BROADCAST_KEY_BYTES = 64
 """Longer keys are always joined, so that the number of keys bounds the size of a broadcast."""
 
-_COUNTS_HELD = 2**20
+_TEXT_AT_ONCE = 2**20
+"""Each byte of text can become a key, and then takes some forty bytes to work on."""
+
+_COUNTS_HELD = 2**19
 """A task adds up its counts as it goes, and hands them on when it has this many."""
 
 KeysOf = Callable[[pa.Array], pa.Array]
@@ -55,7 +58,7 @@ def count_keys(docs: DataFrame, learn_from: Column, keys_of: KeysOf, key_type: s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in in_chunks(batches):
+        for batch in in_chunks(batches, limit=_TEXT_AT_ONCE):
             for learn in batch["learn"].unique():
                 texts = batch["text"].filter(pc.equal(batch["learn"], learn))
                 keys, uses = _counted(keys_of(texts).flatten())
@@ -106,7 +109,7 @@ def score_texts(docs: DataFrame, **models: KeyedModel) -> DataFrame:
         columns.append(f"{name} struct<keys: long, known: long, log10_p: double, {rest}>")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches):
+        for batch in in_chunks(batches, limit=_TEXT_AT_ONCE):
             sums = {
                 name: _sum_common(keys_of(batch["text"]), common.value)
                 for name, (keys_of, common) in lookups.items()
