@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -47,10 +48,21 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     with_ids: bool = True,
     pool_pieces: int = POOL_PIECES,
+    as_stored: bool = False,
 ) -> DataFrame:
-    """The rows of `cut_pieces`, each with its `sequence_id` and its `offset` there."""
-    pieces = cut_pieces(docs, tokenizer_path, end_token, sequence_tokens, with_ids)
-    return pack_pieces(stage(pieces), sequence_tokens, pool_pieces)
+    """Tokenize each document, append `end_token`, and give one row per piece.
+
+    A row has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`,
+    `ids_crc32` (over little-endian 32-bit ids), the `ids` unless only the layout is wanted, its
+    `sequence_id` and its `offset` there. Executors do not need the file at `tokenizer_path`.
+
+    Pools follow the order of `docs`. Spark does not read files in the order in which it wrote
+    them, so set `as_stored` for a sorted table that has been read back.
+    """
+    place = _place(docs, as_stored).alias("place")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), place)
+    pieces = _cut_pieces(texts, tokenizer_path, end_token, sequence_tokens, with_ids)
+    return _pack_pieces(stage(pieces), sequence_tokens, pool_pieces)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -65,17 +77,11 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_token: int, sequence_tokens: int, with_ids: bool
+def _cut_pieces(
+    texts: DataFrame, tokenizer_path: str, end_token: int, sequence_tokens: int, with_ids: bool
 ) -> DataFrame:
-    """Tokenize each document, append `end_token`, and give one row per piece.
-
-    A row has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`,
-    `ids_crc32` (over little-endian 32-bit ids), the document's `place` in `docs` and, unless only
-    the layout is wanted, the `ids`. Executors do not need the file at `tokenizer_path`.
-    """
     definition = Path(tokenizer_path).read_text("utf-8")
-    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
+    tokenizer = texts.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -86,15 +92,12 @@ def cut_pieces(
             pieces = _pieces(batch, ids, np.diff(offsets) + 1, sequence_tokens)
             yield pieces if with_ids else pieces.drop_columns("ids")
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), _place(docs).alias("place"))
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, "
     columns += "place struct<file: string, row: long>"
     return texts.mapInArrow(cut, f"{columns}, ids array<int>" if with_ids else columns)
 
 
-def pack_pieces(
-    pieces: DataFrame, sequence_tokens: int, pool_pieces: int = POOL_PIECES
-) -> DataFrame:
+def _pack_pieces(pieces: DataFrame, sequence_tokens: int, pool_pieces: int) -> DataFrame:
     """Add `sequence_id` and `offset` to stored `pieces`. Ids rise from pool to pool, with gaps."""
     count = pieces.count()
     pools = -(-count // pool_pieces)
@@ -119,15 +122,15 @@ def pack_pieces(
     return dealt.groupBy("first_id").applyInArrow(pack, schema)
 
 
-def _place(docs: DataFrame) -> Column:
-    """Sorts rows as they are stored, which is not the order in which Spark reads their files."""
-    try:
-        stored = docs.metadataColumn("_metadata")
-        place = F.struct(stored["file_path"].alias("file"), stored["row_index"].alias("row"))
-        docs.select(place)
-    except AnalysisException:
-        place = F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
-    return place
+def _place(docs: DataFrame, as_stored: bool) -> Column:
+    """Sorts rows as their files hold them, if wanted and they have any; else as they come."""
+    if as_stored:
+        with suppress(AnalysisException):
+            stored = docs.metadataColumn("_metadata")
+            place = F.struct(stored["file_path"].alias("file"), stored["row_index"].alias("row"))
+            docs.select(place)
+            return place
+    return F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
 
 
 def _pieces(docs: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:

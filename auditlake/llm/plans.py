@@ -134,12 +134,12 @@ def training_mix(docs: DataFrame) -> curriculum.Mix:
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces without their ids. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
+    """The packed pieces of stored `docs`, without ids. The folder defaults to `$TOKENIZER_DIR`."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_dir:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     path = os.path.join(tokenizer_dir, TOKENIZER_FILE)
-    return packing.pack_documents(docs, path, END_TOKEN, with_ids=False)
+    return packing.pack_documents(docs, path, END_TOKEN, with_ids=False, as_stored=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

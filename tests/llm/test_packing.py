@@ -119,10 +119,14 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark, as_if_large):
     assert unpacked == Counter((piece[0], piece[3]) for piece in expected.elements())
 
 
-def test_sequences_follow_the_stored_order_pool_by_pool(spark):
-    docs = corpus(spark, [prose(n, 1 + n // 4) for n in range(120)])
-    stored = stage(docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"))
-    packed = packing.pack_documents(stored, tokenizer_path(), 0, 256, pool_pieces=20)
+@pytest.mark.parametrize("as_stored", [False, True])
+def test_sequences_follow_the_documents_order_pool_by_pool(spark, as_stored):
+    docs = stage(corpus(spark, [prose(n, 1 + n // 4) for n in range(120)]))
+    docs = docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    docs = stage(docs) if as_stored else docs
+    packed = packing.pack_documents(
+        docs, tokenizer_path(), 0, 256, pool_pieces=20, as_stored=as_stored
+    )
     pools = [piece["doc_id"] // 20 for piece in records(packed.orderBy("sequence_id"))]
     assert pools == [n // 20 for n in range(120)]
 
