@@ -49,11 +49,22 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Use it ahead of costly work on wide rows. An exact join would shuffle them all as soon as the
     wanted keys are too many to broadcast; a Bloom filter of bounded size only lets more through.
     """
+    return rows.join(*_screen(wanted, key), "left_semi")
+
+
+def with_screen_flag(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """All `rows`, with a boolean `flag` that says whether `screened` would let them through."""
+    marked = rows.join(*_screen(wanted, key), "left").withColumn(flag, F.isnotnull("_mask"))
+    return marked.drop("_word", "_mask")
+
+
+def _screen(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter of the `wanted` keys, and the join condition that tests a key."""
     word = F.pmod(F.xxhash64(key), F.lit(SCREEN_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {n}) & 63)" for n in range(3)))
-    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask"))
     is_set = (word == F.col("_word")) & (F.col("_mask").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(screen), is_set, "left_semi")
+    return F.broadcast(words), is_set
 
 
 def narrowed(stored: DataFrame, arriving: DataFrame, arriving_count: int) -> DataFrame:

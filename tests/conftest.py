@@ -12,10 +12,13 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, since no result may depend on the zone."""
+    """A session in a zone far from UTC, since no result may depend on the zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     spark = session.build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "6g",

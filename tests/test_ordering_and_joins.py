@@ -136,3 +136,13 @@ def test_a_screen_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(100_000)
     kept = joins.screened(rows, rows.where("id % 10 = 0"), "id")
     assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 10_100
+
+
+def test_a_screen_flag_marks_what_the_screen_keeps_and_loses_no_row(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 1) AS id")
+    wanted = rows.where("id % 10 = 0 OR id IS NULL")
+    flagged = joins.with_screen_flag(rows, wanted, "id", "passes")
+    assert flagged.columns == ["id", "passes"] and flagged.count() == 1000
+    passed = {row.id for row in flagged.where("passes").collect()}
+    assert passed == {row.id for row in joins.screened(rows, wanted, "id").collect()}
+    assert passed >= {None, *range(0, 1000, 10)}
