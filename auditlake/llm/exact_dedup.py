@@ -15,37 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.documents import SPACES, identity, keep_one_per_group, whole_text
-from auditlake.operators.joins import join_lookup, screened
+from auditlake.operators.joins import join_lookup, screened, with_screen_flag
 from auditlake.session import stage
 
 PREFIX_CHARACTERS = 256
 
 
-def mark_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
+def mark_copies(
+    docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS, digest_all: bool = True
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Of equal texts, the one with the smallest id is kept. Reporting a digest for every text costs
-    one more scan; `drop_copies` does without it.
+    Of equal texts, the one with the smallest id is kept. A row that length and prefix have told
+    apart is kept without meeting any other. Its digest decides nothing: it is only reported, and
+    with `digest_all` off it is not computed and stays null.
     """
-    groups = (
-        hash_survivors(docs, prefix_characters)
-        .groupBy("text_sha256")
-        .agg(F.min("identity.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    rows = docs.select("doc_id", _digest()).groupBy("doc_id", "text_sha256").count()
-    return (
-        join_lookup(rows, groups, ["text_sha256"], "left")
-        .withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-        .selectExpr(
-            "doc_id",
-            "keep_id",
-            "coalesce(group_size, 1) AS group_size",
-            "doc_id <=> keep_id AND repeat = 1 AS kept",
-            "text_sha256",
-        )
+    survivors = _survivors(docs, prefix_characters)
+    rows = with_screen_flag(docs.select("doc_id", "text"), survivors, "doc_id", "survives")
+    digest = F.when(F.col("survives") | F.lit(digest_all), _digest()).alias("text_sha256")
+    rows = stage(rows.select(F.col("doc_id").cast("long"), "survives", digest))
+    told_apart = rows.where("NOT survives").selectExpr(
+        "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )
+    return told_apart.unionByName(_mark_by_digest(rows.where("survives")))
 
 
 def drop_copies(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
@@ -59,6 +51,12 @@ def hash_survivors(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS)
 
     They are picked out by a Bloom filter of their ids, so a few others may be hashed in vain.
     """
+    rows = screened(docs.select("doc_id", "text"), _survivors(docs, prefix_characters), "doc_id")
+    return stage(rows.select(identity(rows).alias("identity"), _digest().alias("text_sha256")))
+
+
+def _survivors(docs: DataFrame, prefix_characters: int) -> DataFrame:
+    """The `doc_id` of each row that shares its length, and then also its prefix, with another."""
     survivors = stage(
         docs.select("doc_id", _normalized().alias("text")).select(
             "doc_id",
@@ -69,8 +67,21 @@ def hash_survivors(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS)
     for keys in (["length"], ["length", "prefix_hash"]):
         shared = stage(survivors.groupBy(keys).count().where("count > 1").select(keys))
         survivors = survivors.join(shared, keys, "left_semi")
-    wanted = screened(docs.select("doc_id", "text"), survivors, "doc_id")
-    return stage(wanted.select(identity(wanted).alias("identity"), _digest()))
+    return survivors.select("doc_id")
+
+
+def _mark_by_digest(hashed: DataFrame) -> DataFrame:
+    """The columns of `mark_copies` for rows that have a `doc_id` and a `text_sha256`."""
+    groups = hashed.groupBy("text_sha256").agg(
+        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    rows = hashed.groupBy("doc_id", "text_sha256").count()
+    return (
+        join_lookup(rows, groups, ["text_sha256"], "inner")
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+        .withColumn("kept", F.expr("doc_id <=> keep_id AND repeat = 1"))
+        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    )
 
 
 def _normalized() -> Column:
@@ -79,4 +90,4 @@ def _normalized() -> Column:
 
 
 def _digest() -> Column:
-    return F.sha2(_normalized(), 256).alias("text_sha256")
+    return F.sha2(_normalized(), 256)

@@ -41,6 +41,13 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     assert tuples(exact_dedup.hash_survivors(docs), "identity.doc_id") == [(20,), (21,), (22,)]
 
 
+def test_texts_that_are_told_apart_early_are_marked_without_a_digest(spark):
+    rows = [*LOOKALIKES, (24, "q" * 303), (25, "p" * 400)]
+    expected = ((*mark[:4], mark[4] if mark[0] <= 22 else None) for mark in plain_marks(rows))
+    marked = exact_dedup.mark_copies(corpus(spark, rows), digest_all=False)
+    assert tuples(marked) == in_any_order(expected)
+
+
 def test_a_saturated_screen_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
     rows = [(n, f"text {n % 150}") for n in range(250)]
