@@ -127,12 +127,19 @@ def _place(docs: DataFrame, as_stored: bool) -> Column:
     if as_stored:
         with suppress(AnalysisException):
             stored = docs.metadataColumn("_metadata")
-            place = F.struct(stored["file_path"].alias("file"), stored["row_index"].alias("row"))
+            file = _with_even_part_number(stored["file_path"])
+            place = F.struct(file.alias("file"), stored["row_index"].alias("row"))
             docs.select(place)
             return place
     return F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
 
 
+def _with_even_part_number(path: Column) -> Column:
+    """Spark pads a file's number to five digits only, so 100000 would sort before 20000."""
+    padded = F.replace(path, F.lit("/part-"), F.lit("/part-00000"))
+    return F.regexp_replace(padded, r"/part-0+(?=\d{10})", "/part-")
+
+
 def _pieces(docs: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:
     counts = -(-sizes // limit)
     owner = np.repeat(np.arange(len(sizes)), counts)

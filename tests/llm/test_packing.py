@@ -10,6 +10,7 @@ from itertools import chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -131,6 +132,16 @@ def test_sequences_follow_the_documents_order_pool_by_pool(spark, as_stored):
     assert pools == [n // 20 for n in range(120)]
 
 
+def test_stored_order_holds_beyond_a_hundred_thousand_files(spark, tmp_path):
+    numbers = [7, 20_000, 99_999, 100_000, 1_000_000]
+    for number in numbers:
+        docs = pa.table({"doc_id": [number], "text": [prose(number)]})
+        pq.write_table(docs, tmp_path / f"part-{number:05}-c000.parquet")
+    docs = spark.read.parquet(str(tmp_path))
+    packed = packing.pack_documents(docs, tokenizer_path(), 0, pool_pieces=1, as_stored=True)
+    assert [piece["doc_id"] for piece in records(packed.orderBy("sequence_id"))] == numbers
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     assert packing.pack_documents(corpus(spark, []), tokenizer_path(), 0).count() == 0
 
