@@ -4,8 +4,9 @@ The trees are fitted on a bounded sample of labelled documents, of which only th
 collected. Scoring is one scan with no shuffle. Nothing but the text goes into a score.
 
 A null text counts as empty and has all statistics zero. A row that is repeated or has no id is
-scored like any other. A null label is ignored, and of conflicting labels the higher counts.
-Without labelled documents every score is one half. An empty table gives an empty result.
+scored like any other. A null label is ignored, and of conflicting labels the higher counts. Of
+several texts under one labelled id, the shortest is learned from. Without labelled documents every
+score is one half. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def fit_quality(
 
     sample = labelled_sample(docs, labels, [label], max_rows)
     measured = sample.select("doc_id", F.col("labels")[0].alias("y"), measure("text").alias("x"))
-    table = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    table = measured.groupBy("doc_id", "y").agg(F.min("x").alias("x")).toArrow().sort_by("doc_id")
     return booster.fit(as_matrix(table["x"], len(STATISTICS)), table["y"].to_numpy())
 
 

@@ -64,6 +64,15 @@ def test_odd_rows_get_scores_whatever_the_labels(spark, labels):
     assert tuples(corpus(spark, []), *columns) == []
 
 
+def test_of_several_texts_under_one_id_the_shortest_is_learned_from(spark):
+    short = [(n, prose(n, 5 + 20 * (n % 2))) for n in range(200)]
+    longer = [(n, prose(n, 90)) for n in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS quality")
+    alone, among = (quality.fit_quality(corpus(spark, r), labels) for r in (short, longer + short))
+    assert np.array_equal(alone.thresholds, among.thresholds)
+    assert np.array_equal(alone.leaves, among.leaves) and alone.leaves.any()
+
+
 def test_a_sample_is_bounded_and_the_same_in_any_layout(spark):
     samples = [tuples(bounded_sample(spark.range(5000, numPartitions=n), "id", 50)) for n in (1, 7)]
     assert len(samples[0]) == 50 and samples[0] == samples[1]
