@@ -4,17 +4,23 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns that they were given, whichever those are. Null texts
 count as empty, rows may repeat or lack an id, and an empty table passes through every stage.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 """
 
 from __future__ import annotations
 
 import argparse
+import json
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.llm import exact_dedup, plans, simhash, toxicity
-from auditlake.session import build_session, configure, stage
+from auditlake.session import build_session, configure, scratch_folder, staging
+from auditlake.sources.files import Folder
+
+logger = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
-    docs = plans.read_spread(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result as Parquet for the next one to read.
+
+    Results lie in `work_dir`, or else in a new place in the shared folder. A finished stage leaves
+    a receipt there, `NAME.json`, and its scratch tables are removed. A run that is given the same
+    `work_dir` again resumes after the last receipt, so changed tables or stages need a new one.
+    """
+    work = Folder(spark, work_dir or scratch_folder(spark, "pipeline"))
+    docs, source = plans.read_spread(spark, sf_dir, "documents"), Folder(spark, sf_dir).uri
+    for name, apply in STAGES:
+        if not work.has(f"{name}.json"):
+            # Each attempt has a folder of its own, so what a failed one left is never read.
+            result = f"{work.uri}/{name}-{uuid.uuid4().hex}"
+            with staging(spark, keep=False):
+                apply(spark, docs, sf_dir).write.parquet(result)
+            done = {"source": source, "result": result, "rows": spark.read.parquet(result).count()}
+            work.publish_text(f"{name}.json", json.dumps(done))
+        receipt = json.loads(work.read_text(f"{name}.json"))
+        if receipt["source"] != source:
+            raise ValueError(f"In {work.path}, {name} has read {receipt['source']}, not {source}.")
+        logger.info("%s gave %d rows", name, receipt["rows"])
+        docs, source = spark.read.parquet(receipt["result"]), receipt["result"]
     return docs
 
 
@@ -68,8 +91,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    parser.add_argument("--work-dir", help="folder for each stage's result; reuse it to resume")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    run(build_session(), options.data_dir, options.work_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
