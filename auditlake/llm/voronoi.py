@@ -30,6 +30,10 @@ from auditlake.session import stage
 _SCORES = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 128
 
+# Types, from the cheapest, with a size below which each holds every integer exactly.
+_INTEGERS = (("smallint", 2**15 - 1), ("int", 2**31 - 1))
+_FLOATS = ((np.float32, 2**24), (np.float64, 2**52))
+
 _SLACK = 1e-5
 """Widens each bound by more than rounding can have narrowed it."""
 
@@ -82,10 +86,8 @@ def tile_join(
     A tile is one `block` of a `group`'s queries with one `shard` of its candidates. There are no
     tiles if either side is empty.
     """
-    queries, candidates = _usable(queries), _usable(candidates)
-    squared = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-    width, reach = candidates.selectExpr("max(size(vector))", f"sqrt(max({squared}))").first()
-    if width is None or queries.isEmpty():
+    (queries, asked_width, _), (candidates, width, reach) = _usable(queries), _usable(candidates)
+    if asked_width is None or width is None:
         return None
     reach = reach or 1.0
     sample = bounded_sample(candidates, "vec_id", layout.pivots).toArrow()
@@ -112,13 +114,21 @@ def tile_join(
     return asked, offered
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    return stage(
+def _usable(rows: DataFrame) -> tuple[DataFrame, int | None, float | None]:
+    """The rows that take part, and their most components and greatest length, if there are any.
+
+    Vectors are copied to many tiles, so they get the narrowest integers that hold them all.
+    """
+    rows = stage(
         rows.selectExpr("CAST(vec_id AS long)", "CAST(vector AS array<long>)")
         .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
+    squared = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
+    width, reach = rows.selectExpr("max(size(vector))", f"sqrt(max({squared}))").first()
+    narrowest = next((name for name, limit in _INTEGERS if (reach or 0) < limit), "bigint")
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{narrowest}>")), width, reach
 
 
 def _in_cells(rows: DataFrame, pivots: np.ndarray, reach: float | None) -> DataFrame:
@@ -183,25 +193,29 @@ def _solve(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The `k` best candidates of a tile for each of its queries."""
     found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(candidates):
-        candidates, k = candidates.sort_by("vec_id"), min(k, len(candidates))
-        offered, ids = _matrix(candidates["vector"]), candidates["vec_id"].to_numpy()
-        for block in queries.to_batches(_QUERIES_AT_ONCE):
-            scores = _inner_products(_matrix(block["vector"], offered.shape[1]), offered)
-            last = np.partition(scores, -k, axis=1)[:, -k, None]
-            is_above, is_tied = scores > last, scores == last
-            free = k - is_above.sum(axis=1, keepdims=True)
-            rows, columns = np.nonzero(is_above | is_tied & (is_tied.cumsum(axis=1) <= free))
-            found.append([block["vec_id"].to_numpy()[rows], ids[columns], scores[rows, columns]])
+        # Of equal scores `argmax` takes the first, which is then the one with the smallest id.
+        candidates = candidates.sort_by("vec_id")
+        query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        offered = _matrix(candidates["vector"])
+        for block, scores in _inner_products(_matrix(queries["vector"], offered.shape[1]), offered):
+            rows = np.arange(len(scores))
+            for _ in range(min(k, len(ids))):
+                best = scores.argmax(axis=1)
+                found.append([query_ids[block], ids[best], scores[rows, best].astype(np.int64)])
+                scores[rows, best] = -np.inf
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products: in doubles while those hold every partial sum, else in Python's integers."""
-    fast_left, fast_right = left.astype(float), right.astype(float)
-    if np.abs(fast_left).sum(axis=1).max(initial=0) * np.abs(fast_right).max(initial=0) < 2**52:
-        return (fast_left @ fast_right.T).astype(np.int64)
-    exact = left.astype(object) @ right.astype(object).T
-    return np.clip(exact, -(2**63), 2**63 - 1).astype(np.int64)
+def _inner_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Exact products, block by block of `left`, in the fastest type that holds each partial sum."""
+    sizes, others = np.abs(left, dtype=float), np.abs(right, dtype=float)
+    largest = sizes.sum(axis=1).max() * others.max(initial=0)
+    kind = next((kind for kind, limit in _FLOATS if largest < limit), object)
+    right = right.astype(kind).T
+    for start in range(0, len(left), _QUERIES_AT_ONCE):
+        block = slice(start, start + _QUERIES_AT_ONCE)
+        scores = left[block].astype(kind) @ right
+        yield block, scores.clip(-(2**63), 2**63 - 1) if kind is object else scores
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:

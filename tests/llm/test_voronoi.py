@@ -54,6 +54,13 @@ def test_the_join_equals_brute_force(spark, rows):
     assert tuples(found) == in_any_order(plain_top(queries, rows, 5))
 
 
+@pytest.mark.parametrize("size", [2**12 - 1, 2**12 + 1, 2**15, 2**26 + 1, 2**31])
+def test_scores_stay_exact_at_the_edge_of_each_number_type(spark, size):
+    rows = list(enumerate([[size, 0], [size - 1, 1], [size - 1, 0], [-size, 0], [1, 1]]))
+    found = voronoi.top_inner_products(table(spark, rows), table(spark, rows), 5)
+    assert tuples(found) == in_any_order(plain_top(rows, rows, 5))
+
+
 def test_most_candidates_are_not_sent_to_most_groups(spark):
     rows = table(spark, clustered(2000))
     asked, offered = voronoi.tile_join(rows.where("vec_id % 10 = 0"), rows, 6, SMALL_TILES)
