@@ -35,8 +35,12 @@ class Mix:
     placed: DataFrame
 
     def allotments(self) -> DataFrame:
-        """One row per row of the documents, with the words `taken` and their `positions`."""
-        return self.placed.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).selectExpr(
+        """One row per row of the documents, with the words `taken` and their `positions`.
+
+        Rows are range-sorted by their first position, and those that are not taken come last.
+        """
+        rows = self.placed.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        return rows.orderBy(F.get("positions", 0).asc_nulls_last(), "key").selectExpr(
             "key.identity.doc_id",
             "size",
             "source_size",
@@ -49,7 +53,7 @@ class Mix:
     def in_training_order(self) -> DataFrame:
         """The rows of the documents, each as often as it is taken, range-sorted by position."""
         rows = self.docs.select(_key(self.docs), F.struct("*").alias("row"))
-        taken = stage(self.placed.where("size(positions) > 0").select("key", "positions"))
+        taken = self.placed.where("size(positions) > 0").select("key", "positions")
         return (
             rows.join(taken, "key")
             .withColumn("position", F.explode("positions"))
@@ -86,7 +90,7 @@ def mix_sources(
     wanted = F.filter(offsets, lambda offset: (F.col("words") > 0) & (offset < F.col("target")))
     positions = F.transform(wanted, lambda offset: _position(offset / F.col("target")))
     columns = ("key", "size", "rows", "source_size", "target", positions.alias("positions"))
-    return Mix(docs, queued.select(*columns))
+    return Mix(docs, stage(queued.select(*columns)))
 
 
 def cycling_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:

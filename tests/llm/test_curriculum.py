@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from auditlake.llm import curriculum, plans
+from auditlake.session import stage
 from tests.llm.support import ODD_ROWS, corpus, tuples, words_of
 from tests.support import physical_plan, records
 
@@ -79,6 +80,29 @@ def test_the_order_follows_the_schedules(spark):
     assert [quarter["steady"] for quarter in quarters] == pytest.approx([100] * 4, abs=1)
 
 
+def test_allotments_come_in_training_order_with_untaken_documents_last(spark):
+    docs = corpus(spark, [(n, "one two", "ab"[n % 2]) for n in range(200)])
+    mix = curriculum.mix_sources(docs, schedules(spark, a=[3, 0], b=[0, 1]), 0.5, max_epochs=1)
+    order = [row["doc_id"] for row in records(mix.in_training_order())]
+    allotted = records(mix.allotments())
+    assert [row["doc_id"] for row in allotted[:100]] == order
+    assert [row["taken"] for row in allotted[100:]] == [0] * 100
+
+
+def test_every_step_of_a_mix_is_native(spark, monkeypatch):
+    plans_run = []
+
+    def watched(frame):
+        plans_run.append(physical_plan(frame))
+        return stage(frame)
+
+    monkeypatch.setattr(curriculum, "stage", watched)
+    docs = spark.range(9).selectExpr("id AS doc_id", "'one two' AS text", "'a' AS source")
+    watched(plans.training_mix(docs).in_training_order())
+    assert any("Window" in plan for plan in plans_run)
+    assert not re.search("Python|Arrow|ExistingRDD", "".join(plans_run))
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(PySparkException, match="none of them negative"):
         curriculum.mix_sources(corpus(spark, [(1, "x", "a")]), schedules(spark, a=[1, -1]), 1, 1)
