@@ -98,7 +98,7 @@ def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words the curriculum takes from each document, and at which positions."""
+    """List the documents in training order, with the words that the curriculum takes from each."""
     return training_mix(read_spread(spark, data_dir, "documents")).allotments()
 
 
@@ -117,7 +117,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to a web archive, and describe each record as it is read back."""
     pages = read_table(spark, data_dir, "pages")
     archive = warc.write_archive(pages, scratch_folder(spark, "archive"), utc_now())
-    return archive.records().drop("payload", "record_id")
+    return archive.records(with_payloads=False).drop("record_id")
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> Chain:

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain, groupby
+from operator import attrgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -59,10 +60,14 @@ class Archive:
         """Where each record lies. Offsets count from the start of the decompressed frame."""
         return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.folder}/index")
 
-    def records(self) -> DataFrame:
-        """All records, parsed and verified. Many tasks share the frames of one bundle."""
+    def records(self, with_payloads: bool = True) -> DataFrame:
+        """All records, parsed and verified. Many tasks share the frames of one bundle.
+
+        Payloads that are not wanted are still verified, but never leave the worker that reads them.
+        """
         frames = self.index().groupBy("bundle", "frame")
-        return self._read(frames.agg(F.lit(0).alias("offset"), F.sum("length").alias("length")))
+        whole = frames.agg(F.lit(0).alias("offset"), F.sum("length").alias("length"))
+        return self._read(whole, with_payloads)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The records whose `record_id` is in `wanted`. Only their frames are read."""
@@ -79,8 +84,10 @@ class Archive:
         resolved = responses.unionByName(join_lookup(revisits, originals, keys, "inner"))
         return resolved.selectExpr("page_id", "url", "CAST(payload AS string) AS html")
 
-    def _read(self, extents: DataFrame) -> DataFrame:
-        folder, schema = self.folder, to_arrow_schema(T.StructType.fromDDL(RECORD_SCHEMA))
+    def _read(self, extents: DataFrame, with_payloads: bool = True) -> DataFrame:
+        fields = T.StructType.fromDDL(RECORD_SCHEMA)
+        fields = T.StructType([f for f in fields if with_payloads or f.name != "payload"])
+        folder, schema, wanted = self.folder, to_arrow_schema(fields), attrgetter(*fields.names)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = _file_system(folder)
@@ -90,14 +97,15 @@ class Archive:
                     for frame, in_frame in groupby(in_bundle, lambda extent: extent[1]):
                         content = reader.frame(frame)
                         parts = (content[start : start + size] for *_, start, size in in_frame)
-                        yield _batch(chain.from_iterable(map(parse_records, parts)), schema)
+                        records = chain.from_iterable(map(parse_records, parts))
+                        yield _batch(map(wanted, records), schema)
 
         # An extent is a few bytes that stand for megabytes, so tasks must not be merged by size.
         return (
             extents.select("bundle", "frame", "offset", "length")
             .repartition(task_count(self.spark), "bundle", F.expr(f"frame div {_FRAMES_PER_READ}"))
             .sortWithinPartitions("bundle", "frame", "offset")
-            .mapInArrow(read, RECORD_SCHEMA)
+            .mapInArrow(read, fields)
         )
 
 
