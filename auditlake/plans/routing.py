@@ -18,9 +18,10 @@ from auditlake.schemas import (
     WORKSPACES,
     Table,
 )
+from auditlake.session import concurrently
 from auditlake.sources.tables import scan_spread, scan_table, scan_tables
 from auditlake.streaming import deliveries, monitor
-from auditlake.streaming.replay import even_cuts, replay, scratch_feed, split_by_time
+from auditlake.streaming.replay import batches_of, even_cuts, replay
 
 
 def match_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +99,16 @@ def workspace_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_live_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages and configuration changes side by side, and give the actions written."""
-    store = store_with(spark, data_dir, *monitor.MONITOR_TABLES, WORKFLOW_HISTORY)
     messages, requests = scan_tables(spark, data_dir, BUS_MESSAGES, CHANGE_REQUESTS)
-    topic, changes = scratch_feed(messages), scratch_feed(requests)
     cuts = even_cuts(messages, "received_at")
-    for received, requested in zip(
-        split_by_time(messages, "received_at", cuts), split_by_time(requests, "requested_at", cuts)
-    ):
-        topic.add(received)
-        changes.add(requested)
-        monitor.start_live_monitor(topic.stream(), changes.stream(), store).awaitTermination()
+    store, *batches = concurrently(
+        spark,
+        lambda: store_with(spark, data_dir, *monitor.MONITOR_TABLES, WORKFLOW_HISTORY),
+        lambda: batches_of(messages, "received_at", cuts),
+        lambda: batches_of(requests, "requested_at", cuts),
+    )
+    for received, requested in zip(*batches):
+        monitor.start_live_monitor(received, requested, store).awaitTermination()
     return store.read(monitor.ACTIONS)
 
 

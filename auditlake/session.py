@@ -37,6 +37,8 @@ OWN_SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    # Each stream has a session of its own. Isolated, it would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
