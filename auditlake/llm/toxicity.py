@@ -4,7 +4,8 @@ Each model sees the terms of the whole text and the probabilities of the earlier
 training those probabilities are out-of-fold predictions, so a later model learns how far they can
 be trusted on new text. Terms are words and word beginnings, which carry over to other forms of a
 word. Only their presence counts and none has a negative weight, so an insult cannot be diluted
-with harmless text.
+with harmless text. Insults tend to come together and so divide their weight among them. For one
+alone to be enough, a further feature says whether the text has any *decisive* term.
 
 The chain is fitted on a bounded sample of labelled documents. Scoring is one scan with no shuffle.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 from zlib import crc32
 
 import numpy as np
@@ -43,11 +45,17 @@ STEM_BYTES = (4, 6)
 MIN_EVIDENCE = 5.0
 """The log-likelihood ratio from which a term's tie to a category is not put down to chance."""
 
+DECISIVE_SHARE = 0.95
+"""A term is decisive if it would have this share of marked documents even with one clean more."""
+
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]+")
 _MIN_ODDS_RATIO = 4.0
 _RIDGE = 0.02
 _STEPS = 400
 
+_BAND_TERMS = 8
+_BAND_STARTS = np.arange(-(2**31), 2**31, 2**28).astype(np.int32)
+
 
 @dataclass(frozen=True)
 class TermSets:
@@ -72,6 +80,10 @@ class TermSets:
         rows = np.searchsorted(self.offsets, hits, "right") - 1
         return rows, np.searchsorted(vocabulary, self.terms[hits])
 
+    def has_any(self, vocabulary: np.ndarray) -> np.ndarray:
+        """Whether each document has a term of a sorted `vocabulary`."""
+        return np.bincount(self.cells(vocabulary)[0], minlength=len(self.offsets) - 1) > 0
+
 
 @dataclass(frozen=True)
 class Link:
@@ -80,11 +92,14 @@ class Link:
     vocabulary: np.ndarray
     term_weights: np.ndarray
     input_weights: np.ndarray
+    decisive: np.ndarray
+    decisive_weight: float
 
     def probabilities(self, documents: TermSets, inputs: np.ndarray) -> np.ndarray:
         rows, columns = documents.cells(self.vocabulary)
         from_terms = np.bincount(rows, self.term_weights[columns], len(inputs))
-        return sigmoid(from_terms + inputs @ self.input_weights)
+        from_decisive = self.decisive_weight * documents.has_any(self.decisive)
+        return sigmoid(from_terms + from_decisive + inputs @ self.input_weights)
 
 
 @dataclass(frozen=True)
@@ -132,7 +147,7 @@ def fit_toxicity(
 ) -> Chain:
     """Learn the `categories`, which are columns of `labels` holding 0 or 1, in the order given.
 
-    Documents with the same terms and labels count once, so that copies cannot sit in two folds.
+    The sample has at most `max_rows` different documents, with at most `max_terms` terms in all.
     """
 
     @F.arrow_udf("array<int>")
@@ -154,11 +169,16 @@ def fit_toxicity(
 
 
 def fit_chain(documents: TermSets, labels: dict[str, np.ndarray], folds: int = FOLDS) -> Chain:
-    """Fit a link per category to `documents` in random order. A missing label is NaN."""
+    """Fit a link per category to `documents` in random order. A missing label is NaN.
+
+    Near copies with one label count once. Otherwise they would sit in several folds, and the
+    harmless rare words of a much copied toxic text would look like evidence.
+    """
     inputs = np.ones((len(documents.offsets) - 1, 1))
     fold = np.arange(len(inputs)) % folds
     links = {}
-    for category, marks in labels.items():
+    for category, given in labels.items():
+        marks = _without_near_copies(documents, given)
         links[category] = _fit_link(documents, inputs, marks)
         if len(links) < len(labels):
             out_of_fold = np.zeros(len(inputs))
@@ -169,9 +189,25 @@ def fit_chain(documents: TermSets, labels: dict[str, np.ndarray], folds: int = F
     return Chain(links)
 
 
+def _without_near_copies(documents: TermSets, marks: np.ndarray) -> np.ndarray:
+    """`marks`, with NaN for each document that shares a band and its label with an earlier one.
+
+    Terms are sorted hashes, so the first few from some value on are a band of MinHashes.
+    """
+    marks, seen = marks.astype(float), set()
+    for row in np.flatnonzero(~np.isnan(marks)):
+        terms = documents.terms[documents.offsets[row] : documents.offsets[row + 1]]
+        runs = (terms[start : start + _BAND_TERMS] for start in terms.searchsorted(_BAND_STARTS))
+        bands = {(marks[row], run.tobytes()) for run in runs if len(run) == _BAND_TERMS}
+        if not seen.isdisjoint(bands):
+            marks[row] = np.nan
+        seen |= bands
+    return marks
+
+
 def _fit_link(documents: TermSets, inputs: np.ndarray, marks: np.ndarray) -> Link:
     """Ridge logistic regression by resilient gradient steps, with no term weight below 0."""
-    vocabulary = _telling_terms(documents, marks)
+    vocabulary, decisive = _telling_terms(documents, marks)
     rows, columns = documents.cells(vocabulary)
     size = len(vocabulary)
     weights, last_sign = np.zeros((2, size + inputs.shape[1]))
@@ -187,25 +223,67 @@ def _fit_link(documents: TermSets, inputs: np.ndarray, marks: np.ndarray) -> Lin
         weights -= step * last_sign
         weights[:size] = np.maximum(weights[:size], 0)
     is_used = weights[:size] > 0
-    return Link(vocabulary[is_used], weights[:size][is_used], weights[size:])
+    lift = _decisive_weight(marks[documents.has_any(decisive)], intercept=weights[size])
+    return Link(vocabulary[is_used], weights[:size][is_used], weights[size:], decisive, lift)
 
 
-def _telling_terms(documents: TermSets, marks: np.ndarray) -> np.ndarray:
-    """All terms that make the label 1 much likelier, by more than chance explains."""
+def _decisive_weight(marks: np.ndarray, intercept: float) -> float:
+    """What lifts a text with no other evidence to the odds of the `marks` of decisive texts.
+
+    Fitted together with the terms, it would get only a part of their weight.
+    """
+    marked, clean = ((marks == label).sum() + 1 for label in (1, 0))
+    return max(np.log(marked / clean) - intercept, 0.0)
+
+
+def _telling_terms(documents: TermSets, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that make the label 1 much likelier, beyond chance, and the decisive ones.
+
+    A decisive term needs more evidence than chance would give to the luckiest of all terms.
+    """
     terms, marked = documents.counts(marks == 1)
     if not len(terms) or not (marks == 0).any():
-        return terms[:0]
+        return terms[:0], terms[:0]
     all_terms, all_counts = documents.counts(~np.isnan(marks))
     seen = all_counts[np.searchsorted(all_terms, terms)]
     clean, rate = seen - marked, np.nanmean(marks)
     evidence = marked * np.log(marked / (seen * rate))
     evidence += clean * np.log(np.maximum(clean, 1) / (seen * (1 - rate)))
     raises_odds = marked * (1 - rate) >= _MIN_ODDS_RATIO * clean * rate
-    return terms[raises_odds & (evidence >= MIN_EVIDENCE)]
+    is_telling, share = raises_odds & (evidence >= MIN_EVIDENCE), marked / (seen + 1)
+    is_sure = is_telling & (evidence >= np.log(len(all_terms))) & (share >= DECISIVE_SHARE)
+    return terms[is_telling], _decisive_terms(documents, marks, terms[is_sure], share[is_sure])
+
+
+def _decisive_terms(
+    documents: TermSets, marks: np.ndarray, candidates: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """The `candidates` that hold up in the documents that no surer one has explained.
+
+    A stem also begins words that were never seen, so a fragment is taken only if it explains a
+    marked document that no surer whole word does.
+    """
+    rows, columns = documents.cells(candidates)
+    is_word, is_taken = candidates % 2 == 1, np.zeros(len(candidates), bool)
+    unexplained, lacks_word = marks.copy(), marks == 1
+    for column in np.lexsort([~is_word, -shares]):
+        holders = rows[columns == column]
+        marked, clean = ((unexplained[holders] == label).sum() for label in (1, 0))
+        is_needed = is_word[column] or lacks_word[holders].any()
+        if is_needed and marked >= DECISIVE_SHARE * (marked + clean):
+            is_taken[column], unexplained[holders] = True, np.nan
+            lacks_word[holders] &= ~is_word[column]
+    return candidates[is_taken]
 
 
 def _terms(text: str) -> np.ndarray:
-    """The sorted hashes of a text's lower-cased words and runs of symbols, and of their stems."""
-    tokens = set(map(str.encode, set(_TOKEN.findall(text.lower()))))
-    tokens.update([token[:size] + b" " for size in STEM_BYTES for token in tokens if token[size:]])
-    return np.unique(np.fromiter(map(crc32, tokens), np.uint32, len(tokens)).view(np.int32))
+    """The sorted hashes of a text's lower-cased words, which are odd, and of its fragments.
+
+    Fragments are stems and runs of symbols.
+    """
+    tokens = set(_TOKEN.findall(text.lower()))
+    words = list(map(str.encode, filter(str.isalnum, tokens)))
+    symbols = list(map(str.encode, filterfalse(str.isalnum, tokens)))
+    stems = [token[:size] for size in STEM_BYTES for token in words + symbols if len(token) > size]
+    odd, even = (np.fromiter(map(crc32, part), np.uint32) for part in (words, stems + symbols))
+    return np.unique(np.concatenate([odd << 1 | 1, even << 1]).view(np.int32))

@@ -16,6 +16,7 @@ from tests.llm.support import ODD_ROWS, corpus, in_any_order, prose, tuples
 from tests.support import records
 
 CATEGORIES = ["insult", "threat", "toxic"]
+INSULTS = "grobnak zapfel murgle snivvet blorft quazzo drimple yarnuck".split()
 
 
 def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_each_tree():
@@ -120,6 +121,40 @@ def test_a_category_that_is_only_memorized_earns_no_trust_further_down_the_chain
     assert chain.links["second"].input_weights[1] < 0.1
 
 
+def rejects(labelled, texts):
+    """Which of `texts` a chain of one link, fitted on pairs of text and label, finds toxic."""
+    known, marks = zip(*labelled)
+    chain = toxicity.fit_chain(toxicity.TermSets.of(pa.array(known)), {"toxic": np.array(marks)})
+    return (chain.predict(toxicity.TermSets.of(pa.array(texts)))[:, 0] > 0.5).tolist()
+
+
+def harmless(seed, words=60):
+    return " ".join(f"w{number}" for number in random.Random(seed).sample(range(900), words))
+
+
+@pytest.fixture(scope="module")
+def tirades():
+    """A tenth of the texts are toxic, and each of those has five different insults."""
+    dice = random.Random(2)
+    toxic = [(" ".join([harmless(n), *dice.sample(INSULTS, 5)]), 1) for n in range(100)]
+    return toxic + [(harmless(n), 0) for n in range(100, 1000)]
+
+
+def test_an_insult_that_was_only_seen_among_others_is_caught_alone(tirades):
+    assert all(rejects(tirades, [f"{harmless(insult)} {insult}" for insult in INSULTS]))
+
+
+def test_a_word_that_merely_begins_like_an_insult_is_left_alone(tirades):
+    assert not any(rejects(tirades, [f"{harmless(insult)} {insult[:4]}ette" for insult in INSULTS]))
+
+
+def test_the_rare_words_of_a_much_copied_toxic_text_do_not_become_toxic(tirades):
+    rare = [f"r{number}" for number in range(60)]
+    copies = [(" ".join([*rare, f"copy{n}"]), 1) for n in range(50)]
+    texts = [" ".join([harmless(-n), *rare[n : n + 5]]) for n in range(55)]
+    assert not any(rejects(tirades + copies, texts))
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, larger_dir):
     docs, labels = (plans.read_spread(spark, larger_dir, name) for name in ("documents", "labels"))
     chain = toxicity.fit_toxicity(docs, labels.where(fold_of(5) != 0), ["toxic"])
