@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.documents import SPACES, identity, whole_text
 from auditlake.operators.ordering import over_groups, row_number, sum_so_far
-from auditlake.session import stage
+from auditlake.session import stage, task_count
 
 _SLICE_ROWS = 50
 """So few that a hot source is spread over all tasks, even in a small corpus on many of them."""
 
+_REPEATS_AT_ONCE = 2**14
+"""The most repeats of one row that are written out together."""
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,8 +42,8 @@ class Mix:
 
         Rows are range-sorted by their first position, and those that are not taken come last.
         """
-        rows = self.placed.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        return rows.orderBy(F.get("positions", 0).asc_nulls_last(), "key").selectExpr(
+        rows = _with_repeats(self.placed)
+        return rows.orderBy(F.get("positions", 0).asc_nulls_last(), "key", "repeat").selectExpr(
             "key.identity.doc_id",
             "size",
             "source_size",
@@ -52,12 +55,14 @@ class Mix:
 
     def in_training_order(self) -> DataFrame:
         """The rows of the documents, each as often as it is taken, range-sorted by position."""
-        rows = self.docs.select(_key(self.docs), F.struct("*").alias("row"))
+        # Repeats of a row tie. Their input partition splits them, and is the same on a retry.
+        split = F.spark_partition_id().alias("split")
+        rows = self.docs.select(_key(self.docs), F.struct("*").alias("row"), split)
         taken = self.placed.where("size(positions) > 0").select("key", "positions")
         return (
             rows.join(taken, "key")
             .withColumn("position", F.explode("positions"))
-            .orderBy("position", "key")
+            .orderBy("position", "key", "split")
             .select("row.*")
         )
 
@@ -106,6 +111,17 @@ def _key(docs: DataFrame) -> Column:
     return F.struct(identity(docs).alias("identity"), docs["source"]).alias("key")
 
 
+def _with_repeats(placed: DataFrame) -> DataFrame:
+    """Each row as often as its `rows` says, numbered by `repeat`. Many tasks share a hot one."""
+    is_hot = F.col("rows") > _REPEATS_AT_ONCE
+    starts = F.sequence(F.lit(0), F.col("rows") - 1, F.lit(_REPEATS_AT_ONCE))
+    hot = placed.where(is_hot).withColumn("start", F.explode(starts))
+    dealt = hot.repartition(task_count(placed.sparkSession), "key", "start")
+    runs = dealt.union(placed.where(~is_hot).withColumn("start", F.lit(0)))
+    end = F.least(F.col("start") + _REPEATS_AT_ONCE, "rows")
+    return runs.withColumn("repeat", F.explode(F.sequence("start", end - 1)))
+
+
 def _with_demand(sources: DataFrame, schedules: DataFrame) -> DataFrame:
     """Add the `weights`, their integral up to each of them as `demand`, and their mean."""
     checked = """CASE
