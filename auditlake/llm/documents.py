@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.joins import join_lookup
 from auditlake.session import stage
 
 SPACES = r"\x20\x09-\x0D"
@@ -71,8 +70,9 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.min("identity").alias("first"), F.count("*").alias("size")
     )
+    # If Spark learned only after a shuffle that the groups are few, one task would read a hot one.
     surplus = stage(
-        join_lookup(members, groups.where("size > 1"), ["group"], "inner")
+        members.join(stage(groups.where("size > 1")), "group")
         .groupBy("identity", F.expr("identity = first AS stays"))
         .count()
         .where("NOT stays OR count > 1")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.documents import SPACES, identity, keep_one_per_group, whole_text
-from auditlake.operators.joins import join_lookup, screened, with_screen_flag
+from auditlake.operators.joins import screened, with_screen_flag
 from auditlake.session import stage
 
 PREFIX_CHARACTERS = 256
@@ -33,7 +33,9 @@ def mark_copies(
     survivors = _survivors(docs, prefix_characters)
     rows = with_screen_flag(docs.select("doc_id", "text"), survivors, "doc_id", "survives")
     digest = F.when(F.col("survives") | F.lit(digest_all), _digest()).alias("text_sha256")
-    rows = stage(rows.select(F.col("doc_id").cast("long"), "survives", digest))
+    # Row numbers stay put once they are written.
+    number = F.monotonically_increasing_id().alias("row")
+    rows = stage(rows.select(F.col("doc_id").cast("long"), "survives", digest, number))
     told_apart = rows.where("NOT survives").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )
@@ -71,16 +73,13 @@ def _survivors(docs: DataFrame, prefix_characters: int) -> DataFrame:
 
 
 def _mark_by_digest(hashed: DataFrame) -> DataFrame:
-    """The columns of `mark_copies` for rows that have a `doc_id` and a `text_sha256`."""
+    """The columns of `mark_copies` for rows with a `doc_id`, a `text_sha256` and a unique `row`."""
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
     groups = hashed.groupBy("text_sha256").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.min(rank).alias("first"), F.count("*").alias("group_size")
     )
-    rows = hashed.groupBy("doc_id", "text_sha256").count()
-    return (
-        join_lookup(rows, groups, ["text_sha256"], "inner")
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-        .withColumn("kept", F.expr("doc_id <=> keep_id AND repeat = 1"))
-        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return hashed.join(stage(groups), "text_sha256").selectExpr(
+        "doc_id", "first.doc_id AS keep_id", "group_size", "row = first.row AS kept", "text_sha256"
     )
 
 

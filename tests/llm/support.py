@@ -49,6 +49,22 @@ def corpus(spark, rows):
     return spark.createDataFrame(table).repartition(3).selectExpr("*", *extras)
 
 
+def mostly_one_row(spark, repeats):
+    """Ten different documents, and `repeats` equal rows without an id, over eight partitions."""
+    return spark.range(repeats + 10, numPartitions=8).selectExpr(
+        "if(id < 10, id, NULL) AS doc_id", "concat('text ', least(id, 10)) AS text", "'a' AS source"
+    )
+
+
+def rows_per_task(result):
+    """How many rows each task of the result's last stage gives."""
+
+    def count(batches):
+        yield pa.record_batch({"rows": [sum(map(len, batches))]})
+
+    return [row["rows"] for row in result.mapInArrow(count, "rows long").collect()]
+
+
 def tuples(result, *columns):
     """The rows of some or all columns, in an order that does not depend on the layout."""
     return in_any_order(tuple(row.values()) for row in records(result.select(*columns or ["*"])))
