@@ -94,8 +94,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, crowd: int = C
     equal = values.where("shared AND NOT crowded").selectExpr("segment", "value", "value AS near")
     verified = (
         equal.union(_one_bit_apart(values, segments))
-        .join(holders, ["segment", "value"])
-        .join(holders.toDF("segment", "near", "other"), ["segment", "near"])
+        .join(holders.hint("merge"), ["segment", "value"])
+        .join(holders.toDF("segment", "near", "other").hint("merge"), ["segment", "near"])
         .where("value != near OR fingerprint < other")
         .where(f"bit_count(fingerprint ^ other) <= {max_distance}")
         .select("fingerprint", "other")
@@ -129,8 +129,10 @@ def _one_bit_apart(values: DataFrame, segments: list[range]) -> DataFrame:
         "crowded",
     )
     zeros, ones = (variants.where(f"hidden = {bit}").drop("hidden") for bit in (0, 1))
+    # Spark takes the variants for as few as their values, and would broadcast them.
     return (
-        zeros.join(ones.withColumnRenamed("crowded", "too"), ["rest", "wildcard", "segment"])
+        zeros.hint("merge")
+        .join(ones.withColumnRenamed("crowded", "too"), ["rest", "wildcard", "segment"])
         .where("NOT (crowded AND too)")
         .selectExpr("segment", "rest AS value", "rest | shiftleft(1L, wildcard) AS near")
     )

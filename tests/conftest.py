@@ -1,13 +1,16 @@
 """The shared session and data sets."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from auditlake import session
 from auditlake.sources.store import Store
 from tests.awkward import write_awkward_tables
+from tests.support import broadcast_columns
 
 
 @pytest.fixture(scope="session")
@@ -89,3 +92,17 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """Gains the column names of each broadcast that is planned for a table being written."""
+    found, write, printing = [], DataFrame.write.fget, threading.Lock()
+
+    def recording(frame):
+        with printing:
+            found.extend(broadcast_columns(frame))
+        return write(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    return found

@@ -76,3 +76,9 @@ def test_the_plan_equals_brute_force(spark, sample_dir):
     marks = plain_marks([(doc["doc_id"], doc["text"]) for doc in docs])
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in marks]
     assert tuples(plans.near_copies(spark, sample_dir)) == in_any_order(expected)
+
+
+def test_no_table_of_all_fingerprints_is_broadcast_to_link_them(spark, broadcasts):
+    marked = simhash.mark_near_copies(corpus(spark, [prose(n % 50) for n in range(60)]))
+    assert tuples(marked, "doc_id", "component_id") == in_any_order((n, n % 50) for n in range(60))
+    assert not [columns for columns in broadcasts if columns & {"wildcard", "fingerprint", "other"}]

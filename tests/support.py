@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
@@ -142,6 +143,12 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+def broadcast_columns(result):
+    """A set of column names for each broadcast in the plan."""
+    inputs = re.findall(r"\) BroadcastExchange\nInput (.*)", physical_plan(result))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
