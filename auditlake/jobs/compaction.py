@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.errors import CompactionMismatch
-from auditlake.jobs.derived import POSTINGS
+from auditlake.jobs.derived import POSTINGS, consolidate_search_index
 from auditlake.operators.integrity import differing_groups
 from auditlake.schemas import AUDIT_EVENTS
 from auditlake.session import materialize
@@ -107,5 +107,7 @@ def consolidate_tables(store: Store) -> None:
     """Rewrite as one folder each table, other than the log, that several writes have added to."""
     with store.transaction() as pending:
         for table, folders in pending.folders().items():
-            if len(folders) > 1 and table not in LOG_TABLES:
-                pending.consolidate(table, ["term"] if table == POSTINGS else [])
+            if len(folders) > 1 and table == POSTINGS:
+                consolidate_search_index(pending)
+            elif len(folders) > 1 and table not in LOG_TABLES:
+                pending.consolidate(table)

@@ -2,25 +2,50 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.reports import STATISTICS_KEY, event_statistics, with_event_date
 from auditlake.operators.search import index_events
 from auditlake.operators.sketches import daily_sketches
-from auditlake.session import stage
+from auditlake.session import SEGMENT_BYTES, SEGMENT_EVENTS, stage
 from auditlake.sources.store import Snapshot, Transaction
 
 POSTINGS = "postings"
 SKETCHES = "daily_sketches"
 STATISTICS = "event_statistics"
 
+# Parquet gives up a dictionary that outgrows its page, or that saves nothing on the first page of
+# rows. So both hold twice the events of a segment.
+_POSTINGS_FORMAT = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": str(4 * 2**20),
+    "parquet.page.size": str(4 * 2**20),
+    "parquet.page.row.count.limit": str(2 * SEGMENT_EVENTS.default),
+}
+
 
 def extend_search_index(pending: Transaction, log: DataFrame) -> None:
-    """Index the events that `log` has gained. Each file of the index is sorted by term."""
+    """Index the events that `log` has gained. Each file of the index is sorted by term.
+
+    A file covers one segment of the log, however large the log is. So its postings are sorted in
+    memory, and it stores an event's id once, in a dictionary, rather than with each of its terms.
+    """
     is_new = _advance(pending, POSTINGS, log)
     if is_new is not None:
-        pending.append(POSTINGS, index_events(log.where(is_new)).sortWithinPartitions("term"))
+        postings = index_events(_in_segments(log.where(is_new)))
+        pending.append(POSTINGS, postings.sortWithinPartitions("term"), **_POSTINGS_FORMAT)
+
+
+def consolidate_search_index(pending: Transaction) -> None:
+    """Rewrite the index, unchanged, as one folder of full segments."""
+    postings = pending.read(POSTINGS)
+    events = postings.agg(F.approx_count_distinct("event_id")).first()[0]
+    segments = max(math.ceil(events / SEGMENT_EVENTS.value(pending.spark)), 1)
+    dealt = postings.repartitionByRange(segments, "event_id")
+    pending.replace(POSTINGS, dealt.sortWithinPartitions("term"), **_POSTINGS_FORMAT)
 
 
 def seen_through(state: Snapshot, table: str) -> int | None:
@@ -65,6 +90,17 @@ def extend_statistics(pending: Transaction, log: DataFrame) -> None:
     pending.upsert(STATISTICS, totals, key)
 
 
+def _in_segments(events: DataFrame) -> DataFrame:
+    """The payloads of `events`, with one run of neighbouring ids in each partition."""
+    spark, payloads = events.sparkSession, events.select("id", "event_id", "event_data")
+    count, size = payloads.selectExpr("count(*)", "sum(octet_length(event_data))").first()
+    segments = max(count / SEGMENT_EVENTS.value(spark), (size or 0) / SEGMENT_BYTES.value(spark))
+    if segments <= 1:
+        return payloads
+    tasks = max(math.ceil(segments), spark.sparkContext.defaultParallelism)
+    return payloads.repartitionByRange(tasks, "id")
+
+
 def _advance(pending: Transaction, table: str, log: DataFrame) -> Column | None:
     """Note that `table` has now seen all of `log`, whose ids only ever rise.
 

@@ -65,6 +65,12 @@ BROADCAST_IDS = Threshold("spark.auditlake.broadcastIds", 500_000)
 SMALL_TABLE_BYTES = Threshold("spark.auditlake.smallTableBytes", 512 * 2**20)
 """The most bytes of a table in few files that are dealt out to all cores before heavy work."""
 
+SEGMENT_EVENTS = Threshold("spark.auditlake.segmentEvents", 25_000)
+"""About the most events that one task indexes, and so one file of the text index covers."""
+
+SEGMENT_BYTES = Threshold("spark.auditlake.segmentBytes", 16 * 2**20)
+"""The most bytes of payload that a file of the text index covers on average."""
+
 REPLAY_BATCHES = Threshold("spark.auditlake.replayBatches", 2)
 """The number of micro-batches in which a stored table is played through a streaming job."""
 
