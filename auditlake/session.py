@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -62,6 +63,9 @@ LANE_ROWS = Threshold("spark.auditlake.laneRows", 128)
 BROADCAST_IDS = Threshold("spark.auditlake.broadcastIds", 500_000)
 """The most event ids, of 36 characters each, that are broadcast to look them up in the log."""
 
+BATCH_BROADCAST_BYTES = Threshold("spark.auditlake.batchBroadcastBytes", 2**20)
+"""The largest table that Spark may choose to broadcast within `small_broadcasts`."""
+
 SMALL_TABLE_BYTES = Threshold("spark.auditlake.smallTableBytes", 512 * 2**20)
 """The most bytes of a table in few files that are dealt out to all cores before heavy work."""
 
@@ -112,6 +116,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Have Spark shuffle tables over `BATCH_BROADCAST_BYTES` for the length of a block.
+
+    A broadcast is collected in one process, anew for each action that uses it. That adds up where
+    many actions join the same tables batch after batch. Stricter settings and hints still hold.
+    """
+
+    def in_bytes(size: str) -> int:
+        number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+        return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+    most = BATCH_BROADCAST_BYTES.value(spark)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    higher = [key for key in keys if in_bytes(spark.conf.get(key) or "-1") > most]
+    with overridden(spark, dict.fromkeys(higher, most)):
+        yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -18,7 +18,7 @@ from auditlake.schemas import (
     PLATFORM_INTEGRATIONS,
     WORKSPACES,
 )
-from auditlake.session import concurrently
+from auditlake.session import concurrently, small_broadcasts
 from auditlake.sources.store import Store, Transaction
 from auditlake.streaming.arrivals import first_arrivals
 from auditlake.streaming.runner import UNTIL_DRAINED, Prepared, Schedule, start
@@ -63,18 +63,22 @@ def start_live_monitor(
     Changes and events of one micro-batch are interleaved by their own times, so an event meets
     exactly the configuration in force when it was received, wherever the batches are cut. A change
     that reaches the job after an event does not revise that event's actions.
+
+    Every batch joins the configuration dozens of times, so it runs under `small_broadcasts`.
     """
 
     def react(pending: Transaction, batch: DataFrame) -> None:
         changes = batch.where("change_id IS NOT NULL").select(CHANGE_REQUESTS.columns)
         messages = batch.where("change_id IS NULL").select(BUS_MESSAGES.columns)
-        versions, events = concurrently(
-            pending.spark,
-            lambda: apply_in_time_order(pending, changes),
-            lambda: first_arrivals(pending, name, messages),
-        )
-        tables = (versions[table.name] for table in MONITOR_TABLES)
-        pending.append(ACTIONS, timeline.actions_in_force(events, *tables))
+        # The stream has a session of its own, and a join is planned in that of its left side.
+        with small_broadcasts(pending.spark), small_broadcasts(batch.sparkSession):
+            versions, events = concurrently(
+                pending.spark,
+                lambda: apply_in_time_order(pending, changes),
+                lambda: first_arrivals(pending, name, messages),
+            )
+            tables = (versions[table.name] for table in MONITOR_TABLES)
+            pending.append(ACTIONS, timeline.actions_in_force(events, *tables))
 
     both = deliveries.unionByName(requests, allowMissingColumns=True)
     return start(both, store, name, react, schedule)
