@@ -7,10 +7,10 @@ import pytest
 
 from auditlake.jobs import compaction, derived
 from auditlake.operators import search
-from auditlake.plans import payloads
-from auditlake.schemas import AUDIT_EVENTS
-from auditlake.session import SMALL_TABLE_BYTES, overridden
-from tests.support import assert_same_rows, event, frame, records, write_table
+from auditlake.plans import bus, payloads
+from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, LOOKUP_REQUESTS, SAVED_SEARCHES
+from auditlake.session import SMALL_TABLE_BYTES, overridden, shared_folder
+from tests.support import assert_same_rows, event, frame, message, records, rows_of, write_table
 
 EVENTS = 40_000
 WORDS = [f"w{n}" for n in range(20)]
@@ -20,6 +20,10 @@ def index_files(postings):
     return [Path(name.removeprefix("file:")) for name in postings.inputFiles()]
 
 
+def all_index_files(spark):
+    return set(Path(shared_folder(spark)).glob(f"auditlake/store-*/{derived.POSTINGS}/*/*.parquet"))
+
+
 def id_bytes_per_posting(files):
     """The room that event ids take before compression. Spelled out, each takes 40 bytes."""
     groups = [g for file in files for g in pq.read_metadata(file).to_dict()["row_groups"]]
@@ -32,6 +36,8 @@ def long_log(spark, tmp_path):
     """A folder whose log is read by one task, like each file of a large log."""
     events = [event(n, payload={f"k{n % 1000}": " ".join(WORDS)}) for n in range(EVENTS)]
     write_table(tmp_path, AUDIT_EVENTS, events)
+    asked = {"search_id": 1, "search_mode": "words", "search_text": "w3 k7"}
+    write_table(tmp_path, SAVED_SEARCHES, [asked])
     with overridden(spark, {SMALL_TABLE_BYTES.key: 0}):
         yield tmp_path
 
@@ -62,3 +68,13 @@ def test_each_file_is_one_sorted_segment(spark, store, limit):
     with overridden(spark, {"spark.auditlake.segmentEvents": 50}):
         compaction.consolidate_tables(store)
     assert 40 <= most_events_in_a_file() <= 50
+
+
+def test_the_consumer_keeps_a_small_index_of_old_and_new_events(spark, long_log):
+    write_table(long_log, BUS_MESSAGES, [message(EVENTS + 7, k7="w3")])
+    write_table(long_log, LOOKUP_REQUESTS, [])
+    earlier = all_index_files(spark)
+    hits = bus.live_log_reports(spark, long_log).where("report = 'search'")
+    expected = [(n,) for n in range(7, EVENTS + 8, 1000) for _ in bus.REPORT_TIMES]
+    assert rows_of(hits, "event_id") == expected
+    assert id_bytes_per_posting(all_index_files(spark) - earlier) < 5
