@@ -78,3 +78,10 @@ def test_the_consumer_keeps_a_small_index_of_old_and_new_events(spark, long_log)
     expected = [(n,) for n in range(7, EVENTS + 8, 1000) for _ in bus.REPORT_TIMES]
     assert rows_of(hits, "event_id") == expected
     assert id_bytes_per_posting(all_index_files(spark) - earlier) < 5
+
+
+def test_a_search_without_a_store_builds_a_small_index(spark, long_log):
+    earlier = all_index_files(spark)
+    hits = payloads.search_indexed_events(spark, long_log)
+    assert rows_of(hits, "event_id", "hit_count") == [(n, 2) for n in range(7, EVENTS, 1000)]
+    assert id_bytes_per_posting(all_index_files(spark) - earlier) < 5
