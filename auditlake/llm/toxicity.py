@@ -161,10 +161,9 @@ def fit_toxicity(
     sizes = sample.select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
     fitting = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() <= max_terms]
     is_chosen = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    table = sample.where(is_chosen).toArrow().sort_by("draw")
-    terms = table["terms"].combine_chunks().flatten().to_numpy()
-    documents = TermSets(terms, offsets_of(table["size"].to_numpy()))
-    marks = as_matrix(table["labels"], len(categories))
+    documents, marks = _collected(sample.where(is_chosen), len(categories))
+    # Arrow would keep the memory that the sample passed through, where the fit cannot use it.
+    pa.default_memory_pool().release_unused()
     return fit_chain(documents, dict(zip(categories, marks.T)))
 
 
@@ -189,6 +188,15 @@ def fit_chain(documents: TermSets, labels: dict[str, np.ndarray], folds: int = F
     return Chain(links)
 
 
+def _collected(sample: DataFrame, categories: int) -> tuple[TermSets, np.ndarray]:
+    """The terms and labels of `sample` in the order drawn, in arrays that hold no Arrow memory."""
+    table = sample.toArrow().sort_by("draw")
+    pieces = (chunk.flatten().to_numpy() for chunk in table["terms"].chunks)
+    terms = np.concatenate([np.zeros(0, np.int32), *pieces])
+    marks = as_matrix(table["labels"], categories).copy()
+    return TermSets(terms, offsets_of(table["size"].to_numpy())), marks
+
+
 def _without_near_copies(documents: TermSets, marks: np.ndarray) -> np.ndarray:
     """`marks`, with NaN for each document that shares a band and its label with an earlier one.
 
