@@ -6,24 +6,29 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.times import instant, utc_now
 from auditlake.jobs.derived import POSTINGS, seen_through
 from auditlake.operators import lookups, reports, search
 from auditlake.operators.filters import matching, within_last
-from auditlake.operators.joins import fan_out_join, range_join, screened
+from auditlake.operators.joins import fan_out_join, numbered_range_join, range_join, screened
 from auditlake.operators.lookups import EVENT_ORDER, REQUEST_BOUNDS
 from auditlake.operators.ordering import over_groups, row_number
 from auditlake.schemas import AUDIT_EVENTS
-from auditlake.session import materialize_and_count, stage
+from auditlake.session import materialize_and_count, stage, stage_and_measure
 from auditlake.sources import audit_log, catalog
 from auditlake.sources.store import Snapshot
 
 RECENT_DAYS = 7
 
 _LISTED = ("event_type", "timestamp", "workspace_id", "framework", "severity")
+_TRAIL_KEYS = {"correlation": "correlation_id", "user": "user_id"}
+_UNDATED_MICROS = -(2**62)
+
+_POPULAR_FROM = 3
+"""From so many requests on, ranking a trail ahead moves less data. It changes no result."""
 
 
 @dataclass(frozen=True)
@@ -68,20 +73,18 @@ class LiveLog:
     def listings(self, requests: DataFrame, searches: DataFrame) -> DataFrame:
         """The recent events, each requested trail and each word search, ranked from the newest."""
         now, events = self.now or utc_now(), self._described()
-
-        def among(wanted: DataFrame, key: str) -> DataFrame:
-            columns = dict.fromkeys([key, "id", "event_id", *_LISTED])
-            return screened(events, wanted, key).select(*columns)
-
-        workflows = lookups.requests_for(requests, "correlation", "correlation_id")
-        users = lookups.requests_for(requests, "user", "user_id")
+        asked, popular = stage_and_measure(_trail_requests(requests), "count_if(is_popular)")
+        others = asked.where("NOT is_popular")
+        workflows = lookups.requests_for(others, "correlation", "correlation_id")
+        users = lookups.requests_for(others, "user", "user_id")
         hits = stage(self.search(searches).selectExpr("search_id AS request_id", "event_id"))
-        steps, actions = among(workflows, "correlation_id"), among(users, "user_id")
+        steps = _among(events, workflows, "correlation_id")
+        actions = _among(events, users, "user_id")
         lists = {
             "recent": within_last(events, now, RECENT_DAYS).selectExpr("*", "0L AS request_id"),
             "correlation": fan_out_join(steps, workflows, ["correlation_id"], by="request_id"),
             "user": range_join(users, actions, ["user_id"], REQUEST_BOUNDS, EVENT_ORDER),
-            "search": hits.join(among(hits, "event_id"), "event_id"),
+            "search": hits.join(_among(events, hits, "event_id"), "event_id"),
         }
         named = (
             rows.select(F.lit(name).alias("report"), "request_id", "event_id", *_LISTED)
@@ -92,6 +95,9 @@ class LiveLog:
         ranked = over_groups(
             listed, key, order, descending=True, row_count=count, recency_rank=row_number()
         )
+        if popular:
+            trails = _ranked_trails(asked.where("is_popular"), events)
+            ranked = ranked.union(trails.select(ranked.columns))
         as_of = instant(now).alias("as_of")
         return ranked.select(as_of, *key, "event_id", "recency_rank", *_LISTED)
 
@@ -111,3 +117,47 @@ class LiveLog:
 
     def _described(self) -> DataFrame:
         return audit_log.read(self.state, payload_fields=True)
+
+
+def _among(events: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The listed columns of the `events` whose `key` is `wanted`, and of a few others."""
+    return screened(events, wanted, key).select(*dict.fromkeys([key, "id", "event_id", *_LISTED]))
+
+
+def _trail_requests(requests: DataFrame) -> DataFrame:
+    """The requests that name a trail, and whether it `is_popular` enough to be ranked ahead.
+
+    That is never so for requests that share an id, since their trails make one list.
+    """
+    sharing_trail, sharing_id = (
+        F.count("*").over(Window.partitionBy("lookup_kind", column))
+        for column in ("lookup_value", "request_id")
+    )
+    named = requests.where(F.col("lookup_kind").isin(*_TRAIL_KEYS) & F.isnotnull("lookup_value"))
+    return named.withColumn("is_popular", (sharing_trail >= _POPULAR_FROM) & (sharing_id == 1))
+
+
+def _ranked_trails(asked: DataFrame, events: DataFrame) -> DataFrame:
+    """The events of each request that was `asked`, with their `recency_rank`.
+
+    A trail is put in order once, before it is repeated for each of its requests. The repeats can
+    far outnumber the log, and are neither stored nor shuffled.
+    """
+    wanted, kinds = [], []
+    for report, key in _TRAIL_KEYS.items():
+        of_kind = lookups.requests_for(asked, report, key)
+        trail = (F.lit(report).alias("report"), F.col(key).alias("trail"))
+        wanted.append(of_kind.select(*trail, "request_id", *REQUEST_BOUNDS))
+        kinds.append(_among(events, of_kind, key).select(*trail, "event_id", *_LISTED))
+    # An event without a time counts as the oldest, and only a request without bounds lists it.
+    undated, dated = (F.timestamp_micros(F.lit(_UNDATED_MICROS + step)) for step in (0, 1))
+    steps = reduce(DataFrame.union, kinds).withColumn("listed_at", F.coalesce("timestamp", undated))
+    is_bounded = F.expr("report = 'user' AND coalesce(from_time, to_time) IS NOT NULL")
+    bounds = {
+        "since": F.when(is_bounded, F.coalesce("from_time", dated)),
+        "until": F.when(is_bounded, F.col("to_time")),
+    }
+    ranges, order = reduce(DataFrame.union, wanted).withColumns(bounds), ("listed_at", "event_id")
+    return numbered_range_join(
+        ranges, steps, ["report", "trail"], tuple(bounds), order, descending=True
+    ).withColumnRenamed("range_position", "recency_rank")

@@ -161,12 +161,13 @@ def numbered_range_join(
     keys: Sequence[str],
     bounds: tuple[str, str],
     order: tuple[str, str],
+    descending: bool = False,
 ) -> DataFrame:
     """`range_join` with `range_position`, which numbers each range's rows from 1 in `order`.
 
     Rows and bounds are lined up per key, which turns each time range into a range of row
     numbers. A range then joins only the blocks of rows that it covers, and the possibly much
-    larger result needs no sorting.
+    larger result needs no sorting. Ties may also be broken by a string.
     """
     start = F.coalesce(F.unix_micros(bounds[0]), F.lit(_EARLIEST))
     end = F.coalesce(F.unix_micros(bounds[1]), F.lit(_LATEST))
@@ -191,10 +192,11 @@ def numbered_range_join(
     ranked = counted.where("_is_row = 1").selectExpr(
         *keys, "_row", "_rank", f"(_rank - 1) div {block_rows} AS _block"
     )
+    position = "_last - _rank + 1" if descending else "_rank - _before"
     return (
         fan_out_join(ranked, spans, [*keys, "_block"], by="_range")
         .where("_rank > _before AND _rank <= _last")
-        .selectExpr(*keys, "_range.*", "_row.*", "_rank - _before AS range_position")
+        .selectExpr(*keys, "_range.*", "_row.*", f"{position} AS range_position")
     )
 
 
@@ -224,7 +226,7 @@ def _line_up(
         *keys,
         at.alias("_time"),
         F.lit(0).alias("_is_row"),
-        F.xxhash64(probe).alias("_tie"),
+        F.xxhash64(probe).cast(rows.schema[order[1]].dataType).alias("_tie"),
         probe.alias("_probe"),
     )
     row_side = rows.select(

@@ -2,13 +2,15 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 from auditlake.jobs import derived, ingest
 from auditlake.jobs.live_reports import LiveLog
 from auditlake.operators.search import search_events
 from auditlake.plans import bus, payloads
+from auditlake.plans.common import store_with_log
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, LOOKUP_REQUESTS, SAVED_SEARCHES
-from auditlake.session import overridden
+from auditlake.session import overridden, shared_folder
 from auditlake.sources import audit_log
 from auditlake.sources.tables import scan_table
 from auditlake.vocabulary import PAYLOAD_FIELDS
@@ -16,6 +18,7 @@ from tests.row_by_row import field_text, strict_object
 from tests.support import (
     assert_same_rows,
     at,
+    event,
     frame,
     message,
     physical_plan,
@@ -90,3 +93,45 @@ def test_views_skip_old_days_and_searches_read_only_what_the_index_lacks(spark,
         assert rows_of(recent, "event_id", "recency_rank") == [(9 * DAY, 2), (10 * DAY, 1)]
     plan = physical_plan(spark.table("recent_events"))
     assert "PartitionFilters: [isnotnull(event_date" in plan and "from_json" not in plan
+
+
+def request(request_id, kind, value, start=None, end=None):
+    asked = {"request_id": request_id, "lookup_kind": kind, "lookup_value": value}
+    return asked | {"from_time": start, "to_time": end}
+
+
+def trails_of(spark, folder, events, requests):
+    write_table(folder, AUDIT_EVENTS, events)
+    log = LiveLog(store_with_log(spark, folder).snapshot(), at(100 * DAY))
+    return log.listings(frame(spark, LOOKUP_REQUESTS, requests), frame(spark, SAVED_SEARCHES, []))
+
+
+def test_a_trail_is_not_stored_again_for_each_of_its_requests(spark, tmp_path):
+    events = [event(n, user_id="busy", correlation_id="busy") for n in range(1000)]
+    requests = [request(n, kind, "busy") for n in range(100) for kind in ("user", "correlation")]
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.rglob("part-*"))
+    trails = trails_of(spark, tmp_path, events, requests)
+    stored = sum(file.stat().st_size for file in set(scratch.rglob("part-*")) - earlier)
+    ranks = trails.groupBy("event_id", "recency_rank").count()
+    assert rows_of(ranks) == [(n, 1000 - n, len(requests)) for n in range(1000)]
+    assert stored / (len(events) * len(requests)) < 5
+
+
+def test_trails_rank_ties_undated_events_and_requests_with_one_id(spark, tmp_path):
+    times = {1: at(5), 2: at(5), 3: at(1), 4: None}
+    events = [event(n, user_id="a", id=9 - n, timestamp=time) for n, time in times.items()]
+    events.append(event(5, user_id="b", id=1, timestamp=at(3), correlation_id="a"))
+    requests = [
+        request(1, "user", "a"),
+        request(2, "user", "a", end=at(5)),
+        *(request(n, "correlation", "a", start=at(9)) for n in (7, 8, 9)),
+        *(request(4, "user", user, start=at(1)) for user in "ab"),
+        *[request(5, "user", "b")] * 2,
+        request(6, "correlation", None),
+    ]
+    expected = {1: [2, 1, 3, 4], 2: [3], 4: [2, 1, 5, 3], 5: [5, 5], 7: [5], 8: [5], 9: [5]}
+    trails = trails_of(spark, tmp_path, events, requests)
+    assert rows_of(trails, "request_id", "recency_rank", "event_id") == [
+        (asked, rank, n) for asked, listed in expected.items() for rank, n in enumerate(listed, 1)
+    ]
