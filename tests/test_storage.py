@@ -107,6 +107,14 @@ def test_a_database_gains_what_the_log_would(spark, awkward_dir):
     assert_same_rows(earlier, read_table(awkward_dir, AUDIT_EVENTS))
 
 
+def test_the_consumer_opens_its_database_in_a_folder_given_as_a_uri(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, AUDIT_EVENTS, [event(1)])
+    write_table(tmp_path, BUS_MESSAGES, [message(1), message(7)])
+    monkeypatch.setattr("auditlake.session.shared_folder", lambda _: f"file://{tmp_path}/shared")
+    result = storage.consume_to_database(spark, str(tmp_path))
+    assert rows_of(result, "id", "event_id", "is_new") == [(1, 1, False), (2, 7, True)]
+
+
 def test_an_unreachable_database_fails_clearly_without_showing_its_url(spark):
     # The password is made up for this test.
     database = Database(spark, "jdbc:unknown:db?password=made-up")
