@@ -115,6 +115,16 @@ def test_the_consumer_opens_its_database_in_a_folder_given_as_a_uri(spark, tmp_p
     assert rows_of(result, "id", "event_id", "is_new") == [(1, 1, False), (2, 7, True)]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_transfer_keeps_its_database_in_the_shared_folder(spark, tmp_path, monkeypatch, scheme):
+    write_table(tmp_path, AUDIT_EVENTS, [event(1), event(2, user_id="")])
+    shared = tmp_path / "shared files"
+    monkeypatch.setattr("auditlake.session.shared_folder", lambda _: f"{scheme}{shared}")
+    result = storage.database_transfer(spark, str(tmp_path))
+    assert_same_rows(records(result), read_table(tmp_path, AUDIT_EVENTS))
+    assert len(list(shared.glob("auditlake/database-*/service.properties"))) == 1
+
+
 def test_an_unreachable_database_fails_clearly_without_showing_its_url(spark):
     # The password is made up for this test.
     database = Database(spark, "jdbc:unknown:db?password=made-up")
