live_log_reports: read only the index pages of the searched terms

Symptom: Each report read nearly the whole text index to answer a few dozen word searches.
Evidence: On 0.06 GB the two index scans gave 36.7 of the job's 46.9 million rows read. Given over ten terms, Parquet skips pages only by the lowest and highest, and a page held 50,000 postings.
Fix: Index files keep their long first page, which the id dictionary needs, and then use pages of 2,000 postings. While a report searches, up to 256 terms are pushed down one by one.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2718 -> 1623 s, shuffle 2.84 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 5.90 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10985 -> 8673 s, shuffle 20.88 -> 20.96 GB, spill 0.00 -> 0.00 GB, read 54.34 -> 35.09 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2792 -> 2119 s, shuffle 2.82 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 5.83 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,12 +18,15 @@ SKETCHES = "daily_sketches"
 STATISTICS = "event_statistics"
 
 # Parquet gives up a dictionary that outgrows its page, or that saves nothing on the first page of
-# rows. So both hold twice the events of a segment.
+# rows. So both hold twice the events of a segment. Later pages are short, since a search reads
+# whole pages: Parquet first checks a page's size after `min` rows, and then every `max` rows.
 _POSTINGS_FORMAT = {
     "compression": "zstd",
     "parquet.dictionary.page.size": str(4 * 2**20),
-    "parquet.page.size": str(4 * 2**20),
+    "parquet.page.size": str(8 * 2**10),
     "parquet.page.row.count.limit": str(2 * SEGMENT_EVENTS.default),
+    "parquet.page.size.row.check.min": str(2 * SEGMENT_EVENTS.default),
+    "parquet.page.size.row.check.max": str(2_000),
 }
 
 

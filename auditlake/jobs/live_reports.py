@@ -77,7 +77,8 @@ class LiveLog:
         others = asked.where("NOT is_popular")
         workflows = lookups.requests_for(others, "correlation", "correlation_id")
         users = lookups.requests_for(others, "user", "user_id")
-        hits = stage(self.search(searches).selectExpr("search_id AS request_id", "event_id"))
+        with search.term_by_term(self.state.spark):
+            hits = stage(self.search(searches).selectExpr("search_id AS request_id", "event_id"))
         steps = _among(events, workflows, "correlation_id")
         actions = _among(events, users, "user_id")
         lists = {

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions import english
 from auditlake.functions.json_numbers import tag_of, unwrapped, wrapped
 from auditlake.functions.json_values import with_computed
 from auditlake.functions.text import spellings, term, trigrams, words
-from auditlake.session import stage
+from auditlake.session import overridden, stage
 
 MAX_PUSHED_TERMS = 1_000
 
+MAX_SEPARATE_TERMS = 256
+"""The most terms that Parquet tests one by one. Each nests its filter one level deeper."""
+
 _EVENT_COLUMNS = ("event_id", "event_type", "timestamp")
 
 
@@ -73,7 +78,8 @@ def _matching_events(occurrences: DataFrame) -> DataFrame:
 def search_index(searches: DataFrame, postings: DataFrame) -> DataFrame:
     """The matches of `search_events`, as event ids, from the index alone.
 
-    A short list of terms is pushed into the scan, which then skips the pages of all other terms.
+    A short list of terms is pushed into the scan. Compute the result within `term_by_term`, and
+    the scan skips the pages of all other terms.
     """
     wanted = stage(search_terms(searches))
     terms = [row.term for row in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
@@ -82,6 +88,19 @@ def search_index(searches: DataFrame, postings: DataFrame) -> DataFrame:
     return _with_all_terms(postings.join(wanted, "term"), "event_id")
 
 
+def term_by_term(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Parquet look up the pages of each pushed term for the length of a block.
+
+    Given over ten terms, it would otherwise read all pages from the first term to the last.
+    """
+    settings = {
+        "spark.sql.parquet.pushdown.inFilterThreshold": MAX_SEPARATE_TERMS,
+        # That filter would decode a file's whole dictionary anew for each term that the file lacks.
+        "parquet.filter.dictionary.enabled": "false",
+    }
+    return overridden(spark, settings)
+
+
 def search_events_in_english(searches: DataFrame, events: DataFrame) -> DataFrame:
     """`search_events` with full English stemming and stop words.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from auditlake.schemas import NOW, STORED_TABLES
+from auditlake.session import overridden
 
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
@@ -149,6 +150,15 @@ def broadcast_columns(result):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def rows_scanned(result):
+    """How many rows the scans of `result` give when it is computed."""
+    with overridden(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    scans = plan.collectLeaves()
+    return sum(scans.apply(n).longMetric("numOutputRows").value() for n in range(scans.size()))
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -5,12 +5,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from auditlake.jobs import compaction, derived
+from auditlake.jobs import compaction, derived, live_reports
 from auditlake.operators import search
 from auditlake.plans import bus, payloads
+from auditlake.plans.common import store_with_log
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES, LOOKUP_REQUESTS, SAVED_SEARCHES
-from auditlake.session import SMALL_TABLE_BYTES, overridden, shared_folder
-from tests.support import assert_same_rows, event, frame, message, records, rows_of, write_table
+from auditlake.session import SMALL_TABLE_BYTES, overridden, shared_folder, stage
+from auditlake.sources import audit_log
+from tests.support import (
+    assert_same_rows,
+    event,
+    frame,
+    message,
+    records,
+    rows_of,
+    rows_scanned,
+    write_table,
+)
 
 EVENTS = 40_000
 WORDS = [f"w{n}" for n in range(20)]
@@ -85,3 +96,27 @@ def test_a_search_without_a_store_builds_a_small_index(spark, long_log):
     hits = payloads.search_indexed_events(spark, long_log)
     assert rows_of(hits, "event_id", "hit_count") == [(n, 2) for n in range(7, EVENTS, 1000)]
     assert id_bytes_per_posting(all_index_files(spark) - earlier) < 5
+
+
+def test_a_report_with_many_terms_skips_the_pages_between_them(spark, long_log, monkeypatch):
+    store, scanned = store_with_log(spark, long_log), []
+    with store.transaction() as pending:
+        derived.extend_search_index(pending, audit_log.read(pending).where("id < 20000"))
+
+    def recording(rows):
+        if any(f"/{derived.POSTINGS}/" in path for path in rows.inputFiles()):
+            scanned.append(rows_scanned(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(live_reports, "stage", recording)
+    asked = ["k7 w9", " ".join(f"absent{n}" for n in range(250)), "", None]
+    searches = [
+        {"search_id": n, "search_mode": "words", "search_text": text}
+        for n, text in enumerate(asked)
+    ]
+    listed = live_reports.LiveLog(store.snapshot()).listings(
+        frame(spark, LOOKUP_REQUESTS, []), frame(spark, SAVED_SEARCHES, searches)
+    )
+    hits = rows_of(listed.where("report = 'search'"), "request_id", "event_id")
+    assert hits == [(0, n) for n in range(7, EVENTS, 1000)]
+    assert 0 < sum(scanned) < store.read(derived.POSTINGS).count() / 3
