live_log_reports: serve trails and search hits from one pass over the log

Symptom: Each report read the whole log five times, and parsed every imported payload each time.
Evidence: On 0.06 GB the steps with those passes took 71 of 200 task CPU seconds. Their plans show the Bloom filter's semi join above the JSON parsing, so it saved none of it.
Fix: One filter, which Spark runs before the parsing, picks the events that any trail or hit needs. Their listed columns are set aside once, and the same joins read that narrow table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2718 -> 1623 s, shuffle 2.84 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 5.90 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10985 -> 8673 s, shuffle 20.88 -> 20.96 GB, spill 0.00 -> 0.00 GB, read 54.34 -> 35.09 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2792 -> 2119 s, shuffle 2.82 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 5.83 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,7 +13,13 @@ from auditlake.functions.times import instant, utc_now
 from auditlake.jobs.derived import POSTINGS, seen_through
 from auditlake.operators import lookups, reports, search
 from auditlake.operators.filters import matching, within_last
-from auditlake.operators.joins import fan_out_join, numbered_range_join, range_join, screened
+from auditlake.operators.joins import (
+    fan_out_join,
+    numbered_range_join,
+    range_join,
+    screened,
+    screened_by_any,
+)
 from auditlake.operators.lookups import EVENT_ORDER, REQUEST_BOUNDS
 from auditlake.operators.ordering import over_groups, row_number
 from auditlake.schemas import AUDIT_EVENTS
@@ -72,17 +78,18 @@ class LiveLog:
 
     def listings(self, requests: DataFrame, searches: DataFrame) -> DataFrame:
         """The recent events, each requested trail and each word search, ranked from the newest."""
-        now, events = self.now or utc_now(), self._described()
+        now, log = self.now or utc_now(), self._described()
         asked, popular = stage_and_measure(_trail_requests(requests), "count_if(is_popular)")
         others = asked.where("NOT is_popular")
         workflows = lookups.requests_for(others, "correlation", "correlation_id")
         users = lookups.requests_for(others, "user", "user_id")
         with search.term_by_term(self.state.spark):
             hits = stage(self.search(searches).selectExpr("search_id AS request_id", "event_id"))
-        steps = _among(events, workflows, "correlation_id")
-        actions = _among(events, users, "user_id")
+        events = stage(_in_any_list(log, asked, hits))
+        steps = _among(events, _values(others, "correlation_id"), "correlation_id")
+        actions = _among(events, _values(others, "user_id"), "user_id")
         lists = {
-            "recent": within_last(events, now, RECENT_DAYS).selectExpr("*", "0L AS request_id"),
+            "recent": within_last(log, now, RECENT_DAYS).selectExpr("*", "0L AS request_id"),
             "correlation": fan_out_join(steps, workflows, ["correlation_id"], by="request_id"),
             "user": range_join(users, actions, ["user_id"], REQUEST_BOUNDS, EVENT_ORDER),
             "search": hits.join(_among(events, hits, "event_id"), "event_id"),
@@ -120,6 +127,20 @@ class LiveLog:
         return audit_log.read(self.state, payload_fields=True)
 
 
+def _in_any_list(log: DataFrame, asked: DataFrame, hits: DataFrame) -> DataFrame:
+    """The events of the trails that were `asked` for and of the `hits`, and a few others.
+
+    One pass over the `log` serves all those lists, and parses the payloads of these events only.
+    """
+    wanted = {key: _values(asked, key) for key in _TRAIL_KEYS.values()} | {"event_id": hits}
+    return screened_by_any(log, wanted).select(*wanted, "id", *_LISTED)
+
+
+def _values(asked: DataFrame, key: str) -> DataFrame:
+    """The values `asked` for, as `key`. Both kinds of trail get them all, to share one screen."""
+    return asked.select(F.col("lookup_value").alias(key))
+
+
 def _among(events: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The listed columns of the `events` whose `key` is `wanted`, and of a few others."""
     return screened(events, wanted, key).select(*dict.fromkeys([key, "id", "event_id", *_LISTED]))
@@ -149,7 +170,7 @@ def _ranked_trails(asked: DataFrame, events: DataFrame) -> DataFrame:
         of_kind = lookups.requests_for(asked, report, key)
         trail = (F.lit(report).alias("report"), F.col(key).alias("trail"))
         wanted.append(of_kind.select(*trail, "request_id", *REQUEST_BOUNDS))
-        kinds.append(_among(events, of_kind, key).select(*trail, "event_id", *_LISTED))
+        kinds.append(_among(events, _values(asked, key), key).select(*trail, "event_id", *_LISTED))
     # An event without a time counts as the oldest, and only a request without bounds lists it.
     undated, dated = (F.timestamp_micros(F.lit(_UNDATED_MICROS + step)) for step in (0, 1))
     steps = reduce(DataFrame.union, kinds).withColumn("listed_at", F.coalesce("timestamp", undated))

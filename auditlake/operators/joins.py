@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,16 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(*_screen(wanted, key), "left_semi")
 
 
+def screened_by_any(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> DataFrame:
+    """The `rows` that `screened` would let through for any of the `wanted` keys, from one scan.
+
+    This is a filter, so Spark moves it ahead of costly columns that `rows` already has.
+    """
+    screens = (_screen(values, key) for key, values in wanted.items())
+    tests = (words.where(is_set.outer()).exists() for words, is_set in screens)
+    return rows.where(reduce(or_, tests))
+
+
 def with_screen_flag(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
     """All `rows`, with a boolean `flag` that says whether `screened` would let them through."""
     marked = rows.join(*_screen(wanted, key), "left").withColumn(flag, F.isnotnull("_mask"))

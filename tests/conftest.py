@@ -10,7 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from auditlake import session
 from auditlake.sources.store import Store
 from tests.awkward import write_awkward_tables
-from tests.support import broadcast_columns
+from tests.support import broadcast_columns, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -106,3 +106,16 @@ def broadcasts(monkeypatch):
 
     monkeypatch.setattr(DataFrame, "write", property(recording))
     return found
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Gains the plan of each table that is written or set aside."""
+    plans = []
+
+    def recording(step):
+        return lambda frame: plans.append(physical_plan(frame)) or step(frame)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    return plans

@@ -1,5 +1,6 @@
 """Reports on the consumer's own log."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
@@ -135,3 +136,38 @@ def test_trails_rank_ties_undated_events_and_requests_with_one_id(spark, tmp_pat
     assert rows_of(trails, "request_id", "recency_rank", "event_id") == [
         (asked, rank, n) for asked, listed in expected.items() for rank, n in enumerate(listed, 1)
     ]
+
+
+def test_trails_and_hits_share_one_pass_that_parses_only_their_events(
+    spark, tmp_path, as_if_large, written_plans
+):
+    events = [
+        event(1, user_id="a", correlation_id="b", payload={"workspace_id": "leak"}),
+        *[event(2, user_id="b", correlation_id="a")] * 2,
+        event(3, payload={"summary": "leak"}),
+        event(4, user_id="a", event_data=None),
+        event(5),
+    ]
+    write_table(tmp_path, AUDIT_EVENTS, events)
+    store = store_with_log(spark, tmp_path)
+    with store.transaction() as pending:
+        derived.extend_search_index(pending, audit_log.read(pending))
+    requests = [request(n, "user", user) for n, user in enumerate(["a", "a", "a", "b", None])]
+    requests.append(request(5, "correlation", "b"))
+    search = {"search_id": 6, "search_mode": "words", "search_text": "leak"}
+
+    written_plans.clear()
+    listed = LiveLog(store.snapshot(), at(100 * DAY)).listings(
+        frame(spark, LOOKUP_REQUESTS, requests), frame(spark, SAVED_SEARCHES, [search])
+    )
+    expected = {0: [4, 1], 1: [4, 1], 2: [4, 1], 3: [2, 2], 5: [1], 6: [3, 1]}
+    assert rows_of(listed, "request_id", "recency_rank", "event_id", "workspace_id") == [
+        (asked, rank, n, "leak" if n == 1 else None)
+        for asked, found in expected.items()
+        for rank, n in enumerate(found, 1)
+    ]
+    plans = [*written_plans, physical_plan(listed)]
+    shared, recent = (plan for plan in plans for _ in re.findall("ReadSchema.*event_data", plan))
+    assert "GreaterThanOrEqual(timestamp" in recent
+    before_parsing = shared[: shared.index("from_json")]
+    assert len(re.findall(r"\n\(\d+\) BroadcastHashJoin", before_parsing)) == 3
