compact_audit_log: open the small files three times instead of five

Symptom: Compaction spent most of its time opening the same small files again and again.
Evidence: On 0.04 GB, five stages of 355 tasks or more read them: for the highest id, the file counts, the id ledger, the rewrite and the comparison.
Fix: The pass that counts imported files also sums their rows' checksums, which are compared day by day with the new files before the switch, as before. The ledger takes its ids from the few new files.
Effect: at 1 GB of input CPU 752 -> 420 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.31 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1736 -> 1221 s, shuffle 11.04 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 19.88 -> 19.62 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 457 -> 436 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.errors import CompactionMismatch
 from auditlake.jobs.derived import POSTINGS, consolidate_search_index
-from auditlake.operators.integrity import differing_groups
+from auditlake.operators.integrity import differing_groups, row_checksum
+from auditlake.operators.ordering import highest_id
 from auditlake.schemas import AUDIT_EVENTS
 from auditlake.session import materialize
 from auditlake.sources import audit_log
@@ -18,6 +19,9 @@ from auditlake.sources.store import LOG_TABLES, Snapshot, Store
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+_VERIFIED = [*AUDIT_EVENTS.columns, "event_date"]
+_SUMS = ("rows", "checksum", "id")
+
 # Compacted files are large enough for bloom filters to pay off in lookups by these ids.
 _LOOKUP_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -27,67 +31,86 @@ _LOOKUP_OPTIONS = {
 }
 
 
-def files_per_day(state: Snapshot) -> DataFrame:
-    """Per `event_date`: its data `files`, their `bytes`, and its `folder` if it has just one."""
+def files_per_day(state: Snapshot, sum_imported: bool = False) -> DataFrame:
+    """Per `event_date`: its data `files`, their `bytes`, and its `folder` if it has just one.
+
+    On request, the same pass sums up its imported events: `rows`, `checksum` and the highest `id`.
+    """
     parts = {audit_log.IMPORTED: audit_log.imported, audit_log.APPENDED: audit_log.appended}
-    nothing = state.spark.sql("SELECT date(NULL), '', 0L, false LIMIT 0")
+    nothing = state.spark.sql("SELECT date(NULL), '', 0L, false, NULL, NULL LIMIT 0")
     listed = (
         read(state).select(
             "event_date",
             "_metadata.file_path",
             "_metadata.file_size",
             F.lit(name == audit_log.IMPORTED),
+            *([row_checksum(_VERIFIED), "id"] if name == audit_log.IMPORTED else [F.lit(None)] * 2),
         )
         for name, read in parts.items()
         if state.has(name)
     )
     is_whole = F.expr("min(folder) = max(folder) AND NOT max(is_imported)")
-    return (
+    sums = (F.sum("checksum").alias("checksum"), F.max("id").alias("id"))
+    days = (
         reduce(DataFrame.union, listed, nothing)
-        .toDF("event_date", "path", "size", "is_imported")
-        .distinct()
+        .toDF("event_date", "path", "size", "is_imported", "checksum", "id")
+        .groupBy("event_date", "path", "size", "is_imported")
+        .agg(F.count_if("is_imported").alias("rows"), *sums)
         .withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
         .groupBy("event_date")
         .agg(
             F.count("*").alias("files"),
             F.sum("size").alias("bytes"),
             F.when(is_whole, F.min("folder")).alias("folder"),
+            F.sum("rows").alias("rows"),
+            *sums,
         )
     )
+    return days if sum_imported else days.drop(*_SUMS)
 
 
 def compact_log(store: Store, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each fragmented day into few large files. Returns `files_per_day` from before.
 
     Days that one write holds whole are left alone. The new files are published only after they
-    have been read back and found to hold exactly the old rows.
+    have been read back and found to hold exactly the old rows. Imported files are always rewritten,
+    so the pass that counts them also takes their checksums.
     """
     with store.transaction() as pending:
-        days = materialize(files_per_day(pending))
+        summed = materialize(files_per_day(pending, sum_imported=True))
+        days = summed.drop(*_SUMS)
         # One row per calendar day, which bounds both what is collected and what is broadcast.
         folders = dict(days.select(F.unix_date("event_date"), "folder").collect())
         fragmented = [day for day, folder in folders.items() if folder is None]
         if not fragmented:
             return days
         is_fragmented = F.unix_date("event_date").isin(fragmented)
-        old = audit_log.read(pending).where(is_fragmented)
+        old = audit_log.read(pending).where(is_fragmented & _is_appended(pending, summed))
         stored = audit_log.with_stored_columns(audit_log.imported(pending))
         stored = stored.union(audit_log.appended(pending)).where(is_fragmented)
         packed = _in_large_files(stored, days, target_file_bytes)
 
-        audit_log.list_imported_ids(pending)
         new = pending.append(audit_log.APPENDED, packed, ["event_date"], **_LOOKUP_OPTIONS)
+        # The few new files hold every imported id, unless an event has no day.
+        audit_log.list_imported_ids(pending, None if None in folders else new)
         kept = [unquote(folder) for folder in folders.values() if folder]
         kept.append(pending.folders_of(audit_log.APPENDED)[-1])
-        with pending.compacting(LOG_TABLES, lambda: _verify(old, new)):
+        with pending.compacting(LOG_TABLES, lambda: _verify(old, summed.where(is_fragmented), new)):
             pending.drop(audit_log.IMPORTED)
             pending.keep_folders(audit_log.APPENDED, kept)
         return days
 
 
-def _verify(old: DataFrame, new: DataFrame) -> None:
-    columns = [*AUDIT_EVENTS.columns, "event_date"]
-    wrong = differing_groups(old.select(columns), new.select(columns), "event_date").first()
+def _is_appended(state: Snapshot, summed: DataFrame) -> Column:
+    """The test for the events that were not `summed`. Their ids lie above all imported ones."""
+    if state.has(audit_log.IMPORTED) and state.has(audit_log.APPENDED):
+        return F.col("id") > highest_id(summed)
+    return F.lit(state.has(audit_log.APPENDED))
+
+
+def _verify(old: DataFrame, summed: DataFrame, new: DataFrame) -> None:
+    sides = (rows.select(_VERIFIED) for rows in (old, new))
+    wrong = differing_groups(*sides, "event_date", summed).first()
     if wrong:
         raise CompactionMismatch(f"The rewritten events of {wrong.event_date} differ")
 

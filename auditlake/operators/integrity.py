@@ -97,18 +97,30 @@ def audit_event_ids(events: DataFrame, tolerance: timedelta = timedelta(minutes=
     )
 
 
-def differing_groups(left: DataFrame, right: DataFrame, by: str) -> DataFrame:
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A 64-bit checksum of `columns`, in a type whose sums do not overflow."""
+    # The hash skips nulls, so it is told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+
+
+def differing_groups(
+    left: DataFrame, right: DataFrame, by: str, summed: DataFrame | None = None
+) -> DataFrame:
     """The values of `by` for which two tables do not hold exactly the same rows.
 
     Each group is reduced to its row count and the sum of its rows' 64-bit checksums, so the
     comparison reads both tables once and shuffles next to nothing. It catches accidents; to catch
     tampering, use `audit_immutability`.
+
+    A further part of `left` that an earlier pass has `summed` need not be read again: give the
+    number of its `rows` and the sum of their `row_checksum`, as `checksum`, per value of `by`.
     """
-    # The hash skips nulls, so it is told where they are.
-    checksum = F.xxhash64(*left.columns, *map(F.isnull, left.columns)).cast("decimal(20,0)")
+    checksum = row_checksum(left.columns)
+    expected = left.select(by, F.lit(1).alias("rows"), checksum.alias("checksum"))
+    if summed is not None:
+        expected = expected.union(summed.select(expected.columns))
     return (
-        left.select(by, F.lit(1).alias("rows"), checksum.alias("checksum"))
-        .union(right.select(by, F.lit(-1), -checksum))
+        expected.union(right.select(by, F.lit(-1), -checksum))
         .groupBy(by)
         .agg(F.expr("sum(rows) != 0 OR sum(checksum) != 0").alias("differs"))
         .where("differs")

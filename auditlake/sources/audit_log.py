@@ -74,10 +74,14 @@ def forward(state: Snapshot, feed: Feed) -> None:
         feed.add(events.where(F.col("id") > through))
 
 
-def list_imported_ids(pending: Transaction) -> None:
-    """Put the imported events' ids in the ledger, once, so that no batch has to scan them."""
+def list_imported_ids(pending: Transaction, compacted: DataFrame | None = None) -> None:
+    """Put the imported events' ids in the ledger, once, so that no batch has to scan them.
+
+    If `compacted` rows hold all those events, they are read instead of the imported files.
+    """
     if pending.has(IMPORTED) and not pending.marks.get(_IDS_LISTED):
-        id_ledger.remember(pending, EVENT_IDS, imported(pending), in_bulk=True)
+        events = imported(pending) if compacted is None else compacted.where("topic_offset IS NULL")
+        id_ledger.remember(pending, EVENT_IDS, events, in_bulk=True)
         pending.marks[_IDS_LISTED] = True
 
 

@@ -8,6 +8,7 @@ from auditlake.errors import ImmutableEventError
 from auditlake.functions.times import EPOCH
 from auditlake.jobs import compaction, derived, ingest
 from auditlake.operators import filters, sketches
+from auditlake.operators.integrity import differing_groups
 from auditlake.schemas import AUDIT_EVENTS, BUS_MESSAGES
 from auditlake.sources import audit_log, tiers
 from auditlake.sources.feeds import Feed
@@ -127,6 +128,58 @@ def test_compaction_publishes_nothing_that_differs(fragmented, monkeypatch):
     assert_same_rows(records(logged(fragmented)), events)
 
 
+def imported_log(store, folder, rows):
+    write_table(folder, AUDIT_EVENTS, rows)
+    audit_log.start_from(store, table_path(folder, AUDIT_EVENTS))
+    return records(logged(store))
+
+
+def test_compaction_reads_imported_files_only_to_sum_and_to_copy(
+    store, tmp_path, written_plans, monkeypatch
+):
+    def recording(*arguments):
+        differing = differing_groups(*arguments)
+        written_plans.append(physical_plan(differing))
+        return differing
+
+    monkeypatch.setattr(compaction, "differing_groups", recording)
+    rows = [event(1), event(1), event(2, event_id=None, event_data=None), event(DAY, id=None)]
+    events = imported_log(store, tmp_path, rows)
+    before = compaction.compact_log(store)
+
+    assert "".join(written_plans).count(f"{AUDIT_EVENTS.name}.parquet") == 2
+    assert before.columns == ["event_date", "files", "bytes", "folder"]
+    assert_same_rows(records(logged(store)), events)
+    ids = column(store.read(audit_log.EVENT_IDS), "event_id", "event_id")
+    assert ids == [None, uuid(1), uuid(1), uuid(DAY)]
+
+
+def test_counting_files_reads_no_payload_that_it_need_not_sum(fragmented):
+    for sum_imported in (False, True):
+        plan = physical_plan(compaction.files_per_day(fragmented.snapshot(), sum_imported))
+        assert plan.count("event_data:string") == int(sum_imported)
+
+
+@pytest.mark.parametrize("rows", [[], [event(1), event(2, timestamp=None)]])
+def test_no_imported_id_is_taken_again_after_compaction(store, tmp_path, rows):
+    imported_log(store, tmp_path, rows)
+    compaction.compact_log(store)
+    feed(store, message(1), message(2), message(3))
+    assert ingest.counters(store.snapshot())["stored"] == 3 - len(rows)
+
+
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.distinct(), lambda rows: rows.fillna("", ["user_id"])]
+)
+def test_compaction_notices_a_lost_copy_or_a_changed_value(store, tmp_path, monkeypatch, damage):
+    events = imported_log(store, tmp_path, [event(1, user_id="a"), event(DAY), event(DAY)])
+    faithful = audit_log.with_stored_columns
+    monkeypatch.setattr(audit_log, "with_stored_columns", lambda rows: damage(faithful(rows)))
+    with pytest.raises(compaction.CompactionMismatch, match="2025-03-02"):
+        compaction.compact_log(store)
+    assert_same_rows(records(logged(store)), events)
+
+
 def test_a_stored_event_cannot_be_changed_or_removed(fragmented):
     version = fragmented.snapshot().version
     with fragmented.transaction() as pending:
