payload_text: shuffle only the texts that may have an equal

Symptom: Counting equal messages shuffled every normalized text, although few have an equal.
Evidence: On 12 MB of input the job shuffled 64 MB: 33 MB to join the counts back to all texts, and 8 MB of digests to count them.
Fix: A 64-bit hash of each text is counted first, and the library's Bloom filter of bounded size picks the texts that share one. Only those are counted by SHA-256 and joined, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 291 -> 272 s, shuffle 0.67 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 71 -> 36 MB; at 6 GB of input CPU 998 -> 726 s, shuffle 4.01 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.38 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 218 -> 69 MB; with hot keys, at 1 GB of input CPU 321 -> 324 s, shuffle 0.67 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 71 -> 36 MB.

@@ -16,6 +16,7 @@ from auditlake.session import (
     LANE_ROWS,
     materialize,
     materialize_and_count,
+    overridden,
     stage,
     stage_and_measure,
     task_count,
@@ -70,6 +71,22 @@ def with_screen_flag(rows: DataFrame, wanted: DataFrame, key: str, flag: str) ->
     return marked.drop("_word", "_mask")
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Those `rows` whose `keys` are known to occur only once, and all others. No row is shuffled.
+
+    Use it where wide rows would be grouped only to find the few that repeat. Just a hash of the
+    keys is counted, and a screen of the shared hashes sends all rows of a key the same way. `rows`
+    is read once for its keys and once for each part, so materialize one that is costly.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    # Hashes are so small that Spark, merging partitions by their size, would give a task too many.
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = stage(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    marked = with_screen_flag(hashed, shared, "_hash", "_may_repeat")
+    single, others = marked.where("NOT _may_repeat"), marked.where("_may_repeat")
+    return single.select(rows.columns), others.select(rows.columns)
+
+
 def _screen(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """The words of a Bloom filter of the `wanted` keys, and the join condition that tests a key."""
     word = F.pmod(F.xxhash64(key), F.lit(SCREEN_WORDS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.canonical_json import canonical, canonical_ordinary, is_ordinary
 from auditlake.functions.json_numbers import tag_of, unwrapped, wrapped
 from auditlake.functions.json_values import json_kind, members_of, with_computed, with_fields
-from auditlake.operators.joins import join_lookup
+from auditlake.operators.joins import join_lookup, split_by_repeats
 from auditlake.session import materialize, materialize_and_count
 from auditlake.vocabulary import PAYLOAD_FIELDS
 
@@ -73,7 +73,10 @@ def payload_key_profile(events: DataFrame) -> DataFrame:
 
 
 def normalize_payloads(rows: DataFrame, source: str) -> DataFrame:
-    """Replace the JSON objects in `source` by `normalized_text`, and count the equal ones."""
+    """Replace the JSON objects in `source` by `normalized_text`, and count the equal ones.
+
+    Only the texts that may have an equal are shuffled to be counted.
+    """
     text = F.col("normalized_text")
     normalized, unusual = materialize_and_count(
         rows.withColumnRenamed(source, "normalized_text")
@@ -86,12 +89,14 @@ def normalize_payloads(rows: DataFrame, source: str) -> DataFrame:
     if unusual:
         rest = normalized.where("NOT _is_done").withColumn("normalized_text", canonical(text))
         normalized = normalized.where("_is_done").union(materialize(rest))
-    normalized = normalized.withColumns(
-        {"member_count": F.size(F.json_object_keys(text)), "_digest": F.sha2(text, 256)}
-    )
-    repeated = normalized.groupBy("_digest").count().where("count > 1")
+    single, others = split_by_repeats(normalized.drop("_is_done"), ["normalized_text"])
+    others = materialize(others.withColumn("_digest", F.sha2(text, 256)))
+    repeated = others.groupBy("_digest").count().where("count > 1")
     return (
-        join_lookup(normalized, repeated, ["_digest"], "left")
+        single.unionByName(
+            join_lookup(others, repeated, ["_digest"], "left"), allowMissingColumns=True
+        )
+        .withColumn("member_count", F.size(F.json_object_keys(text)))
         .withColumn("equal_messages", F.coalesce("count", F.lit(1)))
-        .drop("_is_done", "_digest", "count")
+        .drop("_digest", "count")
     )

@@ -150,15 +150,31 @@ def broadcast_columns(result):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
-def rows_scanned(result):
-    """How many rows the scans of `result` give when it is computed."""
+def executed_plan(result):
+    """Compute `result`, and give its physical plan with the metrics filled in."""
     with overridden(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         plan = result.select("*")._jdf.queryExecution().executedPlan()
         plan.execute().count()
-    scans = plan.collectLeaves()
+    return plan
+
+
+def rows_scanned(result):
+    """How many rows the scans of `result` give when it is computed."""
+    scans = executed_plan(result).collectLeaves()
     return sum(scans.apply(n).longMetric("numOutputRows").value() for n in range(scans.size()))
 
 
+def rows_shuffled(result, name):
+    """How many rows with the column `name` are shuffled when `result` is computed."""
+    steps, total = [executed_plan(result)], 0
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange" and name in step.schema().fieldNames():
+            total += step.longMetric("shuffleRecordsWritten").value()
+    return total
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
