payload_text: drop copies of a message without shuffling the others

Symptom: Dropping repeated deliveries sorted and shuffled every payload. decode_events shares that step.
Evidence: On 12 MB of input it caused 23 of the 26 MB that were still shuffled.
Fix: distinct_messages counts hashes of partition and offset first, and shuffles only the deliveries that may be copies. For that it reads the keys once and the table twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 291 -> 272 s, shuffle 0.67 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 71 -> 36 MB; at 6 GB of input CPU 998 -> 726 s, shuffle 4.01 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.38 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 218 -> 69 MB; with hot keys, at 1 GB of input CPU 321 -> 324 s, shuffle 0.67 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 71 -> 36 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.json_values import with_computed, with_strict_object
 from auditlake.functions.times import utc_day
 from auditlake.operators import constraints
-from auditlake.operators.joins import narrowed
+from auditlake.operators.joins import narrowed, split_by_repeats
 from auditlake.operators.ordering import is_sliced, max_before, over_groups, sum_so_far
 from auditlake.schemas import BUS_MESSAGES, ENVELOPE
 from auditlake.session import materialize_and_count, stage_and_measure
@@ -29,7 +29,9 @@ ERROR_TYPES = ("decode", "unhandled", "storage")
 
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(MESSAGE_KEY)
+    """One delivery of each message. Only the payloads of possible copies are shuffled."""
+    single, others = split_by_repeats(deliveries, MESSAGE_KEY)
+    return single.union(others.dropDuplicates(MESSAGE_KEY))
 
 
 def count_deliveries(deliveries: DataFrame) -> DataFrame:
